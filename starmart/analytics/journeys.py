@@ -14,11 +14,11 @@ from starmart.operators.absorption import success_probability
 from starmart.operators.frames import union_all
 from starmart.operators.joins import skew_join
 from starmart.operators.timeline import with_next_value
+from starmart.schemas import PAGEVIEW, SESSION
 from starmart.sinks.scratch import Scratch
 from starmart.sources.shop import Shop
 from starmart.warehouse.pages import landing_views
 
-SESSION = "website_session_id"
 CHECKOUT_STEPS = {"bag": "/bag", "address": "/checkout/address", "payment": "/checkout/payment"}
 
 
@@ -53,7 +53,7 @@ def funnel_depth(pageviews: DataFrame, urls: list[str]) -> DataFrame:
     one row of state and its views are never gathered or sorted together.
     """
     views = pageviews.dropna(subset=[SESSION, "created_at"]).withColumn(
-        "view", F.struct("created_at", "website_pageview_id")
+        "view", F.struct("created_at", PAGEVIEW)
     )
     steps: list[DataFrame] = []
     for url in urls:
@@ -92,15 +92,16 @@ def page_moves(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """
     views = (
         pageviews.dropna(subset=[SESSION, "created_at", "pageview_url"])
-        .select(SESSION, "created_at", "website_pageview_id", page_of("pageview_url").alias("page"))
+        .select(SESSION, "created_at", PAGEVIEW, page_of("pageview_url").alias("page"))
         .distinct()
     )
     moves = with_next_value(
-        views, SESSION, "created_at", "website_pageview_id", value="page", output="next_page"
+        views, SESSION, "created_at", PAGEVIEW, value="page", output="next_page"
     )
     is_last = F.col("next_page").isNull()
     endings = with_ordered_flag(moves.where(is_last), orders)
-    return union_all([moves.where(~is_last), endings]).groupBy("page", "next_page", "ordered").count()
+    moves = union_all([moves.where(~is_last), endings])
+    return moves.groupBy("page", "next_page", "ordered").count()
 
 
 def page_order_probability(pageviews: DataFrame, orders: DataFrame) -> DataFrame:

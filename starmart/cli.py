@@ -31,8 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -50,8 +50,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, **parsing)
     else:
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+        command.add_argument(flag, default=default, help="default: %(default)s", **parsing)
 
 
 def _json_object(argument: str) -> dict:

@@ -9,14 +9,9 @@ from pyspark.sql import types as T
 _DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def empty_to_null(text: Column) -> Column:
-    """Null in place of the empty text."""
-    return F.nullif(text, F.lit(""))
-
-
 def tidy(column: str) -> Column:
     """A text column without leading and trailing spaces (U+0020), null if nothing remains."""
-    return empty_to_null(F.trim(column))
+    return F.nullif(F.trim(column), F.lit(""))
 
 
 def page_of(column: str) -> Column:
@@ -38,10 +33,11 @@ def parse_strictly(text: Column, kind: T.DataType) -> Column:
     """
     if isinstance(kind, T.StringType):
         return text
-    return F.when(text.rlike(rf"\A{_written_form(kind)}\z"), text.try_cast(kind))
+    return F.when(text.rlike(rf"\A{written_form(kind)}\z"), text.try_cast(kind))
 
 
-def _written_form(kind: T.DataType) -> str:
+def written_form(kind: T.DataType) -> str:
+    """A regular expression, without groups, for how the values of a type are plainly written."""
     if isinstance(kind, T.IntegralType):
         return r"-?[0-9]+"
     if isinstance(kind, T.DecimalType):

@@ -65,7 +65,7 @@ def run_load_pageview_csv(
 def run_append_new_pageviews(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the delivered lines to the stored pageviews, which start as the source's distinct rows."""
+    """Add delivered lines to the stored pageviews, which start as the source's distinct rows."""
     shop, table = Shop(spark, source_dir), Store(spark, output_dir).table(PAGEVIEWS)
     read_or_create(table, shop.pageviews.distinct())
     return append_new_pageviews(table, shop.table(PAGEVIEW_LINES))

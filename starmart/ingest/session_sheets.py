@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from starmart.functions.text import parse_strictly, tidy
 from starmart.operators.joins import skew_join
 from starmart.operators.validation import cells_are_valid, tidy_text, typed_cells
-from starmart.schemas import ID, SESSION_IMPORTS, SESSIONS
+from starmart.schemas import ID, SESSION, SESSION_IMPORTS, SESSIONS
 from starmart.sinks.loads import read_or_create
 from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
-SESSION = "website_session_id"
 SHEET = "sheet_name"
 
 
@@ -23,12 +22,10 @@ def judge_sheets(cells: DataFrame, stored_sessions: DataFrame) -> DataFrame:
     row of any sheet. Sound rows are counted from one row per id, so an id that a great many rows
     repeat is never joined back to them.
     """
-    rows = cells.select(
-        SHEET, typed_cells(SESSIONS)[SESSION].alias(SESSION), cells_are_valid(SESSIONS).alias("fits")
-    )
+    is_sound = F.bool_and(cells_are_valid(SESSIONS)) & (F.count("*") == 1)
     sound = (
-        rows.groupBy(SESSION)
-        .agg(F.min(SHEET).alias(SHEET), (F.bool_and("fits") & (F.count("*") == 1)).alias("is_sound"))
+        cells.groupBy(parse_strictly(F.col(SESSION), ID).alias(SESSION))
+        .agg(F.min(SHEET).alias(SHEET), is_sound.alias("is_sound"))
         .where("is_sound")
         .join(stored_sessions, SESSION, "left_anti")
         .groupBy(SHEET)

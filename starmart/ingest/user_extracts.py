@@ -1,19 +1,18 @@
 """Nightly user extracts, which have no key and may hold several versions of an account."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import day_of
 from starmart.operators.changes import CHANGE_TYPE, INSERT, UPDATE, diff
-from starmart.operators.frames import first_per_key
+from starmart.operators.frames import first_per_key, union_all
 from starmart.operators.validation import tidy_text
-from starmart.schemas import DIM_USER, USER_EXTRACTS, USERS
+from starmart.schemas import DIM_USER, USER_ATTRIBUTES, USER_EXTRACTS, USERS
 from starmart.sinks.loads import read_or_create
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 from starmart.warehouse.dimensions import user_dimension
 
-USER_ATTRIBUTES = tuple(name for name in USERS.columns if name not in USERS.key)
-
 
 def current_accounts(extracts: DataFrame) -> DataFrame:
     """Each account's latest extract, cleaned and taken whole.
@@ -21,9 +20,33 @@ def current_accounts(extracts: DataFrame) -> DataFrame:
     An undated extract is the oldest. Among equally late ones the smallest text wins, so that the
     choice does not depend on the order of the rows.
     """
-    cleaned = tidy_text(extracts.where(F.col("user_id").isNotNull()))
-    latest_first = [F.desc_nulls_last("extracted_at"), *map(F.asc_nulls_last, USER_ATTRIBUTES)]
-    return first_per_key(cleaned, USERS.key, latest_first)
+    return first_per_key(tidy_text(extracts.dropna(subset="user_id")), USERS.key, _latest_first())
+
+
+def account_history(users: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Every state that each account went through, as a type 2 slowly changing dimension.
+
+    A ``version`` holds from the day ``valid_from`` until just before ``valid_to``; null is an
+    open end. The user table, or an undated extract, gives the state before all others. Only the
+    last extract of a day counts, so an account's window is bounded by the calendar.
+    """
+    dated = extracts.withColumns({"is_extract": F.lit(True), "valid_from": day_of("extracted_at")})
+    states = tidy_text(union_all([users, dated]).dropna(subset="user_id"))
+    newest_first = [F.desc("is_extract"), *_latest_first()]
+    daily = first_per_key(states, ["user_id", "valid_from"], newest_first)
+    in_time, state = Window.partitionBy("user_id").orderBy("valid_from"), F.struct(*USER_ATTRIBUTES)
+    changed = daily.withColumn("is_new", ~state.eqNullSafe(F.lag(state).over(in_time)))
+    return changed.where("is_new").select(
+        "user_id",
+        F.row_number().over(in_time).alias("version"),
+        *USER_ATTRIBUTES,
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc_nulls_last("extracted_at"), *map(F.asc_nulls_last, USER_ATTRIBUTES)]
 
 
 def set_aside_keyless(store: Store, extracts: DataFrame) -> None:
@@ -65,3 +88,12 @@ def run_upsert_dim_user(
     shop, store = Shop(spark, source_dir), Store(spark, output_dir)
     read_or_create(store.table(DIM_USER), user_dimension(shop.users))
     return upsert_dim_user(store, shop.table(USER_EXTRACTS))
+
+
+def run_load_user_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each account's versions with the days they held, so a move rewrites no past sales."""
+    shop = Shop(spark, source_dir)
+    history = account_history(shop.users, shop.table(USER_EXTRACTS))
+    return Store(spark, output_dir).table("dim_user_history").replace(history)

@@ -44,9 +44,10 @@ def with_probability(
     )
     with Scratch("training") as scratch:
         cells = scratch.write(training.withColumns(categories).groupBy(*features, label).count())
-        rows, positives = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col(label))).first()
-        if not rows or positives in (0, rows):
-            return scored.withColumn("probability", F.lit(((positives or 0) + 1) / ((rows or 0) + 2)))
+        totals = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col(label))).first()
+        rows, positives = (total or 0 for total in totals)
+        if positives in (0, rows):
+            return scored.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
         model = LogisticRegression(
             labelCol=label,
             weightCol="count",

@@ -39,7 +39,9 @@ def recommend_products(purchases: DataFrame, count: int) -> DataFrame:
     popular = scratch.write(_popularity(purchases))
     owned = skew_join(purchases, popular, "product_id").select("user_id", "product")
     buyers = scratch.write(
-        owned.groupBy("user_id").agg(F.max("product").alias("signature"), F.count("*").alias("owns"))
+        owned.groupBy("user_id").agg(
+            F.max("product").alias("signature"), F.count("*").alias("owns")
+        )
     )
     related = _related_products(skew_join(owned, buyers, "user_id", keys_like=purchases))
 

@@ -8,7 +8,7 @@ Each state also tracks the chance that its walk is still undecided, which bounds
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import ConvergenceError
@@ -27,11 +27,11 @@ def success_probability(
     next state ends the walk, in success if ``succeeds`` is true. Every walk must be able to end.
     The probability is exactly 0 where success is unreachable.
     """
-    state, next_state = F.col("state"), F.col("next_state")
-    moves = moves.where(~next_state.eqNullSafe(state))
+    # Staying in a state delays the end of a walk, but does not change it.
+    moves = moves.where(~F.col("next_state").eqNullSafe(F.col("state")))
     core = _Core(moves, core_size)
-    in_core = state.isin(core.states)
-    outer_moves = moves.where(next_state.isNull() | ~(in_core & next_state.isin(core.states)))
+    in_core = F.col("state").isin(core.states)
+    outer_moves = moves.where(~core.holds_move())
     inflow = _inflow(outer_moves, None)
     if core.is_whole_graph:
         return core.solve(inflow).select("state", "success")
@@ -77,12 +77,17 @@ class _Core:
         self.states = [row["state"] for row in busiest[:size]]
         self._index = {state: index for index, state in enumerate(self.states)}
 
-        inner = moves.where(F.col("state").isin(self.states) & F.col("next_state").isin(self.states))
+        inner = moves.where(self.holds_move())
         equations = np.diag(np.array([row["total"] for row in busiest[:size]], dtype=float))
         for source, target, count in inner.groupBy("state", "next_state").sum("count").collect():
             equations[self._index[source], self._index[target]] = -count
         self._inverse = np.where(_reachable(equations != 0), np.linalg.inv(equations), 0.0)
 
+    def holds_move(self) -> Column:
+        """Whether a move starts and ends in the core."""
+        source, target = F.col("state"), F.col("next_state")
+        return source.isin(self.states) & target.isNotNull() & target.isin(self.states)
+
     def solve(self, inflow: DataFrame) -> DataFrame:
         """The core states' chances, given what flows into them through all other moves."""
         known = np.zeros((len(self.states), len(CHANCES)))

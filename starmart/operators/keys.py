@@ -15,14 +15,14 @@ _EXAMPLES_IN_ERROR = 3
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
-    return reduce(operator.or_, [F.col(name).isNull() for name in columns])
+    return reduce(operator.or_, map(F.isnull, columns))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values with a null part or several rows, with ``row_count`` and ``problem``."""
     problem = F.when(any_null(key), "null").when(F.col("row_count") > 1, "duplicate")
     counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counted.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return counted.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
 def require_no_rows(offenders: DataFrame, message: str) -> None:
@@ -43,15 +43,14 @@ def key_usage(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     Both frames hold only the linked columns, in the same order. They are stacked and grouped
     rather than joined, so hot and null keys shrink to one row before the only shuffle.
     """
-    key = child_keys.columns
-    stacked = child_keys.withColumn("is_parent", F.lit(False)).union(
-        parent_keys.dropna().withColumn("is_parent", F.lit(True))
+    children = child_keys.selectExpr("*", "1 as child_rows", "false as has_parent")
+    parents = parent_keys.dropna().selectExpr("*", "0 as child_rows", "true as has_parent")
+    return (
+        children.union(parents)
+        .groupBy(*child_keys.columns)
+        .agg(F.sum("child_rows").alias("child_rows"), F.bool_or("has_parent").alias("has_parent"))
+        .where("child_rows > 0")
     )
-    usage = stacked.groupBy(*key).agg(
-        F.count_if(~F.col("is_parent")).alias("child_rows"),
-        F.bool_or("is_parent").alias("has_parent"),
-    )
-    return usage.where(F.col("child_rows") > 0)
 
 
 def require_parents(children: DataFrame, parents: DataFrame, key: str, table_name: str) -> None:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LANES = 2**16
+# The widest range of ids that one load may use up, which leaves room for 32,768 such loads.
+_MAX_ID_SPAN = 2**48
 
 # A 64-bit key is cut into prefixes: the first holds at most 2**16 keys, and each later one at
 # most 2**24 of the prefixes before it.
@@ -17,16 +18,25 @@ _PREFIX_SHIFTS = (16, 24)
 
 
 def with_surrogate_ids(
-    rows: DataFrame, id_column: str, natural_key: Sequence[str], after: int = 0
+    rows: DataFrame,
+    id_column: str,
+    natural_key: str,
+    after: int = 0,
+    *,
+    keys_within: DataFrame | None = None,
 ) -> DataFrame:
     """Put a unique id above ``after`` in front of each row. The ids may have gaps.
 
-    Rows are hashed into lanes by their unique natural key, and the lanes take turns in handing
-    out ids. That needs one even shuffle and no count of the rows.
+    The unique integer ``natural_key`` is shifted into the free range, which needs no shuffle.
+    Keys that lie too far apart for that are numbered consecutively instead. ``keys_within`` is
+    a cheaper frame that holds at least the keys of ``rows``.
     """
-    lane = F.pmod(F.xxhash64(*natural_key), F.lit(_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("bigint") - 1
-    return rows.select((turn * _LANES + lane + (after + 1)).alias(id_column), "*")
+    keys = rows if keys_within is None else keys_within
+    low, high = [bound or 0 for bound in keys.agg(F.min(natural_key), F.max(natural_key)).first()]
+    if high - low >= _MAX_ID_SPAN:
+        return with_consecutive_ids(rows, id_column, natural_key, after)
+    shifted = F.col(natural_key).cast("bigint") - low + (after + 1)
+    return rows.select(shifted.alias(id_column), "*")
 
 
 def with_consecutive_ids(

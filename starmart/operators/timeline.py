@@ -7,10 +7,12 @@ which has one row per active hour and so is bounded by the calendar.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import hour_of
+from starmart.operators.frames import union_all
+from starmart.operators.joins import hot_values
 
 # At one instant, a range opens before the events and closes after them, so both ends count.
 _OPENS, _EVENT, _CLOSES = 0, 1, 2
@@ -49,20 +51,22 @@ def first_and_last_in_range(
     ``event``. Ranges are never paired with all their events. Nulls match nothing.
     """
     start, end = bounds
-    time = event_order[0]
-    event = F.struct(*event_order)
-    instants = (
-        events.dropna(subset=[by, time])
-        .groupBy(by, F.col(time).alias("_at"))
-        .agg(F.lit(_EVENT).alias("_kind"), F.min(event).alias("_min"), F.max(event).alias("_max"))
-    )
+    time, event = event_order[0], F.struct(*event_order)
+    ranges, events = ranges.dropna(subset=[by, start, end]), events.dropna(subset=[by, time])
     ends = [
         F.struct(F.col(bound).alias("_at"), F.lit(kind).alias("_kind"))
         for bound, kind in ((start, _OPENS), (end, _CLOSES))
     ]
-    probes = ranges.dropna(subset=[by, start, end]).select("*", F.inline(F.array(*ends)))
-    marks = instants.unionByName(probes, allowMissingColumns=True)
-    found = _with_neighbouring_events(marks.withColumn("_hour", hour_of("_at")), by)
+    probes = ranges.select("*", F.inline(F.array(*ends)))
+    marks = events.select(
+        by, F.col(time).alias("_at"), F.lit(_EVENT).alias("_kind"), event.alias("_event")
+    )
+
+    hot = hot_values(events.select(by).union(ranges.select(by)), F.col(by))
+    is_hot = F.col(by).isin(hot)
+    found = _nearest_events(union_all([probes.where(~is_hot), marks.where(~is_hot)]), [by])
+    if hot:
+        found = union_all([found, _nearest_by_hour(probes.where(is_hot), marks.where(is_hot), by)])
 
     opens = F.col("_kind") == _OPENS
     return found.select(
@@ -72,37 +76,35 @@ def first_and_last_in_range(
     ).where(F.col("event")[time].between(F.col(start), F.col(end)))
 
 
-def _with_neighbouring_events(marks: DataFrame, by: str) -> DataFrame:
-    """The range ends among ``marks``, each with the ``_preceding`` and ``_following`` event."""
-
-    def earlier_rows(partition: list[str], order: list) -> Window:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    def neighbours(partition: list[str], order: list[str], suffix: str) -> dict:
-        backwards = [F.desc(name) for name in order]
-        return {
-            f"_preceding{suffix}": F.max("_max").over(earlier_rows(partition, order)),
-            f"_following{suffix}": F.min("_min").over(earlier_rows(partition, backwards)),
-        }
-
-    is_probe = F.col("_kind") != _EVENT
-    hours = (
-        marks.groupBy(by, "_hour")
-        .agg(
-            F.min("_min").alias("_min"),
-            F.max("_max").alias("_max"),
-            F.bool_or(is_probe).alias("_is_probed"),
-        )
-        .withColumns(neighbours([by], ["_hour"], "_hour"))
-        .where("_is_probed")
-        .select(by, "_hour", "_preceding_hour", "_following_hour")
-    )
-    return (
-        marks.withColumns(neighbours([by, "_hour"], ["_at", "_kind"], ""))
-        .where(is_probe)
-        .join(hours, [by, "_hour"])
-        .withColumns(
-            {side: F.coalesce(side, f"{side}_hour") for side in ("_preceding", "_following")}
-        )
+def _neighbours(partition: list[str], order: list[str], first: str, last: str) -> dict[str, Column]:
+    """The largest ``last`` of the earlier rows, and the smallest ``first`` of the later ones.
+
+    The later rows are a growing frame in reverse order; a shrinking one takes quadratic time.
+    """
+    earlier = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        "_preceding": F.max(last).over(earlier.orderBy(*order)),
+        "_following": F.min(first).over(earlier.orderBy(*map(F.desc, order))),
+    }
+
+
+def _nearest_events(timeline: DataFrame, partition: list[str]) -> DataFrame:
+    """The range ends of a timeline, with their partition's nearest event on either side."""
+    neighbours = _neighbours(partition, ["_at", "_kind"], "_event", "_event")
+    return timeline.withColumns(neighbours).where(F.col("_kind") != _EVENT)
+
+
+def _nearest_by_hour(probes: DataFrame, marks: DataFrame, by: str) -> DataFrame:
+    """The same for hot keys. Of an instant's events only the outer two can matter, and stay."""
+    outer_events = F.array_distinct(F.array(F.min("_event"), F.max("_event")))
+    marks = marks.groupBy(by, "_at", "_kind").agg(F.explode(outer_events).alias("_event"))
+    timeline = union_all([probes, marks]).withColumn("_hour", hour_of("_at"))
+    other_hours = (
+        timeline.groupBy(by, "_hour")
+        .agg(F.min("_event").alias("_first"), F.max("_event").alias("_last"))
+        .select(by, "_hour", *_neighbours([by], ["_hour"], "_first", "_last").values())
+        .toDF(by, "_hour", "_preceding_hour", "_following_hour")
     )
+    nearest = {side: F.coalesce(side, f"{side}_hour") for side in ("_preceding", "_following")}
+    in_hour = _nearest_events(timeline, [by, "_hour"])
+    return in_hour.join(other_hours, [by, "_hour"]).withColumns(nearest)

@@ -1,6 +1,8 @@
 """Checks of rows against a declared table, and conversions that make rows fit one."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,33 +76,33 @@ def too_long(spec: TableSpec, name: str) -> Column:
     """Whether a value has more code points than its column allows."""
     if name not in spec.max_lengths:
         return F.lit(False)
-    return F.col(name).isNotNull() & (F.length(name) > spec.max_lengths[name])
+    return F.isnotnull(name) & (F.length(name) > spec.max_lengths[name])
 
 
 def uncastable(spec: TableSpec, name: str) -> Column:
     """Whether a text cell holds something that is not a value of its declared type."""
-    return F.col(name).isNotNull() & parse_strictly(F.col(name), spec.columns[name]).isNull()
+    if isinstance(spec.columns[name], StringType):
+        return F.lit(False)
+    return F.isnotnull(name) & F.isnull(parse_strictly(F.col(name), spec.columns[name]))
 
 
-def cells_are_valid(spec: TableSpec, *, check_lengths: bool = True) -> Column:
+def cells_are_valid(spec: TableSpec) -> Column:
     """Whether a row of text cells has its key, and values that fit their declared columns."""
-    valid = F.lit(True)
-    for name in spec.columns:
-        valid &= ~uncastable(spec, name)
-        if name in spec.key:
-            valid &= F.col(name).isNotNull()
-        if check_lengths:
-            valid &= ~too_long(spec, name)
-    return valid
-
-
-def column_report(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row per ``column_name`` with its named aggregates, all taken in a single scan."""
+    problems = [
+        *[F.isnull(name) for name in spec.key],
+        *[uncastable(spec, name) for name in spec.columns],
+        *[too_long(spec, name) for name in spec.max_lengths],
+    ]
+    return ~reduce(operator.or_, problems)
+
+
+def column_report(
+    rows: DataFrame, columns: Iterable[str], measures: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """One row per ``column_name``, with the ``row_count`` and each measure, from a single scan."""
     entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[measure.alias(title) for title, measure in column_measures.items()],
-        )
-        for name, column_measures in measures.items()
+        F.struct(F.lit(name), *[measure(name) for measure in measures.values()]) for name in columns
     ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    summary = rows.agg(F.count("*"), F.array(*entries)).toDF("row_count", "entries")
+    report = summary.select(F.inline("entries"), "row_count")
+    return report.toDF("column_name", *measures, "row_count")

@@ -16,12 +16,13 @@ from starmart.schemas import (
     DIM_USER,
     FACT_RETURNS,
     FACT_SALES,
+    TableSpec,
 )
 from starmart.session import concurrently
 from starmart.sinks.scratch import Scratch
-from starmart.sinks.tables import Store
+from starmart.sinks.tables import Draft, Store
 from starmart.sources.shop import Shop
-from starmart.warehouse.daily_facts import require_facts_add_up, returned_lines, roll_up, sold_lines
+from starmart.warehouse.daily_facts import daily_facts, require_facts_add_up
 from starmart.warehouse.dimensions import date_dimension, product_dimension, user_dimension
 from starmart.warehouse.pages import page_dimension
 
@@ -34,12 +35,12 @@ def build_warehouse(shop: Shop, warehouse: Store) -> DataFrame:
     written dimension and fact.
     """
     shop.verify_schemas()
-    run = Run(warehouse, "build_summary", shop.state())
+    run = Run(warehouse, "build_summary", shop.pin())
     run.write_all(
         {
             "source_column_report": lambda: profile_sources(shop),
             "source_key_violations": lambda: source_key_violations(shop),
-            "source_link_report": lambda: foreign_key_report(shop),
+            "source_link_report": lambda: foreign_key_report(shop.table),
         }
     )
     dimensions = run.write_all(
@@ -63,13 +64,12 @@ def _write_facts(shop: Shop, run: Run) -> None:
     with Scratch("linked-orders") as scratch:
         placed = shop.orders.select("order_id", "created_at", "user_id", "website_session_id")
         orders = scratch.write(link_orders(placed, shop.sessions))
-        facts = {
-            FACT_SALES: roll_up(sold_lines(shop.items, shop.refunds, orders)),
-            FACT_RETURNS: roll_up(returned_lines(shop.items, shop.refunds, orders)),
-        }
-        sales, returns = concurrently(
-            shop.spark, lambda spec: run.store.table(spec).draft(facts[spec], label=run.label), facts
-        )
+        facts = daily_facts(shop.items, shop.refunds, orders)
+
+        def draft(spec: TableSpec) -> Draft:
+            return run.store.table(spec).draft(facts[spec], label=run.label)
+
+        sales, returns = concurrently(shop.spark, draft, (FACT_SALES, FACT_RETURNS))
     require_facts_add_up(sales.rows, returns.rows, shop.items, shop.orders)
     sales.commit()
     returns.commit()

@@ -24,7 +24,7 @@ def consolidate_sources(store: Store, origins: Mapping[TableSpec, Origin]) -> Da
     """Land each table without its exact repeats, and account for every row that was read.
 
     An origin is the location of a Parquet export, a CSV export or a database table. The last two
-    are first extracted to ``_extracts`` in the store, where malformed CSV lines stay in
+    are first extracted to ``extracts`` in the store, where malformed CSV lines stay in
     quarantine. Nothing is landed unless every table has its declared columns and types.
     """
     spark = store.spark
@@ -51,15 +51,14 @@ def _file_state(spark: SparkSession, origin: Origin) -> tuple | None:
 
 def _extract(run: Run, spec: TableSpec, origin: Origin) -> DataFrame:
     """The origin's rows as files that hold still while they are landed and counted."""
-    spark = run.store.spark
-    staging = Store(spark, f"{run.store.location}/_extracts/{spec.name}")
+    staging = run.store.folder(f"extracts/{spec.name}")
     if isinstance(origin, CsvExport):
         load_csv_files(staging, origin.folder, spec)
     elif isinstance(origin, DatabaseTable):
         if not staging.table(spec).has_label(run.label):
             extract_table(staging, origin, spec, run.label)
     else:
-        rows = spark.read.parquet(origin)
+        rows = staging.spark.read.parquet(origin)
         require_schema(rows, spec.schema, spec.name)
         return rows.select(*spec.columns)
     return staging.read_or_empty(spec)

@@ -3,28 +3,52 @@
 Every report is a table of its own. Its files are named in the report's sort order.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.frames import row_counts
-from starmart.plans.runs import Run
-from starmart.quality.repairs import link_orders
-from starmart.reports import customers, marketing, products, returns, revenue
-from starmart.schemas import (
-    DIM_LANDING_PAGE,
-    FACT_RETURNED_ITEMS,
-    ITEMS,
-    ORDERS,
-    PAGEVIEWS,
-    PRODUCTS,
-    REFUNDS,
-    SESSIONS,
-    USERS,
+from starmart.plans.runs import Builder, Run
+from starmart.quality.repairs import link_orders, without_orphans
+from starmart.reports.customers import (
+    buyer_cities,
+    daily_city_purchases,
+    daily_purchases,
+    region_sales_profit,
+    top_spender_years,
+    top_spenders_named,
+)
+from starmart.reports.marketing import (
+    device_product_sales,
+    orders_by_page,
+    orders_by_user_device,
+    page_campaign_orders,
+)
+from starmart.reports.products import product_line_averages, product_month_averages
+from starmart.reports.returns import (
+    refunds_by_weekday,
+    returned_units_by_weekday,
+    top_refund_days,
+    top_returned_products,
+)
+from starmart.reports.revenue import (
+    monthly_average_revenue,
+    monthly_order_averages,
+    monthly_revenue,
+    monthly_sales,
+    order_month_revenue,
+    yearly_revenue_change,
+    yearly_revenue_growth,
 )
+from starmart.schemas import DIM_LANDING_PAGE, FACT_RETURNED_ITEMS, ITEMS, REFUNDS, SOURCE_TABLES
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 from starmart.warehouse.item_facts import returned_items
 from starmart.warehouse.pages import page_dimension
 
+SUMMARY = "published_reports"
+
 
 def run_publish_source_reports(
     spark: SparkSession,
@@ -38,33 +62,34 @@ def run_publish_source_reports(
 ) -> DataFrame:
     """Publish the thirteen reports on the source tables under ``source_reports``.
 
-    Only the page report depends on the repairs. It reads backfilled orders, and it leaves orphan
-    pageviews out by keeping just the known sessions, which spares a rewrite of the largest table.
+    The reports see the sources after both repairs: no orphan pageviews, and backfilled orders.
     """
     shop = Shop(spark, source_dir)
-    specs = (PAGEVIEWS, SESSIONS, ORDERS, REFUNDS, USERS, PRODUCTS)
-    inputs = (shop.state(specs), refund_month, purchase_month, top_days, top_spenders)
-    pageviews, sessions, orders, refunds, users, catalogue = map(shop.table, specs)
-    linked_orders = link_orders(orders, sessions)
+    state = shop.pin([spec for spec in SOURCE_TABLES if spec is not ITEMS])
+    options = (refund_month, purchase_month, top_days, top_spenders)
+    run = Run(Store(spark, output_dir).folder("source_reports"), SUMMARY, (state, options))
+
+    sessions, users = shop.sessions, shop.users
+    views, orders = without_orphans(shop.pageviews, sessions), shop.orders
+    linked = link_orders(orders, sessions)
     reports = {
-        "orders_by_page": lambda: marketing.orders_by_page(pageviews, linked_orders, sessions),
-        "orders_by_user_device": lambda: marketing.orders_by_user_device(orders, sessions),
-        "monthly_revenue": lambda: revenue.monthly_revenue(orders),
-        "yearly_revenue_growth": lambda: revenue.yearly_revenue_growth(orders),
-        "monthly_sales": lambda: revenue.monthly_sales(orders),
-        "monthly_average_revenue": lambda: revenue.monthly_average_revenue(orders),
-        "product_month_averages": lambda: products.product_month_averages(orders, catalogue),
-        "region_sales_profit": lambda: customers.region_sales_profit(orders, users),
-        "top_spenders_named": lambda: customers.top_spenders_named(orders, users, top_spenders),
-        "daily_purchases": lambda: customers.daily_purchases(orders, users, purchase_month),
-        "daily_city_purchases": lambda: customers.daily_city_purchases(
-            orders, users, purchase_month
+        "orders_by_page": partial(
+            orders_by_page, views, linked, sessions, keys_like=shop.pageviews
         ),
-        "top_refund_days": lambda: returns.top_refund_days(refunds, top_days),
-        "refunds_by_weekday": lambda: returns.refunds_by_weekday(refunds, refund_month),
+        "orders_by_user_device": partial(orders_by_user_device, orders, sessions),
+        "monthly_revenue": partial(monthly_revenue, orders),
+        "yearly_revenue_growth": partial(yearly_revenue_growth, orders),
+        "monthly_sales": partial(monthly_sales, orders),
+        "monthly_average_revenue": partial(monthly_average_revenue, orders),
+        "product_month_averages": partial(product_month_averages, orders, shop.products),
+        "region_sales_profit": partial(region_sales_profit, orders, users),
+        "top_spenders_named": partial(top_spenders_named, orders, users, top_spenders),
+        "daily_purchases": partial(daily_purchases, orders, users, purchase_month),
+        "daily_city_purchases": partial(daily_city_purchases, orders, users, purchase_month),
+        "top_refund_days": partial(top_refund_days, shop.refunds, top_days),
+        "refunds_by_weekday": partial(refunds_by_weekday, shop.refunds, refund_month),
     }
-    run = Run(Store(spark, output_dir).folder("source_reports"), "published_reports", inputs)
-    return run.finish(row_counts(run.write_all(reports), "report_name"))
+    return _publish(run, reports)
 
 
 def run_publish_warehouse_reports(
@@ -72,6 +97,7 @@ def run_publish_warehouse_reports(
     source_dir: str,
     output_dir: str | None = None,
     *,
+    warehouse_dir: str | None = None,
     return_month: str = "2022-06",
     city_month: str = "2024-03",
     top_products: int = 2,
@@ -79,46 +105,52 @@ def run_publish_warehouse_reports(
 ) -> DataFrame:
     """Publish the twelve reports on the warehouse under ``warehouse_reports``.
 
-    The item-based returns fact and the page dimension are loaded first, and the reports on
-    returns and pages read those written tables.
+    Returns and pages are read from ``fact_returned_items`` and ``dim_landing_page`` as stored in
+    ``warehouse_dir``. Without one, the run first loads those two tables beside the reports.
     """
-    shop = Shop(spark, source_dir)
-    specs = (PAGEVIEWS, SESSIONS, ORDERS, ITEMS, USERS, PRODUCTS)
-    inputs = (shop.state(specs), return_month, city_month, top_products, top_spenders)
-    pageviews, sessions, orders, items, users, catalogue = map(shop.table, specs)
-    run = Run(Store(spark, output_dir).folder("warehouse_reports"), "published_reports", inputs)
-    pages, returned, linked_orders = run.write_all(
-        {
-            DIM_LANDING_PAGE: lambda: page_dimension(pageviews, sessions),
-            FACT_RETURNED_ITEMS: lambda: returned_items(items),
-            "linked_orders": lambda: link_orders(orders, sessions),
-        }
-    ).values()
-    returned_in_month = run.store.table(FACT_RETURNED_ITEMS).read(return_month)
+    shop, output = Shop(spark, source_dir), Store(spark, output_dir).folder("warehouse_reports")
+    warehouse = Store(spark, warehouse_dir) if warehouse_dir else output
+    page_table, return_table = map(warehouse.table, (DIM_LANDING_PAGE, FACT_RETURNED_ITEMS))
+    state = shop.pin([spec for spec in SOURCE_TABLES if spec is not REFUNDS])
+    if warehouse_dir:
+        state += [(table.location, table.version()) for table in (page_table, return_table)]
+    run = Run(output, SUMMARY, (state, return_month, city_month, top_products, top_spenders))
+    if not warehouse_dir:
+        run.write_all(
+            {
+                DIM_LANDING_PAGE: partial(page_dimension, shop.pageviews, shop.sessions),
+                FACT_RETURNED_ITEMS: partial(returned_items, shop.items),
+            }
+        )
+
+    orders, sessions, users, products = shop.orders, shop.sessions, shop.users, shop.products
+    linked = link_orders(orders, sessions)
+    returns, monthly_returns = return_table.read(), return_table.read(return_month)
+    short_names = {"billing_state": "state", "billing_country": "country"}
     reports = {
-        "page_campaign_orders": lambda: marketing.page_campaign_orders(
-            pages, linked_orders, sessions
-        ),
-        "device_product_sales": lambda: marketing.device_product_sales(
-            items, linked_orders, sessions, catalogue
-        ),
-        "order_month_revenue": lambda: revenue.order_month_revenue(orders),
-        "yearly_revenue_change": lambda: revenue.yearly_revenue_change(orders),
-        "monthly_sales": lambda: revenue.monthly_sales(orders).withColumnRenamed(
-            "month_year", "year_month"
-        ),
-        "monthly_order_averages": lambda: revenue.monthly_order_averages(orders),
-        "product_line_averages": lambda: products.product_line_averages(orders, catalogue),
-        "region_sales_profit": lambda: customers.region_sales_profit(
-            orders, users
-        ).withColumnsRenamed({"billing_state": "state", "billing_country": "country"}),
-        "top_spender_years": lambda: customers.top_spender_years(orders, top_spenders),
-        "buyer_cities": lambda: customers.buyer_cities(orders, users, city_month),
-        "top_returned_products": lambda: returns.top_returned_products(
-            returned, catalogue, top_products
+        "page_campaign_orders": partial(page_campaign_orders, page_table.read(), linked, sessions),
+        "device_product_sales": partial(
+            device_product_sales, shop.items, linked, sessions, products
         ),
-        "returned_items_by_weekday": lambda: returns.returned_units_by_weekday(
-            returned_in_month, return_month
+        "order_month_revenue": partial(order_month_revenue, orders),
+        "yearly_revenue_change": partial(yearly_revenue_change, orders),
+        "monthly_sales": _renamed(partial(monthly_sales, orders), {"month_year": "year_month"}),
+        "monthly_order_averages": partial(monthly_order_averages, orders),
+        "product_line_averages": partial(product_line_averages, orders, products),
+        "region_sales_profit": _renamed(partial(region_sales_profit, orders, users), short_names),
+        "top_spender_years": partial(top_spender_years, orders, top_spenders),
+        "buyer_cities": partial(buyer_cities, orders, users, city_month),
+        "top_returned_products": partial(top_returned_products, returns, products, top_products),
+        "returned_items_by_weekday": partial(
+            returned_units_by_weekday, monthly_returns, return_month
         ),
     }
+    return _publish(run, reports)
+
+
+def _renamed(report: Builder, new_names: dict[str, str]) -> Builder:
+    return lambda: report().withColumnsRenamed(new_names)
+
+
+def _publish(run: Run, reports: Mapping[str, Builder]) -> DataFrame:
     return run.finish(row_counts(run.write_all(reports), "report_name"))

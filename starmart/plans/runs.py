@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starmart.schemas import TableSpec
 from starmart.session import concurrently
 from starmart.sinks.loads import key_check
-from starmart.sinks.tables import Store
+from starmart.sinks.tables import Label, Store
 
 Builder = Callable[[], DataFrame]
 
@@ -25,7 +25,7 @@ class Run:
         self.store = store
         self._summary = store.table(summary_name)
         digest = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
-        self.label = f"{summary_name}:{self._summary.version() + 1}:{digest}"
+        self.label = Label(summary_name, f"{self._summary.version() + 1}-{digest}")
 
     def has_written(self, spec: TableSpec | str) -> bool:
         """Whether this run, in this attempt or an earlier one, has committed a table."""

@@ -1,7 +1,8 @@
 """Reports on the primary and foreign keys of the source tables, as stored and unrepaired."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,12 @@ from starmart.schemas import (
     SOURCE_TABLES,
     USER_EXTRACTS,
     Link,
+    TableSpec,
 )
 from starmart.sources.shop import Shop
 
+TableReader = Callable[[TableSpec], DataFrame]
+
 
 def named_key_violations(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The null or repeated values of a key of one or two ids, as ``key_1`` and ``key_2``."""
@@ -37,49 +41,46 @@ def source_key_violations(shop: Shop) -> DataFrame:
     )
 
 
-def link_profile(shop: Shop, link: Link) -> DataFrame:
-    """One row that sorts a link's child rows into null, orphaned and dependent ones."""
-    usage = key_usage(
-        shop.table(link.child).select(*link.child_columns),
-        shop.table(link.parent).select(*link.parent_columns),
+def link_profiles(read: TableReader, links: Sequence[Link]) -> DataFrame:
+    """One row per link that sorts its child rows into null, orphaned and dependent ones."""
+    usage = union_all(_link_usage(read, link, number) for number, link in enumerate(links))
+    rows, is_null, has_parent = F.col("child_rows"), F.col("is_null"), F.col("has_parent")
+    counts = usage.groupBy("link").agg(
+        F.sum(rows).alias("child_rows"),
+        F.sum(F.when(is_null, rows)).alias("null_rows"),
+        F.sum(F.when(~is_null & ~has_parent, rows)).alias("orphan_rows"),
+        F.sum(F.when(has_parent, rows)).alias("dependent_rows"),
+        F.count_if(has_parent).alias("referenced_keys"),
     )
-    is_null, has_parent = any_null(link.child_columns), F.col("has_parent")
-    kinds = {
-        "child_rows": F.lit(True),
-        "null_rows": is_null,
-        "orphan_rows": ~is_null & ~has_parent,
-        "dependent_rows": has_parent,
+    declared = {
+        "link": list(range(len(links))),
+        "link_name": [link.name for link in links],
+        "parent_table": [link.parent.name for link in links],
+        "child_table": [link.child.name for link in links],
+        "child_column": [", ".join(link.child_columns) for link in links],
     }
-    return usage.agg(
-        *[
-            F.coalesce(F.sum(F.when(condition, F.col("child_rows"))), F.lit(0)).alias(name)
-            for name, condition in kinds.items()
-        ],
-        F.count_if(has_parent).alias("referenced_keys"),
+    every_link = usage.sparkSession.createDataFrame(pa.table(declared))
+    return every_link.join(counts, "link", "left").fillna(0)
+
+
+def _link_usage(read: TableReader, link: Link, number: int) -> DataFrame:
+    usage = key_usage(
+        read(link.child).select(*link.child_columns),
+        read(link.parent).select(*link.parent_columns),
     )
+    is_null = any_null(link.child_columns).alias("is_null")
+    return usage.select(F.lit(number).alias("link"), is_null, "has_parent", "child_rows")
 
 
-def foreign_key_report(shop: Shop, links: Sequence[Link] = SOURCE_LINKS) -> DataFrame:
+def foreign_key_report(read: TableReader, links: Sequence[Link] = SOURCE_LINKS) -> DataFrame:
     """Per link: its child rows, those that pass by being null, and those without a parent."""
-    return union_all(
-        link_profile(shop, link).select(
-            F.lit(link.name).alias("link_name"), "child_rows", "null_rows", "orphan_rows"
-        )
-        for link in links
-    )
+    return link_profiles(read, links).select("link_name", "child_rows", "null_rows", "orphan_rows")
 
 
-def dependents_report(shop: Shop, links: Sequence[Link]) -> DataFrame:
+def dependents_report(read: TableReader, links: Sequence[Link]) -> DataFrame:
     """Per link: the child rows that name an existing parent, and how many parents they name."""
-    return union_all(
-        link_profile(shop, link).select(
-            F.lit(link.parent.name).alias("parent_table"),
-            F.lit(link.child.name).alias("child_table"),
-            F.lit(", ".join(link.child_columns)).alias("child_column"),
-            "dependent_rows",
-            "referenced_keys",
-        )
-        for link in links
+    return link_profiles(read, links).select(
+        "parent_table", "child_table", "child_column", "dependent_rows", "referenced_keys"
     )
 
 
@@ -97,7 +98,7 @@ def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the child rows without a parent, for every link between the source tables."""
-    return foreign_key_report(Shop(spark, source_dir))
+    return foreign_key_report(Shop(spark, source_dir).table)
 
 
 def run_foreign_key_dependents(
@@ -111,4 +112,4 @@ def run_foreign_key_dependents(
     ]
     if not links:
         raise ValueError(f"no declared link names the key of {parent_table}")
-    return dependents_report(Shop(spark, source_dir), links)
+    return dependents_report(Shop(spark, source_dir).table, links)

@@ -8,13 +8,11 @@ from starmart.operators.joins import skew_join
 from starmart.operators.keys import flag_orphans, require_parents
 from starmart.operators.validation import with_missing_columns
 from starmart.quality.audits import orphan_session_ids
-from starmart.schemas import ORDERS, PAGEVIEWS
+from starmart.schemas import ORDERS, PAGEVIEWS, SESSION
 from starmart.sinks.loads import read_or_create
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
-SESSION = "website_session_id"
-
 
 def without_orphans(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """The pageviews whose session is null or known."""

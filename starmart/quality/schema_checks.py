@@ -13,15 +13,18 @@ from starmart.sources.shop import Shop
 def profile_typed_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per column: its length limit and the counts of rows, nulls and over-long values."""
     measures = {
-        name: {
-            "max_length": F.lit(spec.max_lengths.get(name)).cast(INT),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(name),
-            "too_long": F.count_if(too_long(spec, name)),
-        }
-        for name in spec.columns
+        "max_length": lambda name: F.lit(spec.max_lengths.get(name)).cast(INT),
+        "filled": F.count,
+        "too_long": lambda name: F.count_if(too_long(spec, name)),
     }
-    return column_report(rows, measures).select(F.lit(spec.name).alias("table_name"), "*")
+    return column_report(rows, spec.columns, measures).select(
+        F.lit(spec.name).alias("table_name"),
+        "column_name",
+        "max_length",
+        "row_count",
+        (F.col("row_count") - F.col("filled")).alias("null_count"),
+        "too_long",
+    )
 
 
 def profile_text_import(cells: DataFrame, spec: TableSpec) -> DataFrame:
@@ -30,15 +33,12 @@ def profile_text_import(cells: DataFrame, spec: TableSpec) -> DataFrame:
     Cells are trimmed first. An empty cell is only a problem in the key.
     """
     measures = {
-        name: {
-            "null_count": F.count_if(F.col(name).isNull()),
-            "forbidden_nulls": F.count_if(F.col(name).isNull() & F.lit(name in spec.key)),
-            "uncastable": F.count_if(uncastable(spec, name)),
-            "too_long": F.count_if(too_long(spec, name)),
-        }
-        for name in spec.columns
+        "null_count": lambda name: F.count_if(F.isnull(name)),
+        "forbidden_nulls": lambda name: F.count_if(F.isnull(name) & (name in spec.key)),
+        "uncastable": lambda name: F.count_if(uncastable(spec, name)),
+        "too_long": lambda name: F.count_if(too_long(spec, name)),
     }
-    return column_report(tidy_text(cells), measures)
+    return column_report(tidy_text(cells), spec.columns, measures).drop("row_count")
 
 
 def profile_sources(shop: Shop) -> DataFrame:

@@ -12,10 +12,10 @@ from starmart.functions.money import total
 from starmart.operators.joins import skew_join
 from starmart.quality.repairs import link_orders
 from starmart.reports.products import per_product_name
+from starmart.schemas import SESSION
 from starmart.sources.shop import Shop
 from starmart.warehouse.daily_facts import order_lines
 
-SESSION = "website_session_id"
 COMPARED_DEVICES = ("mobile", "desktop")
 
 
@@ -34,10 +34,17 @@ def orders_by_campaign(linked_orders: DataFrame, sessions: DataFrame) -> DataFra
 
 
 def orders_by_page(
-    pageviews: DataFrame, linked_orders: DataFrame, sessions: DataFrame
+    pageviews: DataFrame,
+    linked_orders: DataFrame,
+    sessions: DataFrame,
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Per URL, the orders whose session viewed it, most first. Orphan pageviews do not count."""
-    ranked = _orders_per_viewed_url(pageviews, linked_orders, sessions)
+    """Per URL, the orders whose session viewed it, most first. Orphan pageviews do not count.
+
+    ``keys_like`` is a cheaper frame than ``pageviews`` in which to look for hot sessions.
+    """
+    ranked = _orders_per_viewed_url(pageviews, linked_orders, sessions, keys_like=keys_like)
     return ranked.withColumnRenamed("order_count", "number_of_orders")
 
 
@@ -100,10 +107,15 @@ def _ordering_sessions(linked_orders: DataFrame, sessions: DataFrame, *tags: str
 
 
 def _orders_per_viewed_url(
-    pageviews: DataFrame, linked_orders: DataFrame, sessions: DataFrame, *tags: str
+    pageviews: DataFrame,
+    linked_orders: DataFrame,
+    sessions: DataFrame,
+    *tags: str,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     ordering = _ordering_sessions(linked_orders, sessions, *tags)
-    viewed = skew_join(pageviews.select(SESSION, "pageview_url"), ordering, SESSION).distinct()
+    views = pageviews.select(SESSION, "pageview_url")
+    viewed = skew_join(views, ordering, SESSION, keys_like=keys_like).distinct()
     return _ranked(viewed, "pageview_url", *tags)
 
 

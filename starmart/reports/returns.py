@@ -11,6 +11,7 @@ from starmart.functions.calendar import day_of, in_month, weekday_name
 from starmart.functions.money import total
 from starmart.reports.products import per_product_name
 from starmart.sources.shop import Shop
+from starmart.warehouse.daily_facts import first_refunds, order_lines
 from starmart.warehouse.item_facts import refunded_items, returned_items, screen_refunds
 
 
@@ -67,6 +68,27 @@ def _top_products(fact: DataFrame, products: DataFrame, top: int, *measures: Col
     return named.orderBy(F.desc("total_items_returned"), "product_name").limit(top)
 
 
+def return_delays(items: DataFrame, refunds: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product: how many days pass from an order to the first refund of its returned items.
+
+    Returns that are undated, or dated before their order, count as ``untimed_units`` only.
+    """
+    returned = items.join(first_refunds(refunds), "order_item_id")
+    elapsed = F.datediff("return_date", "date")
+    days = F.when(elapsed >= 0, elapsed)
+    return (
+        order_lines(returned, orders, keys_like=items)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("returned_units"),
+            F.count_if(days <= 7).alias("within_7_days"),
+            F.count_if(days <= 30).alias("within_30_days"),
+            F.count_if(days.isNull()).alias("untimed_units"),
+            F.avg(days).alias("average_days"),
+        )
+    )
+
+
 def _refunded_in_month(shop: Shop, month: str) -> DataFrame:
     refunds = shop.refunds.where(in_month("created_at", month))
     return refunded_items(screen_refunds(refunds, shop.items, shop.orders))
@@ -110,3 +132,9 @@ def run_top_refunded_products_in_month(
     """Find the products with the most refunded units in a month."""
     shop = Shop(spark, source_dir)
     return top_refunded_products(_refunded_in_month(shop, month), shop.products, month, top)
+
+
+def run_return_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how soon each product comes back, and so how long its recent sales stay uncertain."""
+    shop = Shop(spark, source_dir)
+    return return_delays(shop.items, shop.refunds, shop.orders)

@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_attributes
-from starmart.operators.joins import skew_join
 from starmart.schemas import DIM_PRODUCT, DIM_USER, FACT_SALES, INT, TableSpec
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
@@ -41,25 +40,23 @@ class Star:
 
         ``where`` lists the allowed values of attributes; ``None`` among them allows null. Only
         the dimensions that are asked about are joined, after the facts have been added up to the
-        ids they need. An unknown product or user has null attributes.
+        ids they need, so one user or product brings no more rows than there are attribute values.
+        An unknown product or user has null attributes.
         """
-        pending = dict(where or {})
+        filters = dict(where or {})
         rows = self.facts.withColumns(calendar_attributes("date"))
-        lookups = {
-            key: dimension.select(key, *attributes)
-            for key, dimension in (("user_id", self.dim_user), ("product_id", self.dim_product))
-            if (attributes := sorted({*by, *pending} & set(dimension.columns) - {key}))
-        }
-        while True:
-            for name in [name for name in pending if name in rows.columns]:
-                rows = rows.where(_is_one_of(name, pending.pop(name)))
-            if not lookups:
-                break
-            needed = dict.fromkeys([*[name for name in by if name in rows.columns], *lookups])
-            key = next(iter(lookups))
-            rows = skew_join(roll_up(rows, list(needed)), lookups.pop(key), key, "left")
-        if pending:
-            raise ValueError(f"no dimension has the attributes {sorted(pending)}")
+        wanted = {*by, *filters} - set(rows.columns)
+        dimensions = {"user_id": self.dim_user, "product_id": self.dim_product}
+        if unknown := wanted.difference(*[dimension.columns for dimension in dimensions.values()]):
+            raise ValueError(f"no dimension has the attributes {sorted(unknown)}")
+        keys = [key for key, dimension in dimensions.items() if wanted & set(dimension.columns)]
+
+        rows = _filtered(rows, filters)
+        for step, key in enumerate(keys):
+            grain = [name for name in rows.columns if name in (*by, *keys[step:])]
+            attributes = [name for name in dimensions[key].columns if name in wanted]
+            lookup = dimensions[key].select(key, *attributes)
+            rows = _filtered(roll_up(rows, grain).join(lookup, key, "left"), filters)
         return roll_up(rows, by)
 
     def subtotals(self, by: Sequence[str]) -> DataFrame:
@@ -73,9 +70,13 @@ class Star:
         return totals.select("level", *[name for name in totals.columns if name != "level"])
 
 
-def _is_one_of(name: str, values: Sequence) -> Column:
-    listed = F.col(name).isin([value for value in values if value is not None])
-    return listed | F.col(name).isNull() if None in values else listed
+def _filtered(rows: DataFrame, filters: Mapping[str, Sequence]) -> DataFrame:
+    """Apply the filters whose attributes the rows have by now."""
+    for name, values in filters.items():
+        if name in rows.columns:
+            is_listed = F.col(name).isin([value for value in values if value is not None])
+            rows = rows.where(is_listed | (F.isnull(name) & (None in values)))
+    return rows
 
 
 def _open_star(spark: SparkSession, source_dir: str) -> Star:

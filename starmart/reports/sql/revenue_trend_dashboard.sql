@@ -1,6 +1,7 @@
 with days as (
-    select unnest(generate_series(min(created_at)::date, max(created_at)::date, interval 1 day))::date
-        as date
+    select unnest(
+        generate_series(min(created_at)::date, max(created_at)::date, interval 1 day)
+    )::date as date
     from shop_orders
 ),
 daily as (

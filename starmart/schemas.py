@@ -16,13 +16,17 @@ MONEY = T.DecimalType(10, 2)
 MONEY_TOTAL = T.DecimalType(20, 2)
 MONEY_AVERAGE = T.DecimalType(24, 6)
 
+# Short names for the two clickstream ids.
+SESSION = "website_session_id"
+PAGEVIEW = "website_pageview_id"
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """What a table must look like.
 
     ``max_lengths`` limits text columns, in code points. A table with ``dated_by`` is stored in
-    one partition per month of that column.
+    one partition per year of that column, and clustered by day within it.
     """
 
     name: str
@@ -145,6 +149,9 @@ USERS = TableSpec(
     },
 )
 
+BILLING_COLUMNS = ("billing_city", "billing_state", "billing_country")
+USER_ATTRIBUTES = ("first_name", "last_name", "email", *BILLING_COLUMNS)
+
 PRODUCTS = TableSpec(
     "products",
     {"product_id": ID, "product_name": TEXT, "created_at": TIME},
@@ -254,6 +261,12 @@ FACT_SALES = TableSpec(
 
 FACT_RETURNS = replace(FACT_SALES, name="fact_returns")
 
+STAR_LINKS = tuple(
+    Link(f"{fact.name}_{dimension.name}", fact, dimension.key, dimension, dimension.key)
+    for fact in (FACT_SALES, FACT_RETURNS)
+    for dimension in (DIM_DATE, DIM_PRODUCT, DIM_USER)
+)
+
 FACT_PURCHASED_ITEMS = TableSpec(
     "fact_purchased_items",
     {

@@ -10,9 +10,15 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of files in a folder whose names match a glob pattern."""
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
     return len(file_system.globStatus(path) or ())
 
 
@@ -52,7 +58,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
-        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = f"{parent.rstrip('/')}/{self.name}"
 
     def remove(self) -> None:
         """Delete the folder with everything that was written to it."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
+from starmart.operators.changes import diff
 from starmart.operators.keys import require_key
 from starmart.operators.numbering import with_surrogate_ids
 from starmart.sinks.tables import Check, Table
@@ -49,19 +50,36 @@ def append_missing(table: Table, rows: DataFrame, check: Check | None = None) ->
 
 
 def append_with_surrogate_ids(
-    table: Table, rows: DataFrame, natural_key: Sequence[str], check: Check | None = None
+    table: Table,
+    rows: DataFrame,
+    natural_key: str,
+    *,
+    keys_within: DataFrame | None = None,
+    check: Check | None = None,
 ) -> DataFrame:
     """Append the rows whose natural key is new, each under an id above all stored ids.
 
     The id column is the table's key. It is checked before the rows become visible.
     """
     (id_column,) = table.key
-    new_rows = missing_from(table, rows, natural_key)
-    numbered = with_surrogate_ids(new_rows, id_column, natural_key, highest_id(table, id_column))
-    checks = [key_check(table), *([check] if check else [])]
-
-    def check_all(written: DataFrame) -> None:
-        for each in checks:
-            each(written)
-
-    return table.append(numbered, check=check_all)
+    numbered = with_surrogate_ids(
+        missing_from(table, rows, [natural_key]),
+        id_column,
+        natural_key,
+        highest_id(table, id_column),
+        keys_within=keys_within,
+    )
+
+    def check_with_key(written: DataFrame) -> None:
+        require_key(written, table.key, table.location)
+        if check:
+            check(written)
+
+    return table.append(numbered, check=check_with_key)
+
+
+def update_by_natural_key(table: Table, rows: DataFrame, natural_key: str) -> None:
+    """Give stored rows the values that ``rows`` has for their natural key, keeping their ids."""
+    stored = table.read()
+    current = rows.join(stored.select(natural_key, *table.key), natural_key)
+    table.merge(diff(stored, current, table.key, deletes=False))

@@ -13,39 +13,48 @@ touched again, so a job may rewrite the table it is reading. A table has one wri
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from dataclasses import replace as updated
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import SchemaError
-from starmart.functions.calendar import in_month, month_of
-from starmart.operators.changes import CHANGE_TYPE, apply_changes
+from starmart.functions.calendar import day_of, in_month, month_span
+from starmart.operators.changes import CHANGE_TYPE, apply_changes, as_upserts
 from starmart.operators.frames import first_per_key, no_rows, union_all
 from starmart.operators.validation import require_schema
-from starmart.schemas import COUNT, DAY, TEXT, TableSpec
+from starmart.schemas import COUNT, INT, TEXT, TableSpec
 from starmart.sinks import files
 from starmart.sinks.scratch import fresh_folder
 
 Check = Callable[[DataFrame], None]
 
-MONTH_PARTITION = "month_start"
+YEAR_PARTITION = "calendar_year"
 CHANGE_VERSION = "change_version"
 MAX_CHANGE_FOLDERS = 32
 
 
+class Label(NamedTuple):
+    """Who made a write, and in which of its batches or runs."""
+
+    writer: str
+    step: str
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table: folders of rows, and folders of keyed changes made to them since."""
 
-    version: int
-    schema: dict
+    version: int = 0
+    schema: dict = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     dated_by: str | None = None
     row_folders: list[str] = field(default_factory=list)
     change_folders: list[str] = field(default_factory=list)
-    label: str | None = None
+    last_steps: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -66,8 +75,9 @@ class Draft:
 class Table:
     """A stored table.
 
-    Writes take an optional ``label`` that names the batch or run they belong to. A restarted job
-    asks ``has_label`` to learn whether that write already happened.
+    Every write returns what it wrote, as read back. It takes an optional ``check``, which sees
+    those rows before any reader does, and an optional ``label``, by which a restarted job can
+    tell that the write already happened.
     """
 
     def __init__(
@@ -85,21 +95,20 @@ class Table:
 
     def version(self) -> int:
         """The number of writes committed so far."""
-        return files.count_matches(self.spark, f"{self.location}/_commits/*.json")
+        return files.count_files(self.spark, f"{self.location}/_commits", "*.json")
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self.version() > 0
+        return files.exists(self.spark, self._commit_file(1))
 
-    def has_label(self, label: str) -> bool:
-        """Whether the latest labelled write carried this label."""
-        current = self._current()
-        return current is not None and current.label == label
+    def has_label(self, label: Label) -> bool:
+        """Whether the label's writer last wrote to this table in the label's step."""
+        return self._current().last_steps.get(label.writer) == label.step
 
     def read(self, month: str | None = None) -> DataFrame:
-        """The current rows. For a dated table, ``month`` (YYYY-MM) reads only that partition."""
+        """The current rows. For a dated table, ``month`` (YYYY-MM) reads only that month."""
         current = self._current()
-        if current is None:
+        if not current.version:
             raise FileNotFoundError(f"no table has been written at {self.location}")
         rows = self._scan_rows(current, current.row_folders, month)
         if current.change_folders:
@@ -109,89 +118,105 @@ class Table:
             rows = apply_changes(rows, changes, current.key)
         return rows.where(in_month(current.dated_by, month)) if month else rows
 
-    def draft(self, rows: DataFrame, *, label: str | None = None) -> Draft:
+    def draft(self, rows: DataFrame, *, label: Label | None = None) -> Draft:
         """Write a replacement for the table's contents without showing it to readers yet."""
-        return self._draft_rows(self._emptied(rows.schema), rows, label)
+        return self._draft_rows(self._emptied(self._current(), rows), rows, label)
 
     def replace(
-        self, rows: DataFrame, *, label: str | None = None, check: Check | None = None
+        self, rows: DataFrame, *, label: Label | None = None, check: Check | None = None
     ) -> DataFrame:
-        """Replace the contents if ``check`` accepts the written rows; return them as read back."""
+        """Replace the table's columns and contents."""
         return self.draft(rows, label=label).publish(check)
 
     def append(
-        self, rows: DataFrame, *, label: str | None = None, check: Check | None = None
+        self, rows: DataFrame, *, label: Label | None = None, check: Check | None = None
     ) -> DataFrame:
-        """Add rows if ``check`` accepts them once written; return the added rows as read back."""
-        return self._draft_rows(self._extended(rows), rows, label).publish(check)
-
-    def merge(self, changes: DataFrame, *, label: str | None = None) -> DataFrame:
-        """Insert, update and delete rows by key, and return the changes as read back.
+        """Add rows. After a merge they are recorded as changes too, so the later write wins."""
+        base = self._extended(rows)
+        if base.change_folders:
+            return self.merge(as_upserts(rows), label=label, check=check).drop(CHANGE_TYPE)
+        return self._draft_rows(base, rows, label).publish(check)
+
+    def merge(
+        self, changes: DataFrame, *, label: Label | None = None, check: Check | None = None
+    ) -> DataFrame:
+        """Insert, update and delete rows by key.
 
         ``changes`` has the table's columns and ``change_type``, with one row per key. Only the
         changes are written; reads apply them, until enough have gathered to rewrite the table.
         """
         if not self.key:
             raise ValueError(f"{self.location} needs a key before changes can be merged into it")
-        base = replace(self._extended(changes.drop(CHANGE_TYPE)), key=self.key)
+        base = updated(self._extended(changes.drop(CHANGE_TYPE)), key=self.key)
         folder = self._write(changes.withColumn(CHANGE_VERSION, F.lit(base.version).cast(COUNT)))
-        self._commit(replace(base, change_folders=[*base.change_folders, folder]), label)
-        if len(base.change_folders) + 1 >= MAX_CHANGE_FOLDERS:
+        state = updated(base, change_folders=[*base.change_folders, folder])
+        written = self._scan_changes(state, [folder]).drop(CHANGE_VERSION)
+        Draft(written, lambda: self._commit(state, label)).publish(check)
+        if len(state.change_folders) >= MAX_CHANGE_FOLDERS:
             self.compact()
-        return self._scan_changes(base, [folder]).drop(CHANGE_VERSION)
+        return written
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one folder of evenly sized files, with all changes applied."""
-        return self.replace(self.read().hint("rebalance"), label=self._current().label)
+        emptied = updated(self._current(), row_folders=[], change_folders=[])
+        return self._draft_rows(emptied, self.read().hint("rebalance"), None).publish()
 
     def folders_in_use(self) -> list[str]:
         """The folders of the current state. Others can go once no running job reads them."""
         current = self._current()
-        names = [*current.row_folders, *current.change_folders] if current else []
-        return [f"{self.location}/{name}" for name in names]
+        return [f"{self.location}/{name}" for name in current.row_folders + current.change_folders]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:08d}.json"
 
-    def _current(self) -> Commit | None:
+    def _current(self) -> Commit:
         version = self.version()
         if not version:
-            return None
+            return Commit()
         return Commit(**json.loads(files.read_text(self.spark, self._commit_file(version))))
 
-    def _commit(self, state: Commit, label: str | None) -> None:
-        state = replace(state, version=state.version + 1, label=label or state.label)
+    def _commit(self, state: Commit, label: Label | None) -> None:
+        last_steps = state.last_steps | ({label.writer: label.step} if label else {})
+        state = updated(state, version=state.version + 1, last_steps=last_steps)
         files.create_text(self.spark, self._commit_file(state.version), json.dumps(asdict(state)))
 
-    def _emptied(self, schema: StructType) -> Commit:
-        return Commit(self.version(), schema.jsonValue(), self.key, self.dated_by)
+    def _emptied(self, state: Commit, rows: DataFrame) -> Commit:
+        """The state without any folders, and with the columns of ``rows``."""
+        schema = rows.schema.jsonValue()
+        return Commit(state.version, schema, self.key, self.dated_by, last_steps=state.last_steps)
 
     def _extended(self, rows: DataFrame) -> Commit:
         """The state that ``rows`` are added to, after checking that they fit it."""
         current = self._current()
-        if current is None:
-            return self._emptied(rows.schema)
+        if not current.version:
+            return self._emptied(current, rows)
         stored = StructType.fromJson(current.schema)
         require_schema(rows, stored, self.location)
         if surplus := set(rows.columns) - set(stored.names):
             raise SchemaError(f"{self.location} has no columns {sorted(surplus)}")
         return current
 
-    def _draft_rows(self, base: Commit, rows: DataFrame, label: str | None) -> Draft:
+    def _draft_rows(self, base: Commit, rows: DataFrame, label: Label | None) -> Draft:
         folder = self._write(rows, base.dated_by)
-        state = replace(base, row_folders=[*base.row_folders, folder])
-        return Draft(self._scan_rows(base, [folder]), lambda: self._commit(state, label))
+        state = updated(base, row_folders=[*base.row_folders, folder])
+        return Draft(self._scan_rows(state, [folder]), lambda: self._commit(state, label))
 
     def _write(self, rows: DataFrame, dated_by: str | None = None) -> str:
-        location = files.OwnFolder(self.spark, self.location, "rows").location
+        folder = files.OwnFolder(self.spark, self.location, "rows")
         if dated_by:
-            # Rebalancing gives a small month one file and splits a large month over many tasks.
-            by_month = rows.withColumn(MONTH_PARTITION, month_of(dated_by))
-            writer = by_month.hint("rebalance", MONTH_PARTITION).write.partitionBy(MONTH_PARTITION)
+            # Rebalancing merges small days and splits large ones. Files that hold few days, in
+            # order, let a date filter skip most of a year by their statistics.
+            writer = (
+                rows.withColumns({"_day": day_of(dated_by), YEAR_PARTITION: F.year(dated_by)})
+                .hint("rebalance", "_day")
+                .drop("_day")
+                .sortWithinPartitions(YEAR_PARTITION, dated_by)
+                .write.partitionBy(YEAR_PARTITION)
+            )
         else:
             writer = rows.write
-        writer.parquet(location)
-        return location.rsplit("/", 1)[1]
+        writer.parquet(folder.location)
+        return folder.name
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         locations = [f"{self.location}/{folder}" for folder in folders]
@@ -205,11 +230,11 @@ class Table:
             return no_rows(self.spark, schema)
         if not state.dated_by:
             return self._scan(schema, folders)
-        schema.add(MONTH_PARTITION, DAY)
+        schema.add(YEAR_PARTITION, INT)
         rows = union_all(self._scan(schema, [folder]) for folder in folders)
         if month:
-            rows = rows.where(in_month(MONTH_PARTITION, month))
-        return rows.drop(MONTH_PARTITION)
+            rows = rows.where(F.col(YEAR_PARTITION) == month_span(month)[0].year)
+        return rows.drop(YEAR_PARTITION)
 
     def _scan_changes(self, state: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema).add(CHANGE_TYPE, TEXT).add(CHANGE_VERSION, COUNT)

@@ -7,15 +7,14 @@ instead of guessed at.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import empty_to_null
-from starmart.operators.validation import cells_are_valid, typed_cells
-from starmart.schemas import TableSpec
+from starmart.functions.text import written_form
+from starmart.schemas import TEXT, TableSpec
 
-# One RFC 4180 field and the comma after it, starting where the field before it ended.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+# An RFC 4180 text field, with or without quotes. Either way, one of the groups holds its content.
+_TEXT_FIELD = r'(?:"((?:[^"\n]++|"")*+)"|([^",\r\n]*+))'
 
 
 @dataclass(frozen=True)
@@ -39,21 +38,34 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     per column, each field is empty or a plainly written value of its type, and the key is not
     empty. Nothing is trimmed or cut. The declared columns of an invalid line are null.
     """
-    line, fields = F.col("line_text"), F.col("_fields")
-    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    line, cells = F.col("line_text"), F.col("_cells")
+    pattern, one_cell_per_line = _line_pattern(spec)
+    rewritten = F.regexp_replace(line, pattern, one_cell_per_line)
     # Exploding a single element keeps the optimizer from copying the match into every later filter.
     split = lines.where(~line.isin("", ",".join(spec.columns))).withColumn(
-        "_fields", F.explode(F.array(matches))
+        "_cells", F.explode(F.array(F.split(rewritten, "\n")))
     )
-    cells = split.withColumns(
-        {name: _unquoted(F.get(fields, index)) for index, name in enumerate(spec.columns)}
-    )
-    well_formed = (F.size(fields) == len(spec.columns)) & (F.array_join(fields, ",") == line)
-    judged = cells.withColumn("is_valid", well_formed & cells_are_valid(spec, check_lengths=False))
-    values = {name: F.when(F.col("is_valid"), value) for name, value in typed_cells(spec).items()}
-    return judged.withColumns(values).drop("_fields")
+    is_valid = ~line.contains("\n") & (F.size(cells) > 1)
+    values = {}
+    for index, (name, kind) in enumerate(spec.columns.items()):
+        cell = F.get(cells, index)
+        is_filled = cell != ""
+        if kind == TEXT:
+            values[name] = F.when(is_filled, F.replace(cell, F.lit('""'), F.lit('"')))
+        else:
+            values[name] = F.when(is_filled, cell.try_cast(kind))
+            is_valid &= ~is_filled | values[name].isNotNull()
+        if name in spec.key:
+            is_valid &= is_filled
+    judged = split.withColumns({**values, "is_valid": is_valid}).drop("_cells")
+    return judged.withColumns({name: F.when(F.col("is_valid"), F.col(name)) for name in values})
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))
+def _line_pattern(spec: TableSpec) -> tuple[str, str]:
+    """A pattern for a well-formed line, and a replacement that ends each cell with a line break."""
+    fields = [
+        _TEXT_FIELD if kind == TEXT else f'(?:"({written_form(kind)}|)"|({written_form(kind)}|))'
+        for kind in spec.columns.values()
+    ]
+    cells = [f"${2 * index + 1}${2 * index + 2}\n" for index in range(len(fields))]
+    return rf"\A{','.join(fields)}\z", "".join(cells)

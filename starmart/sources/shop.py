@@ -1,5 +1,7 @@
 """The shop's source tables and deliveries, read from one folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
@@ -33,7 +35,7 @@ class Shop:
             self._tables.setdefault(spec.name, rows)
         return self._tables[spec.name]
 
-    def verify_schemas(self, specs: tuple[TableSpec, ...] = schemas.SOURCE_TABLES) -> None:
+    def verify_schemas(self, specs: Sequence[TableSpec] = schemas.SOURCE_TABLES) -> None:
         """Fail if the columns that a table was written with differ from the declared ones."""
 
         def verify(spec: TableSpec) -> None:
@@ -43,13 +45,15 @@ class Shop:
 
         concurrently(self.spark, verify, specs)
 
-    def state(self, specs: tuple[TableSpec, ...] = schemas.SOURCE_TABLES) -> list:
-        """A value that changes when the files of any of the tables do."""
-        tables = [(spec, self._store.table(spec)) for spec in specs]
-        return [
-            (landed.location, landed.version() or files.describe(self.spark, self._export(spec)))
-            for spec, landed in tables
-        ]
+    def pin(self, specs: Sequence[TableSpec] = schemas.SOURCE_TABLES) -> list[tuple]:
+        """List the files of these tables now, and return a value that changes when they do."""
+        state = []
+        for spec in specs:
+            self.table(spec)
+            landed = self._store.table(spec)
+            version = landed.version() or files.describe(self.spark, self._export(spec))
+            state.append((landed.location, version))
+        return state
 
     def _export(self, spec: TableSpec) -> str:
         return f"{self._store.location}/{spec.name}.parquet"

@@ -13,16 +13,17 @@ from pyspark.sql.streaming import DataStreamReader
 from starmart.operators.changes import as_upserts
 from starmart.schemas import TableSpec
 from starmart.session import temporary_settings
-from starmart.sinks.tables import Store, Table
+from starmart.sinks.tables import Label, Store, Table
 
-# No row may be dropped for being late, so state never expires and must live on disk. Batches
-# without data would only serve to expire state.
+# No row may be dropped for being late, so state never expires and must live on disk. The join
+# format keeps both sides in one store. Batches without data would only serve to expire state.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -45,7 +46,7 @@ def process_stream(
     stream: DataFrame,
     store: Store,
     name: str,
-    write_batch: Callable[[DataFrame, str], None],
+    write_batch: Callable[[DataFrame, Label], None],
     *,
     output_mode: str = "append",
     interval: str | None = None,
@@ -61,7 +62,7 @@ def process_stream(
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.location}/_streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: write_batch(batch, f"{name}:{number}"))
+        .foreachBatch(lambda batch, number: write_batch(batch, Label(name, str(number))))
     )
     with temporary_settings(stream.sparkSession, STATE_SETTINGS):
         query = writer.start()
@@ -71,7 +72,7 @@ def process_stream(
         query.stop()
 
 
-def append_once(table: Table, rows: DataFrame, label: str) -> None:
+def append_once(table: Table, rows: DataFrame, label: Label) -> None:
     """Append a batch's rows, unless an earlier attempt at that batch did."""
     if table.has_label(label):
         _discard(rows)
@@ -79,7 +80,7 @@ def append_once(table: Table, rows: DataFrame, label: str) -> None:
         table.append(rows, label=label)
 
 
-def add_once(table: Table, increments: DataFrame, label: str) -> None:
+def add_once(table: Table, increments: DataFrame, label: Label) -> None:
     """Add a batch's measures to the stored totals of their keys, unless an earlier attempt did."""
     if table.has_label(label):
         _discard(increments)

@@ -15,7 +15,7 @@ from starmart.functions.money import total, total_or_zero
 from starmart.operators.frames import side_by_side
 from starmart.operators.joins import skew_join
 from starmart.quality.repairs import link_orders
-from starmart.schemas import COUNT, FACT_RETURNS, FACT_SALES
+from starmart.schemas import COUNT, FACT_RETURNS, FACT_SALES, TableSpec
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
@@ -66,6 +66,16 @@ def roll_up(facts: DataFrame, by: Sequence[str] = FACT_SALES.key) -> DataFrame:
     return facts.groupBy(*by).agg(*measure_totals())
 
 
+def daily_facts(
+    items: DataFrame, refunds: DataFrame, linked_orders: DataFrame
+) -> dict[TableSpec, DataFrame]:
+    """The contents of both facts."""
+    return {
+        FACT_SALES: roll_up(sold_lines(items, refunds, linked_orders)),
+        FACT_RETURNS: roll_up(returned_lines(items, refunds, linked_orders)),
+    }
+
+
 def require_facts_add_up(
     sales: DataFrame, returns: DataFrame, items: DataFrame, orders: DataFrame
 ) -> None:

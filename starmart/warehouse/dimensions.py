@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_attributes, day_of
 from starmart.operators.frames import row_counts
 from starmart.operators.validation import tidy_text, with_missing_columns
-from starmart.schemas import DIM_CALENDAR, DIM_DATE, DIM_PRODUCT, DIM_USER
+from starmart.schemas import BILLING_COLUMNS, DIM_CALENDAR, DIM_DATE, DIM_PRODUCT, DIM_USER
 from starmart.sinks.loads import append_missing, key_check
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
-BILLING_COLUMNS = ("billing_city", "billing_state", "billing_country")
-
 
 def date_dimension(orders: DataFrame) -> DataFrame:
     """One row per day on which an order was placed, with the day's calendar attributes."""
@@ -22,9 +20,9 @@ def date_dimension(orders: DataFrame) -> DataFrame:
 
 def calendar_dimension(orders: DataFrame) -> DataFrame:
     """One row per day from the first order to the last, with the day's calendar attributes."""
-    day = day_of("created_at")
-    span = orders.agg(F.sequence(F.min(F.unix_date(day)), F.max(F.unix_date(day))).alias("span"))
-    days = span.select(F.explode("span").alias("n")).select(F.date_from_unix_date("n").alias("date"))
+    day_number = F.unix_date(day_of("created_at"))
+    span = orders.agg(F.explode(F.sequence(F.min(day_number), F.max(day_number))).alias("number"))
+    days = span.select(F.date_from_unix_date("number").alias("date"))
     return days.withColumns(calendar_attributes("date"))
 
 

@@ -11,7 +11,6 @@ from starmart.schemas import (
     FACT_REFUNDED_ITEMS,
     FACT_RETURNED_ITEMS,
     PURCHASE_KEY,
-    REFUNDS,
 )
 from starmart.sinks.loads import append_with_surrogate_ids, key_check
 from starmart.sinks.scratch import cached
@@ -107,7 +106,7 @@ def run_load_fact_refunded_items(
     with cached(screen_refunds(shop.refunds, shop.items, shop.orders)) as screened:
         rejected = screened.where(~F.col("was_purchased")).drop("was_purchased")
         store.table("rejected_refunds").replace(rejected)
-        append_with_surrogate_ids(table, refunded_items(screened), REFUNDS.key)
+        append_with_surrogate_ids(table, refunded_items(screened), "order_item_refund_id")
     return table.read()
 
 

@@ -3,9 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.calendar import before
+from starmart.operators.frames import row_counts
 from starmart.operators.keys import require_key
 from starmart.operators.numbering import with_consecutive_ids
 from starmart.operators.validation import converted
@@ -70,3 +70,8 @@ def run_number_refunds(
     add_number_column(register, "refund_number")
     append_numbered(register, refunds, "refund_number")
     return register.read()
+
+
+def run_compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Rewrite a table that many appends or merges have scattered, as one plain Parquet folder."""
+    return row_counts({table: Store(spark, output_dir).table(table).compact()})

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import require_parents
 from starmart.operators.numbering import with_surrogate_ids
 from starmart.quality.repairs import without_orphans
-from starmart.schemas import DIM_LANDING_PAGE, DIM_SESSION_LANDING_PAGE, PAGEVIEWS, SESSIONS
-from starmart.sinks.loads import append_with_surrogate_ids
+from starmart.schemas import DIM_LANDING_PAGE, DIM_SESSION_LANDING_PAGE, PAGEVIEW, SESSION
+from starmart.sinks.loads import append_with_surrogate_ids, update_by_natural_key
+from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
@@ -17,14 +18,15 @@ def viewed_pages(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     with_url = pageviews.where(F.col("pageview_url").isNotNull())
     return (
         without_orphans(with_url, sessions)
-        .select("website_pageview_id", "pageview_url", "created_at", "website_session_id")
+        .select(PAGEVIEW, "pageview_url", "created_at", SESSION)
         .distinct()
     )
 
 
 def page_dimension(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """All of ``dim_landing_page``, for loads that replace it."""
-    return with_surrogate_ids(viewed_pages(pageviews, sessions), "landing_page_id", PAGEVIEWS.key)
+    pages = viewed_pages(pageviews, sessions)
+    return with_surrogate_ids(pages, "landing_page_id", PAGEVIEW, keys_within=pageviews)
 
 
 def landing_views(pageviews: DataFrame) -> DataFrame:
@@ -34,24 +36,24 @@ def landing_views(pageviews: DataFrame) -> DataFrame:
     repeated rows nor a session with a great many views needs any special care.
     """
     view = F.struct(
-        F.col("created_at").isNull(), "created_at", "website_pageview_id", "pageview_url"
+        F.col("created_at").isNull(), "created_at", PAGEVIEW, "pageview_url"
     )
-    has_one_view = F.min("website_pageview_id") == F.max("website_pageview_id")
+    has_one_view = F.min(PAGEVIEW) == F.max(PAGEVIEW)
     return (
-        pageviews.dropna(subset=["website_session_id", "pageview_url"])
-        .groupBy("website_session_id")
+        pageviews.dropna(subset=[SESSION, "pageview_url"])
+        .groupBy(SESSION)
         .agg(F.min(view).alias("view"), has_one_view.alias("bounced"))
-        .select("website_session_id", "view.pageview_url", "view.created_at", "bounced")
+        .select(SESSION, "view.pageview_url", "view.created_at", "bounced")
     )
 
 
 def session_landing_pages(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """The landing view of each known session, with the campaign and source that led to it."""
-    tags = sessions.select("website_session_id", "utm_campaign", "utm_source")
+    tags = sessions.select(SESSION, "utm_campaign", "utm_source")
     return (
         landing_views(pageviews)
-        .join(tags, "website_session_id")
-        .select("pageview_url", "utm_campaign", "utm_source", "created_at", "website_session_id")
+        .join(tags, SESSION)
+        .select("pageview_url", "utm_campaign", "utm_source", "created_at", SESSION)
     )
 
 
@@ -60,19 +62,29 @@ def run_load_dim_landing_page(
 ) -> DataFrame:
     """Add the pageviews that the page dimension lacks, each under a new surrogate id."""
     shop, table = Shop(spark, source_dir), Store(spark, output_dir).table(DIM_LANDING_PAGE)
-    append_with_surrogate_ids(table, viewed_pages(shop.pageviews, shop.sessions), PAGEVIEWS.key)
+    pages = viewed_pages(shop.pageviews, shop.sessions)
+    append_with_surrogate_ids(table, pages, PAGEVIEW, keys_within=shop.pageviews)
     return table.read()
 
 
 def run_load_session_landing_pages(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the true landing page, campaign and source of each session that has none stored."""
+    """Store the true landing page, campaign and source of each session under a surrogate id.
+
+    A late pageview can change a stored session's landing page, but never its id.
+    """
     shop, table = Shop(spark, source_dir), Store(spark, output_dir).table(DIM_SESSION_LANDING_PAGE)
-    append_with_surrogate_ids(
-        table,
-        session_landing_pages(shop.pageviews, shop.sessions),
-        SESSIONS.key,
-        lambda rows: require_parents(rows, shop.sessions, "website_session_id", table.location),
-    )
+    pages = session_landing_pages(shop.pageviews, shop.sessions)
+    with Scratch("landing-pages") as scratch:
+        if table.exists():
+            pages = scratch.write(pages)
+            update_by_natural_key(table, pages, SESSION)
+        append_with_surrogate_ids(
+            table,
+            pages,
+            SESSION,
+            keys_within=shop.sessions,
+            check=lambda rows: require_parents(rows, shop.sessions, SESSION, table.location),
+        )
     return table.read()

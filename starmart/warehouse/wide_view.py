@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import one_per_key
 from starmart.operators.joins import fan_out_join, skew_join
 from starmart.quality.repairs import link_orders
+from starmart.schemas import PAGEVIEW, SESSION, USER_ATTRIBUTES
 from starmart.sources.shop import Shop
 
 ORDER_COLUMNS = (
@@ -16,14 +17,6 @@ ORDER_COLUMNS = (
     "items_purchased",
     "cogs_usd",
 )
-USER_COLUMNS = (
-    "first_name",
-    "last_name",
-    "email",
-    "billing_city",
-    "billing_state",
-    "billing_country",
-)
 SESSION_COLUMNS = (
     "is_repeat_session",
     "utm_source",
@@ -41,29 +34,28 @@ def order_wide_view(shop: Shop) -> DataFrame:
     its amounts must not be summed over this view. The lookups come first and the two fan-outs
     last, which keeps the multiplied rows out of every shuffle but one.
     """
-    session = "website_session_id"
     products = one_per_key(shop.products, "product_id", "product_name", "created_at").toDF(
         "primary_product_id", "product_name", "product_created_date"
     )
-    users = one_per_key(shop.users, "user_id", *USER_COLUMNS)
+    users = one_per_key(shop.users, "user_id", *USER_ATTRIBUTES)
     items = shop.items.select(
         "order_id",
         F.col("product_id").alias("item_product_id"),
         F.col("price_usd").alias("item_price_usd"),
     )
-    views = shop.pageviews.select("website_pageview_id", session, "pageview_url").distinct()
+    views = shop.pageviews.select(PAGEVIEW, SESSION, "pageview_url").distinct()
 
     orders = link_orders(shop.orders.where(F.col("created_at").isNotNull()), shop.sessions)
-    wide = skew_join(orders, shop.sessions.select(session, *SESSION_COLUMNS), session)
+    wide = skew_join(orders, shop.sessions.select(SESSION, *SESSION_COLUMNS), SESSION)
     wide = skew_join(wide, users, "user_id", keys_like=shop.orders)
     wide = skew_join(wide, products, "primary_product_id", keys_like=shop.orders)
     wide = fan_out_join(wide, items, "order_id", parents_like=shop.orders)
-    wide = fan_out_join(wide, views, session, children_like=shop.pageviews)
+    wide = fan_out_join(wide, views, SESSION, children_like=shop.pageviews)
     return wide.select(
         "order_id",
         F.col("created_at").alias("order_date"),
         *ORDER_COLUMNS,
-        *USER_COLUMNS,
+        *USER_ATTRIBUTES,
         *SESSION_COLUMNS,
         "pageview_url",
         "product_name",

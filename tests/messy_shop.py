@@ -32,7 +32,7 @@ SHIFTS = [timedelta(seconds=seconds) for seconds in (0, 0, -1, 1, 3_600, -86_400
 URLS = ["/", "/bag", "/checkout/address", "/checkout/payment"] * 3
 URLS += ["/Bag", "/bag ", "/bag?x=1", "", "?", "/thé", "/" + "long" * 130]
 PRICES = ["0.00", "0.01", "-5.50", "9.99", "10.00", "10.00", "33.33", "99999999.99"]
-TEXTS = ["ash", "Ash", " ash ", "ash\t", " ash", "åsh", "Ａ", "😀" * 16, "", "  ", "x" * 300]
+TEXTS = ["ash", "Ash", " ash ", "ash\t", "\xa0ash", "åsh", "Ａ", "😀" * 16, "", "  ", "x" * 300]
 EMAILS = ["a@example.com", " A@Example.com ", "é@example.com", "É@example.com", "none", ""]
 DEVICES = ["mobile", "desktop"] * 3 + ["tablet", "Mobile", "desktop "]
 BAD_NUMBERS = ["12.0", "4.00E+09", "#N/A", "+7", "-", "\t7", "٧", str(LARGEST_ID + 1)]
@@ -83,9 +83,10 @@ def messy_shop(seed: int) -> dict[TableSpec, list[tuple]]:
         for item_id in _ids(300)
     ]
     accounts = [pick.account(user_id) for user_id in users]
+    catalogue = [(product_id, pick.one_of(TEXTS), pick.time()) for product_id in products]
     return {
         schemas.USERS: pick.with_copies(accounts),
-        schemas.PRODUCTS: pick.with_copies([(n, pick.one_of(TEXTS), pick.time()) for n in products]),
+        schemas.PRODUCTS: pick.with_copies(catalogue),
         schemas.SESSIONS: [_session(pick, n, users[:-6]) for n in sessions],
         schemas.PAGEVIEWS: pick.with_copies(
             [(n, pick.time(), pick.parent(sessions), pick.one_of(URLS)) for n in _ids(800)]

@@ -2,14 +2,16 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import starmart
 from starmart import schemas
 from starmart.schemas import TableSpec
+from starmart.sinks import files
 
 INPUT_TABLES = (
     *schemas.SOURCE_TABLES,
@@ -84,18 +87,23 @@ def query_duckdb(source_dir: str | Path, sql: str) -> tuple[list[str], list[tupl
     with duckdb.connect() as database:
         for spec in INPUT_TABLES:
             location = Path(source_dir) / f"{spec.name}.parquet"
-            files = location / "*.parquet" if location.is_dir() else location
-            database.read_parquet(str(files)).create_view(spec.name)
+            pattern = location / "*.parquet" if location.is_dir() else location
+            database.read_parquet(str(pattern)).create_view(spec.name)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
 
+def ends_by_sorting(sql: str) -> bool:
+    """Whether the outermost query, whose clauses are not indented, has a sort order."""
+    return "\norder by " in sql
+
+
 def assert_matches_sql(result: DataFrame, source_dir: str | Path, sql: str) -> None:
     """Assert equal columns and rows, and equal order too if the SQL ends by sorting."""
     columns, expected = query_duckdb(source_dir, sql)
     actual = rows_of(result)
     assert result.columns == columns
-    if "\norder by " not in sql:
+    if not ends_by_sorting(sql):
         actual, expected = (sorted(rows, key=_nulls_first) for rows in (actual, expected))
     for actual_row, expected_row in zip(actual, expected):
         assert all(map(_same_value, actual_row, expected_row)), (actual_row, expected_row)
@@ -112,6 +120,33 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def run_with_stops(job: Callable[[], DataFrame], *, after_commit: bool = False) -> DataFrame:
+    """Run a job, stopping it at each table's first two commits and starting it again each time."""
+    commit, seen = files.create_text, set()
+
+    def commit_or_stop(spark: SparkSession, location: str, text: str) -> None:
+        stops = location not in seen and int(Path(location).stem) <= 2
+        seen.add(location)
+        if after_commit or not stops:
+            commit(spark, location, text)
+        if stops:
+            raise Stopped
+
+    with patch.object(files, "create_text", commit_or_stop):
+        while True:
+            try:
+                return job()
+            except Stopped:
+                continue
+            except StreamingQueryException as error:
+                if Stopped.__name__ not in str(error):
+                    raise
+
+
 def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
