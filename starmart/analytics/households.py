@@ -6,55 +6,49 @@ from pyspark.sql import functions as F
 from starmart.functions.text import comparable_email
 from starmart.operators.components import connected_components
 from starmart.operators.joins import skew_join
+from starmart.schemas import SESSION
+from starmart.sinks.scratch import Scratch
 from starmart.sources.shop import Shop
 
 
-def email_links(users: DataFrame) -> DataFrame:
-    """Each account linked to the smallest ``other_id`` with the same email.
-
-    That connects them all with one link per account, however many share an address.
-    """
-    emails = users.select("user_id", comparable_email("email").alias("email")).dropna()
+def email_groups(users: DataFrame) -> DataFrame:
+    """Each account with its ``email_group``: the smallest account that has the same email."""
+    emails = users.select("user_id", comparable_email("email").alias("email"))
     shared = (
         emails.groupBy("email")
-        .agg(F.min("user_id").alias("other_id"), F.max("user_id").alias("last_id"))
-        .where(F.col("other_id") != F.col("last_id"))
+        .agg(F.min("user_id").alias("smallest"), F.max("user_id").alias("largest"))
+        .where(F.col("smallest") != F.col("largest"))
     )
-    return skew_join(emails, shared, "email").select("user_id", "other_id")
+    group = F.coalesce("smallest", "user_id").alias("email_group")
+    return skew_join(emails, shared, "email", "left").select("user_id", group).distinct()
 
 
 def session_links(accounts: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Accounts linked to the ``other_id`` in whose session they placed an order."""
-    session = "website_session_id"
-    buyers = orders.select(session, "user_id").dropna()
-    owners = sessions.select(session, F.col("user_id").alias("other_id"))
-    links = (
-        skew_join(buyers, owners, session)
-        .where(F.col("user_id") != F.col("other_id"))
-        .select("user_id", "other_id")
-        .distinct()
-    )
-    links = skew_join(links, accounts, "user_id", "left_semi", keys_like=buyers)
-    links = skew_join(links, accounts.toDF("other_id"), "other_id", "left_semi", keys_like=owners)
-    return links.select("user_id", "other_id")
+    """The email groups of ``buyer`` and ``visitor``, for orders in another account's session."""
+    buyers = orders.select(SESSION, F.col("user_id").alias("buyer")).dropna()
+    visitors = sessions.select(SESSION, F.col("user_id").alias("visitor"))
+    crossed = skew_join(buyers, visitors, SESSION).where(F.col("buyer") != F.col("visitor"))
+    links = account_links = Scratch("session-links").write(crossed.drop(SESSION).distinct())
+    for end in account_links.columns:
+        grouped = skew_join(links, accounts.toDF(end, "email_group"), end, keys_like=account_links)
+        links = grouped.withColumn(end, F.col("email_group")).select("buyer", "visitor")
+    return links
 
 
 def link_duplicate_accounts(users: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every account with its household: the smallest account it is connected to, and their number.
 
-    Links count through chains of any length. Only linked accounts enter the iteration.
+    Accounts with one email collapse into a single node first, however many they are. Only the
+    session links between those nodes are then followed, through chains of any length.
     """
-    accounts = users.select("user_id").distinct()
-    links = email_links(users).union(session_links(accounts, orders, sessions))
-    members = connected_components(links).toDF("user_id", "household_id")
-    sizes = members.groupBy("household_id").agg((F.count("*") + 1).alias("account_count"))
-    linked = skew_join(members, sizes, "household_id").unionByName(
-        sizes.withColumn("user_id", F.col("household_id"))
+    accounts = Scratch("email-groups").write(email_groups(users))
+    roots = connected_components(session_links(accounts, orders, sessions))
+    members = skew_join(accounts, roots.toDF("email_group", "root"), "email_group", "left").select(
+        "user_id", F.coalesce("root", "email_group").alias("household_id")
     )
-    return accounts.join(linked, "user_id", "left").select(
-        "user_id",
-        F.coalesce("household_id", "user_id").alias("household_id"),
-        F.coalesce("account_count", F.lit(1)).alias("account_count"),
+    shared = members.groupBy("household_id").count().where(F.col("count") > 1)
+    return skew_join(members, shared, "household_id", "left").select(
+        "user_id", "household_id", F.coalesce("count", F.lit(1)).alias("account_count")
     )
 
 

@@ -14,13 +14,17 @@ from starmart.operators.absorption import success_probability
 from starmart.operators.frames import union_all
 from starmart.operators.joins import skew_join
 from starmart.operators.timeline import with_next_value
-from starmart.schemas import PAGEVIEW, SESSION
+from starmart.schemas import PAGEVIEW, SESSION, TIME
 from starmart.sinks.scratch import Scratch
 from starmart.sources.shop import Shop
 from starmart.warehouse.pages import landing_views
 
 CHECKOUT_STEPS = {"bag": "/bag", "address": "/checkout/address", "payment": "/checkout/payment"}
 
+# The page and time of the view that stands for an order. No real page has a question mark.
+ORDER_PAGE = "?order"
+END_OF_TIME = "+200000-01-01"
+
 
 def with_ordered_flag(per_session: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``ordered`` to a frame with one row per session: whether an order names the session."""
@@ -89,19 +93,23 @@ def page_moves(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """How often a view of ``page`` is followed by ``next_page``.
 
     A session's last view has a null next page, and ``ordered`` says how the session ended.
+    Orders enter their session as a closing view, so one pass along the sessions finds both.
     """
-    views = (
-        pageviews.dropna(subset=[SESSION, "created_at", "pageview_url"])
-        .select(SESSION, "created_at", PAGEVIEW, page_of("pageview_url").alias("page"))
-        .distinct()
-    )
-    moves = with_next_value(
-        views, SESSION, "created_at", PAGEVIEW, value="page", output="next_page"
+    views = pageviews.select(SESSION, "created_at", PAGEVIEW, page_of("pageview_url").alias("page"))
+    closings = orders.select(SESSION, F.lit(END_OF_TIME).cast(TIME), F.lit(0), F.lit(ORDER_PAGE))
+    events = views.union(closings).dropna()
+    moves = with_next_value(events, SESSION, ["created_at", PAGEVIEW], "page")
+    return (
+        moves.where(F.col("page") != ORDER_PAGE)
+        .groupBy("page", "next_page")
+        .count()
+        .select(
+            "page",
+            F.nullif("next_page", F.lit(ORDER_PAGE)).alias("next_page"),
+            F.col("next_page").eqNullSafe(ORDER_PAGE).alias("ordered"),
+            "count",
+        )
     )
-    is_last = F.col("next_page").isNull()
-    endings = with_ordered_flag(moves.where(is_last), orders)
-    moves = union_all([moves.where(~is_last), endings])
-    return moves.groupBy("page", "next_page", "ordered").count()
 
 
 def page_order_probability(pageviews: DataFrame, orders: DataFrame) -> DataFrame:

@@ -31,46 +31,29 @@ def recommend_products(purchases: DataFrame, count: int) -> DataFrame:
     """For each buyer, the ``count`` best products that others bought and they did not.
 
     Products are ranked by how strongly they relate to the buyer's signature, then by popularity.
-    A buyer who owns n products finds theirs among the first n + ``count`` of the related and of
-    the popular ones, so looking that deep is exact.
+    In between, a ``product`` goes by its popularity rank, so the larger number is the rarer one.
     """
     scratch = Scratch("recommender")
     purchases = scratch.write(purchases)
-    popular = scratch.write(_popularity(purchases))
-    owned = skew_join(purchases, popular, "product_id").select("user_id", "product")
-    buyers = scratch.write(
-        owned.groupBy("user_id").agg(
-            F.max("product").alias("signature"), F.count("*").alias("owns")
-        )
-    )
+    ranks = scratch.write(_popularity_ranks(purchases))
+    owned = skew_join(purchases, ranks, "product_id").select("user_id", "product")
+    profile = (F.max("product").alias("signature"), F.count("*").alias("owned_count"))
+    buyers = scratch.write(owned.groupBy("user_id").agg(*profile))
     related = _related_products(skew_join(owned, buyers, "user_id", keys_like=purchases))
 
-    slots = buyers.withColumn("depth", F.explode(F.sequence(F.lit(1), F.col("owns") + count)))
-    looked_up = skew_join(slots, related, ["signature", "depth"], "left")
-    offers = F.array(
-        F.struct("product", "strength"),
-        F.struct(F.col("depth").cast("int").alias("product"), F.lit(0).alias("strength")),
-    )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("strength"), "product")
     chosen = (
-        looked_up.select("user_id", F.inline(offers), F.lit(False).alias("is_owned"))
-        .where(F.col("product").isNotNull())
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "product")
-        .agg(F.max("strength").alias("strength"), F.bool_or("is_owned").alias("is_owned"))
-        .where(~F.col("is_owned"))
+        _candidates(buyers, related, count)
+        .join(owned, ["user_id", "product"], "left_anti")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
     )
-    named = skew_join(chosen, popular, "product", keys_like=owned)
+    named = skew_join(chosen, ranks, "product", keys_like=owned)
     return named.select("user_id", "position", "product_id")
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Number the bought products from the most buyers down; the model calls them by that number.
-
-    The window holds one row per catalogue entry.
-    """
+def _popularity_ranks(purchases: DataFrame) -> DataFrame:
+    """Number the products from the most buyers down. The window has one row per product."""
     most_buyers_first = Window.orderBy(F.desc("count"), "product_id")
     counted = purchases.groupBy("product_id").count()
     return counted.select("product_id", F.row_number().over(most_buyers_first).alias("product"))
@@ -88,10 +71,24 @@ def _related_products(signed_purchases: DataFrame) -> DataFrame:
         .select(F.inline(both_ways))
         .groupBy("signature", "product")
         .agg(F.count("*").alias("strength"))
-        .withColumn("depth", F.row_number().over(strongest_first).cast("bigint"))
+        .withColumn("depth", F.row_number().over(strongest_first))
     )
 
 
+def _candidates(buyers: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """Each buyer's leading related and leading popular products, with their ``strength``.
+
+    Owning n products rules out at most n entries of either list, so its first n + ``count``
+    hold everything that could be recommended from it.
+    """
+    needed = (F.col("owned_count") + count).cast("int")
+    depths = buyers.withColumn("depth", F.explode(F.sequence(F.lit(1), needed)))
+    similar = skew_join(depths, related, ["signature", "depth"])
+    popular = depths.select("user_id", F.col("depth").alias("product"), F.lit(0).alias("strength"))
+    both = popular.union(similar.select(*popular.columns))
+    return both.groupBy("user_id", "product").agg(F.max("strength").alias("strength"))
+
+
 def run_recommend_products(
     spark: SparkSession, source_dir: str, *, cutoff: date = date(2024, 1, 1), count: int = 5
 ) -> DataFrame:

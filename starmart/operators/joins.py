@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.starmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -36,10 +36,11 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat its lookup rows")
     key = [on] if isinstance(on, str) else list(on)
-    if _is_broadcast_by_spark(lookup):
+    searched = rows if keys_like is None else keys_like
+    if _is_small(searched) or _is_broadcast_by_spark(lookup):
         return rows.join(lookup, key, how)
     digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
-    hot = hot_values(rows if keys_like is None else keys_like, digest)
+    hot = hot_values(searched, digest)
     if not hot:
         return rows.join(lookup, key, how)
     rows, lookup = _salt(rows, lookup, digest.isin(hot), "_salt")
@@ -60,35 +61,32 @@ def fan_out_join(
     searched for in ``parents_like`` and ``children_like`` if given; the latter must not hold
     any key that ``children`` lacks.
     """
-    key, salted_key = F.col(on), [on]
     if _is_broadcast_by_spark(children):
         return parents.join(children, on, "left")
+    key, salts = F.col(on), []
     hot_parents = hot_values(parents if parents_like is None else parents_like, key)
     searched = children if children_like is None else children_like
     hot_children = hot_values(searched.where(key.isNotNull()), key)
+    has_many_children = key.isNotNull() & key.isin(hot_children)
 
-    children = children.withColumn("_is_child", F.lit(True))
+    children = children.where(key.isNotNull()).withColumn("_is_child", F.lit(True))
     if hot_parents:
-        is_hot = key.isNull() | key.isin(hot_parents)
-        parents, children = _salt(parents, children.where(key.isNotNull()), is_hot, "_parent_salt")
-        salted_key.append("_parent_salt")
-    has_many = key.isNotNull() & key.isin(hot_children)
+        salts.append("_parent_salt")
+        has_many_parents = key.isNull() | key.isin(hot_parents)
+        parents, children = _salt(parents, children, has_many_parents, salts[-1])
     if hot_children:
-        children, parents = _salt(children.where(key.isNotNull()), parents, has_many, "_child_salt")
-        salted_key.append("_child_salt")
+        salts.append("_child_salt")
+        children, parents = _salt(children, parents, has_many_children, salts[-1])
     # A parent with many children is not childless just because one of its copies met none.
-    joined = parents.join(children, salted_key, "left").where(F.col("_is_child") | ~has_many)
-    return joined.drop("_is_child", *salted_key[1:])
+    is_wanted = F.col("_is_child") | ~has_many_children
+    return parents.join(children, [on, *salts], "left").where(is_wanted).drop("_is_child", *salts)
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:
     """The values held by at least ``spark.starmart.hotKeyRows`` rows, as judged from a sample.
 
-    At most ``MAX_HOT_KEYS`` of the heaviest are returned. Input that is small enough to
-    broadcast cannot overload a task, and is not searched.
+    At most ``MAX_HOT_KEYS`` of the heaviest are returned.
     """
-    if _input_bytes(rows) <= _broadcast_threshold(rows):
-        return []
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     heaviest = (
@@ -126,6 +124,8 @@ def _is_broadcast_by_spark(rows: DataFrame) -> bool:
     return int(estimate) <= _broadcast_threshold(rows)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the files behind a frame are so small that even all of it cannot overload a task."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
+    return sum(sizes) <= _broadcast_threshold(rows)

@@ -1,8 +1,8 @@
-"""Look-ups along each key's timeline that never put a whole timeline into one task.
+"""Look-ups along each key's timeline that never put a long timeline into one task.
 
-A window over a key would hand all its rows to one task. Here the windows cover one hour of one
-key. What an hour cannot answer comes from a second, much smaller window over the key's hours,
-which has one row per active hour and so is bounded by the calendar.
+An ordinary key gets one window over all its rows. A hot key's windows cover one hour each, and
+what an hour cannot answer comes from a second window over the key's hours. That one has a single
+row per active hour, so it is bounded by the calendar.
 """
 
 from collections.abc import Sequence
@@ -18,22 +18,30 @@ from starmart.operators.joins import hot_values
 _OPENS, _EVENT, _CLOSES = 0, 1, 2
 
 
-def with_next_value(
-    events: DataFrame, by: str, time: str, tie_break: str, value: str, output: str
-) -> DataFrame:
-    """Add ``output``: the ``value`` of the key's next event, or null for its last event.
+def with_next_value(events: DataFrame, by: str, order: Sequence[str], value: str) -> DataFrame:
+    """The distinct events, each with ``next_<value>`` from its key's next one, or null if last.
 
-    Events are ordered by ``time``, then ``tie_break``. Neither time nor value may be null.
+    ``order`` names the time, then columns that break ties. Events of a key that agree in all of
+    them are copies. None of the named columns may be null.
     """
-    in_hour = Window.partitionBy(by, "_hour").orderBy(time, tie_break)
-    local = events.withColumn("_hour", hour_of(time)).withColumns(
-        {output: F.lead(value).over(in_hour), "_opening": F.first(value).over(in_hour)}
-    )
-    across_hours = Window.partitionBy(by).orderBy("_hour")
-    closing = local.where(F.col(output).isNull()).withColumn(
-        output, F.lead("_opening").over(across_hours)
-    )
-    return local.where(F.col(output).isNotNull()).union(closing).drop("_hour", "_opening")
+    output, place = f"next_{value}", F.struct(*order)
+
+    def look_ahead(rows: DataFrame, *partition: str) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        is_last_copy = ~place.eqNullSafe(F.lead(place).over(window))
+        ahead = {output: F.lead(value).over(window), "_opening": F.first(value).over(window)}
+        return rows.withColumns({**ahead, "_is_last_copy": is_last_copy}).where("_is_last_copy")
+
+    hot = hot_values(events, F.col(by))
+    is_hot = F.col(by).isin(hot)
+    parts = [look_ahead(events.where(~is_hot), by)]
+    if hot:
+        hot_events = events.where(is_hot).distinct().withColumn("_hour", hour_of(order[0]))
+        in_hour = look_ahead(hot_events, by, "_hour")
+        next_opening = F.lead("_opening").over(Window.partitionBy(by).orderBy("_hour"))
+        parts.append(in_hour.where(F.isnotnull(output)))
+        parts.append(in_hour.where(F.isnull(output)).withColumn(output, next_opening))
+    return union_all(part.select(*events.columns, output) for part in parts)
 
 
 def first_and_last_in_range(
@@ -48,25 +56,28 @@ def first_and_last_in_range(
     ``bounds`` names the start and end columns of ``ranges``; both instants are included.
     ``event_order`` names the event's time, then columns that break ties or are merely wanted.
     A range that holds an event gives two rows, with ``edge`` 'first' or 'last' and the struct
-    ``event``. Ranges are never paired with all their events. Nulls match nothing.
+    ``event``. Nulls match nothing.
+
+    Ranges are never paired with their events. Their two ends are sorted in among the events, and
+    each end takes the nearest event on its inner side.
     """
     start, end = bounds
     time, event = event_order[0], F.struct(*event_order)
     ranges, events = ranges.dropna(subset=[by, start, end]), events.dropna(subset=[by, time])
-    ends = [
+    both_ends = [
         F.struct(F.col(bound).alias("_at"), F.lit(kind).alias("_kind"))
         for bound, kind in ((start, _OPENS), (end, _CLOSES))
     ]
-    probes = ranges.select("*", F.inline(F.array(*ends)))
+    ends = ranges.select("*", F.inline(F.array(*both_ends)))
     marks = events.select(
         by, F.col(time).alias("_at"), F.lit(_EVENT).alias("_kind"), event.alias("_event")
     )
 
     hot = hot_values(events.select(by).union(ranges.select(by)), F.col(by))
     is_hot = F.col(by).isin(hot)
-    found = _nearest_events(union_all([probes.where(~is_hot), marks.where(~is_hot)]), [by])
+    found = _nearest_events(union_all([ends.where(~is_hot), marks.where(~is_hot)]), [by])
     if hot:
-        found = union_all([found, _nearest_by_hour(probes.where(is_hot), marks.where(is_hot), by)])
+        found = union_all([found, _nearest_by_hour(ends.where(is_hot), marks.where(is_hot), by)])
 
     opens = F.col("_kind") == _OPENS
     return found.select(
@@ -94,11 +105,11 @@ def _nearest_events(timeline: DataFrame, partition: list[str]) -> DataFrame:
     return timeline.withColumns(neighbours).where(F.col("_kind") != _EVENT)
 
 
-def _nearest_by_hour(probes: DataFrame, marks: DataFrame, by: str) -> DataFrame:
+def _nearest_by_hour(ends: DataFrame, marks: DataFrame, by: str) -> DataFrame:
     """The same for hot keys. Of an instant's events only the outer two can matter, and stay."""
     outer_events = F.array_distinct(F.array(F.min("_event"), F.max("_event")))
     marks = marks.groupBy(by, "_at", "_kind").agg(F.explode(outer_events).alias("_event"))
-    timeline = union_all([probes, marks]).withColumn("_hour", hour_of("_at"))
+    timeline = union_all([ends, marks]).withColumn("_hour", hour_of("_at"))
     other_hours = (
         timeline.groupBy(by, "_hour")
         .agg(F.min("_event").alias("_first"), F.max("_event").alias("_last"))

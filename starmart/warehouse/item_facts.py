@@ -13,7 +13,7 @@ from starmart.schemas import (
     PURCHASE_KEY,
 )
 from starmart.sinks.loads import append_with_surrogate_ids, key_check
-from starmart.sinks.scratch import cached
+from starmart.sinks.scratch import Scratch, cached
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
@@ -103,7 +103,8 @@ def run_load_fact_refunded_items(
     """Add new refunds of real purchases to their fact; the others go to ``rejected_refunds``."""
     shop, store = Shop(spark, source_dir), Store(spark, output_dir)
     table = store.table(FACT_REFUNDED_ITEMS)
-    with cached(screen_refunds(shop.refunds, shop.items, shop.orders)) as screened:
+    with Scratch("screened-refunds") as scratch:
+        screened = scratch.write(screen_refunds(shop.refunds, shop.items, shop.orders))
         rejected = screened.where(~F.col("was_purchased")).drop("was_purchased")
         store.table("rejected_refunds").replace(rejected)
         append_with_surrogate_ids(table, refunded_items(screened), "order_item_refund_id")

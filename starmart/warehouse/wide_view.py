@@ -50,7 +50,7 @@ def order_wide_view(shop: Shop) -> DataFrame:
     wide = skew_join(wide, users, "user_id", keys_like=shop.orders)
     wide = skew_join(wide, products, "primary_product_id", keys_like=shop.orders)
     wide = fan_out_join(wide, items, "order_id", parents_like=shop.orders)
-    wide = fan_out_join(wide, views, SESSION, children_like=shop.pageviews)
+    wide = fan_out_join(wide, views, SESSION, parents_like=orders, children_like=shop.pageviews)
     return wide.select(
         "order_id",
         F.col("created_at").alias("order_date"),

@@ -138,14 +138,17 @@ def test_only_unknown_non_null_keys_are_orphans(spark):
         require_parents(children, parents, "key", "children")
 
 
-def test_next_value_crosses_hours_and_breaks_ties(spark, pick):
+@pytest.mark.parametrize("hot_key_rows", ["12", "100000"])
+def test_next_value_crosses_hours_ties_and_copies(spark, pick, hot_key_rows):
     events = sorted((pick.choice([1, 1, 2, n]), some_time(pick), n, f"v{n}") for n in range(80))
     expected = [
         (*event, following[3] if following and following[0] == event[0] else None)
         for event, following in zip(events, [*events[1:], None])
     ]
-    rows = frame(spark, "key int, at timestamp_ntz, id int, value string", pick.sample(events, 80))
-    assert bag(with_next_value(rows, "key", "at", "id", "value", "next")) == bag(expected)
+    arrived = [*pick.sample(events, 80), *pick.choices(events, k=40)]
+    rows = frame(spark, "key int, at timestamp_ntz, id int, value string", arrived)
+    with temporary_settings(spark, {"spark.starmart.hotKeyRows": hot_key_rows}):
+        assert bag(with_next_value(rows, "key", ["at", "id"], "value")) == bag(expected)
 
 
 @pytest.mark.parametrize("hot_key_rows", ["12", "100000"])
