@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save_to, shown_rows = options.pop("job"), options.pop("save_to"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if save_to:
         result.write.parquet(save_to)

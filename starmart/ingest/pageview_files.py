@@ -7,7 +7,7 @@ from starmart.operators.frames import first_per_key, union_all
 from starmart.schemas import PAGEVIEW_LINES, PAGEVIEWS, QUARANTINED_LINES, TableSpec
 from starmart.sinks.loads import append_missing, read_or_create
 from starmart.sinks.scratch import cached
-from starmart.sinks.tables import Store, Table
+from starmart.sinks.tables import Label, Store, Table
 from starmart.sources.csv_files import as_lines, parse_lines
 from starmart.sources.shop import Shop
 from starmart.streaming.runner import append_once, file_reader, process_stream
@@ -23,7 +23,7 @@ def load_csv_files(
     """
     is_valid = F.col("is_valid")
 
-    def write_batch(lines: DataFrame, label: str) -> None:
+    def write_batch(lines: DataFrame, label: Label) -> None:
         judged = parse_lines(lines, spec)
         only_if_rejected = {
             name: F.when(~is_valid, F.col(name)) for name in QUARANTINED_LINES.columns

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import parse_strictly, tidy
 from starmart.operators.joins import skew_join
+from starmart.operators.keys import key_usage
 from starmart.operators.validation import cells_are_valid, tidy_text, typed_cells
 from starmart.schemas import ID, SESSION, SESSION_IMPORTS, SESSIONS
 from starmart.sinks.loads import read_or_create
@@ -83,6 +84,20 @@ def retype_session_keys(store: Store, imports: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_orphans(imports: DataFrame, pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per sheet: the unknown sessions that it holds, and the orphan pageviews that name them.
+
+    Sheets that would rescue nothing give no row. A session counts under every sheet that has it.
+    """
+    orphans = key_usage(pageviews.select(SESSION), sessions.select(SESSION)).where("not has_parent")
+    offered = imports.select(SHEET, parse_strictly(tidy(SESSION), ID).alias(SESSION)).distinct()
+    return (
+        offered.join(orphans, SESSION)
+        .groupBy(SHEET)
+        .agg(F.count("*").alias("session_count"), F.sum("child_rows").alias("pageview_rows"))
+    )
+
+
 def run_append_session_batches(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,3 +113,9 @@ def run_retype_session_keys(
     """Convert the imported session ids to numbers, refusing any sheet with one that is none."""
     imports = Shop(spark, source_dir).table(SESSION_IMPORTS)
     return retype_session_keys(Store(spark, output_dir), imports)
+
+
+def run_recoverable_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which sheets to load before deleting orphan pageviews, as they hold their sessions."""
+    shop = Shop(spark, source_dir)
+    return recoverable_orphans(shop.table(SESSION_IMPORTS), shop.pageviews, shop.sessions)

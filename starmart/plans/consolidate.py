@@ -28,7 +28,7 @@ def consolidate_sources(store: Store, origins: Mapping[TableSpec, Origin]) -> Da
     quarantine. Nothing is landed unless every table has its declared columns and types.
     """
     spark = store.spark
-    state = [(origin, _file_state(spark, origin)) for origin in origins.values()]
+    state = [(origin, _state(spark, origin)) for origin in origins.values()]
     run = Run(store, "consolidation_summary", state)
     fetched = concurrently(spark, lambda spec: _extract(run, spec, origins[spec]), origins)
     extracts = dict(zip(origins, fetched))
@@ -43,9 +43,10 @@ def consolidate_sources(store: Store, origins: Mapping[TableSpec, Origin]) -> Da
     )
 
 
-def _file_state(spark: SparkSession, origin: Origin) -> tuple | None:
+def _state(spark: SparkSession, origin: Origin) -> object:
+    """What must stay the same about an origin for a stopped run to be resumed."""
     if isinstance(origin, DatabaseTable):
-        return None
+        return origin.url
     return files.describe(spark, origin.folder if isinstance(origin, CsvExport) else origin)
 
 

@@ -1,6 +1,7 @@
 """A job that writes several tables and, after a stop, carries on with those still missing."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from starmart.session import concurrently
 from starmart.sinks.loads import key_check
 from starmart.sinks.tables import Label, Store
 
+logger = logging.getLogger(__name__)
+
 Builder = Callable[[], DataFrame]
 
 
@@ -38,7 +41,9 @@ class Run:
 
         def write(spec: TableSpec | str) -> tuple[str, DataFrame]:
             table = self.store.table(spec)
-            if not self.has_written(spec):
+            if self.has_written(spec):
+                logger.info("keeping %s from the attempt that was stopped", table.location)
+            else:
                 check = key_check(table) if check_keys else None
                 table.replace(builders[spec](), label=self.label, check=check)
             return table.name, table.read()

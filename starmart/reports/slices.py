@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_attributes
+from starmart.operators.validation import tidy_text
 from starmart.schemas import DIM_PRODUCT, DIM_USER, FACT_SALES, INT, TableSpec
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 from starmart.warehouse.daily_facts import measure_totals, roll_up, sold_lines
-from starmart.warehouse.dimensions import product_dimension, user_dimension
+from starmart.warehouse.dimensions import product_dimension
 
 WEEKENDS = {"is_weekend": [1]}
 
@@ -28,7 +29,9 @@ class Star:
     def from_sources(cls, shop: Shop) -> "Star":
         """The sales star, computed from the source tables."""
         sales = sold_lines(shop.items, shop.refunds, shop.orders)
-        return cls(sales, product_dimension(shop.products), user_dimension(shop.users))
+        # Unlike a distinct over all columns, this lets Spark skip those that a slice leaves out.
+        users = tidy_text(shop.users.dropDuplicates(["user_id"]))
+        return cls(sales, product_dimension(shop.products), users)
 
     @classmethod
     def from_warehouse(cls, warehouse: Store, fact: TableSpec = FACT_SALES) -> "Star":

@@ -12,6 +12,7 @@ touched again, so a job may rewrite the table it is reading. A table has one wri
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as updated
@@ -30,6 +31,8 @@ from starmart.schemas import COUNT, INT, TEXT, TableSpec
 from starmart.sinks import files
 from starmart.sinks.scratch import fresh_folder
 
+logger = logging.getLogger(__name__)
+
 Check = Callable[[DataFrame], None]
 
 YEAR_PARTITION = "calendar_year"
@@ -179,6 +182,7 @@ class Table:
         last_steps = state.last_steps | ({label.writer: label.step} if label else {})
         state = updated(state, version=state.version + 1, last_steps=last_steps)
         files.create_text(self.spark, self._commit_file(state.version), json.dumps(asdict(state)))
+        logger.info("committed version %d of %s", state.version, self.location)
 
     def _emptied(self, state: Commit, rows: DataFrame) -> Commit:
         """The state without any folders, and with the columns of ``rows``."""

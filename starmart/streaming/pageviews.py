@@ -8,7 +8,7 @@ from starmart.operators.changes import as_upserts
 from starmart.operators.keys import flag_orphans
 from starmart.schemas import PAGEVIEWS, QUARANTINED_PAGEVIEWS, SESSION_SUMMARIES
 from starmart.sinks.scratch import cached
-from starmart.sinks.tables import Store
+from starmart.sinks.tables import Label, Store
 from starmart.sources.shop import Shop
 from starmart.streaming.runner import append_once, arriving_rows, process_stream
 
@@ -19,7 +19,7 @@ def ingest_pageviews(
     """Append each streamed pageview once: to the table, or to the quarantine if an orphan."""
     is_orphan = F.col("is_orphan")
 
-    def write_batch(batch: DataFrame, label: str) -> None:
+    def write_batch(batch: DataFrame, label: Label) -> None:
         with cached(batch), cached(flag_orphans(batch, sessions, "website_session_id")) as views:
             for spec, belongs in ((PAGEVIEWS, ~is_orphan), (QUARANTINED_PAGEVIEWS, is_orphan)):
                 append_once(store.table(spec), views.where(belongs).drop("is_orphan"), label)
@@ -71,7 +71,10 @@ def run_stream_pageview_ingest(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Ingest arriving pageviews, dropping repeats and quarantining those of unknown sessions."""
+    """Ingest arriving pageviews, dropping repeats and quarantining those of unknown sessions.
+
+    The known sessions are those in ``source_dir`` when the job starts.
+    """
     store = Store(spark, output_dir)
     pageviews = arriving_rows(spark, inbox_dir, PAGEVIEWS, files_per_batch)
     ingest_pageviews(pageviews, Shop(spark, source_dir).sessions, store, interval)

@@ -14,17 +14,17 @@ from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 from starmart.warehouse.daily_facts import daily_facts
-from starmart.warehouse.dimensions import date_dimension, product_dimension, user_dimension
+from starmart.warehouse.dimensions import date_dimension
 
 
 def _star_from_sources(shop: Shop) -> dict[TableSpec, DataFrame]:
-    """The tables that a build would write. Each fact is checked three times, so it is written."""
+    """The facts that a build would write, and tables that hold the keys of its dimensions."""
     facts = daily_facts(shop.items, shop.refunds, link_orders(shop.orders, shop.sessions))
     return {
         **dict(zip(facts, concurrently(shop.spark, Scratch("facts").write, facts.values()))),
         DIM_DATE: date_dimension(shop.orders),
-        DIM_PRODUCT: product_dimension(shop.products),
-        DIM_USER: user_dimension(shop.users),
+        DIM_PRODUCT: shop.products,
+        DIM_USER: shop.users,
     }
 
 

@@ -1,5 +1,7 @@
 """The date, product and customer dimensions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     return days.withColumns(calendar_attributes("date"))
 
 
-def calendar_dimension(orders: DataFrame) -> DataFrame:
-    """One row per day from the first order to the last, with the day's calendar attributes."""
-    day_number = F.unix_date(day_of("created_at"))
-    span = orders.agg(F.explode(F.sequence(F.min(day_number), F.max(day_number))).alias("number"))
+def calendar_dimension(orders: DataFrame, until: date | None = None) -> DataFrame:
+    """One row per day from the first order to the last, or to ``until`` if that is later."""
+    first = F.unix_date(F.min(day_of("created_at")))
+    last = F.unix_date(F.greatest(F.max(day_of("created_at")), F.lit(until)))
+    span = orders.agg(F.explode(F.sequence(first, last)).alias("number"))
     days = span.select(F.date_from_unix_date("number").alias("date"))
     return days.withColumns(calendar_attributes("date"))
 
@@ -51,10 +54,17 @@ def run_load_dim_date(
 
 
 def run_build_calendar(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    until: date | None = None,
 ) -> DataFrame:
-    """Write a calendar that covers the orders' whole span, also the days without orders."""
-    calendar = calendar_dimension(Shop(spark, source_dir).orders)
+    """Write a calendar that covers the orders' whole span, also the days without orders.
+
+    ``until`` extends it, for returns and forecasts that come after the last order.
+    """
+    calendar = calendar_dimension(Shop(spark, source_dir).orders, until)
     return Store(spark, output_dir).table(DIM_CALENDAR).replace(calendar)
 
 

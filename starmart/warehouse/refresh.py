@@ -42,6 +42,7 @@ def refresh_sales(
     A fact row depends only on the orders of one user on one day. Just the user-days that the
     arrivals touch are computed again and compared with their stored rows, so the joins, the
     aggregation and the write grow with the arrivals, and a repeated refresh changes nothing.
+    A new session does not count as an arrival; only a full load relinks older orders to it.
     """
     with Scratch("refresh") as scratch:
         orders = everything.orders.withColumn("user_day", _user_day(day_of("created_at")))

@@ -131,7 +131,7 @@ def _import_row(pick: _Picker, row_id: int) -> tuple:
     cells += [pick.one_of(["", " ok ", "😀" * 12]) for _ in range(5)]
     defects = {
         3: (0, [*BAD_NUMBERS, None, " "]),
-        4: (0, ["5", "0777", "777"]),
+        4: (0, ["5", "0404", "404"]),
         5: (1, BAD_TIMES),
         6: (3, ["32768", "TRUE"]),
         7: (4, ["😀" * 13]),

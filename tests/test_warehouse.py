@@ -61,6 +61,12 @@ def test_overlapping_orders_add_only_the_missing_days(load, store):
     assert stored(store, "load_counts", "table_version", "row_count") == bag([(1, 2), (2, 3)])
 
 
+@pytest.mark.parametrize(("until", "days"), [(date(2024, 3, 2), 4), (date(2024, 1, 1), 2)])
+def test_the_calendar_can_be_extended_but_not_cut_short(load, until, days):
+    orders = [(1, "2024-02-28"), (2, "2024-02-29")]
+    assert load(dimensions.run_build_calendar, {ORDERS: orders}, until=until).count() == days
+
+
 def test_one_product_id_with_two_names_stops_the_load(load, store):
     with pytest.raises(IntegrityError, match="duplicate"):
         load(dimensions.run_load_dim_product, {PRODUCTS: [(1, "lamp"), (1, "mug")]})
