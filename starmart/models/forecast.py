@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,27 +50,32 @@ def _daily_series(orders: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _with_forecast(history: DataFrame, future: DataFrame) -> DataFrame:
-    """Fit a Poisson regression, whose factors multiply and whose forecast is never negative."""
-    revenue = F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0))
-    known_days, level = history.agg(F.count("*"), F.avg(revenue)).first()
-    if not level:
+    """Fit a ridge regression to the square root of revenue.
+
+    On that scale the seasons grow with the trend and one huge order weighs little. The fit has a
+    closed form, so unlike a Poisson regression it cannot diverge on a sparse history.
+    """
+    root = F.sqrt(F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0)))
+    known_days, highest = history.agg(F.count("*"), F.max(root)).first()
+    if not highest:
         return future.withColumn("forecast_revenue", F.lit(0.0))
-    features = _features(known_days)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = GeneralizedLinearRegression(family="poisson", regParam=RIDGE_PENALTY, tol=1e-3).fit(
-        assembler.transform(history.withColumns({**features, "label": revenue / level}))
+    features = array_to_vector(F.array(*[value.cast("double") for value in _features(known_days)]))
+    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(
+        history.select(features.alias("features"), (root / highest).alias("label"))
     )
-    predicted = model.transform(assembler.transform(future.withColumns(features)))
-    return predicted.withColumn("forecast_revenue", F.col("prediction") * level)
+    # The mean of a square is the square of the mean plus the variance.
+    expected = F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError
+    predicted = model.transform(future.withColumn("features", features))
+    return predicted.withColumn("forecast_revenue", expected * highest**2)
 
 
-def _features(known_days: int) -> dict[str, Column]:
-    """Weekdays, and with a full year of history also the trend and the half-months."""
-    features = {f"weekday_{day}": F.weekday("date") == day for day in range(7)}
+def _features(known_days: int) -> list[Column]:
+    """Weekdays, and with a full year of history also the half-months and the trend."""
+    weekday = F.weekday("date")
+    features = [weekday == day for day in range(7)]
     if known_days >= DAYS_PER_YEAR:
         half_month = 2 * (F.month("date") - 1) + (F.dayofmonth("date") > 15).cast("int")
-        features.update({f"season_{half}": half_month == half for half in range(24)})
-        features["years"] = F.col("offset") / DAYS_PER_YEAR
+        features += [*[half_month == half for half in range(24)], F.col("offset")]
     return features
 
 

@@ -1,11 +1,15 @@
 """The chance that a random walk over observed moves ends in success.
 
-The equations are solved by block Jacobi iteration. The moves among the busiest states form a
-matrix of bounded size that is inverted directly, which settles the heavy cycles that would make
-plain iteration crawl. All other moves stay distributed and are followed one join at a time.
-Each state also tracks the chance that its walk is still undecided, which bounds its error.
+The moves among the busiest states form a matrix of bounded size that is inverted directly. That
+settles the heavy cycles which would make plain iteration crawl, and often it is the whole graph.
+
+A larger graph stays distributed. Chains of states with a single way out, such as a crawler leaves
+behind, are skipped by pointer jumping. The rest is solved by block Jacobi iteration, in which each
+state also tracks the chance that its walk is still undecided; that chance bounds its error.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,35 +19,79 @@ from starmart.errors import ConvergenceError
 from starmart.operators.joins import skew_join
 from starmart.sinks.scratch import Scratch
 
+MOVE = ("state", "next_state", "succeeds")
 CHANCES = ("success", "undecided")
 
+_MAX_DOUBLINGS = 64
+
 
 def success_probability(
     moves: DataFrame, *, core_size: int = 1_000, tolerance: float = 1e-6, max_steps: int = 1_000
 ) -> DataFrame:
     """Each ``state`` with its ``success`` probability, to a relative error of ``tolerance``.
 
-    ``moves`` counts, as ``count``, the moves from a text ``state`` to a ``next_state``. A null
-    next state ends the walk, in success if ``succeeds`` is true. Every walk must be able to end.
-    The probability is exactly 0 where success is unreachable.
+    ``moves`` has one row per kind of move from a text ``state`` to a ``next_state``, with its
+    ``count``. A null next state ends the walk, in success if ``succeeds`` is true. Every walk must
+    be able to end. The probability is exactly 0 where success is unreachable.
     """
-    # Staying in a state delays the end of a walk, but does not change it.
-    moves = moves.where(~F.col("next_state").eqNullSafe(F.col("state")))
+    moves = _without_loops(moves)
     core = _Core(moves, core_size)
-    in_core = F.col("state").isin(core.states)
-    outer_moves = moves.where(~core.holds_move())
+    if core.is_whole_graph:
+        return _solve(moves, core, tolerance, max_steps)
+
+    shortcuts = _shortcuts(moves)
+    branching = _redirected(skew_join(moves, shortcuts, "state", "left_anti"), shortcuts)
+    merged = _without_loops(branching).groupBy(*MOVE).agg(F.sum("count").alias("count"))
+    moves = Scratch("branching-moves").write(merged)
+    solved = _solve(moves, _Core(moves, core_size), tolerance, max_steps)
+    skipped = skew_join(shortcuts, solved.toDF("next_state", "success"), "next_state", "left")
+    success = F.coalesce("success", F.col("succeeds").cast("double"))
+    return solved.union(skipped.select("state", success))
+
+
+def _without_loops(moves: DataFrame) -> DataFrame:
+    """Staying in a state delays the end of a walk, but does not change it."""
+    return moves.where(~F.col("next_state").eqNullSafe(F.col("state")))
+
+
+def _shortcuts(moves: DataFrame) -> DataFrame:
+    """For each state with one way out, a move to where its walk first branches or ends."""
+    ways_out = moves.groupBy("state").agg(
+        F.count("*").alias("ways"), *[F.max(name).alias(name) for name in MOVE[1:]]
+    )
+    scratch = Scratch("shortcuts")
+    shortcuts = scratch.advance(ways_out.where(F.col("ways") == 1).select(*MOVE))
+    for _ in range(_MAX_DOUBLINGS):
+        if shortcuts.select("next_state").distinct().intersect(shortcuts.select("state")).isEmpty():
+            return shortcuts
+        shortcuts = scratch.advance(_redirected(shortcuts, shortcuts))
+    raise ConvergenceError("some walks go in a circle and never end")
+
+
+def _redirected(moves: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """The moves, where each one into the start of a shortcut leads to that shortcut's end."""
+    onward = shortcuts.select(F.col("state").alias("next_state"), F.struct(*MOVE[1:]).alias("end"))
+    end = F.coalesce("end", F.struct(*MOVE[1:]))
+    joined = skew_join(moves, onward, "next_state", "left")
+    return joined.withColumns({name: end[name] for name in MOVE[1:]}).select(*moves.columns)
+
+
+def _solve(moves: DataFrame, core: "_Core", tolerance: float, max_steps: int) -> DataFrame:
+    """Alternate between solving the core and following the other moves one step further."""
+    outer_moves = moves.where(~core.holds_move)
     inflow = _inflow(outer_moves, None)
     if core.is_whole_graph:
         return core.solve(inflow).select("state", "success")
 
+    can_succeed = F.col("success") > 0
+    is_open = can_succeed & (F.col("undecided") > F.col("success") * tolerance)
+    means = [(F.col(chance) / F.col("count")).alias(chance) for chance in CHANCES]
     scratch, reached = Scratch("absorption"), None
     for _ in range(max_steps):
         inflow = scratch.advance(inflow)
-        means = [(F.col(chance) / F.col("count")).alias(chance) for chance in CHANCES]
-        chances = inflow.where(~in_core).select("state", *means).union(core.solve(inflow))
-        can_succeed = F.col("success") > 0
-        is_open = can_succeed & (F.col("undecided") > F.col("success") * tolerance)
+        chances = inflow.where(~core.holds_state).select("state", *means).union(core.solve(inflow))
         now_reached, still_open = chances.agg(F.count_if(can_succeed), F.count_if(is_open)).first()
+        # Once a step adds no state that can succeed, all that are still at 0 stay there.
         if now_reached == reached and not still_open:
             return chances.select("state", "success")
         inflow, reached = _inflow(outer_moves, chances), now_reached
@@ -75,23 +123,30 @@ class _Core:
         busiest = totals.orderBy(F.desc("total"), "state").take(size + 1)
         self.is_whole_graph = len(busiest) <= size
         self.states = [row["state"] for row in busiest[:size]]
+        self._totals = [float(row["total"]) for row in busiest[:size]]
         self._index = {state: index for index, state in enumerate(self.states)}
-
-        inner = moves.where(self.holds_move())
-        equations = np.diag(np.array([row["total"] for row in busiest[:size]], dtype=float))
-        for source, target, count in inner.groupBy("state", "next_state").sum("count").collect():
-            equations[self._index[source], self._index[target]] = -count
-        self._inverse = np.where(_reachable(equations != 0), np.linalg.inv(equations), 0.0)
-
+        self._moves = moves
+        self.holds_state = F.col("state").isin(self.states)
+
+    @cached_property
+    def _inverse(self) -> np.ndarray:
+        """The inverse, with exact zeros between states that no walk connects."""
+        inner = self._moves.where(self.holds_move).select("state", "next_state", "count")
+        equations = np.diag(self._totals)
+        for source, target, count in inner.collect():
+            equations[self._index[source], self._index[target]] -= count
+        return np.where(_reachable(equations != 0), np.linalg.inv(equations), 0.0)
+
+    @cached_property
     def holds_move(self) -> Column:
         """Whether a move starts and ends in the core."""
-        source, target = F.col("state"), F.col("next_state")
-        return source.isin(self.states) & target.isNotNull() & target.isin(self.states)
+        target = F.col("next_state")
+        return self.holds_state & target.isNotNull() & target.isin(self.states)
 
     def solve(self, inflow: DataFrame) -> DataFrame:
         """The core states' chances, given what flows into them through all other moves."""
         known = np.zeros((len(self.states), len(CHANCES)))
-        for row in inflow.where(F.col("state").isin(self.states)).collect():
+        for row in inflow.where(self.holds_state).collect():
             known[self._index[row["state"]]] = [row[chance] for chance in CHANCES]
         solved = np.clip(self._inverse @ known, 0.0, 1.0)
         columns = {"state": pa.array(self.states, pa.string()), **dict(zip(CHANCES, solved.T))}

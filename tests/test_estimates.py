@@ -117,6 +117,17 @@ def test_walks_with_heavy_cycles_and_dead_ends(spark, large_table_plans, core_si
     assert dict(rows_of(result)) == pytest.approx(walk_to_the_end(AWKWARD_MOVES), rel=2e-6, abs=0)
 
 
+def test_long_chains_of_pages_seen_once_take_few_steps(spark):
+    def chain(name, last_target, succeeds):
+        states = [f"{name} {position}" for position in range(100)]
+        return [(a, b, succeeds, 1) for a, b in zip(states, [*states[1:], last_target])]
+
+    moves = [*chain("back", "hub", None), *chain("won", None, True), *chain("lost", None, False)]
+    moves += [("hub", "back 0", None, 5), ("hub", "won 0", None, 1), ("hub", "lost 9", None, 3)]
+    result = success_probability(frame(spark, MOVES, moves), core_size=1, max_steps=2)
+    assert dict(rows_of(result)) == pytest.approx(walk_to_the_end(moves), rel=1e-9, abs=0)
+
+
 def test_an_unfinished_walk_is_an_error_rather_than_a_guess(spark):
     with pytest.raises(ConvergenceError):
         success_probability(frame(spark, MOVES, AWKWARD_MOVES), core_size=1, max_steps=2)

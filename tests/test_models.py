@@ -155,6 +155,14 @@ def test_forecast_continues_a_steady_revenue(spark, known_days):
     assert [row[2] for row in predicted] == pytest.approx([50] * 9, rel=1e-3)
 
 
+@pytest.mark.parametrize("days_before", [1, 340, 1_800])
+def test_one_huge_order_in_a_sparse_history_does_not_blow_up_the_forecast(spark, days_before):
+    spike = datetime(2024, 10, 1) - timedelta(days=days_before)
+    orders = frame(spark, ORDERS, [(1, "2021-01-01", 1, 1, 1, 1), (2, spike, 1, 1, 1, 10**7)])
+    predicted = rows_of(forecast.forecast_daily_revenue(orders, FORECAST_START, 92))
+    assert all(0 <= row[2] < 10**5 for row in predicted)
+
+
 def test_every_buyer_gets_their_measures_and_a_segment(spark, any_dir):
     result = segments.run_segment_customers(spark, any_dir)
     assert_matches_sql(result.drop("segment"), any_dir, CUSTOMER_MEASURES)
