@@ -14,9 +14,12 @@ from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
 
-def without_orphans(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
+def without_orphans(
+    pageviews: DataFrame, sessions: DataFrame, *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The pageviews whose session is null or known."""
-    return flag_orphans(pageviews, sessions, SESSION).where(~F.col("is_orphan")).drop("is_orphan")
+    flagged = flag_orphans(pageviews, sessions, SESSION, keys_like=keys_like)
+    return flagged.where(~F.col("is_orphan")).drop("is_orphan")
 
 
 def link_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import day_of
 from starmart.operators.changes import as_upserts
 from starmart.operators.keys import flag_orphans
-from starmart.schemas import PAGEVIEWS, QUARANTINED_PAGEVIEWS, SESSION_SUMMARIES
+from starmart.schemas import PAGEVIEW, PAGEVIEWS, QUARANTINED_PAGEVIEWS, SESSION, SESSION_SUMMARIES
 from starmart.sinks.scratch import cached
 from starmart.sinks.tables import Label, Store
 from starmart.sources.shop import Shop
-from starmart.streaming.runner import append_once, arriving_rows, process_stream
+from starmart.streaming.runner import append_once, arriving_rows, first_arrivals, process_stream
 
 
 def ingest_pageviews(
@@ -20,12 +20,12 @@ def ingest_pageviews(
     is_orphan = F.col("is_orphan")
 
     def write_batch(batch: DataFrame, label: Label) -> None:
-        with cached(batch), cached(flag_orphans(batch, sessions, "website_session_id")) as views:
+        with cached(batch), cached(flag_orphans(batch, sessions, SESSION)) as views:
             for spec, belongs in ((PAGEVIEWS, ~is_orphan), (QUARANTINED_PAGEVIEWS, is_orphan)):
                 append_once(store.table(spec), views.where(belongs).drop("is_orphan"), label)
 
-    first_arrivals = pageviews.dropDuplicates(list(PAGEVIEWS.key))
-    process_stream(first_arrivals, store, "pageview_ingest", write_batch, interval=interval)
+    new_views = first_arrivals(pageviews, PAGEVIEW)
+    process_stream(new_views, store, "pageview_ingest", write_batch, interval=interval)
 
 
 def ingest_counts(store: Store) -> DataFrame:
@@ -47,11 +47,10 @@ def session_summaries(pageviews: DataFrame) -> DataFrame:
     A session's state is a count, a minimum and a maximum. It has a fixed size, is combined
     before the shuffle, and does not depend on the order in which views arrive.
     """
-    view = F.struct("created_at", "website_pageview_id", "pageview_url")
+    view = F.struct("created_at", PAGEVIEW, "pageview_url")
     return (
-        pageviews.dropna(subset=["website_session_id", "created_at", "pageview_url"])
-        .dropDuplicates(list(PAGEVIEWS.key))
-        .groupBy("website_session_id")
+        first_arrivals(pageviews.dropna(subset=[SESSION, "created_at", "pageview_url"]), PAGEVIEW)
+        .groupBy(SESSION)
         .agg(
             F.count("*").alias("pageview_count"),
             F.min(view)["created_at"].alias("started_at"),

@@ -4,8 +4,10 @@ Spark replays the last batch after a stop, with the same number and the same row
 therefore safe if it is an upsert, or if it is labelled with its batch and skipped on a replay.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -42,6 +44,20 @@ def arriving_rows(
     return reader.parquet(f"{inbox_dir}/{spec.name}")
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive for each key, however late its copies follow.
+
+    A stream's duplicate filter does no work before its shuffle, so a much-repeated key would
+    flood one task. Copies are therefore dropped from each Arrow batch where it is read.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates([key])
+
+
 def process_stream(
     stream: DataFrame,
     store: Store,

@@ -9,7 +9,7 @@ from starmart.operators.frames import one_per_key
 from starmart.schemas import COUNTRY_REVENUE, ITEMS, ORDERS, PRODUCT_RETURNS, REFUNDS
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
-from starmart.streaming.runner import add_once, arriving_rows, process_stream
+from starmart.streaming.runner import add_once, arriving_rows, first_arrivals, process_stream
 
 
 def country_revenue(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def country_revenue(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def match_refunds_to_items(items: DataFrame, refunds: DataFrame) -> DataFrame:
     """Each item that a refund names, once. On streams, whichever comes first waits in state."""
-    refunded = refunds.select("order_item_id").dropna().dropDuplicates()
+    refunded = first_arrivals(refunds.select("order_item_id").dropna(), "order_item_id")
     return items.select("order_item_id", "product_id", "price_usd").join(refunded, "order_item_id")
 
 

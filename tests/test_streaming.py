@@ -6,12 +6,14 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.schemas import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS, USERS
 from starmart.streaming.pageviews import run_stream_pageview_ingest, run_stream_session_summaries
+from starmart.streaming.runner import first_arrivals
 from starmart.streaming.totals import run_stream_product_returns, run_stream_region_revenue
 from tests.messy_shop import messy_shop
-from tests.support import arrow_table, bag, run_with_stops, write_shop
+from tests.support import arrow_table, bag, physical_plan, run_with_stops, write_shop
 
 SHOP = messy_shop(seed=1)
 
@@ -110,6 +112,13 @@ def test_a_refund_waits_for_its_item_and_counts_once(spark, inbox, deliver, stor
     assert totals_after(late_items, [1, 2]) == bag([(7, 3, Decimal("6.50")), (None, 1, None)])
 
 
+def test_copies_are_thinned_out_before_the_shuffle(spark):
+    key = F.when(F.col("id") > 5, 2**62).when(F.col("id") > 2, F.col("id") + 2**62)
+    firsts = first_arrivals(spark.range(30_000).select(key.alias("key")), "key")
+    assert "MapInArrow" in physical_plan(firsts).split("Exchange")[1]
+    assert bag(firsts) == bag([(None,), *[(2**62 + offset,) for offset in (0, 3, 4, 5)]])
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, inbox, store):
     (inbox / PAGEVIEWS.name).mkdir(parents=True)
     assert run_stream_session_summaries(spark, inbox, store.location).isEmpty()
