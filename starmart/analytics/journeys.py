@@ -53,15 +53,11 @@ def landing_page_conversion(
 def funnel_depth(pageviews: DataFrame, urls: list[str]) -> DataFrame:
     """Per session that began a funnel: ``depth``, the number of its URLs viewed in order.
 
-    The pageviews are scanned once for the funnel's URLs. Each step then keeps only a session's
-    earliest view that follows the step before, so a session is one row of state and its views
-    are never gathered in one place.
+    Each step keeps only a session's earliest view that follows the step before, so a session is
+    one row of state and its views are never gathered in one place.
     """
-    views = Scratch("funnel-views").write(
-        pageviews.where(F.col("pageview_url").isin(urls))
-        .dropna(subset=[SESSION, "created_at"])
-        .select(SESSION, "pageview_url", F.struct("created_at", PAGEVIEW).alias("view"))
-    )
+    dated = pageviews.dropna(subset=[SESSION, "created_at"])
+    views = dated.withColumn("view", F.struct("created_at", PAGEVIEW))
     steps: list[DataFrame] = []
     for url in urls:
         candidates = views.where(F.col("pageview_url") == url).select(SESSION, "view")

@@ -51,6 +51,7 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     flood one task. Copies are therefore dropped from each Arrow batch where it is read.
     """
 
+    # A nested function is shipped whole, so the executors need not have this package.
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
