@@ -2,19 +2,29 @@
 
 Adaptive execution splits a skewed partition only if both join inputs come straight from a
 shuffle and nothing after the join relies on its partitioning, which rules out most joins to an
-aggregate. These joins find the hot keys first and salt only those. The search reads a sample,
-but it merely chooses the plan: the result is always that of the plain join.
+aggregate. These joins find the hot keys first and salt only those. The search merely chooses the
+plan: the result is always that of the plain join.
+
+A key is hot if it would fill more than a quarter of an average shuffle partition, and has at
+least ``spark.starmart.hotKeyRows`` rows. So there are at most four hot keys per partition, all
+of them are split, and each gets only as many salts as its size needs.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.sizes import is_broadcast_by_spark, reads_little
+
 HOT_KEY_ROWS_SETTING = "spark.starmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
+BROADCAST_ROWS_SETTING = "spark.starmart.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
+_PIECES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -29,22 +39,42 @@ def skew_join(
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 
     A lookup under Spark's broadcast threshold is left to Spark. Otherwise the rows of each hot
-    key, null included, are spread over all shuffle partitions and its lookup rows are repeated
-    for each. ``keys_like`` is a cheaper frame to search for hot keys, such as the table that
-    ``rows`` was derived from.
+    key, null included, are dealt over several salts and its lookup rows are repeated for each.
+    ``keys_like`` is a cheaper frame to search for hot keys, such as the table that ``rows`` was
+    derived from.
+
+    The salt comes from the number of the row's input partition. Unlike a random number it is the
+    same when a lost task runs again, and unlike a hash of the row it separates exact copies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat its lookup rows")
     key = [on] if isinstance(on, str) else list(on)
     searched = rows if keys_like is None else keys_like
-    if _is_small(searched) or _is_broadcast_by_spark(lookup):
+    if reads_little(searched) or is_broadcast_by_spark(lookup):
         return rows.join(lookup, key, how)
-    digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
+    digest = _digest(rows, key)
     hot = hot_values(searched, digest)
     if not hot:
         return rows.join(lookup, key, how)
-    rows, lookup = _salt(rows, lookup, digest.isin(hot), "_salt")
-    return rows.join(lookup, [*key, "_salt"], how).drop("_salt")
+    spread = _with_salts(rows, digest, hot).withColumn(
+        "_salt", F.pmod(F.spark_partition_id(), "_salts")
+    )
+    repeated = _with_salts(lookup, digest, hot).withColumn("_salt", _each_below("_salts"))
+    return spread.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``lookup`` of short, fixed-width rows, which is counted first.
+
+    Up to ``spark.starmart.broadcastRows`` rows it is broadcast, which keeps wide ``rows`` out of
+    a shuffle. A longer one takes ``skew_join``.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    if lookup.count() <= limit:
+        return rows.join(F.broadcast(lookup), on, how)
+    return skew_join(rows, lookup, on, how)
 
 
 def fan_out_join(
@@ -52,80 +82,112 @@ def fan_out_join(
     children: DataFrame,
     on: str,
     *,
+    parent_id: Sequence[str],
+    child_id: Sequence[str],
     parents_like: DataFrame | None = None,
     children_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join parents to all their children, where either side may have hot keys.
+    """Left-join parents to all their children, dealing out the joined rows evenly.
 
-    Each side's hot rows are spread out and met by copies of the other side's rows. Hot keys are
-    searched for in ``parents_like`` and ``children_like`` if given; the latter must not hold
-    any key that ``children`` lacks.
+    Both sides are counted per key, once. A key is hot by the product of its counts, and its
+    parents and children are then cut into a grid by hashes of their ids. The cells of all grids
+    go to the shuffle partitions in turn. ``parents_like`` and ``children_like`` are cheaper
+    frames to count; the latter must not hold any key that ``children`` lacks.
     """
-    if _is_broadcast_by_spark(children):
+    children = children.where(F.isnotnull(on))
+    digest = _digest(parents, [on])
+    grids = _grids(
+        (parents_like or parents).select(digest),
+        (children_like or children).where(F.isnotnull(on)).select(digest),
+    )
+    if not grids:
         return parents.join(children, on, "left")
-    key, salts = F.col(on), []
-    hot_parents = hot_values(parents if parents_like is None else parents_like, key)
-    searched = children if children_like is None else children_like
-    hot_children = hot_values(searched.where(key.isNotNull()), key)
-    has_many_children = key.isNotNull() & key.isin(hot_children)
-
-    children = children.where(key.isNotNull()).withColumn("_is_child", F.lit(True))
-    if hot_parents:
-        salts.append("_parent_salt")
-        has_many_parents = key.isNull() | key.isin(hot_parents)
-        parents, children = _salt(parents, children, has_many_parents, salts[-1])
-    if hot_children:
-        salts.append("_child_salt")
-        children, parents = _salt(children, parents, has_many_children, salts[-1])
+    spark = parents.sparkSession
+    shapes = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(grids)))
+    partitions = _shuffle_partitions(spark)
+
+    def dealt(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        cell = F.col("_first_cell") + F.col("_row") * F.col("_width") + F.col("_column")
+        return (
+            side.join(shapes, digest == F.col("_digest"), "left")
+            .fillna({"_height": 1, "_width": 1})
+            .withColumn("_row", row)
+            .withColumn("_column", column)
+            .select(*side.columns, F.coalesce(cell, digest).alias("_cell"))
+            .withColumn("_partition", F.pmod("_cell", F.lit(partitions)).cast("int"))
+            .repartitionById(partitions, "_partition")
+        )
+
+    left = dealt(parents, F.pmod(F.xxhash64(*parent_id), "_height"), _each_below("_width"))
+    right = dealt(children, _each_below("_height"), F.pmod(F.xxhash64(*child_id), "_width"))
+    joined = left.join(right.withColumn("_met", F.lit(True)), [on, "_cell", "_partition"], "left")
     # A parent with many children is not childless just because one of its copies met none.
-    is_wanted = F.col("_is_child") | ~has_many_children
-    return parents.join(children, [on, *salts], "left").where(is_wanted).drop("_is_child", *salts)
+    has_copies = digest.isin([grid["_digest"] for grid in grids if grid["_width"] > 1])
+    return joined.where(F.col("_met") | ~has_copies).drop("_cell", "_partition", "_met")
 
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The values held by at least ``spark.starmart.hotKeyRows`` rows, as judged from a sample.
-
-    At most ``MAX_HOT_KEYS`` of the heaviest are returned.
-    """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def hot_values(rows: DataFrame, value: Column) -> dict:
+    """Every hot value, as judged from a sample, with the number of pieces to cut it into."""
+    spark = rows.sparkSession
+    hot_rows = _hot_key_rows(spark)
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-    heaviest = (
+    counts = (
         rows.select(value.alias("value"))
         .sample(sampled_rows / hot_rows, seed=0)
         .groupBy("value")
-        .count()
-        .where(F.col("count") >= sampled_rows)
-        .orderBy(F.desc("count"), "value")
-        .limit(MAX_HOT_KEYS)
+        .agg(F.count("*").alias("weight"))
     )
-    return [row["value"] for row in heaviest.collect()]
+    return {row["value"]: row["pieces"] for row in _heavy(counts, sampled_rows)}
+
+
+def _heavy(keys: DataFrame, least: int) -> list:
+    """The keys whose ``weight`` is hot, heaviest first, each with its number of ``pieces``."""
+    pieces_in_all = _PIECES_PER_PARTITION * _shuffle_partitions(keys.sparkSession)
+    piece = keys.select(F.greatest(F.sum("weight") / pieces_in_all, F.lit(least))).scalar()
+    heavy = keys.withColumn("share", F.col("weight") / piece).where("share >= 1")
+    found = heavy.withColumn("pieces", F.ceil("share")).collect()
+    return sorted(found, key=lambda row: -row["share"])
+
+
+def _grids(parent_keys: DataFrame, child_keys: DataFrame) -> list[dict[str, int]]:
+    """For each key with a hot number of joined rows, a grid of cells as square as can be."""
+    sides = (
+        parent_keys.toDF("key")
+        .selectExpr("key", "1d as parents", "0d as children")
+        .union(child_keys.selectExpr("*", "0d", "1d"))
+        .groupBy("key")
+        .agg(F.sum("parents").alias("parents"), F.sum("children").alias("children"))
+        .withColumn("children", F.greatest("children", F.lit(1)))
+        .withColumn("weight", F.col("parents") * F.col("children"))
+    )
+    grids, cells = [], 0
+    for key in _heavy(sides, _hot_key_rows(sides.sparkSession)):
+        square = round(math.sqrt(key.pieces * key.children / key.parents))
+        width = max(1, min(square, key.pieces, int(key.children)))
+        height = math.ceil(key.pieces / width)
+        grids.append({"_digest": key.key, "_height": height, "_width": width, "_first_cell": cells})
+        cells += height * width
+    return grids
 
 
-def _salt(
-    spread: DataFrame, repeated: DataFrame, is_hot: Column, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give hot rows of one frame one salt each, and those of the other frame every salt.
+def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
 
-    The salt is the number of the row's input partition. Unlike a random number it is the same
-    when a lost task runs again, and unlike a hash of the row it also separates exact copies.
-    """
-    salts = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return spread.withColumn(name, one_salt), repeated.withColumn(name, F.explode(every_salt))
+
+def _with_salts(rows: DataFrame, digest: Column, hot: Mapping[int, int]) -> DataFrame:
+    table = pa.table({"_digest": pa.array(hot, pa.int64()), "_salts": list(hot.values())})
+    salts = F.broadcast(rows.sparkSession.createDataFrame(table))
+    joined = rows.join(salts, digest == F.col("_digest"), "left")
+    return joined.drop("_digest").fillna({"_salts": 1})
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _is_broadcast_by_spark(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(rows)
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the files behind a frame are so small that even all of it cannot overload a task."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
-    return sum(sizes) <= _broadcast_threshold(rows)
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -32,7 +32,7 @@ def with_next_value(events: DataFrame, by: str, order: Sequence[str], value: str
         ahead = {output: F.lead(value).over(window), "_opening": F.first(value).over(window)}
         return rows.withColumns({**ahead, "_is_last_copy": is_last_copy}).where("_is_last_copy")
 
-    hot = hot_values(events, F.col(by))
+    hot = list(hot_values(events, F.col(by)))
     is_hot = F.col(by).isin(hot)
     parts = [look_ahead(events.where(~is_hot), by)]
     if hot:
@@ -73,7 +73,7 @@ def first_and_last_in_range(
         by, F.col(time).alias("_at"), F.lit(_EVENT).alias("_kind"), event.alias("_event")
     )
 
-    hot = hot_values(events.select(by).union(ranges.select(by)), F.col(by))
+    hot = list(hot_values(events.select(by).union(ranges.select(by)), F.col(by)))
     is_hot = F.col(by).isin(hot)
     found = _nearest_events(union_all([ends.where(~is_hot), marks.where(~is_hot)]), [by])
     if hot:

@@ -7,8 +7,10 @@ from starmart.operators.frames import one_per_key
 from starmart.operators.joins import fan_out_join, skew_join
 from starmart.quality.repairs import link_orders
 from starmart.schemas import PAGEVIEW, SESSION, USER_ATTRIBUTES
+from starmart.sinks.scratch import Scratch
 from starmart.sources.shop import Shop
 
+ITEM = "order_item_id"
 ORDER_COLUMNS = (
     "user_id",
     "website_session_id",
@@ -32,7 +34,8 @@ def order_wide_view(shop: Shop) -> DataFrame:
 
     An order gives one row for every combination of its session's pageviews and its items, so
     its amounts must not be summed over this view. The lookups come first and the two fan-outs
-    last, which keeps the multiplied rows out of every shuffle but one.
+    last. The order lines are written in between, so that the fan-out by pageviews can be sized
+    from their true counts; the rows that it multiplies are never shuffled.
     """
     products = one_per_key(shop.products, "product_id", "product_name", "created_at").toDF(
         "primary_product_id", "product_name", "product_created_date"
@@ -40,6 +43,7 @@ def order_wide_view(shop: Shop) -> DataFrame:
     users = one_per_key(shop.users, "user_id", *USER_ATTRIBUTES)
     items = shop.items.select(
         "order_id",
+        ITEM,
         F.col("product_id").alias("item_product_id"),
         F.col("price_usd").alias("item_price_usd"),
     )
@@ -49,8 +53,17 @@ def order_wide_view(shop: Shop) -> DataFrame:
     wide = skew_join(orders, shop.sessions.select(SESSION, *SESSION_COLUMNS), SESSION)
     wide = skew_join(wide, users, "user_id", keys_like=shop.orders)
     wide = skew_join(wide, products, "primary_product_id", keys_like=shop.orders)
-    wide = fan_out_join(wide, items, "order_id", parents_like=shop.orders)
-    wide = fan_out_join(wide, views, SESSION, parents_like=orders, children_like=shop.pageviews)
+    wide = fan_out_join(
+        wide, items, "order_id", parent_id=["order_id"], child_id=[ITEM], parents_like=shop.orders
+    )
+    wide = fan_out_join(
+        Scratch("order-lines").write(wide),
+        views,
+        SESSION,
+        parent_id=["order_id", ITEM],
+        child_id=[PAGEVIEW],
+        children_like=shop.pageviews,
+    )
     return wide.select(
         "order_id",
         F.col("created_at").alias("order_date"),
