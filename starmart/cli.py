@@ -14,9 +14,11 @@ from starmart.jobs import all_jobs
 from starmart.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run the job that the arguments name, then save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to, shown_rows = options.pop("job"), options.pop("save_to"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
@@ -27,13 +29,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown_rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(
         prog="starmart", description="Load and analyse a web shop's data with Spark."
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -66,6 +68,7 @@ def _json_object(argument: str) -> dict:
 _PARSING: Mapping[type, Mapping[str, str | Callable]] = {
     str: {},
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     Sequence: {"nargs": "*"},

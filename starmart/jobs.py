@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +27,14 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"starmart.{package_name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            for name, function in functions:
-                if name.startswith(JOB_PREFIX) and function.__module__ == entry.name:
-                    jobs[name.removeprefix(JOB_PREFIX)] = function
+            jobs |= jobs_of(importlib.import_module(entry.name))
     return jobs
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines, by name."""
+    return {
+        name.removeprefix(JOB_PREFIX): function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name.startswith(JOB_PREFIX) and function.__module__ == module.__name__
+    }

@@ -42,11 +42,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears whole or not at all, and never replaces another."""
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and never replaces another."""
     file_system, path = _resolve(spark, location)
     pending = path.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(pending, path):

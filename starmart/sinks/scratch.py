@@ -36,14 +36,15 @@ class Scratch:
     large one is not. Used in a ``with`` block, the tables are removed when the block succeeds.
     """
 
-    def __init__(self, purpose: str):
+    def __init__(self, purpose: str, compression: str | None = None):
         self._purpose = purpose
+        self._compression = compression
         self._folders: list[OwnFolder] = []
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Write rows and return them as read back."""
         folder = fresh_folder(rows.sparkSession, self._purpose)
-        rows.write.parquet(folder.location)
+        rows.write.parquet(folder.location, compression=self._compression)
         self._folders.append(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
 
