@@ -1,6 +1,7 @@
 """The corpus tables, and the rules on ids and texts that all operators share."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. Null does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

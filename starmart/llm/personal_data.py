@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import whole_text
+from starmart.llm.corpus import let, whole_text
 
 CONTEXT_CHARACTERS = 40
 CONTEXT_WEIGHT = 0.35
@@ -23,11 +23,6 @@ _SUM_BLOCK = 256
 _UTF32_WIDTH = 4
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -196,7 +191,7 @@ def find_personal_data(
     gives one row, also a repeated one or one without an id. A null or empty text has no spans,
     a long one is read whole, and other columns are ignored.
     """
-    spans = _let(whole_text(), lambda text: _spans(text, recognizers, min_score))
+    spans = let(whole_text(), lambda text: _spans(text, recognizers, min_score))
     return documents.select("doc_id", spans.alias("spans"))
 
 
@@ -212,9 +207,9 @@ def mask_personal_data(
     """
 
     def masked(text: Column) -> Column:
-        return _let(_spans(text, recognizers, min_score), lambda spans: _masked(text, spans))
+        return let(_spans(text, recognizers, min_score), lambda spans: _masked(text, spans))
 
-    return documents.withColumn("text", _let(F.make_valid_utf8("text"), masked))
+    return documents.withColumn("text", let(F.make_valid_utf8("text"), masked))
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
@@ -249,10 +244,10 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, order: int, min_score:
 
     def from_matches(matches: Column) -> Column:
         gaps = F.split(text, recognizer.pattern)
-        return F.when(F.size(matches) > 0, _let(gaps, lambda gaps: located(matches, gaps)))
+        return F.when(F.size(matches) > 0, let(gaps, lambda gaps: located(matches, gaps)))
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    return F.coalesce(F.when(text.contains(recognizer.needs), _let(matches, from_matches)), F.array())
+    return F.coalesce(F.when(text.contains(recognizer.needs), let(matches, from_matches)), F.array())
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
@@ -292,7 +287,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
             blocks, starts, lambda block, start: F.slice(scan(block, start), 2, _SUM_BLOCK)
         )
 
-    return F.flatten(_let(_let(values, in_blocks), scanned))
+    return F.flatten(let(let(values, in_blocks), scanned))
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -313,7 +308,7 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     covered = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
-    changed = _let(
-        F.encode(text, "UTF-32"), lambda wide: _let(covered, lambda ends: rebuilt(wide, ends))
+    changed = let(
+        F.encode(text, "UTF-32"), lambda wide: let(covered, lambda ends: rebuilt(wide, ends))
     )
     return F.when(F.size(spans) > 0, changed).otherwise(text)

@@ -13,16 +13,78 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import read_table
+from starmart.llm.class_model import fit_class_model, score_texts
+from starmart.llm.corpus import in_fold, read_table
 from starmart.llm.decontamination import measure_contamination
+from starmart.llm.language import document_evidence, identify_languages, page_evidence
+from starmart.llm.language_profiles import fit_language_profiles
+from starmart.llm.near_duplicates import find_near_duplicates
+from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.packing import CAPACITY, pack_documents
 from starmart.llm.personal_data import BASE_KINDS, find_personal_data
+from starmart.llm.quality import fit_quality_model, score_quality
 from starmart.llm.tasks import Columns, map_batches
 from starmart.llm.token_files import read_token_files, write_token_files
 from starmart.llm.tokenizing import default_tokenizer_file
+from starmart.llm.toxicity import fit_toxicity_model, score_toxicity
+from starmart.operators.frames import union_all
 from starmart.sinks.scratch import fresh_folder
 
 
+def run_toxicity_scores(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score all documents for toxicity, holding a third of the labels out of the training."""
+    documents, held_out = read_table(spark, source_dir, "documents"), in_fold(3, 1)
+    model = fit_toxicity_model(documents, read_table(spark, source_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(documents, model), held_out, threshold)
+
+
+def run_quality_scores(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score all documents for quality, holding a fifth of the labels out of the training."""
+    documents, held_out = read_table(spark, source_dir, "documents"), in_fold(5, 0)
+    model = fit_quality_model(documents, read_table(spark, source_dir, "labels").where(~held_out))
+    return _predictions(score_quality(documents, model), held_out, threshold)
+
+
+def run_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identify the language of every web page and every document.
+
+    The profiles are learned from the documents. A row has either a ``doc_id`` or a ``page_id``.
+    """
+    documents = document_evidence(read_table(spark, source_dir, "documents"))
+    corpus = union_all([documents, page_evidence(read_table(spark, source_dir, "pages"))])
+    return identify_languages(corpus, fit_language_profiles(documents), ["doc_id", "page_id"])
+
+
+def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents with their exact and near copies, and mark the one to keep."""
+    return find_near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def run_text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score all documents with a class-based language model learned from six sevenths of them."""
+    documents, held_out = read_table(spark, source_dir, "documents"), in_fold(7, 2)
+    model = fit_class_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def run_nearest_neighbours(
+    spark: SparkSession, source_dir: str, k: int = 5, query_stride: int = 50
+) -> DataFrame:
+    """Search all embeddings for the nearest to each one whose id is a multiple of the stride."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_stride == 0), k)
+    return found.orderBy("query_id", "rank")
+
+
 def run_packed_pieces(
     spark: SparkSession,
     source_dir: str,
@@ -89,6 +151,11 @@ def run_token_files(
     return map_batches(read_token_files(spark, location), _with_checksums, schema)
 
 
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         lists = batch["ids"].to_numpy(zero_copy_only=False)
