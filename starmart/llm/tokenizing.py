@@ -70,6 +70,8 @@ class _CachingEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        # What follows a text's last byte belongs to the next text.
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries_of(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
