@@ -29,7 +29,7 @@ _STEM_BYTES = 5
 _SIGNIFICANT = 10.83
 _STEPS, _BATCH = 1000, 256
 _WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.05
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.03, 0.1
+_TELLING_PENALTY, _COMMON_PENALTY, _FACTOR_PENALTY = 0.015, 0.15, 0.05
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def fit_toxicity_model(
     ``labelled_sample`` for odd labels.
     """
     with labelled_sample(documents, labels, label, max_per_class) as sample:
-        terms = _pick_terms(sample)
+        terms, is_telling = _pick_terms(sample)
 
         def packed(texts: pa.StringArray) -> list:
             return [list(map(bytes, np.packbits(_presence(texts, terms), axis=1)))]
@@ -76,7 +76,7 @@ def fit_toxicity_model(
         rows = map_texts(sample, packed, "bits binary").toArrow().sort_by("draw")
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8)
     present = np.unpackbits(bits.reshape(len(rows), (len(terms) + 7) // 8), 1, len(terms))
-    return _train(terms, present, rows["label"].to_numpy(), factors)
+    return _train(terms, is_telling, present, rows["label"].to_numpy(), factors)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -122,10 +122,10 @@ def _presence(texts: pa.StringArray, terms: np.ndarray) -> np.ndarray:
     return present
 
 
-def _pick_terms(sample: DataFrame) -> np.ndarray:
+def _pick_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The terms that tell the classes apart best, and those most common in toxic texts.
 
-    The latter may say nothing alone, but can matter in pairs.
+    The latter may say nothing alone, but can matter in pairs. A flag marks the former.
     """
     sizes = dict(sample.groupBy("label").count().collect())
     counts = (
@@ -137,8 +137,9 @@ def _pick_terms(sample: DataFrame) -> np.ndarray:
     )
     telling = counts.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term")
     common = counts.where("toxic > 1").orderBy(F.desc("toxic"), "term")
-    picked = telling.limit(TELLING_TERMS).union(common.limit(COMMON_TERMS))
-    return np.unique(picked.toArrow()["term"].to_numpy())
+    picked = telling.limit(TELLING_TERMS).union(common.limit(COMMON_TERMS)).toArrow()
+    terms, first = np.unique(picked["term"].to_numpy(), return_index=True)
+    return terms, picked["evidence"].to_numpy()[first] >= _SIGNIFICANT
 
 
 def _likelihood_ratio(toxic_texts: int, clean_texts: int) -> Column:
@@ -153,13 +154,13 @@ def _likelihood_ratio(toxic_texts: int, clean_texts: int) -> Column:
 
 
 def _train(
-    terms: np.ndarray, present: np.ndarray, labels: np.ndarray, factors: int
+    terms: np.ndarray, is_telling: np.ndarray, present: np.ndarray, labels: np.ndarray, factors: int
 ) -> FactorizationMachine:
     """Minimize the log loss with a lasso penalty on weights and a ridge penalty on factors.
 
     Both drive the parameters of idle terms to zero, so that they do not add up in a long text.
-    They follow the noise in a term's slope, which grows with its frequency and falls with the
-    size of the sample.
+    They follow the noise in the slopes, which grows with the terms' frequencies and falls with
+    the size of the sample.
     """
     start = np.random.default_rng(0).normal(0, 0.01, (len(terms), factors)).astype(np.float32)
     bias, weights = np.zeros(1, np.float32), np.zeros(len(terms), np.float32)
@@ -168,8 +169,9 @@ def _train(
         return FactorizationMachine(terms, bias, weights, 0 * start)
     model = FactorizationMachine(terms, bias, weights, start)
     frequency = (present[labels == 0].mean(axis=0) + present[labels == 1].mean(axis=0)) / 2
-    lasso = _WEIGHT_PENALTY * np.sqrt(frequency / rarer_class)
-    ridge = _FACTOR_PENALTY * frequency[:, None] * np.sqrt(len(terms) / rarer_class)
+    noise = np.sqrt(frequency / rarer_class)
+    lasso = np.where(is_telling, _TELLING_PENALTY, _COMMON_PENALTY) * noise
+    ridge = _FACTOR_PENALTY * np.linalg.norm(noise)
     linear = Adam([bias, weights], _WEIGHT_RATE, _STEPS)
     pairwise = Adam([model.factors], _FACTOR_RATE, _STEPS)
     for rows in balanced_batches(labels, _STEPS, _BATCH):
