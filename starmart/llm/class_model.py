@@ -95,7 +95,7 @@ def fit_class_model(
     ending, types = vocabulary.groupBy("ending").count().toArrow().columns
     types_of_item = np.ones(items)
     types_of_item[lexicon.frequent + ending.to_numpy()] += types.to_numpy()
-    clustered_alone = lexicon.words[: lexicon.frequent].filter(lexicon.counts[: lexicon.frequent] > 0)
+    clustered_alone = lexicon.words.filter(lexicon.counts > 0)[: lexicon.frequent]
     np.subtract.at(types_of_item, lexicon.frequent + _endings(clustered_alone), 1)
     pairs = clustering.pairs
     sizes = pairs.sum(axis=0) + np.bincount(clustering.classes, types_of_item, classes)

@@ -186,7 +186,8 @@ def _verified(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 def _hit_words(found: DataFrame) -> DataFrame:
     """``n_hit``: each occurrence adds the words that no earlier one has covered."""
     end = F.col("start") + F.col("length")
-    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     added = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
     return (
         found.withColumn("added", added)

@@ -18,6 +18,7 @@ from starmart.llm.corpus import let, whole_text
 CONTEXT_CHARACTERS = 40
 CONTEXT_WEIGHT = 0.35
 MIN_SCORE = 0.5
+SPAN_FIELDS = ("kind", "start", "end", "score")
 
 _SUM_BLOCK = 256
 _UTF32_WIDTH = 4
@@ -219,7 +220,7 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
     ]
     return F.transform(
         F.sort_array(F.concat(*found)),
-        lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "score")]),
+        lambda span: F.struct(*[span[name].alias(name) for name in SPAN_FIELDS]),
     )
 
 
@@ -247,7 +248,8 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, order: int, min_score:
         return F.when(F.size(matches) > 0, let(gaps, lambda gaps: located(matches, gaps)))
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    return F.coalesce(F.when(text.contains(recognizer.needs), let(matches, from_matches)), F.array())
+    spans = F.when(text.contains(recognizer.needs), let(matches, from_matches))
+    return F.coalesce(spans, F.array())
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:

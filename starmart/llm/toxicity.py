@@ -43,7 +43,8 @@ class FactorizationMachine:
 
     def logits(self, present: np.ndarray) -> np.ndarray:
         """The log-odds of each row of 0/1 flags. All pairs of terms take linear time."""
-        pairs = ((present @ self.factors) ** 2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)
+        with_itself = present @ (self.factors**2).sum(axis=1)
+        pairs = ((present @ self.factors) ** 2).sum(axis=1) - with_itself
         return self.bias + present @ self.weights + pairs / 2
 
     def gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:

@@ -42,7 +42,8 @@ def labelled_sample(
 
 def balanced_batches(labels: np.ndarray, steps: int, size: int) -> Iterator[np.ndarray]:
     """Row numbers for each step, half of either class. Without both classes there is no step."""
-    classes, random = [np.flatnonzero(labels == value) for value in (0, 1)], np.random.default_rng(0)
+    random = np.random.default_rng(0)
+    classes = [np.flatnonzero(labels == value) for value in (0, 1)]
     for _ in range(steps if all(map(len, classes)) else 0):
         yield np.concatenate([random.choice(rows, size // 2) for rows in classes])
 
@@ -64,7 +65,8 @@ class Adam:
         """Update the weights in place, and return the step size that each one had."""
         rate, sizes = self._rate * (1 - self._done / self._steps), []
         self._done += 1
-        for weight, slope, mean, square in zip(self._weights, gradients, self._means, self._squares):
+        moments = zip(self._means, self._squares)
+        for weight, slope, (mean, square) in zip(self._weights, gradients, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             sizes.append(rate / (np.sqrt(square / (1 - 0.99**self._done)) + 1e-6))

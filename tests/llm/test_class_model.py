@@ -36,7 +36,8 @@ def test_counts_are_exact_and_probabilities_add_up(spark, large_table_plans, pic
         assert row.unigram_score == pytest.approx(np.log10(unigrams).sum())
         path = classes_of(model, [(token or b"\n").decode() for token in tokens(text)])
         emitted = np.log10(own + 1) - model.log_class_sizes[path]
-        assert row.score == pytest.approx((model.log_transitions[np.roll(path, 1), path] + emitted).sum())
+        moved = model.log_transitions[np.roll(path, 1), path]
+        assert row.score == pytest.approx((moved + emitted).sum())
 
     words, seen = zip(*rows_of(model.vocabulary))
     outcomes = np.concatenate([classes_of(model, words), model.class_of_item[-ENDINGS:]])

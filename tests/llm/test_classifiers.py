@@ -50,7 +50,8 @@ def test_toxicity_learns_pairs_that_no_sum_of_term_weights_can_express(spark, pi
 
 def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark, pick):
     examples = [
-        (f"{prose(pick, pick.randrange(200))} {pick.choice(INSULTS) * y}", y) for y in [0, 0, 1] * 150
+        (f"{prose(pick, pick.randrange(200))} {pick.choice(INSULTS) * y}", y)
+        for y in [0, 0, 1] * 150
     ]
     long_text = prose(pick, 200_000)
     examples += [(long_text, 0), (f"{long_text} “GRUMBO”", 1)]
@@ -99,7 +100,8 @@ def test_the_attention_model_has_the_right_slopes():
 def test_odd_rows_get_a_score_and_odd_labels_are_ignored(spark, pick, fit, score):
     rows = [(1, "a b"), (1, "a b"), (2, None), (3, ""), (None, "?"), (4, prose(pick, 300_000))]
     given = documents(spark, rows)
-    labels = frame(spark, "doc_id long, y int", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 0)])
+    marks = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 0)]
+    labels = frame(spark, "doc_id long, y int", marks)
     scored = rows_of(score(given, fit(given, labels, "y")).select("doc_id", "score"))
     assert [doc_id for doc_id, _ in scored] == [doc_id for doc_id, _ in rows]
     assert all(0 <= value <= 1 for _, value in scored)

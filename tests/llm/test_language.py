@@ -33,7 +33,7 @@ def test_held_out_texts_are_identified_even_against_a_wrong_declaration(spark, p
     assert [found[n].language for n in range(200)] == truth
 
 
-def test_surroundings_decide_a_text_that_fits_every_language(spark, large_table_plans, profiles, pick):
+def test_surroundings_decide_an_ambiguous_text(spark, large_table_plans, profiles, pick):
     # All addresses are made up.
     sites = {"a.alpha.test": "de", "a.beta.test": "fr", "a.gamma.test": "en"}
     known = [(None, f"https://{host}/", prose(pick, 20, tag)) for host, tag in sites.items()] * 30

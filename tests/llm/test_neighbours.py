@@ -19,14 +19,15 @@ def test_recall_against_brute_force_on_vectors_without_structure(spark):
     found = rows_of(nearest_neighbours(given, asking, 5, shard_rows=2_000, block_queries=100))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T
-    assert sorted(row[:2] for row in found) == [(q, r) for q in range(0, 3_000, 20) for r in range(1, 6)]
-    assert [row[3] for row in found] == pytest.approx([cosines[q, v] for q, _, v, _ in found], 1e-12)
+    assert sorted(row[:2] for row in found) == list(product(range(0, 3_000, 20), range(1, 6)))
+    assert all(score == pytest.approx(cosines[q, v], 1e-12) for q, _, v, score in found)
     assert np.mean([v in np.argsort(-cosines[q])[1:6] for q, _, v, _ in found]) >= 0.95
 
 
 def test_a_query_with_close_neighbours_stops_deep_in_the_trees():
     random = np.random.default_rng(5)
-    vectors = np.repeat(random.normal(size=(500, 32)), 10, axis=0) + random.normal(0, 0.2, (5_000, 32))
+    centres = np.repeat(random.normal(size=(500, 32)), 10, axis=0)
+    vectors = centres + random.normal(0, 0.2, centres.shape)
     ids, _, compared = PrefixForest(np.arange(5_000), vectors, 32).search(vectors[0], 0, 5, 0.95)
     assert set(ids) < set(range(1, 10))
     assert compared < 100

@@ -71,7 +71,7 @@ def test_every_id_lies_in_one_piece(spark, large_table_plans, pick, tokenizer_fi
 
 
 @pytest.mark.parametrize(("max_padding", "needed"), [(1.0, 32), (0.1, 20)])
-def test_pieces_that_do_not_pair_are_cut_again(spark, tokenizer_file, plain_ids, max_padding, needed):
+def test_unpairable_pieces_are_cut_again(spark, tokenizer_file, plain_ids, max_padding, needed):
     text = "a" + " a" * 38
     given = documents(spark, enumerate([text] * 32))
     pieces = pack_documents(given, tokenizer_file, 0, 64, max_padding).collect()

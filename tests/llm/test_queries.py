@@ -43,7 +43,8 @@ def test_classifiers_are_accurate_on_held_out_labels(spark, full_dir, job, label
     assert scored.keys() == column(full_dir, "documents", "lang").keys()
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % folds == fold) for n, row in scored.items())
     labels = column(full_dir, "labels", label)
-    assert np.mean([scored[n].predicted == y for n, y in labels.items() if scored[n].held_out]) > 0.97
+    hits = [scored[n].predicted == y for n, y in labels.items() if scored[n].held_out]
+    assert np.mean(hits) > 0.97
 
 
 def test_languages_of_pages_and_documents(spark, small_dir):
