@@ -1,82 +1,91 @@
 """A forecast of daily revenue from its trend, its season and its weekly rhythm."""
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import day_of
+from starmart.functions.calendar import before, day_of
 from starmart.functions.money import total_or_zero
 from starmart.sinks.scratch import Scratch
 from starmart.sources.shop import Shop
 
 DAYS_PER_YEAR = 365
-HISTORY_DAYS = 5 * DAYS_PER_YEAR
-RIDGE_PENALTY = 1e-3
+# The ridge penalty weighs as much as this many days that show no effect.
+PRIOR_DAYS = 1.0
+# A history of this many days is trusted with half of its slope, and longer ones with nearly all.
+HALF_TREND_DAYS = 28
 
 
 def forecast_daily_revenue(orders: DataFrame, start: date, days: int) -> DataFrame:
     """The actual and the forecast revenue of ``days`` days from ``start``.
 
-    The model sees up to five years before ``start``, from the first day with an order on.
+    The model learns from every day between the first order and ``start``. It is the same for a
+    history of any length; its penalties shrink whatever a short one cannot show.
     """
-    offset = F.col("offset")
     series = Scratch("daily-revenue").write(_daily_series(orders, start, days))
-    first_active = series.where(F.col("has_orders") & (offset < 0)).select(F.min(offset))
-    history = series.where(offset.between(first_active.scalar(), -1))
-    forecast = _with_forecast(history, series.where(offset >= 0))
+    forecast = _with_forecast(series.where("offset < 0"), series.where("offset >= 0"))
     return forecast.select("date", "actual_revenue", "forecast_revenue").orderBy("date")
 
 
 def _daily_series(orders: DataFrame, start: date, days: int) -> DataFrame:
     """Revenue for every ``offset`` in days from ``start`` that is learned from or forecast."""
-    offset = F.datediff(day_of("created_at"), F.lit(start))
-    placed = orders.select(offset.alias("offset"), "price_usd", F.lit(True).alias("has_orders"))
-    calendar = orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1).select(
-        F.col("id").cast("int").alias("offset"), F.lit(False).alias("has_orders")
+    active = (
+        orders.where(before("created_at", start + timedelta(days=days)))
+        .groupBy(F.datediff(day_of("created_at"), F.lit(start)).alias("offset"))
+        .agg(total_or_zero("price_usd").alias("revenue"))
     )
+    offsets = F.sequence(F.least(F.min("offset"), F.lit(0)), F.lit(days - 1))
     return (
-        placed.where(F.col("offset").between(-HISTORY_DAYS, days - 1))
-        .unionByName(calendar, allowMissingColumns=True)
+        active.select(F.explode(offsets).alias("offset"))
+        .unionByName(active, allowMissingColumns=True)
         .groupBy("offset")
-        .agg(
-            total_or_zero("price_usd").alias("actual_revenue"),
-            F.bool_or("has_orders").alias("has_orders"),
-        )
+        .agg(total_or_zero("revenue").alias("actual_revenue"))
         .withColumn("date", F.date_add(F.lit(start), "offset"))
     )
 
 
 def _with_forecast(history: DataFrame, future: DataFrame) -> DataFrame:
-    """Fit a ridge regression to the square root of revenue.
+    """Draw a line through the revenue, then fit a ridge regression around it.
 
-    On that scale the seasons grow with the trend and one huge order weighs little. The fit has a
-    closed form, so unlike a Poisson regression it cannot diverge on a sparse history.
+    The regression works on square roots, where one huge order weighs little, and its weekdays
+    and half-months are shares of the line. Both fits have a closed form, so neither can diverge.
     """
-    root = F.sqrt(F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0)))
-    known_days, highest = history.agg(F.count("*"), F.max(root)).first()
-    if not highest:
-        return future.withColumn("forecast_revenue", F.lit(0.0))
-    features = array_to_vector(F.array(*[value.cast("double") for value in _features(known_days)]))
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(
-        history.select(features.alias("features"), (root / highest).alias("label"))
+    revenue = F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0))
+    offset = F.col("offset")
+    known_days, mean, covariance, spread = history.agg(
+        F.count("*"), F.avg(revenue), F.covar_pop(revenue, offset), F.stddev_pop(F.sqrt(revenue))
+    ).first()
+    if not spread:
+        return future.withColumn("forecast_revenue", F.lit(mean or 0.0))
+    slope = 12 * covariance * known_days / (known_days**3 - known_days + HALF_TREND_DAYS**3)
+    line = 1 + slope / mean * (offset + (known_days + 1) / 2)
+    features = _features(F.sqrt(F.greatest(line, F.lit(0.0))))
+    regression = LinearRegression(
+        solver="normal", regParam=PRIOR_DAYS / known_days, standardization=False
+    )
+    model = regression.fit(
+        history.select(features.alias("features"), (F.sqrt(revenue) / spread).alias("label"))
     )
     # The mean of a square is the square of the mean plus the variance.
     expected = F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError
     predicted = model.transform(future.withColumn("features", features))
-    return predicted.withColumn("forecast_revenue", expected * highest**2)
-
-
-def _features(known_days: int) -> list[Column]:
-    """Weekdays, and with a full year of history also the half-months and the trend."""
-    weekday = F.weekday("date")
-    features = [weekday == day for day in range(7)]
-    if known_days >= DAYS_PER_YEAR:
-        half_month = 2 * (F.month("date") - 1) + (F.dayofmonth("date") > 15).cast("int")
-        features += [*[half_month == half for half in range(24)], F.col("offset")]
-    return features
+    return predicted.withColumn("forecast_revenue", expected * spread**2)
+
+
+def _features(level: Column) -> Column:
+    """The level, scaled up so that it is hardly penalized, and its drift and seasonal parts."""
+    half_month = 2 * (F.month("date") - 1) + (F.dayofmonth("date") > 15).cast("int")
+    parts = [
+        F.lit(math.sqrt(DAYS_PER_YEAR)),
+        F.col("offset") / DAYS_PER_YEAR,
+        *[F.weekday("date") == day for day in range(7)],
+        *[half_month == half for half in range(24)],
+    ]
+    return array_to_vector(F.array(*[level * part.cast("double") for part in parts]))
 
 
 def run_forecast_daily_revenue(

@@ -155,6 +155,40 @@ def test_forecast_continues_a_steady_revenue(spark, known_days):
     assert [row[2] for row in predicted] == pytest.approx([50] * 9, rel=1e-3)
 
 
+def forecast_of(spark, revenue_by_offset):
+    """The 92 forecasts for a shop with one order on each of the given days from the start."""
+    start = datetime(2024, 10, 1)
+    orders = [(n, start + timedelta(n), 1, 1, 1, price) for n, price in revenue_by_offset.items()]
+    predicted = forecast.forecast_daily_revenue(frame(spark, ORDERS, orders), FORECAST_START, 92)
+    return np.array([row[2] for row in rows_of(predicted)])
+
+
+@pytest.mark.parametrize("first_revenue", [0, 1_000])
+def test_forecast_follows_a_rise_of_less_than_a_year(spark, first_revenue):
+    revenue = first_revenue + 5 * np.arange(360 + 92)
+    predicted, actual = forecast_of(spark, dict(zip(range(-360, 0), revenue))), revenue[360:]
+    constant = revenue[360 - 92 : 360].mean()
+    assert np.linalg.norm(actual - predicted) < 0.1 * np.linalg.norm(actual - constant)
+
+
+def test_one_more_day_of_history_hardly_moves_the_forecast(spark):
+    shorter, longer = (
+        forecast_of(spark, {day: 2_500 + 4 * day + 90 * (day % 7) for day in range(-days, 0)})
+        for days in (364, 365)
+    )
+    assert shorter == pytest.approx(longer, rel=0.01)
+
+
+def test_orders_of_long_ago_influence_the_forecast(spark):
+    recent = dict.fromkeys(range(-2_000, 0), 100)
+    low, high = (
+        forecast_of(spark, dict.fromkeys(range(-2_900, -2_000), early) | recent)
+        for early in (10, 100)
+    )
+    assert high == pytest.approx(100)
+    assert all(low > 1.01 * high)
+
+
 @pytest.mark.parametrize("days_before", [1, 340, 1_800])
 def test_one_huge_order_in_a_sparse_history_does_not_blow_up_the_forecast(spark, days_before):
     spike = datetime(2024, 10, 1) - timedelta(days=days_before)
