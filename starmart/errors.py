@@ -7,7 +7,3 @@ class SchemaError(ValueError):
 
 class IntegrityError(ValueError):
     """Rows break a key, a link or a total that must hold."""
-
-
-class ConvergenceError(RuntimeError):
-    """An iterative computation did not reach its stated accuracy."""

@@ -1,163 +1,179 @@
 """The chance that a random walk over observed moves ends in success.
 
-The moves among the busiest states form a matrix of bounded size that is inverted directly. That
-settles the heavy cycles which would make plain iteration crawl, and often it is the whole graph.
+Every graph takes the same two steps, and its states stay on the executors in both.
 
-A larger graph stays distributed. Chains of states with a single way out, such as a crawler leaves
-behind, are skipped by pointer jumping. The rest is solved by block Jacobi iteration, in which each
-state also tracks the chance that its walk is still undecided; that chance bounds its error.
+1. Pointer jumping lets states with few ways out skip each other, so a long chain, such as a
+   crawler or a paged list leaves behind, costs a logarithmic number of passes.
+2. The states are dealt into blocks of similar traffic. A sweep solves each block exactly in a
+   task, given the current chances of the states outside it. Anderson acceleration, a Krylov
+   method, mixes the latest sweeps so that slow cycles across blocks cancel out as well.
 """
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.errors import ConvergenceError
 from starmart.operators.joins import skew_join
 from starmart.sinks.scratch import Scratch
 
 MOVE = ("state", "next_state", "succeeds")
-CHANCES = ("success", "undecided")
 
-_MAX_DOUBLINGS = 64
+_FEW_WAYS = 3
+_MIXED_SWEEPS = 20
+_SWEPT = "state string, results array<double>, residuals array<double>, products array<double>"
 
 
 def success_probability(
-    moves: DataFrame, *, core_size: int = 1_000, tolerance: float = 1e-6, max_steps: int = 1_000
+    moves: DataFrame, *, block_size: int = 512, tolerance: float = 1e-10
 ) -> DataFrame:
-    """Each ``state`` with its ``success`` probability, to a relative error of ``tolerance``.
+    """Each ``state`` with its ``success`` probability.
 
     ``moves`` has one row per kind of move from a text ``state`` to a ``next_state``, with its
     ``count``. A null next state ends the walk, in success if ``succeeds`` is true. Every walk must
-    be able to end. The probability is exactly 0 where success is unreachable.
+    be able to end. Sweeps go on until the relative changes of all states have a norm of at most
+    ``tolerance``. The probability is exactly 0 where success is unreachable.
+    """
+    with Scratch("walk") as scratch:
+        shares = _without_chains(moves.withColumnRenamed("count", "share"), scratch)
+        equations, crossings = _split(shares, scratch.write(_blocks(moves, block_size)), scratch)
+        sweeps, no_history = Scratch("absorption"), F.array().cast("array<double>")
+        chances = equations.select("state").withColumns(
+            {"results": no_history, "residuals": no_history, "guess": F.lit(0.0)}
+        )
+        while True:
+            swept = sweeps.advance(_sweep(equations, crossings, chances))
+            products = _summed_products(swept)
+            if not products.size or products[0, 0] <= tolerance**2:
+                success = F.least(F.abs(F.col("results")[0]), F.lit(1.0))
+                return swept.select("state", success.alias("success"))
+            terms = F.zip_with("results", F.lit(_mixture(products)), lambda a, b: a * b)
+            guess = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+            chances = swept.drop("products").withColumn("guess", guess)
+
+
+def _as_shares(moves: DataFrame) -> DataFrame:
+    """Each move's ``share`` of its state, and whether that state ``has_few_ways`` onward.
+
+    Staying in a state delays the end of a walk but does not change it, so loops are left out.
     """
-    moves = _without_loops(moves)
-    core = _Core(moves, core_size)
-    if core.is_whole_graph:
-        return _solve(moves, core, tolerance, max_steps)
-
-    shortcuts = _shortcuts(moves)
-    branching = _redirected(skew_join(moves, shortcuts, "state", "left_anti"), shortcuts)
-    merged = _without_loops(branching).groupBy(*MOVE).agg(F.sum("count").alias("count"))
-    moves = Scratch("branching-moves").write(merged)
-    solved = _solve(moves, _Core(moves, core_size), tolerance, max_steps)
-    skipped = skew_join(shortcuts, solved.toDF("next_state", "success"), "next_state", "left")
-    success = F.coalesce("success", F.col("succeeds").cast("double"))
-    return solved.union(skipped.select("state", success))
-
-
-def _without_loops(moves: DataFrame) -> DataFrame:
-    """Staying in a state delays the end of a walk, but does not change it."""
-    return moves.where(~F.col("next_state").eqNullSafe(F.col("state")))
-
-
-def _shortcuts(moves: DataFrame) -> DataFrame:
-    """For each state with one way out, a move to where its walk first branches or ends."""
-    ways_out = moves.groupBy("state").agg(
-        F.count("*").alias("ways"), *[F.max(name).alias(name) for name in MOVE[1:]]
+    merged = (
+        moves.where(~F.col("next_state").eqNullSafe(F.col("state")) & (F.col("share") > 0))
+        .groupBy(*MOVE)
+        .agg(F.sum("share").alias("share"))
     )
-    scratch = Scratch("shortcuts")
-    shortcuts = scratch.advance(ways_out.where(F.col("ways") == 1).select(*MOVE))
-    for _ in range(_MAX_DOUBLINGS):
-        if shortcuts.select("next_state").distinct().intersect(shortcuts.select("state")).isEmpty():
-            return shortcuts
-        shortcuts = scratch.advance(_redirected(shortcuts, shortcuts))
-    raise ConvergenceError("some walks go in a circle and never end")
-
-
-def _redirected(moves: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    """The moves, where each one into the start of a shortcut leads to that shortcut's end."""
-    onward = shortcuts.select(F.col("state").alias("next_state"), F.struct(*MOVE[1:]).alias("end"))
-    end = F.coalesce("end", F.struct(*MOVE[1:]))
-    joined = skew_join(moves, onward, "next_state", "left")
-    return joined.withColumns({name: end[name] for name in MOVE[1:]}).select(*moves.columns)
-
-
-def _solve(moves: DataFrame, core: "_Core", tolerance: float, max_steps: int) -> DataFrame:
-    """Alternate between solving the core and following the other moves one step further."""
-    outer_moves = moves.where(~core.holds_move)
-    inflow = _inflow(outer_moves, None)
-    if core.is_whole_graph:
-        return core.solve(inflow).select("state", "success")
-
-    can_succeed = F.col("success") > 0
-    is_open = can_succeed & (F.col("undecided") > F.col("success") * tolerance)
-    means = [(F.col(chance) / F.col("count")).alias(chance) for chance in CHANCES]
-    scratch, reached = Scratch("absorption"), None
-    for _ in range(max_steps):
-        inflow = scratch.advance(inflow)
-        chances = inflow.where(~core.holds_state).select("state", *means).union(core.solve(inflow))
-        now_reached, still_open = chances.agg(F.count_if(can_succeed), F.count_if(is_open)).first()
-        # Once a step adds no state that can succeed, all that are still at 0 stay there.
-        if now_reached == reached and not still_open:
-            return chances.select("state", "success")
-        inflow, reached = _inflow(outer_moves, chances), now_reached
-    raise ConvergenceError(f"some walks are still undecided after {max_steps} steps")
-
-
-def _inflow(moves: DataFrame, chances: DataFrame | None) -> DataFrame:
-    """Per state: its moves' ``count``, and their targets' chances weighted by those counts."""
-    if chances is None:
-        targets = moves.withColumns({"success": F.lit(0.0), "undecided": F.lit(1.0)})
-    else:
-        known = chances.withColumnRenamed("state", "next_state")
-        targets = skew_join(moves, known, "next_state", "left")
-    ends, count = F.col("next_state").isNull(), F.col("count")
-    success = F.when(ends, F.col("succeeds").cast("double")).otherwise(F.col("success"))
-    undecided = F.when(ends, 0.0).otherwise(F.col("undecided"))
-    return targets.groupBy("state").agg(
-        F.sum(count).alias("count"),
-        F.sum(count * success).alias("success"),
-        F.sum(count * undecided).alias("undecided"),
+    totals = merged.groupBy("state").agg(
+        F.sum("share").alias("total"), (F.count("next_state") <= _FEW_WAYS).alias("has_few_ways")
     )
+    share = (F.col("share") / F.col("total")).alias("share")
+    return skew_join(merged, totals, "state").select(*MOVE, share, "has_few_ways")
 
 
-class _Core:
-    """At most ``size`` of the busiest states, with the inverse of their equations."""
-
-    def __init__(self, moves: DataFrame, size: int):
-        totals = moves.groupBy("state").agg(F.sum("count").alias("total"))
-        busiest = totals.orderBy(F.desc("total"), "state").take(size + 1)
-        self.is_whole_graph = len(busiest) <= size
-        self.states = [row["state"] for row in busiest[:size]]
-        self._totals = [float(row["total"]) for row in busiest[:size]]
-        self._index = {state: index for index, state in enumerate(self.states)}
-        self._moves = moves
-        self.holds_state = F.col("state").isin(self.states)
-
-    @cached_property
-    def _inverse(self) -> np.ndarray:
-        """The inverse, with exact zeros between states that no walk connects."""
-        inner = self._moves.where(self.holds_move).select("state", "next_state", "count")
-        equations = np.diag(self._totals)
-        for source, target, count in inner.collect():
-            equations[self._index[source], self._index[target]] -= count
-        return np.where(_reachable(equations != 0), np.linalg.inv(equations), 0.0)
-
-    @cached_property
-    def holds_move(self) -> Column:
-        """Whether a move starts and ends in the core."""
-        target = F.col("next_state")
-        return self.holds_state & target.isNotNull() & target.isin(self.states)
-
-    def solve(self, inflow: DataFrame) -> DataFrame:
-        """The core states' chances, given what flows into them through all other moves."""
-        known = np.zeros((len(self.states), len(CHANCES)))
-        for row in inflow.where(self.holds_state).collect():
-            known[self._index[row["state"]]] = [row[chance] for chance in CHANCES]
-        solved = np.clip(self._inverse @ known, 0.0, 1.0)
-        columns = {"state": pa.array(self.states, pa.string()), **dict(zip(CHANCES, solved.T))}
-        return inflow.sparkSession.createDataFrame(pa.table(columns))
-
-
-def _reachable(adjacent: np.ndarray) -> np.ndarray:
-    """The transitive closure of a reflexive adjacency matrix."""
+def _without_chains(moves: DataFrame, scratch: Scratch) -> DataFrame:
+    """Equivalent moves in which no state with few ways leads to another such state."""
     while True:
-        paths = adjacent.astype(np.float32)
-        wider = paths @ paths > 0
-        if np.array_equal(wider, adjacent):
-            return adjacent
-        adjacent = wider
+        moves = scratch.advance(_as_shares(moves))
+        narrow = moves.where("has_few_ways")
+        if narrow.select("next_state").distinct().intersect(narrow.select("state")).isEmpty():
+            return moves
+        onward = narrow.select(
+            F.col("state").alias("next_state"), F.struct(*MOVE[1:], "share").alias("onward")
+        )
+        end = F.coalesce("onward", F.struct(*MOVE[1:], F.lit(1.0).alias("share")))
+        jumped = skew_join(narrow, onward, "next_state", "left").select(
+            "state", end["next_state"], end["succeeds"], F.col("share") * end["share"]
+        )
+        moves = moves.where(~F.col("has_few_ways")).select(*MOVE, "share").union(jumped)
+
+
+def _blocks(moves: DataFrame, size: int) -> DataFrame:
+    """Each state's ``block``. The states of a heavy cycle have like traffic, and so often meet.
+
+    The running total sees one row per power of two.
+    """
+    levels = moves.groupBy("state").agg(F.floor(F.log2(F.sum("count"))).alias("level"))
+    above = F.sum("count").over(Window.orderBy(F.desc("level"))) - F.col("count")
+    sizes = levels.groupBy("level").count().withColumn("above", above)
+    place = F.col("above") + F.pmod(F.xxhash64("state"), "count")
+    block = F.floor(place / size).alias("block")
+    return levels.join(F.broadcast(sizes), "level").select("state", block)
+
+
+def _split(shares: DataFrame, blocks: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """One equation per state over the states of its block, and the moves that cross blocks."""
+    placed = skew_join(shares, blocks, "state")
+    targets = blocks.toDF("next_state", "next_block")
+    placed = scratch.write(skew_join(placed, targets, "next_state", "left", keys_like=shares))
+    stays, share = F.col("block").eqNullSafe(F.col("next_block")), F.col("share")
+    wins = F.isnull("next_state") & F.col("succeeds")
+    equations = placed.groupBy("state", "block").agg(
+        F.collect_list(F.when(stays, F.struct("next_state", "share"))).alias("inner"),
+        F.sum(F.when(~stays, share).otherwise(0.0)).alias("leaving"),
+        F.sum(F.when(wins, share).otherwise(0.0)).alias("winning"),
+    )
+    crossings = placed.where("block != next_block").select("state", "next_state", "share")
+    return scratch.write(equations), crossings
+
+
+def _sweep(equations: DataFrame, crossings: DataFrame, chances: DataFrame) -> DataFrame:
+    """Solve every block once, and put each state's result and residual in front of its history.
+
+    One row of each block carries the block's inner ``products`` of the newest relative residual
+    and the differences between successive ones.
+    """
+
+    # A nested function is shipped whole, so the executors need not have this package.
+    def solved(block: pa.Table) -> pa.Table:
+        size, inner = len(block), block["inner"].combine_chunks()
+        targets = pc.index_in(inner.flatten().field("next_state"), value_set=block["state"])
+        table = np.column_stack([np.zeros((size, size)), block["leaving"], block["gain"]])
+        np.add.at(table, (inner.value_parent_indices(), targets), inner.flatten().field("share"))
+        # This elimination never subtracts, so tiny chances stay accurate and zeros stay exact.
+        for at, row in enumerate(table):
+            row[at] = 0
+            row /= row[:-1].sum() or 1
+            users = np.flatnonzero(table[:, at])
+            table[users] += np.outer(table[users, at], row)
+            table[users, at] = 0
+
+        def extended(name: str, newest: np.ndarray) -> np.ndarray:
+            earlier = np.array(block[name].to_pylist())
+            return np.column_stack([newest, earlier[:, :_MIXED_SWEEPS]])
+
+        result, guess = table[:, -1], block["guess"].to_numpy()
+        results, residuals = extended("results", result), extended("residuals", result - guess)
+        scale = np.maximum(abs(result), abs(guess)).clip(min=1e-280)[:, None]
+        relative = (residuals / scale).clip(-1e100, 1e100)
+        columns = np.column_stack([relative[:, 0], -np.diff(relative)])
+        products = [(columns.T @ columns).ravel(), *[None] * (size - 1)]
+        parts = [block["state"], list(results), list(residuals), products]
+        return pa.table(parts, ["state", "results", "residuals", "products"])
+
+    guesses = chances.select(F.col("state").alias("next_state"), "guess")
+    inflow = (
+        skew_join(crossings, guesses, "next_state")
+        .groupBy("state")
+        .agg(F.sum(F.col("share") * F.col("guess")).alias("inflow"))
+    )
+    return (
+        equations.join(chances, "state")
+        .join(inflow, "state", "left")
+        .withColumn("gain", F.col("winning") + F.coalesce("inflow", F.lit(0.0)))
+        .groupBy("block")
+        .applyInArrow(solved, _SWEPT)
+    )
+
+
+def _summed_products(swept: DataFrame) -> np.ndarray:
+    cells = swept.select(F.posexplode("products")).groupBy("pos").sum("col").collect()
+    side = round(len(cells) ** 0.5)
+    return np.array([total for _, total in sorted(cells)]).reshape(side, side)
+
+
+def _mixture(products: np.ndarray) -> list[float]:
+    """The weights, adding up to 1, under which the latest sweeps' residuals cancel best."""
+    norms = np.sqrt(np.diag(products)[1:]).clip(min=1e-150)
+    scaled = products[1:, 1:] / np.outer(norms, norms)
+    steps = np.linalg.lstsq(scaled, products[1:, 0] / norms, rcond=1e-13)[0] / norms
+    return (-np.diff([1, *steps, 0])).astype(float).tolist()

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -35,6 +37,7 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.starmart.hotKeyRows": "3",
+    "spark.starmart.broadcastRows": "0",
 }
 
 _FROM_TEXT = {
@@ -120,16 +123,40 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(result: DataFrame) -> list[int]:
+    """The number of rows that each task of a result gives, if any."""
+    return [size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())]
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every frame that a block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 
 
-def run_with_stops(job: Callable[[], DataFrame], *, after_commit: bool = False) -> DataFrame:
-    """Run a job, stopping it at each table's first two commits and starting it again each time."""
+def run_with_stops(
+    job: Callable[[], DataFrame], *, after_commit: bool = False, tables: Sequence[str] = ("",)
+) -> DataFrame:
+    """Run a job, stopping it at each table's first two commits and starting it again each time.
+
+    ``tables`` limits the stops to the tables whose names end in one of these.
+    """
     commit, seen = files.create_text, set()
 
     def commit_or_stop(spark: SparkSession, location: str, text: str) -> None:
         stops = location not in seen and int(Path(location).stem) <= 2
+        stops &= Path(location).parts[-3].endswith(tuple(tables))
         seen.add(location)
         if after_commit or not stops:
             commit(spark, location, text)

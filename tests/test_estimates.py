@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.analytics import journeys, sketches
-from starmart.errors import ConvergenceError
 from starmart.operators.absorption import success_probability
-from tests.support import frame, query_duckdb, rows_of
+from tests.support import frame, query_duckdb, rows_of, written_plans
 
 MOVES = "state string, next_state string, succeeds boolean, count bigint"
 PAGE_VIEWS = """
@@ -111,9 +110,9 @@ AWKWARD_MOVES = [
 ]
 
 
-@pytest.mark.parametrize("core_size", [2, 100])
-def test_walks_with_heavy_cycles_and_dead_ends(spark, large_table_plans, core_size):
-    result = success_probability(frame(spark, MOVES, AWKWARD_MOVES), core_size=core_size)
+@pytest.mark.parametrize("block_size", [1, 2, 100])
+def test_walks_with_heavy_cycles_and_dead_ends(spark, large_table_plans, block_size):
+    result = success_probability(frame(spark, MOVES, AWKWARD_MOVES), block_size=block_size)
     assert dict(rows_of(result)) == pytest.approx(walk_to_the_end(AWKWARD_MOVES), rel=2e-6, abs=0)
 
 
@@ -124,10 +123,21 @@ def test_long_chains_of_pages_seen_once_take_few_steps(spark):
 
     moves = [*chain("back", "hub", None), *chain("won", None, True), *chain("lost", None, False)]
     moves += [("hub", "back 0", None, 5), ("hub", "won 0", None, 1), ("hub", "lost 9", None, 3)]
-    result = success_probability(frame(spark, MOVES, moves), core_size=1, max_steps=2)
+    with written_plans() as writes:
+        result = success_probability(frame(spark, MOVES, moves), block_size=20)
+    assert len(writes) < 30
     assert dict(rows_of(result)) == pytest.approx(walk_to_the_end(moves), rel=1e-9, abs=0)
 
 
-def test_an_unfinished_walk_is_an_error_rather_than_a_guess(spark):
-    with pytest.raises(ConvergenceError):
-        success_probability(frame(spark, MOVES, AWKWARD_MOVES), core_size=1, max_steps=2)
+def test_many_pages_with_a_slow_cycle_among_rare_ones(spark):
+    pick, busy = np.random.default_rng(5), [f"busy {number}" for number in range(1_100)]
+    moves = [(page, str(target), None, 400) for page in busy for target in pick.choice(busy, 5)]
+    moves += [(page, None, number % 9 == 0, 2_000) for number, page in enumerate(busy)]
+    for name, succeeds in (("won", True), ("lost", False)):
+        cycle = [f"{name} {number}" for number in range(6)]
+        moves += [(page, target, None, 60) for page in cycle for target in cycle]
+        moves += [(cycle[0], None, succeeds, 1), (busy[0], cycle[1], None, 1)]
+    moves += [("won 3", busy[7], None, 1)]
+    chances = dict(rows_of(success_probability(frame(spark, MOVES, moves))))
+    assert chances == pytest.approx(walk_to_the_end(moves), rel=1e-6, abs=0)
+    assert chances["lost 2"] == 0
