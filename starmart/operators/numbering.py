@@ -1,6 +1,6 @@
 """Row ids without a central counter.
 
-Both schemes depend only on the set of keys, not on how the input is split or ordered, so a task
+The ids depend only on the set of keys, not on how the input is split or ordered, so a task
 that runs again gives the same ids.
 """
 
@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The widest range of ids that one load may use up, which leaves room for 32,768 such loads.
-_MAX_ID_SPAN = 2**48
+from starmart.operators.joins import lookup_join
+from starmart.sinks.scratch import Scratch
 
 # A 64-bit key is cut into prefixes: the first holds at most 2**16 keys, and each later one at
 # most 2**24 of the prefixes before it.
 _PREFIX_SHIFTS = (16, 24)
+# Blocks that are moved as a whole are never sorted, and so can be wider.
+_MOVED_BLOCK_BITS = 20
 
 
 def with_surrogate_ids(
@@ -27,16 +29,19 @@ def with_surrogate_ids(
 ) -> DataFrame:
     """Put a unique id above ``after`` in front of each row. The ids may have gaps.
 
-    The unique integer ``natural_key`` is shifted into the free range, which needs no shuffle.
-    Keys that lie too far apart for that are numbered consecutively instead. ``keys_within`` is
-    a cheaper frame that holds at least the keys of ``rows``.
+    The unique integer ``natural_key`` is cut into blocks of neighbouring values. The used span of
+    each block is moved to just behind that of the block below it, so any 64-bit keys fit, and
+    the rows only have to meet one short row per block. ``keys_within`` is a cheaper frame that
+    holds at least the keys of ``rows``.
     """
-    keys = rows if keys_within is None else keys_within
-    low, high = [bound or 0 for bound in keys.agg(F.min(natural_key), F.max(natural_key)).first()]
-    if high - low >= _MAX_ID_SPAN:
-        return with_consecutive_ids(rows, id_column, natural_key, after)
-    shifted = F.col(natural_key).cast("bigint") - low + (after + 1)
-    return rows.select(shifted.alias(id_column), "*")
+    key = F.col(natural_key).cast("bigint")
+    block = F.shiftright(key, _MOVED_BLOCK_BITS)
+    spans = (rows if keys_within is None else keys_within).groupBy(block.alias("_at"))
+    spans = spans.agg(F.min(key).alias("_low"), (F.max(key) - F.min(key) + 1).alias("_size"))
+    placed = _with_rows_before(spans, _PREFIX_SHIFTS[1:]).select("_at", "_low", "_before")
+    moved = lookup_join(rows.withColumn("_at", block), Scratch("id-blocks").write(placed), "_at")
+    new_id = key - F.col("_low") + F.col("_before") + (after + 1)
+    return moved.select(new_id.alias(id_column), *rows.columns)
 
 
 def with_consecutive_ids(

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import fan_out_join
+from starmart.sinks.scratch import Scratch
+
 _BLOCK_BITS = 6
 _BLOCK_SIZE = 2**_BLOCK_BITS
 
@@ -13,19 +16,20 @@ def co_occurrence(rows: DataFrame, group: str, member: str) -> DataFrame:
     The rows with ``a`` equal to ``b`` count the groups of a single member. Nulls and repeats are
     ignored. Each group is reduced to one 64-bit mask per block of neighbouring members, which
     has a fixed size however many rows the group has. Equal masks are counted first, and only the
-    distinct ones are spread over the cluster and unpacked into members.
+    distinct ones are spread over the cluster and unpacked into members. A group with many blocks
+    has its pairs of masks dealt over several tasks.
     """
     value = F.col(member).cast("bigint")
     position = value.bitwiseAND(_BLOCK_SIZE - 1).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-    masks = (
+    masks = Scratch("masks").write(
         rows.dropna(subset=[group, member])
         .groupBy(group, F.shiftright(value, _BLOCK_BITS).alias("block"))
         .agg(F.bit_or(bit).alias("mask"))
     )
+    first, second = masks.toDF(group, "block_a", "mask_a"), masks.toDF(group, "block_b", "mask_b")
     patterns = (
-        masks.toDF(group, "block_a", "mask_a")
-        .join(masks.toDF(group, "block_b", "mask_b"), group)
+        fan_out_join(first, second, group, parent_id=["block_a"], child_id=["block_b"])
         .where(F.col("block_a") <= F.col("block_b"))
         .groupBy("block_a", "mask_a", "block_b", "mask_b")
         .count()

@@ -12,14 +12,16 @@ from starmart.errors import IntegrityError
 from starmart.operators.changes import apply_changes, diff
 from starmart.operators.components import connected_components
 from starmart.operators.frames import first_per_key, first_rows
-from starmart.operators.joins import fan_out_join, hot_values, skew_join
+from starmart.operators.joins import fan_out_join, hot_values, lookup_join, skew_join
 from starmart.operators.keys import flag_orphans, require_key, require_parents
 from starmart.operators.numbering import with_consecutive_ids, with_surrogate_ids
 from starmart.operators.pairs import co_occurrence
+from starmart.operators.sizes import is_broadcast_by_spark, reads_little
 from starmart.operators.timeline import first_and_last_in_range, with_next_value
 from starmart.session import temporary_settings
+from starmart.sinks.scratch import cached
 from tests.messy_shop import LARGEST_ID, SMALLEST_ID
-from tests.support import bag, frame, physical_plan, rows_of
+from tests.support import bag, frame, physical_plan, rows_of, task_sizes
 
 KEYS = [1] * 6 + [None] * 3 + [2, 2, *range(3, 30)]
 
@@ -37,7 +39,7 @@ def some_time(pick):
 @pytest.mark.parametrize("key", [["a"], ["a", "b"]])
 def test_skew_join_gives_the_rows_of_a_plain_join(spark, large_table_plans, pick, key, how):
     many = [(pick.choice(KEYS), pick.choice(["x", "", None])) for _ in range(90)]
-    rows = frame(spark, "a int, b string", many)
+    rows = frame(spark, "a int, b string", many + [(1, "x"), (None, None)] * 15)
     lookup = frame(spark, "a bigint, b string", [(a, "x") for a in (1, 1, 2, 5, None, 2**40)])
     lookup = lookup.select(*key, F.col("a").alias("found"))
     joined = skew_join(rows, lookup, key, how)
@@ -52,14 +54,35 @@ def test_skew_join_spreads_a_key_with_a_third_of_the_rows(spark, large_table_pla
     settings = {"spark.sql.shuffle.partitions": "32", "spark.starmart.hotKeyRows": "1000"}
     with temporary_settings(spark, settings):
         joined = skew_join(rows, spark.range(60_000).toDF("key"), "key", "left")
-        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        sizes = task_sizes(joined)
     assert sum(sizes) == 60_000
     assert max(sizes) < 6_000
 
 
 def test_hot_values_are_the_heavy_ones(spark, large_table_plans):
     rows = frame(spark, "key int", [(key,) for key in KEYS])
-    assert hot_values(rows, F.col("key")) == [1, None]
+    assert hot_values(rows, F.col("key")) == {1: 2, None: 1}
+
+
+def test_more_than_a_thousand_hot_keys_are_all_split(spark):
+    rows = spark.range(0, 1_200 * 20, numPartitions=2).select((F.col("id") % 1_200).alias("key"))
+    settings = {"spark.sql.shuffle.partitions": "600", "spark.starmart.hotKeyRows": "3"}
+    with temporary_settings(spark, settings):
+        assert hot_values(rows, F.col("key")) == dict.fromkeys(range(1_200), 2)
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("5", True), ("4", False)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, large_table_plans, limit, is_broadcast):
+    with temporary_settings(spark, {"spark.starmart.broadcastRows": limit}):
+        joined = lookup_join(spark.range(9), spark.range(5), "id", "left_anti")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert bag(joined) == bag([(5,), (6,), (7,), (8,)])
+
+
+def test_estimating_a_size_leaves_a_cached_frame_cached(spark):
+    with cached(spark.range(9)) as rows:
+        assert is_broadcast_by_spark(rows) and not reads_little(spark.range(10**9))
+        assert rows.storageLevel.useMemory
 
 
 def test_skew_join_refuses_joins_that_salting_would_falsify(spark):
@@ -72,7 +95,8 @@ def test_fan_out_join_with_hot_keys_on_either_and_both_sides(spark, large_table_
     child_keys = [1] * 3 + [2] + [3] * 3 + [5] + [9] * 4 + [None] * 5
     parents = frame(spark, "parent int, key int", enumerate(parent_keys))
     children = frame(spark, "key int, child int", [(key, None) for key in child_keys])
-    assert bag(fan_out_join(parents, children, "key")) == bag(parents.join(children, "key", "left"))
+    joined = fan_out_join(parents, children, "key", parent_id=["parent"], child_id=["child"])
+    assert bag(joined) == bag(parents.join(children, "key", "left"))
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
@@ -86,8 +110,17 @@ def test_consecutive_ids_follow_the_key_however_it_is_spread(spark, pick, partit
 
 def test_surrogate_ids_start_after_the_stored_ones_and_need_no_shuffle(spark):
     numbered = with_surrogate_ids(frame(spark, "key int", [(-2,), (5,), (0,)]), "id", "key", 10)
-    assert rows_of(numbered) == [(11, -2), (18, 5), (13, 0)]
-    assert "Exchange" not in physical_plan(numbered)
+    assert rows_of(numbered) == [(11, -2), (17, 5), (12, 0)]
+    assert "Exchange hashpartitioning" not in physical_plan(numbered)
+
+
+def test_a_distant_key_changes_no_other_surrogate_id(spark):
+    def ids(*keys):
+        rows = frame(spark, "key bigint", [(key,) for key in keys])
+        return sorted(rows_of(with_surrogate_ids(rows, "id", "key")))
+
+    assert ids(3, 9, LARGEST_ID) == [*ids(3, 9), (8, LARGEST_ID)]
+    assert ids(SMALLEST_ID, LARGEST_ID) == [(1, SMALLEST_ID), (2, LARGEST_ID)]
 
 
 @pytest.mark.parametrize("limit", [0, 1, 7, 40, 500])
