@@ -32,6 +32,19 @@ def diff(old: DataFrame, new: DataFrame, key: Sequence[str], *, deletes: bool =
     )
 
 
+def count_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row with the ``row_count`` of ``new``, and the whole rows it added and removed."""
+    sides = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    tallies = sides.groupBy(*new.columns).agg(
+        F.count_if(F.col("_sign") > 0).alias("_now"), F.sum("_sign").alias("_net")
+    )
+    net = F.col("_net")
+    counts = {"row_count": F.col("_now"), "rows_added": net, "rows_removed": -net}
+    return tallies.agg(
+        *[F.coalesce(F.sum(F.when(n > 0, n)), F.lit(0)).alias(name) for name, n in counts.items()]
+    )
+
+
 def as_upserts(rows: DataFrame) -> DataFrame:
     """Rows as changes that replace the row with their key, or add it."""
     return rows.withColumn(CHANGE_TYPE, F.lit(UPSERT))

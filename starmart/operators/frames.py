@@ -1,6 +1,6 @@
 """Small building blocks over whole DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +21,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def is_among(value: Column, allowed: Collection) -> Column:
+    """Like ``isin``, but ``None`` among the allowed values allows null."""
+    is_listed = value.isin([item for item in allowed if item is not None])
+    return is_listed | value.isNull() if None in allowed else is_listed
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, without joining them."""
     stacked = union_all(single_rows)

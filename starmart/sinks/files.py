@@ -16,10 +16,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    """The number of files in a folder whose names match a glob pattern."""
-    file_system, path = _resolve(spark, f"{folder}/{pattern}")
-    return len(file_system.globStatus(path) or ())
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted locations that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def describe(spark: SparkSession, location: str) -> tuple[int, int, int]:
@@ -48,14 +48,33 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     file_system, path = _resolve(spark, location)
-    pending = path.suffix(f".{uuid.uuid4().hex}.pending")
+    pending = _write_beside(file_system, path, content)
+    if file_system.exists(path) or not file_system.rename(pending, path):
+        raise FileExistsError(f"{location} was created by another writer")
+
+
+def update_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small text file new content, so that a reader sees all of the old or of the new."""
+    file_system, path = _resolve(spark, location)
+    pending = _write_beside(file_system, path, text.encode())
+    # A local disk renames over an existing file by itself; other file systems must be asked to.
+    if not file_system.rename(pending, path):
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(pending, path, overwrite)
+
+
+def _write_beside(file_system, path, content: bytes):
+    pending = path.getParent().suffix(f"/_{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
         stream.write(bytearray(content))
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(pending, path):
-        raise FileExistsError(f"{location} was created by another writer")
+    return pending
 
 
 class OwnFolder:

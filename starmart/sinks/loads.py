@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
-from starmart.operators.changes import diff
+from starmart.operators.changes import count_differences, diff
 from starmart.operators.keys import require_key
 from starmart.operators.numbering import with_surrogate_ids
+from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Check, Table
 
 
@@ -49,6 +50,24 @@ def append_missing(table: Table, rows: DataFrame, check: Check | None = None) ->
     return table.append(missing_from(table, rows, table.key), check=check)
 
 
+def synchronize(table: Table, rows: DataFrame) -> None:
+    """Make the table equal ``rows``, writing nothing if it already does.
+
+    A keyed table receives only the differences; one without a key has to be replaced.
+    """
+    if not table.exists():
+        table.replace(rows)
+    elif table.key:
+        with Scratch("differences") as scratch:
+            changes = scratch.write(diff(table.read(), rows, table.key))
+            if not changes.isEmpty():
+                table.merge(changes)
+    else:
+        counts = count_differences(table.read(), rows).first()
+        if counts.rows_added or counts.rows_removed:
+            table.replace(rows)
+
+
 def append_with_surrogate_ids(
     table: Table,
     rows: DataFrame,

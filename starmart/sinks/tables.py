@@ -9,14 +9,20 @@ folders that make up the table, and the highest number is current::
 
 A job that stops before that file exists has changed nothing. Committed folders are never
 touched again, so a job may rewrite the table it is reading. A table has one writer at a time.
+
+An exposed table also keeps the list of its current Parquet files, one per line, in
+``_symlink_format_manifest/manifest``. That is the form in which Hive and Trino read such tables,
+and any other tool can pass the lines to its Parquet reader.
 """
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as updated
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +31,7 @@ from pyspark.sql.types import StructType
 from starmart.errors import SchemaError
 from starmart.functions.calendar import day_of, in_month, month_span
 from starmart.operators.changes import CHANGE_TYPE, apply_changes, as_upserts
-from starmart.operators.frames import first_per_key, no_rows, union_all
+from starmart.operators.frames import first_per_key, is_among, no_rows, union_all
 from starmart.operators.validation import require_schema
 from starmart.schemas import COUNT, INT, TEXT, TableSpec
 from starmart.sinks import files
@@ -38,6 +44,7 @@ Check = Callable[[DataFrame], None]
 YEAR_PARTITION = "calendar_year"
 CHANGE_VERSION = "change_version"
 MAX_CHANGE_FOLDERS = 32
+MAX_ROW_FOLDERS = 16
 
 
 class Label(NamedTuple):
@@ -95,10 +102,18 @@ class Table:
         self.name = location.rsplit("/", 1)[-1]
         self.key = list(key)
         self.dated_by = dated_by
+        self.manifest = f"{location}/_symlink_format_manifest/manifest"
 
     def version(self) -> int:
-        """The number of writes committed so far."""
-        return files.count_files(self.spark, f"{self.location}/_commits", "*.json")
+        """The number of writes committed so far, found by bisection rather than by listing."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -108,17 +123,31 @@ class Table:
         """Whether the label's writer last wrote to this table in the label's step."""
         return self._current().last_steps.get(label.writer) == label.step
 
-    def read(self, month: str | None = None) -> DataFrame:
-        """The current rows. For a dated table, ``month`` (YYYY-MM) reads only that month."""
-        current = self._current()
+    def read(
+        self,
+        month: str | None = None,
+        *,
+        years: Collection[int | None] | None = None,
+        version: int | None = None,
+    ) -> DataFrame:
+        """The current rows, or those of an earlier ``version``.
+
+        For a dated table, ``month`` (YYYY-MM) or ``years`` reads only that part; the year
+        ``None`` stands for the undated rows.
+        """
+        current = self._state(version) if version else self._current()
         if not current.version:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        rows = self._scan_rows(current, current.row_folders, month)
+        if month:
+            years = [month_span(month)[0].year]
+        rows = self._scan_rows(current, current.row_folders, years)
         if current.change_folders:
             changes = self._scan_changes(current, current.change_folders)
             if len(current.change_folders) > 1:
                 changes = first_per_key(changes, current.key, [F.desc(CHANGE_VERSION)])
             rows = apply_changes(rows, changes, current.key)
+            if years is not None:
+                rows = rows.where(is_among(F.year(current.dated_by), years))
         return rows.where(in_month(current.dated_by, month)) if month else rows
 
     def draft(self, rows: DataFrame, *, label: Label | None = None) -> Draft:
@@ -134,11 +163,17 @@ class Table:
     def append(
         self, rows: DataFrame, *, label: Label | None = None, check: Check | None = None
     ) -> DataFrame:
-        """Add rows. After a merge they are recorded as changes too, so the later write wins."""
+        """Add rows. After a merge they are recorded as changes too, so the later write wins.
+
+        Once enough folders have gathered, the smaller half of them is rewritten as one.
+        """
         base = self._extended(rows)
         if base.change_folders:
             return self.merge(as_upserts(rows), label=label, check=check).drop(CHANGE_TYPE)
-        return self._draft_rows(base, rows, label).publish(check)
+        written = self._draft_rows(base, rows, label).publish(check)
+        if len(base.row_folders) + 1 >= MAX_ROW_FOLDERS:
+            self._fold_small_folders()
+        return written
 
     def merge(
         self, changes: DataFrame, *, label: Label | None = None, check: Check | None = None
@@ -164,6 +199,16 @@ class Table:
         emptied = updated(self._current(), row_folders=[], change_folders=[])
         return self._draft_rows(emptied, self.read().hint("rebalance"), None).publish()
 
+    def expose(self) -> None:
+        """Write the manifest of the current files, which every later commit then renews.
+
+        Other tools cannot apply pending changes, so an exposed table is rewritten by each merge.
+        """
+        if self._current().change_folders:
+            self.compact()
+        listed = "".join(f"{unquote(file)}\n" for file in sorted(self.read().inputFiles()))
+        files.update_text(self.spark, self.manifest, listed)
+
     def folders_in_use(self) -> list[str]:
         """The folders of the current state. Others can go once no running job reads them."""
         current = self._current()
@@ -173,7 +218,9 @@ class Table:
         return f"{self.location}/_commits/{version:08d}.json"
 
     def _current(self) -> Commit:
-        version = self.version()
+        return self._state(self.version())
+
+    def _state(self, version: int) -> Commit:
         if not version:
             return Commit()
         return Commit(**json.loads(files.read_text(self.spark, self._commit_file(version))))
@@ -183,6 +230,17 @@ class Table:
         state = updated(state, version=state.version + 1, last_steps=last_steps)
         files.create_text(self.spark, self._commit_file(state.version), json.dumps(asdict(state)))
         logger.info("committed version %d of %s", state.version, self.location)
+        if files.exists(self.spark, self.manifest):
+            self.expose()
+
+    def _fold_small_folders(self) -> None:
+        def size(folder: str) -> int:
+            return files.describe(self.spark, f"{self.location}/{folder}")[1]
+
+        current = self._current()
+        folders, half = sorted(current.row_folders, key=size), len(current.row_folders) // 2
+        rows = self._scan_rows(current, folders[:half]).hint("rebalance")
+        self._draft_rows(updated(current, row_folders=folders[half:]), rows, None).publish()
 
     def _emptied(self, state: Commit, rows: DataFrame) -> Commit:
         """The state without any folders, and with the columns of ``rows``."""
@@ -227,7 +285,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*locations)
 
     def _scan_rows(
-        self, state: Commit, folders: Sequence[str], month: str | None = None
+        self, state: Commit, folders: Sequence[str], years: Collection[int | None] | None = None
     ) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         if not folders:
@@ -236,8 +294,8 @@ class Table:
             return self._scan(schema, folders)
         schema.add(YEAR_PARTITION, INT)
         rows = union_all(self._scan(schema, [folder]) for folder in folders)
-        if month:
-            rows = rows.where(F.col(YEAR_PARTITION) == month_span(month)[0].year)
+        if years is not None:
+            rows = rows.where(is_among(F.col(YEAR_PARTITION), years))
         return rows.drop(YEAR_PARTITION)
 
     def _scan_changes(self, state: Commit, folders: Sequence[str]) -> DataFrame:
@@ -262,6 +320,11 @@ class Store:
             return Table(self.spark, f"{self.location}/{spec}", key)
         return Table(self.spark, f"{self.location}/{spec.name}", spec.key, spec.dated_by)
 
+    def tables(self) -> list[Table]:
+        """The tables that have been written directly in this folder."""
+        firsts = files.matching(self.spark, f"{self.location}/*/_commits/{1:08d}.json")
+        return [self.table(first.split("/")[-3]) for first in firsts]
+
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """The rows of a declared table, or none if nothing has been written to it yet."""
         table = self.table(spec)

@@ -101,6 +101,29 @@ def test_gathered_changes_are_folded_into_the_table(table, changes, monkeypatch)
     assert table.has_label(Label("stream", "7"))
 
 
+def test_many_appends_leave_a_bounded_number_of_folders(store, spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_ROW_FOLDERS", 4)
+    table = store.table("numbers")
+    for number in range(20):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.folders_in_use()) < 4
+        assert table.version() == len(list(Path(table.location).glob("_commits/*.json")))
+    assert bag(table.read()) == bag(spark.range(20))
+
+
+def test_the_manifest_of_an_exposed_table_follows_every_kind_of_write(table, pairs, changes):
+    def seen_from_outside():
+        return bag(table.spark.read.parquet(*Path(table.manifest).read_text().splitlines()))
+
+    table.expose()
+    table.append(pairs((3, "c")))
+    table.merge(changes((1, None, "delete"), (2, "x", "update")))
+    table.draft(pairs((9, "never committed")))
+    assert seen_from_outside() == bag([(2, "x"), (3, "c")])
+    table.replace(pairs((4, "d")))
+    assert seen_from_outside() == bag([(4, "d")])
+
+
 def test_each_writer_finds_its_own_last_step(table, pairs):
     for label in (Label("one", "1"), Label("one", "2"), Label("two", "1"), None):
         table.replace(pairs(), label=label)
