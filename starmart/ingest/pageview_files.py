@@ -8,7 +8,7 @@ from starmart.schemas import PAGEVIEW_LINES, PAGEVIEWS, QUARANTINED_LINES, Table
 from starmart.sinks.loads import append_missing, read_or_create
 from starmart.sinks.scratch import cached
 from starmart.sinks.tables import Label, Store, Table
-from starmart.sources.csv_files import as_lines, parse_lines
+from starmart.sources.csv_files import parse_lines, read_lines
 from starmart.sources.shop import Shop
 from starmart.streaming.runner import append_once, file_reader, process_stream
 
@@ -32,7 +32,7 @@ def load_csv_files(
             for target, belongs in ((spec, is_valid), (QUARANTINED_LINES, ~is_valid)):
                 append_once(store.table(target), rows.where(belongs).select(*target.columns), label)
 
-    lines = as_lines(file_reader(store.spark, files_per_batch).text(str(csv_dir)))
+    lines = read_lines(file_reader(store.spark, files_per_batch), str(csv_dir))
     process_stream(lines, store, f"{spec.name}_csv", write_batch)
 
 
@@ -45,6 +45,11 @@ def append_new_pageviews(table: Table, lines: DataFrame) -> DataFrame:
     return append_missing(table, first_per_key(usable, PAGEVIEWS.key, ["line_id"]).drop("line_id"))
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a delivery that hold no valid pageview, with their file names."""
+    return parse_lines(lines, PAGEVIEWS).where("not is_valid").select(*QUARANTINED_LINES.columns)
+
+
 def run_load_pageview_csv(
     spark: SparkSession,
     csv_dir: str,

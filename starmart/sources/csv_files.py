@@ -7,8 +7,9 @@ instead of guessed at.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starmart.functions.text import written_form
 from starmart.schemas import TEXT, TableSpec
@@ -24,11 +25,14 @@ class CsvExport:
     folder: str
 
 
-def as_lines(text_files: DataFrame) -> DataFrame:
-    """Name the rows of Spark's batch or streaming text reader ``file_name`` and ``line_text``."""
-    return text_files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
-    )
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of a folder's lines, which end in LF or CRLF.
+
+    Spark would also end a line at a lone carriage return, and so cut a value that holds one.
+    """
+    text = F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    lines = reader.text(folder, lineSep="\n")
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), text)
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -65,6 +65,12 @@ def test_no_file_is_loaded_twice(spark, tmp_path, store, after_commit):
     assert file_name.endswith("/a.csv")
 
 
+def test_a_lone_carriage_return_does_not_end_a_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'2,,,/a\rb\n3,,,"/a\rb"\r\n')
+    lines = run_load_pageview_csv(spark, tmp_path).select("status", "pageview_url", "bad_line")
+    assert bag(lines) == bag([("rejected", None, "2,,,/a\rb"), ("loaded", "/a\rb", None)])
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """The URL of an embedded database with order items, and those items. It opens no port."""
