@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
 from starmart.operators.joins import skew_join
-from starmart.schemas import BILLING_COLUMNS, PRODUCTS, SESSIONS, USERS
+from starmart.schemas import BILLING_COLUMNS, PRODUCTS, SESSIONS, USERS, TableSpec
 from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
+STANDARDIZED_USERS = "standardized_users"
 LENIENT_COLLATION = "UNICODE_CI_AI"
+# Space, tab and no-break space.
+PADDING = " \t\u00a0"
 
 # The text columns that reports group by.
 GROUPING_COLUMNS = {
@@ -30,23 +33,25 @@ GROUPING_COLUMNS = {
 def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``spelling`` that is not its value's ``usual_spelling``, with the rows of both.
 
-    The usual spelling is the most frequent one, and the smallest among equally frequent ones.
-    The collation only sees distinct spellings, after the rows have been counted.
+    The usual spelling is the most frequent one once padding is trimmed, and the smallest among
+    equally frequent ones. The collation only sees distinct spellings, after the rows are counted.
     """
     spellings = (
         rows.unpivot([], list(columns), "column_name", "spelling")
         .dropna()
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_count"))
+        .withColumn("trimmed", F.btrim("spelling", F.lit(PADDING)))
+        .withColumn("votes", F.sum("row_count").over(Window.partitionBy("column_name", "trimmed")))
     )
-    value = F.collate(F.trim("spelling"), LENIENT_COLLATION)
-    usual_first = Window.partitionBy("column_name", value).orderBy(F.desc("row_count"), "spelling")
-    return spellings.withColumns(
-        {
-            "usual_spelling": F.first("spelling").over(usual_first),
-            "usual_row_count": F.first("row_count").over(usual_first),
-        }
-    ).where(F.col("spelling") != F.col("usual_spelling"))
+    value = F.collate("trimmed", LENIENT_COLLATION)
+    usual_first = Window.partitionBy("column_name", value).orderBy(F.desc("votes"), "trimmed")
+    usual = {
+        "usual_spelling": F.first("trimmed").over(usual_first),
+        "usual_row_count": F.first("votes").over(usual_first),
+    }
+    variants = spellings.withColumns(usual).drop("trimmed", "votes")
+    return variants.where(F.col("spelling") != F.col("usual_spelling"))
 
 
 def with_usual_spellings(rows: DataFrame, variants: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,12 +66,24 @@ def with_usual_spellings(rows: DataFrame, variants: DataFrame, columns: Sequence
     return result
 
 
+def standardized_users(users: DataFrame) -> DataFrame:
+    """The distinct users with each city, state and country trimmed and in its usual spelling."""
+    variants = Scratch("spellings").write(_variants_of(users, USERS))
+    return with_usual_spellings(users, variants, BILLING_COLUMNS).distinct()
+
+
+def _variants_of(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Copies of a row cast one vote between them."""
+    columns = GROUPING_COLUMNS[spec]
+    return spelling_variants(rows.select(*spec.key, *columns).distinct(), columns)
+
+
 def run_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the places, tags, devices and product names that are spelled in several ways."""
+    """List the places, tags, devices and product names that are padded or spelled unusually."""
     shop = Shop(spark, source_dir)
     return union_all(
-        spelling_variants(shop.table(spec), names).select(F.lit(spec.name).alias("table_name"), "*")
-        for spec, names in GROUPING_COLUMNS.items()
+        _variants_of(shop.table(spec), spec).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in GROUPING_COLUMNS
     )
 
 
@@ -74,8 +91,5 @@ def run_standardize_user_places(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the distinct users with each city, state and country in its usual spelling."""
-    users, store = Shop(spark, source_dir).users, Store(spark, output_dir)
-    with Scratch("spellings") as scratch:
-        variants = scratch.write(spelling_variants(users, BILLING_COLUMNS))
-        standardized = with_usual_spellings(users, variants, BILLING_COLUMNS).distinct()
-        return store.table("standardized_users").replace(standardized)
+    users = standardized_users(Shop(spark, source_dir).users)
+    return Store(spark, output_dir).table(STANDARDIZED_USERS).replace(users)

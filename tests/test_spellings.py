@@ -7,28 +7,31 @@ from starmart.quality import spellings
 from starmart.schemas import BILLING_COLUMNS, USERS
 from tests.support import bag, query_duckdb, rows_of, write_shop
 
+PADDING = " \t\N{NO-BREAK SPACE}"
+
 
 def folded(text):
-    letters = unicodedata.normalize("NFKD", text.strip(" ")).casefold()
+    letters = unicodedata.normalize("NFKD", text.strip(PADDING)).casefold()
     return "".join(letter for letter in letters if not unicodedata.combining(letter))
 
 
 def usual_spellings(source_dir, table, column):
-    """Each spelling of a column with its row count, and each spelling's usual one."""
-    _, rows = query_duckdb(source_dir, f"select {column} from {table} where {column} is not null")
-    counts, usual = Counter(text for (text,) in rows), {}
-    for text in sorted(counts, key=lambda text: (-counts[text], text)):
+    """Each spelling's distinct rows, its usual spelling, and the rows per trimmed spelling."""
+    _, rows = query_duckdb(source_dir, f"select {column} from (select distinct * from {table})")
+    texts = [text for (text,) in rows if text is not None]
+    votes, usual = Counter(text.strip(PADDING) for text in texts), {}
+    for text in sorted(votes, key=lambda text: (-votes[text], text)):
         usual.setdefault(folded(text), text)
-    return counts, {text: usual[folded(text)] for text in counts}
+    return Counter(texts), {text: usual[folded(text)] for text in texts}, votes
 
 
 def test_every_variant_is_listed_with_its_usual_spelling(spark, any_dir):
     expected = []
     for spec, columns in spellings.GROUPING_COLUMNS.items():
         for column in columns:
-            counts, usual = usual_spellings(any_dir, spec.name, column)
+            counts, usual, votes = usual_spellings(any_dir, spec.name, column)
             expected += [
-                (spec.name, column, text, counts[text], usual[text], counts[usual[text]])
+                (spec.name, column, text, counts[text], usual[text], votes[usual[text]])
                 for text in counts
                 if text != usual[text]
             ]
@@ -47,3 +50,10 @@ def test_case_accents_and_padding_give_way_to_the_most_frequent_spelling(spark,
     source_dir = write_shop(tmp_path, {USERS: [(n, *[None] * 3, c) for n, c in enumerate(cities)]})
     users = sorted(rows_of(spellings.run_standardize_user_places(spark, source_dir)))
     assert [user[4] for user in users] == ["Évora"] * 4 + ["Evoria", None]
+
+
+def test_copies_of_an_account_vote_once_and_no_padding_survives(spark, tmp_path):
+    cities = [*[(1, "PARIS ")] * 3, (2, "Paris"), (3, "Paris"), (4, "\tLyon\N{NO-BREAK SPACE}")]
+    source_dir = write_shop(tmp_path, {USERS: [(n, *[None] * 3, city) for n, city in cities]})
+    users = sorted(rows_of(spellings.run_standardize_user_places(spark, source_dir)))
+    assert [user[4] for user in users] == ["Paris"] * 3 + ["Lyon"]
