@@ -8,9 +8,8 @@ from starmart.operators.joins import skew_join
 from starmart.operators.keys import key_usage
 from starmart.operators.validation import cells_are_valid, tidy_text, typed_cells
 from starmart.schemas import ID, SESSION, SESSION_IMPORTS, SESSIONS
-from starmart.sinks.loads import read_or_create
-from starmart.sinks.scratch import Scratch
-from starmart.sinks.tables import Store
+from starmart.sinks.loads import missing_from, read_or_create
+from starmart.sinks.tables import Label, Store
 from starmart.sources.shop import Shop
 
 SHEET = "sheet_name"
@@ -46,16 +45,27 @@ def judge_sheets(cells: DataFrame, stored_sessions: DataFrame) -> DataFrame:
 def append_session_batches(store: Store, imports: DataFrame) -> DataFrame:
     """Append the sound sheets to the stored sessions in one write; log and return the verdicts.
 
-    A sheet that is offered again is rejected, because its ids are stored by then.
+    The verdicts are committed first, under a digest of the delivery, and the sessions are then
+    appended from them. So the same delivery, restarted or repeated, reports what became of it
+    and adds no row twice. A sheet offered again in another delivery is rejected for its ids.
     """
-    table = store.table(SESSIONS)
+    table, log = store.table(SESSIONS), store.table("session_sheet_verdicts")
+    rows, digest = imports.select(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    label = Label("session_sheets", f"{rows}-{digest}")
     cells = tidy_text(imports, keep=(SHEET,))
-    with Scratch("verdicts") as scratch:
-        verdicts = scratch.write(judge_sheets(cells, store.read_or_empty(SESSIONS)))
-        accepted = verdicts.where(F.col("status") == "appended").select(SHEET)
+
+    def logged() -> DataFrame:
+        return log.read().where(F.col("delivery") == label.step).drop("delivery")
+
+    if not log.exists() or logged().isEmpty():
+        verdicts = judge_sheets(cells, store.read_or_empty(SESSIONS))
+        log.append(verdicts.withColumn("delivery", F.lit(label.step)))
+    if not table.has_label(label):
+        accepted = logged().where(F.col("status") == "appended").select(SHEET)
         sessions = skew_join(cells, accepted, SHEET, "left_semi").withColumns(typed_cells(SESSIONS))
-        table.append(sessions.select(*SESSIONS.columns))
-        return store.table("session_sheet_verdicts").append(verdicts)
+        typed = sessions.select(*SESSIONS.columns)
+        table.append(missing_from(table, typed, table.key), label=label)
+    return logged()
 
 
 def retype_session_keys(store: Store, imports: DataFrame) -> DataFrame:
