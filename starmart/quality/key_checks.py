@@ -10,13 +10,16 @@ from starmart.operators.frames import union_all
 from starmart.operators.keys import any_null, key_usage, key_violations
 from starmart.schemas import (
     ID,
+    ITEM_AND_PAGE_LINKS,
     PURCHASE_KEY,
     SOURCE_LINKS,
     SOURCE_TABLES,
+    STAR_LINKS,
     USER_EXTRACTS,
     Link,
     TableSpec,
 )
+from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
 TableReader = Callable[[TableSpec], DataFrame]
@@ -84,6 +87,22 @@ def dependents_report(read: TableReader, links: Sequence[Link]) -> DataFrame:
     )
 
 
+def _linked_tables(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None
+) -> tuple[TableReader, list[Link]]:
+    """A reader of the sources and of a warehouse, and the links whose two ends are there."""
+    shop, warehouse = Shop(spark, source_dir), Store(spark, warehouse_dir or source_dir)
+
+    def read(spec: TableSpec) -> DataFrame:
+        return shop.table(spec) if spec in SOURCE_TABLES else warehouse.table(spec).read()
+
+    def is_there(spec: TableSpec) -> bool:
+        return spec in SOURCE_TABLES or warehouse.table(spec).exists()
+
+    declared = SOURCE_LINKS + (STAR_LINKS + ITEM_AND_PAGE_LINKS if warehouse_dir else ())
+    return read, [link for link in declared if is_there(link.child) and is_there(link.parent)]
+
+
 def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List null or repeated keys of the sources, the user extracts and the purchase grain."""
     shop = Shop(spark, source_dir)
@@ -96,20 +115,30 @@ def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def run_check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the child rows without a parent, for every link between the source tables."""
-    return foreign_key_report(Shop(spark, source_dir).table)
+def run_check_foreign_keys(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count the child rows without a parent, for every link of the sources and of a warehouse."""
+    return foreign_key_report(*_linked_tables(spark, source_dir, warehouse_dir))
 
 
 def run_foreign_key_dependents(
-    spark: SparkSession, source_dir: str, *, parent_table: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    parent_table: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Show what depends on the key of each table, or of one, before it is dropped or rebuilt."""
+    """Show what depends on the key of each table, or of one, before it is dropped or rebuilt.
+
+    With ``warehouse_dir``, the dimensions and facts that are stored there count too.
+    """
+    read, links = _linked_tables(spark, source_dir, warehouse_dir)
     links = [
         link
-        for link in SOURCE_LINKS
+        for link in links
         if link.parent_columns == link.parent.key and parent_table in (None, link.parent.name)
     ]
     if not links:
-        raise ValueError(f"no declared link names the key of {parent_table}")
-    return dependents_report(Shop(spark, source_dir).table, links)
+        raise ValueError(f"no declared link names the key of {parent_table} in the given folders")
+    return dependents_report(read, links)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_attributes
 from starmart.operators.validation import tidy_text
-from starmart.schemas import DIM_PRODUCT, DIM_USER, FACT_SALES, INT, TableSpec
+from starmart.schemas import (
+    BILLING_COLUMNS,
+    CLEAN_USERS,
+    DIM_PRODUCT,
+    DIM_USER,
+    FACT_SALES,
+    INT,
+    TableSpec,
+)
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 from starmart.warehouse.daily_facts import measure_totals, roll_up, sold_lines
@@ -35,8 +43,16 @@ class Star:
 
     @classmethod
     def from_warehouse(cls, warehouse: Store, fact: TableSpec = FACT_SALES) -> "Star":
-        """The star around a fact of a built warehouse."""
-        return cls(*[warehouse.table(spec).read() for spec in (fact, DIM_PRODUCT, DIM_USER)])
+        """The star around a stored fact.
+
+        A customer dimension that was loaded without billing takes it from ``clean_users``.
+        """
+        facts, products, users = [
+            warehouse.table(spec).read() for spec in (fact, DIM_PRODUCT, DIM_USER)
+        ]
+        if (cleaned := warehouse.table(CLEAN_USERS)).exists():
+            users = _with_billing(users, cleaned.read())
+        return cls(facts, products, users)
 
     def slice(self, by: Sequence[str], where: Mapping[str, Sequence] | None = None) -> DataFrame:
         """Units, revenue and cost by some attributes.
@@ -82,6 +98,14 @@ def _filtered(rows: DataFrame, filters: Mapping[str, Sequence]) -> DataFrame:
     return rows
 
 
+def _with_billing(users: DataFrame, cleaned: DataFrame) -> DataFrame:
+    kept_aside = cleaned.select("user_id", F.struct(*BILLING_COLUMNS).alias("aside"))
+    has_billing = F.coalesce(*BILLING_COLUMNS).isNotNull()
+    billing = F.when(has_billing, F.struct(*BILLING_COLUMNS)).otherwise(F.col("aside"))
+    joined = users.join(kept_aside, "user_id", "left")
+    return joined.withColumns({name: billing[name] for name in BILLING_COLUMNS}).drop("aside")
+
+
 def _open_star(spark: SparkSession, source_dir: str) -> Star:
     warehouse = Store(spark, source_dir)
     if warehouse.table(FACT_SALES).exists():

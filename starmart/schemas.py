@@ -217,6 +217,8 @@ DIM_PRODUCT = TableSpec(
 
 DIM_USER = replace(USERS, name="dim_user")
 
+CLEAN_USERS = replace(USERS, name="clean_users")
+
 DIM_LANDING_PAGE = TableSpec(
     "dim_landing_page",
     {
@@ -307,6 +309,15 @@ FACT_REFUNDED_ITEMS = TableSpec(
     key=("return_id",),
 )
 
+ITEM_AND_PAGE_LINKS = (
+    Link("purchase_order", FACT_PURCHASED_ITEMS, ORDERS.key, ORDERS, ORDERS.key),
+    Link("returned_item_order", FACT_RETURNED_ITEMS, ORDERS.key, ORDERS, ORDERS.key),
+    Link("returned_item_product", FACT_RETURNED_ITEMS, PRODUCTS.key, PRODUCTS, PRODUCTS.key),
+    Link("refunded_item", FACT_REFUNDED_ITEMS, PURCHASE_KEY, FACT_PURCHASED_ITEMS, PURCHASE_KEY),
+    Link("page_session", DIM_LANDING_PAGE, SESSIONS.key, SESSIONS, SESSIONS.key),
+    Link("landing_page_session", DIM_SESSION_LANDING_PAGE, SESSIONS.key, SESSIONS, SESSIONS.key),
+)
+
 # Tables kept by the streams
 
 QUARANTINED_PAGEVIEWS = replace(PAGEVIEWS, name="quarantined_pageviews")

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_attributes, day_of
 from starmart.operators.frames import row_counts
 from starmart.operators.validation import tidy_text, with_missing_columns
-from starmart.schemas import BILLING_COLUMNS, DIM_CALENDAR, DIM_DATE, DIM_PRODUCT, DIM_USER
+from starmart.schemas import (
+    BILLING_COLUMNS,
+    CLEAN_USERS,
+    DIM_CALENDAR,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_USER,
+)
 from starmart.sinks.loads import append_missing, key_check
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
@@ -89,7 +96,7 @@ def run_load_dim_user(
     The dimension's billing columns stay null unless ``with_billing`` is set.
     """
     store = Store(spark, output_dir)
-    clean_table, table = store.table("clean_users", DIM_USER.key), store.table(DIM_USER)
+    clean_table, table = store.table(CLEAN_USERS), store.table(DIM_USER)
     users = user_dimension(Shop(spark, source_dir).users)
     users = clean_table.replace(users, check=key_check(clean_table))
     if not with_billing:
