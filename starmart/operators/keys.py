@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import lookup_join, skew_join
 
 _EXAMPLES_IN_ERROR = 3
 
@@ -53,13 +53,26 @@ def key_usage(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     )
 
 
+def unknown_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null keys of the children that no parent has."""
+    usage = key_usage(children.select(key).dropna(), parents.select(key))
+    return usage.where(~F.col("has_parent")).select(key)
+
+
 def require_parents(children: DataFrame, parents: DataFrame, key: str, table_name: str) -> None:
     """Fail if a child's key is neither null nor found among the parents."""
-    usage = key_usage(children.select(key).dropna(), parents.select(key))
-    orphans = usage.where(~F.col("has_parent")).select(key)
+    orphans = unknown_keys(children, parents, key)
     require_no_rows(orphans, f"{table_name} has rows whose {key} is unknown")
 
 
+def named_by(few: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a few stored or cached rows.
+
+    The table is not shuffled, unless those rows turn out to have very many keys.
+    """
+    return lookup_join(table, few.select(key).distinct(), key, "left_semi")
+
+
 def flag_orphans(
     children: DataFrame, parents: DataFrame, key: str, *, keys_like: DataFrame | None = None
 ) -> DataFrame:

@@ -21,18 +21,21 @@ from starmart.schemas import (
 from starmart.session import concurrently
 from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Draft, Store
+from starmart.sinks.views import expose_tables
 from starmart.sources.shop import Shop
 from starmart.warehouse.daily_facts import daily_facts, require_facts_add_up
 from starmart.warehouse.dimensions import date_dimension, product_dimension, user_dimension
 from starmart.warehouse.pages import page_dimension
 
+FACTS = (FACT_SALES, FACT_RETURNS)
+
 
 def build_warehouse(shop: Shop, warehouse: Store) -> DataFrame:
     """Validate and repair the sources, then write four dimensions and two facts.
 
     A mistyped column stops the build. Bad keys and links are expected in raw data, so they are
-    reported in three ``source_*`` tables and then repaired or kept. Returns the size of every
-    written dimension and fact.
+    reported in three ``source_*`` tables and then repaired or kept. Every table gets a manifest
+    for outside tools. Returns the size of every written dimension and fact.
     """
     shop.verify_schemas()
     run = Run(warehouse, "build_summary", shop.pin())
@@ -43,7 +46,18 @@ def build_warehouse(shop: Shop, warehouse: Store) -> DataFrame:
             "source_link_report": lambda: foreign_key_report(shop.table),
         }
     )
-    dimensions = run.write_all(
+    # The facts are computed beside the dimensions, but shown only after them.
+    steps = (_write_dimensions, _draft_facts)
+    dimensions, drafts = concurrently(shop.spark, lambda step: step(shop, run), steps)
+    for draft in drafts:
+        draft.commit()
+    expose_tables(warehouse)
+    fact_sizes = [_fact_size(spec.name, warehouse.table(spec).read()) for spec in FACTS]
+    return run.finish(union_all([row_counts(dimensions), *fact_sizes]))
+
+
+def _write_dimensions(shop: Shop, run: Run) -> dict[str, DataFrame]:
+    return run.write_all(
         {
             DIM_LANDING_PAGE: lambda: page_dimension(shop.pageviews, shop.sessions),
             DIM_DATE: lambda: date_dimension(shop.orders),
@@ -52,15 +66,12 @@ def build_warehouse(shop: Shop, warehouse: Store) -> DataFrame:
         },
         check_keys=True,
     )
-    facts = (FACT_SALES, FACT_RETURNS)
-    if not all(run.has_written(spec) for spec in facts):
-        _write_facts(shop, run)
-    fact_sizes = [_fact_size(spec.name, warehouse.table(spec).read()) for spec in facts]
-    return run.finish(union_all([row_counts(dimensions), *fact_sizes]))
 
 
-def _write_facts(shop: Shop, run: Run) -> None:
-    """Write both facts, and show them only if together they account for every ordered item."""
+def _draft_facts(shop: Shop, run: Run) -> list[Draft]:
+    """Write both facts unless the run has, and fail unless they account for every ordered item."""
+    if all(run.has_written(spec) for spec in FACTS):
+        return []
     with Scratch("linked-orders") as scratch:
         placed = shop.orders.select("order_id", "created_at", "user_id", "website_session_id")
         orders = scratch.write(link_orders(placed, shop.sessions))
@@ -69,10 +80,9 @@ def _write_facts(shop: Shop, run: Run) -> None:
         def draft(spec: TableSpec) -> Draft:
             return run.store.table(spec).draft(facts[spec], label=run.label)
 
-        sales, returns = concurrently(shop.spark, draft, (FACT_SALES, FACT_RETURNS))
+        sales, returns = concurrently(shop.spark, draft, FACTS)
     require_facts_add_up(sales.rows, returns.rows, shop.items, shop.orders)
-    sales.commit()
-    returns.commit()
+    return [sales, returns]
 
 
 def _fact_size(name: str, fact: DataFrame) -> DataFrame:

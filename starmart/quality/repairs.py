@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import as_upserts
-from starmart.operators.joins import skew_join
-from starmart.operators.keys import flag_orphans, require_parents
+from starmart.operators.joins import lookup_join, skew_join
+from starmart.operators.keys import require_parents, unknown_keys
 from starmart.operators.validation import with_missing_columns
 from starmart.quality.audits import orphan_session_ids
 from starmart.schemas import ORDERS, PAGEVIEWS, SESSION
 from starmart.sinks.loads import read_or_create
+from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
 
-def without_orphans(
-    pageviews: DataFrame, sessions: DataFrame, *, keys_like: DataFrame | None = None
-) -> DataFrame:
-    """The pageviews whose session is null or known."""
-    flagged = flag_orphans(pageviews, sessions, SESSION, keys_like=keys_like)
-    return flagged.where(~F.col("is_orphan")).drop("is_orphan")
+def without_orphans(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The pageviews whose session is null or known.
+
+    The unknown ids are found from the key columns alone. They are far fewer than the sessions,
+    so whole rows are only shuffled if even they are too many to broadcast.
+    """
+    unknown = Scratch("orphan-ids").write(unknown_keys(pageviews, sessions, SESSION))
+    return lookup_join(pageviews, unknown, SESSION, "left_anti").select(*pageviews.columns)
 
 
 def link_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:

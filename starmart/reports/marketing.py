@@ -5,7 +5,7 @@ pageviews or sessions, orders are counted per session or user first and the coun
 so no many-to-many join and no distinct count of orders is needed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
@@ -34,17 +34,10 @@ def orders_by_campaign(linked_orders: DataFrame, sessions: DataFrame) -> DataFra
 
 
 def orders_by_page(
-    pageviews: DataFrame,
-    linked_orders: DataFrame,
-    sessions: DataFrame,
-    *,
-    keys_like: DataFrame | None = None,
+    pageviews: DataFrame, linked_orders: DataFrame, sessions: DataFrame
 ) -> DataFrame:
-    """Per URL, the orders whose session viewed it, most first. Orphan pageviews do not count.
-
-    ``keys_like`` is a cheaper frame than ``pageviews`` in which to look for hot sessions.
-    """
-    ranked = _orders_per_viewed_url(pageviews, linked_orders, sessions, keys_like=keys_like)
+    """Per URL, the orders whose session viewed it, most first. Orphan pageviews do not count."""
+    ranked = _orders_per_viewed_url(pageviews, linked_orders, sessions)
     return ranked.withColumnRenamed("order_count", "number_of_orders")
 
 
@@ -90,15 +83,12 @@ def device_product_mix(
             for device in COMPARED_DEVICES
         ]
     )
-    all_units = mix.select(
-        F.struct(*[F.sum(f"{device}_units").alias(device) for device in COMPARED_DEVICES])
-    ).scalar()
-    return mix.withColumns(
-        {
-            f"{device}_share": F.try_divide(f"{device}_units", all_units[device])
-            for device in COMPARED_DEVICES
-        }
-    )
+
+    def share(units: str) -> Column:
+        """The window sees one row per product name."""
+        return F.try_divide(units, F.sum(units).over(Window.partitionBy()))
+
+    return mix.withColumns({f"{name}_share": share(f"{name}_units") for name in COMPARED_DEVICES})
 
 
 def _ordering_sessions(linked_orders: DataFrame, sessions: DataFrame, *tags: str) -> DataFrame:
@@ -107,15 +97,11 @@ def _ordering_sessions(linked_orders: DataFrame, sessions: DataFrame, *tags: str
 
 
 def _orders_per_viewed_url(
-    pageviews: DataFrame,
-    linked_orders: DataFrame,
-    sessions: DataFrame,
-    *tags: str,
-    keys_like: DataFrame | None = None,
+    pageviews: DataFrame, linked_orders: DataFrame, sessions: DataFrame, *tags: str
 ) -> DataFrame:
     ordering = _ordering_sessions(linked_orders, sessions, *tags)
     views = pageviews.select(SESSION, "pageview_url")
-    viewed = skew_join(views, ordering, SESSION, keys_like=keys_like).distinct()
+    viewed = skew_join(views, ordering, SESSION).distinct()
     return _ranked(viewed, "pageview_url", *tags)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import day_of, in_month, weekday_name
 from starmart.functions.money import total
+from starmart.operators.keys import named_by
 from starmart.reports.products import per_product_name
 from starmart.sources.shop import Shop
 from starmart.warehouse.daily_facts import first_refunds, order_lines
@@ -91,7 +92,8 @@ def return_delays(items: DataFrame, refunds: DataFrame, orders: DataFrame) -> Da
 
 def _refunded_in_month(shop: Shop, month: str) -> DataFrame:
     refunds = shop.refunds.where(in_month("created_at", month))
-    return refunded_items(screen_refunds(refunds, shop.items, shop.orders))
+    items, orders = (named_by(refunds, table, "order_id") for table in (shop.items, shop.orders))
+    return refunded_items(screen_refunds(refunds, items, orders))
 
 
 def run_top_refund_days(spark: SparkSession, source_dir: str, *, top: int = 2) -> DataFrame:

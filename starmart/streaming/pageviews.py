@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import day_of
 from starmart.operators.changes import as_upserts
-from starmart.operators.keys import flag_orphans
+from starmart.operators.keys import flag_orphans, named_by
 from starmart.schemas import PAGEVIEW, PAGEVIEWS, QUARANTINED_PAGEVIEWS, SESSION, SESSION_SUMMARIES
 from starmart.sinks.scratch import cached
 from starmart.sinks.tables import Label, Store
@@ -19,8 +19,11 @@ def ingest_pageviews(
     """Append each streamed pageview once: to the table, or to the quarantine if an orphan."""
     is_orphan = F.col("is_orphan")
 
+    def flagged(batch: DataFrame) -> DataFrame:
+        return flag_orphans(batch, named_by(batch, sessions, SESSION), SESSION)
+
     def write_batch(batch: DataFrame, label: Label) -> None:
-        with cached(batch), cached(flag_orphans(batch, sessions, SESSION)) as views:
+        with cached(batch), cached(flagged(batch)) as views:
             for spec, belongs in ((PAGEVIEWS, ~is_orphan), (QUARANTINED_PAGEVIEWS, is_orphan)):
                 append_once(store.table(spec), views.where(belongs).drop("is_orphan"), label)
 

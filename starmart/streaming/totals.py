@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import month_label, month_of
 from starmart.functions.money import profit, total
 from starmart.operators.frames import one_per_key
+from starmart.operators.keys import named_by
 from starmart.schemas import COUNTRY_REVENUE, ITEMS, ORDERS, PRODUCT_RETURNS, REFUNDS
-from starmart.sinks.tables import Store
+from starmart.sinks.scratch import cached
+from starmart.sinks.tables import Label, Store
 from starmart.sources.shop import Shop
 from starmart.streaming.runner import add_once, arriving_rows, first_arrivals, process_stream
 
@@ -60,13 +62,13 @@ def run_stream_region_revenue(
     """Keep monthly sales and profit per billing country current as orders arrive."""
     store, users = Store(spark, output_dir), Shop(spark, source_dir).users
     table = store.table(COUNTRY_REVENUE)
-    process_stream(
-        arriving_rows(spark, inbox_dir, ORDERS, files_per_batch),
-        store,
-        COUNTRY_REVENUE.name,
-        lambda orders, label: add_once(table, country_revenue(orders, users), label),
-        interval=interval,
-    )
+
+    def write_batch(orders: DataFrame, label: Label) -> None:
+        with cached(orders):
+            add_once(table, country_revenue(orders, named_by(orders, users, "user_id")), label)
+
+    arriving = arriving_rows(spark, inbox_dir, ORDERS, files_per_batch)
+    process_stream(arriving, store, COUNTRY_REVENUE.name, write_batch, interval=interval)
     return store.read_or_empty(COUNTRY_REVENUE)
 
 

@@ -15,9 +15,8 @@ from starmart.sources.shop import Shop
 
 def viewed_pages(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows of ``dim_landing_page`` before numbering: each non-orphan pageview with a URL."""
-    with_url = pageviews.where(F.col("pageview_url").isNotNull()).distinct()
-    kept = without_orphans(with_url, sessions, keys_like=pageviews)
-    return kept.select(PAGEVIEW, "pageview_url", "created_at", SESSION)
+    kept = without_orphans(pageviews, sessions).where(F.isnotnull("pageview_url"))
+    return kept.select(PAGEVIEW, "pageview_url", "created_at", SESSION).distinct()
 
 
 def page_dimension(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:

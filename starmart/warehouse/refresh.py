@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import before, day_of
 from starmart.operators.changes import diff
-from starmart.operators.frames import union_all
-from starmart.operators.joins import skew_join
+from starmart.operators.frames import is_among, union_all
+from starmart.operators.joins import lookup_join
+from starmart.operators.keys import named_by
 from starmart.quality.repairs import link_orders
 from starmart.schemas import FACT_SALES
 from starmart.sinks.scratch import Scratch
@@ -40,33 +41,37 @@ def refresh_sales(
     """Merge ``arrivals``, a part of ``everything``, into the stored fact; return what changed.
 
     A fact row depends only on the orders of one user on one day. Just the user-days that the
-    arrivals touch are computed again and compared with their stored rows, so the joins, the
-    aggregation and the write grow with the arrivals, and a repeated refresh changes nothing.
-    A new session does not count as an arrival; only a full load relinks older orders to it.
+    arrivals touch are computed again and compared with their stored rows. The fact is read only
+    for those days, and the other tables are cut down to the touched keys before any shuffle, so
+    the work grows with the arrivals and a repeated refresh changes nothing. A new session does
+    not count as an arrival; only a full or a nightly load relinks older orders to it.
     """
     with Scratch("refresh") as scratch:
-        orders = everything.orders.withColumn("user_day", _user_day(day_of("created_at")))
-        touched = orders.join(_touched_orders(everything, arrivals), "order_id", "left_semi")
-        user_days = scratch.write(touched.select("user_day").distinct())
+        orders = everything.orders.withColumn("date", day_of("created_at"))
+        touched = named_by(scratch.write(_touched_orders(everything, arrivals)), orders, "order_id")
+        user_days = scratch.write(touched.select("date", _user_day().alias("user_day")).distinct())
+        days = [day for (day,) in user_days.select("date").distinct().collect()]
 
         def in_scope(rows: DataFrame) -> DataFrame:
-            return skew_join(rows, user_days, "user_day", "left_semi").drop("user_day")
-
-        stored = in_scope(fact.read().withColumn("user_day", _user_day(F.col("date"))))
-        orders = scratch.write(link_orders(in_scope(orders), sessions))
-        items = skew_join(everything.items, orders.select("order_id"), "order_id", "left_semi")
-        current = roll_up(sold_lines(items, everything.refunds, orders))
+            rows = rows.where(is_among(F.col("date"), days)).withColumn("user_day", _user_day())
+            return lookup_join(rows, user_days, "user_day", "left_semi").drop("user_day")
+
+        stored = in_scope(fact.read(years={day and day.year for day in days}))
+        orders = scratch.write(in_scope(orders).drop("date"))
+        items = scratch.write(named_by(orders, everything.items, "order_id"))
+        refunds = named_by(items, everything.refunds, "order_item_id")
+        visits = named_by(orders, sessions, "user_id")
+        current = SalesInputs(orders, items, refunds).sales_fact(visits)
         return fact.merge(diff(stored, current, fact.key))
 
 
-def _user_day(day: Column) -> Column:
+def _user_day() -> Column:
     """A hash that also matches nulls. A collision merely refreshes a few rows more."""
-    return F.xxhash64("user_id", day)
+    return F.xxhash64("user_id", "date")
 
 
 def _touched_orders(everything: SalesInputs, arrivals: SalesInputs) -> DataFrame:
-    refunded = arrivals.refunds.select("order_item_id").distinct()
-    newly_returned = everything.items.join(refunded, "order_item_id", "left_semi")
+    newly_returned = named_by(arrivals.refunds, everything.items, "order_item_id")
     touching = (arrivals.orders, arrivals.items, newly_returned)
     return union_all(rows.select("order_id") for rows in touching).distinct()
 

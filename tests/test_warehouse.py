@@ -12,10 +12,21 @@ from starmart.ingest.session_sheets import run_append_session_batches, run_retyp
 from starmart.ingest.user_extracts import run_load_user_history, run_upsert_dim_user
 from starmart.quality.repairs import backfill_order_sessions, run_delete_orphan_pageviews
 from starmart.schemas import ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS
+from starmart.session import temporary_settings
 from starmart.warehouse import dimensions, item_facts, migrations, pages
 from starmart.warehouse.refresh import run_refresh_sales_incrementally
-from tests.support import bag, frame, rows_of, run_with_stops, write_shop
+from starmart.warehouse.wide_view import run_order_wide_view
+from tests.support import (
+    bag,
+    frame,
+    rows_of,
+    run_with_stops,
+    task_sizes,
+    write_shop,
+    written_plans,
+)
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 OLD_PURCHASES = "order_id int, product_id string, items_purchased int, order_date date"
 
 
@@ -168,6 +179,48 @@ def test_only_sound_sheets_reach_the_session_table_and_only_once(load, store):
     assert stored(store, SESSIONS, "website_session_id", "user_id") == bag([(1, None), (2, 9)])
 
 
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_the_audit_of_a_restarted_append_is_true(load, store, after_commit):
+    tables = {SESSIONS: [(1,)], schemas.SESSION_IMPORTS: [(1, "good", "2"), (2, "bad", "1")]}
+    verdicts = run_with_stops(
+        lambda: load(run_append_session_batches, tables), after_commit=after_commit
+    )
+    assert bag(verdicts) == bag([("good", 1, 0, "appended", 1), ("bad", 1, 1, "rejected", 0)])
+    assert stored(store, "session_sheet_verdicts", *verdicts.columns) == bag(verdicts)
+    assert stored(store, SESSIONS, "website_session_id") == bag([(1,), (2,)])
+
+
+def test_whole_pageviews_are_shuffled_once_on_their_way_to_the_dimension(spark, messy_dir):
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST), written_plans() as plans:
+        pages.run_load_dim_landing_page(spark, messy_dir)
+    (with_urls,) = [plan for plan in plans if "pageview_url" in plan]
+    assert with_urls.count("Exchange hashpartitioning") == 1
+
+
+def test_a_refresh_of_one_day_reads_only_that_part_of_the_fact(spark, load):
+    orders = [(1, "2021-05-01", 10), (2, "2024-06-01", 10)]
+    tables = {ORDERS: orders, ITEMS: [(n, n, 5, 2, 1, day) for n, day, _ in orders]}
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST), written_plans() as plans:
+        load(run_refresh_sales_incrementally, tables)
+    (scan,) = [line for line in plans[-1].splitlines() if "FileScan" in line and "units" in line]
+    assert "= 2024)]" in scan.split("PartitionFilters")[1]
+    assert "EqualTo(date,2024-06-01)" in scan
+
+
+def test_a_session_with_many_orders_and_views_is_dealt_over_all_tasks(spark, tmp_path):
+    tables = {
+        schemas.USERS: [(1,)],
+        PRODUCTS: [(1,)],
+        SESSIONS: [(1,)],
+        ORDERS: [(n, "2024-01-01", 1, 1, 1) for n in range(1_500)],
+        PAGEVIEWS: [(n, None, 1, "/") for n in range(1_500)],
+    }
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.shuffle.partitions": "8"}):
+        sizes = task_sizes(run_order_wide_view(spark, write_shop(tmp_path, tables)))
+    assert sum(sizes) == 1_500**2
+    assert max(sizes) < 2 * sum(sizes) / 8
+
+
 def test_only_convertible_sheets_are_written_with_the_new_type(load, store):
     imports = [(1, "good", " 02 "), (2, "good", ""), (3, "bad", "3"), (4, "bad", "12.0")]
     load(run_retype_session_keys, {schemas.SESSION_IMPORTS: imports})
