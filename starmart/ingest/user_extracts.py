@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import day_of
 from starmart.operators.changes import CHANGE_TYPE, INSERT, UPDATE, diff
 from starmart.operators.frames import first_per_key, union_all
+from starmart.operators.joins import skew_join
 from starmart.operators.validation import tidy_text
-from starmart.schemas import DIM_USER, USER_ATTRIBUTES, USER_EXTRACTS, USERS
+from starmart.schemas import BILLING_COLUMNS, DIM_USER, USER_ATTRIBUTES, USER_EXTRACTS, USERS
 from starmart.sinks.loads import read_or_create
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
@@ -45,6 +46,45 @@ def account_history(users: DataFrame, extracts: DataFrame) -> DataFrame:
     )
 
 
+def orders_with_history(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order with its ``status`` and, if 'linked', the billing that held on its day.
+
+    The other statuses are 'unknown_user', 'undated' and 'too_early'. The days on which a user
+    ordered are sorted in among the user's versions, so a window is bounded by the calendar and
+    no order is paired with more than one version.
+    """
+    placed = orders.select("order_id", "user_id", day_of("created_at").alias("day"), "price_usd")
+    is_current = F.isnull("valid_to").cast("int").alias("is_current")
+    versions = history.select(
+        "user_id",
+        F.col("valid_from").alias("day"),
+        F.struct("valid_from", is_current, *BILLING_COLUMNS).alias("version"),
+    )
+    of_user = Window.partitionBy("user_id")
+    in_time = of_user.orderBy("day", F.isnull("version"))
+    held = (
+        union_all([versions, placed.select("user_id", "day").distinct()])
+        .withColumn("held", F.last("version", ignorenulls=True).over(in_time))
+        .withColumn("is_known", F.count("version").over(of_user) > 0)
+        .where(F.isnull("version") & F.col("is_known"))
+    )
+    # A struct equals another if both hold null, so undated orders find their user's row too.
+    on_day = F.struct("day").alias("on_day")
+    status = (
+        F.when(F.isnull("is_known"), "unknown_user")
+        .when(F.isnull("day"), "undated")
+        .when(F.isnull("held"), "too_early")
+        .otherwise("linked")
+    )
+    lookup = held.select("user_id", on_day, "held", "is_known")
+    return (
+        skew_join(placed.select("*", on_day), lookup, ["user_id", "on_day"], "left")
+        .withColumns({"status": status, "held": F.when(F.isnotnull("day"), F.col("held"))})
+        .withColumnRenamed("day", "order_date")
+        .select("order_id", "user_id", "order_date", "price_usd", "status", "held.*")
+    )
+
+
 def _latest_first() -> list[Column]:
     return [F.desc_nulls_last("extracted_at"), *map(F.asc_nulls_last, USER_ATTRIBUTES)]
 
@@ -97,3 +137,9 @@ def run_load_user_history(
     shop = Shop(spark, source_dir)
     history = account_history(shop.users, shop.table(USER_EXTRACTS))
     return Store(spark, output_dir).table("dim_user_history").replace(history)
+
+
+def run_link_orders_to_user_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tie each order to the customer version of its day, so past sales keep their address."""
+    shop = Shop(spark, source_dir)
+    return orders_with_history(shop.orders, account_history(shop.users, shop.table(USER_EXTRACTS)))

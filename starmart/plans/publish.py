@@ -1,21 +1,25 @@
-"""The two sets of business reports, each published in one run from one state of the sources.
+"""The sets of business reports, each published in one run from one state of the sources.
 
 Every report is a table of its own. Its files are named in the report's sort order.
 """
 
 from collections.abc import Mapping
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.frames import row_counts
+from starmart.operators.frames import row_counts, union_all
 from starmart.plans.runs import Builder, Run
-from starmart.quality.repairs import link_orders, without_orphans
+from starmart.quality.repairs import link_orders
+from starmart.quality.spellings import STANDARDIZED_USERS, standardized_users
 from starmart.reports.customers import (
     buyer_cities,
     daily_city_purchases,
     daily_purchases,
     region_sales_profit,
+    region_yearly_growth,
     top_spender_years,
     top_spenders_named,
 )
@@ -41,7 +45,16 @@ from starmart.reports.revenue import (
     yearly_revenue_change,
     yearly_revenue_growth,
 )
-from starmart.schemas import DIM_LANDING_PAGE, FACT_RETURNED_ITEMS, ITEMS, REFUNDS, SOURCE_TABLES
+from starmart.schemas import (
+    BILLING_COLUMNS,
+    DIM_LANDING_PAGE,
+    FACT_RETURNED_ITEMS,
+    ITEMS,
+    ORDERS,
+    REFUNDS,
+    SOURCE_TABLES,
+    USERS,
+)
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 from starmart.warehouse.item_facts import returned_items
@@ -50,6 +63,16 @@ from starmart.warehouse.pages import page_dimension
 SUMMARY = "published_reports"
 
 
+@dataclass(frozen=True)
+class WarehouseOptions:
+    """The months and the lengths of the rankings in the warehouse reports."""
+
+    return_month: str = "2022-06"
+    city_month: str = "2024-03"
+    top_products: int = 2
+    top_spenders: int = 5
+
+
 def run_publish_source_reports(
     spark: SparkSession,
     source_dir: str,
@@ -62,20 +85,18 @@ def run_publish_source_reports(
 ) -> DataFrame:
     """Publish the thirteen reports on the source tables under ``source_reports``.
 
-    The reports see the sources after both repairs: no orphan pageviews, and backfilled orders.
+    The reports answer as after both repairs: orphan pageviews count nowhere, and orders are
+    backfilled.
     """
     shop = Shop(spark, source_dir)
     state = shop.pin([spec for spec in SOURCE_TABLES if spec is not ITEMS])
     options = (refund_month, purchase_month, top_days, top_spenders)
     run = Run(Store(spark, output_dir).folder("source_reports"), SUMMARY, (state, options))
 
-    sessions, users = shop.sessions, shop.users
-    views, orders = without_orphans(shop.pageviews, sessions), shop.orders
+    orders, sessions, users = shop.orders, shop.sessions, shop.users
     linked = link_orders(orders, sessions)
     reports = {
-        "orders_by_page": partial(
-            orders_by_page, views, linked, sessions, keys_like=shop.pageviews
-        ),
+        "orders_by_page": partial(orders_by_page, shop.pageviews, linked, sessions),
         "orders_by_user_device": partial(orders_by_user_device, orders, sessions),
         "monthly_revenue": partial(monthly_revenue, orders),
         "yearly_revenue_growth": partial(yearly_revenue_growth, orders),
@@ -98,31 +119,79 @@ def run_publish_warehouse_reports(
     output_dir: str | None = None,
     *,
     warehouse_dir: str | None = None,
-    return_month: str = "2022-06",
-    city_month: str = "2024-03",
-    top_products: int = 2,
-    top_spenders: int = 5,
+    return_month: str = WarehouseOptions.return_month,
+    city_month: str = WarehouseOptions.city_month,
+    top_products: int = WarehouseOptions.top_products,
+    top_spenders: int = WarehouseOptions.top_spenders,
 ) -> DataFrame:
     """Publish the twelve reports on the warehouse under ``warehouse_reports``.
 
     Returns and pages are read from ``fact_returned_items`` and ``dim_landing_page`` as stored in
-    ``warehouse_dir``. Without one, the run first loads those two tables beside the reports.
+    ``warehouse_dir``; one that is missing there is loaded first. Without a warehouse, the run
+    loads both beside the reports.
     """
-    shop, output = Shop(spark, source_dir), Store(spark, output_dir).folder("warehouse_reports")
-    warehouse = Store(spark, warehouse_dir) if warehouse_dir else output
-    page_table, return_table = map(warehouse.table, (DIM_LANDING_PAGE, FACT_RETURNED_ITEMS))
-    state = shop.pin([spec for spec in SOURCE_TABLES if spec is not REFUNDS])
-    if warehouse_dir:
-        state += [(table.location, table.version()) for table in (page_table, return_table)]
-    run = Run(output, SUMMARY, (state, return_month, city_month, top_products, top_spenders))
-    if not warehouse_dir:
-        run.write_all(
-            {
-                DIM_LANDING_PAGE: partial(page_dimension, shop.pageviews, shop.sessions),
-                FACT_RETURNED_ITEMS: partial(returned_items, shop.items),
-            }
-        )
+    options = WarehouseOptions(return_month, city_month, top_products, top_spenders)
+    shop, output = Shop(spark, source_dir), Store(spark, output_dir)
+    warehouse = Store(spark, warehouse_dir) if warehouse_dir else None
+    return publish_warehouse_reports(shop, warehouse, output, options)
+
+
+def run_publish_region_reports(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    purchase_month: str = "2021-03",
+    city_month: str = "2024-03",
+) -> DataFrame:
+    """Publish the four place reports under ``region_reports``, merging a place's spellings.
 
+    The standardized users are written first and read back. Returns the rows of all four reports.
+    """
+    shop = Shop(spark, source_dir)
+    inputs = (shop.pin([ORDERS, USERS]), purchase_month, city_month)
+    run = Run(Store(spark, output_dir).folder("region_reports"), SUMMARY, inputs)
+    (users,) = run.write_all({STANDARDIZED_USERS: partial(standardized_users, shop.users)}).values()
+    reports = run.write_all(
+        {
+            "region_sales_profit": partial(region_sales_profit, shop.orders, users),
+            "region_yearly_growth": partial(region_yearly_growth, shop.orders, users),
+            "daily_city_purchases": partial(
+                daily_city_purchases, shop.orders, users, purchase_month
+            ),
+            "buyer_cities": partial(buyer_cities, shop.orders, users, city_month),
+        }
+    )
+    run.finish(row_counts(reports, "report_name"))
+    rows = union_all(rows.withColumn("report_name", F.lit(name)) for name, rows in reports.items())
+    key = ["report_name", *BILLING_COLUMNS, "year", "purchase_date"]
+    return rows.select(*key, *rows.drop(*key).columns)
+
+
+def publish_warehouse_reports(
+    shop: Shop,
+    warehouse: Store | None,
+    output: Store,
+    options: WarehouseOptions = WarehouseOptions(),
+) -> DataFrame:
+    """Write the twelve warehouse reports, and return their sizes."""
+    output = output.folder("warehouse_reports")
+    needed = {
+        DIM_LANDING_PAGE: partial(page_dimension, shop.pageviews, shop.sessions),
+        FACT_RETURNED_ITEMS: partial(returned_items, shop.items),
+    }
+    page_table, return_table = tables = [(warehouse or output).table(spec) for spec in needed]
+    state = shop.pin([spec for spec in SOURCE_TABLES if spec is not REFUNDS])
+    if warehouse:
+        for table, contents in zip(tables, needed.values()):
+            if not table.exists():
+                table.replace(contents())
+            state.append((table.location, table.version()))
+    run = Run(output, SUMMARY, (state, options))
+    if not warehouse:
+        run.write_all(needed)
+
+    return_month, city_month, top_products, top_spenders = astuple(options)
     orders, sessions, users, products = shop.orders, shop.sessions, shop.users, shop.products
     linked = link_orders(orders, sessions)
     returns, monthly_returns = return_table.read(), return_table.read(return_month)

@@ -1,6 +1,6 @@
 """The shop's source tables and deliveries, read from one folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,16 @@ class Shop:
         self.spark = spark
         self._store = Store(spark, str(source_dir))
         self._tables: dict[str, DataFrame] = {}
+        self._replaced: dict[str, list[str]] = {}
+
+    def with_tables(self, replacements: Mapping[TableSpec, DataFrame]) -> "Shop":
+        """The same shop, but with other rows for some of its tables."""
+        shop = Shop(self.spark, self._store.location)
+        shop._tables, shop._replaced = dict(self._tables), dict(self._replaced)
+        for spec, rows in replacements.items():
+            shop._tables[spec.name] = rows.select(*spec.columns)
+            shop._replaced[spec.name] = sorted(rows.inputFiles())
+        return shop
 
     def table(self, spec: TableSpec) -> DataFrame:
         """A table with its declared columns and types."""
@@ -52,7 +62,7 @@ class Shop:
             self.table(spec)
             landed = self._store.table(spec)
             version = landed.version() or files.describe(self.spark, self._export(spec))
-            state.append((landed.location, version))
+            state.append((landed.location, version, self._replaced.get(spec.name)))
         return state
 
     def _export(self, spec: TableSpec) -> str:

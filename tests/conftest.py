@@ -9,6 +9,7 @@ from starmart.session import build_session, temporary_settings
 from starmart.sinks.tables import Store
 from tests.messy_shop import messy_shop
 from tests.support import LARGE_TABLE_SETTINGS, write_shop
+from tests.tiny_shop import TINY_SHOP
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +62,11 @@ def messy_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("messy"), messy_shop(seed=1))
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("tiny"), TINY_SHOP)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"), {})
