@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.corpus import one_row_per_id, read_table
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.language import document_evidence, keep_identified
-from starmart.llm.language_profiles import fit_language_profiles
+from starmart.llm.language_profiles import UNDETERMINED, fit_language_profiles
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.personal_data import mask_personal_data
@@ -24,10 +24,13 @@ END_ID = 0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not confidently in a language that the corpus declares.
 
-    Null, empty and letterless texts go. A null ``lang`` or ``source`` is merely no evidence, but
-    if no document declares a language, none can be identified.
+    Null, empty and letterless texts go. A null ``lang`` or ``source`` is merely no evidence. If
+    no document declares a language, there is nothing to judge by and all stay.
     """
-    return keep_identified(docs, fit_language_profiles(document_evidence(docs)))
+    profiles = fit_language_profiles(document_evidence(docs))
+    if profiles.languages == (UNDETERMINED,):
+        return one_row_per_id(docs)
+    return keep_identified(docs, profiles)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from starmart.llm.tasks import map_texts
 from starmart.operators.joins import skew_join
 from starmart.sinks.scratch import Scratch
 
-MIN_CONFIDENCE = 0.8
+MIN_CONFIDENCE = 0.99
 # How many times likelier a declaration, or a country suffix, is under its own language.
 DECLARED_ODDS = 20.0
 SUFFIX_ODDS = 5.0

@@ -20,8 +20,8 @@ MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
 _GRAM_BYTES = 4
-# The share of each profile that is spread evenly, so that no gram is impossible.
-_NOISE = 0.02
+# The least share of each profile that is spread evenly, so that no gram is impossible.
+_MIN_NOISE = 0.02
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,10 @@ def fit_language_profiles(examples: DataFrame) -> LanguageProfiles:
     counts = np.zeros((len(languages), _BUCKETS))
     counts.flat[cell.to_numpy()] = total.to_numpy()
     counts[~counts.any(axis=1)] = 1
-    shares = (1 - _NOISE) * counts / counts.sum(axis=1, keepdims=True) + _NOISE / _BUCKETS
+    grams, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
+    # By the Witten-Bell rule, a profile from little text expects more grams that it has not seen.
+    noise = np.maximum(kinds / (kinds + grams), _MIN_NOISE)
+    shares = (1 - noise) * counts / grams + noise / _BUCKETS
     return LanguageProfiles(languages, np.log(shares).astype(np.float32))
 
 

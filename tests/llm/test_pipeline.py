@@ -40,5 +40,10 @@ def test_only_clean_masked_documents_are_packed(spark, tmp_path, pick, plain_ids
     assert packed == {doc_id: [*plain_ids(text), 0] for doc_id, text in expected.items()}
 
 
+def test_without_any_declared_language_no_document_is_rejected(spark):
+    given = documents(spark, [(1, "some words"), (2, None)])
+    assert corpus_pipeline.keep_known_languages(spark, given, "").count() == 2
+
+
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
