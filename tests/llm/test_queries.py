@@ -2,7 +2,9 @@
 
 import hashlib
 import zlib
+from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +13,8 @@ from starmart.cli import build_parser
 from starmart.jobs import jobs_of
 from starmart.llm import queries
 from tests.llm.corpora import by_id
-from tests.llm.test_decontamination import plain_report
 from tests.llm.test_personal_data import plain_spans
+from tests.support import bag
 
 
 def column(source_dir, table, name):
@@ -66,14 +68,28 @@ def test_token_checksums_are_those_of_the_plain_ids(spark, small_dir, plain_ids)
         assert piece.ids_crc32 == crc32([*ids[piece.doc_id], 0][piece.start :][: piece.length])
 
 
-def test_span_and_item_checksums_are_those_of_the_plain_searches(spark, small_dir):
-    items = column(small_dir, "benchmark", "text").items()
+def test_span_checksums_are_those_of_the_plain_search(spark, small_dir):
     private = by_id(queries.run_personal_data(spark, small_dir))
-    leaked = by_id(queries.run_contamination(spark, small_dir))
     for n, text in column(small_dir, "documents", "text").items():
-        assert private[n].base_sha256 == sha256("%s:%d:%d" % span for span in plain_spans(text))
-        words, hit, met, contaminated = plain_report(text, items)
-        assert leaked[n] == (n, words, hit, len(met), sha256(sorted(map(str, met))), contaminated)
+        spans = plain_spans(text)
+        assert private[n].base_sha256 == sha256(":".join(map(str, span)) for span in spans)
+        assert sum(private[n][1:5]) == len(spans)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql_file"),
+    [
+        (queries.run_contamination, "contamination.sql"),
+        (queries.run_near_duplicates, "near_duplicate_groups.sql"),
+    ],
+)
+def test_job_matches_its_sql(spark, sample_dir, job, sql_file):
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(Path(queries.__file__).with_name(sql_file).read_text("utf-8"))
+        result = job(spark, sample_dir)
+        assert (result.columns, bag(result)) == (expected.columns, bag(expected.fetchall()))
 
 
 def test_every_job_has_a_command():
