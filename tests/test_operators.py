@@ -13,7 +13,7 @@ from starmart.operators.changes import apply_changes, diff
 from starmart.operators.components import connected_components
 from starmart.operators.frames import first_per_key, first_rows
 from starmart.operators.joins import fan_out_join, hot_values, lookup_join, skew_join
-from starmart.operators.keys import flag_orphans, require_key, require_parents
+from starmart.operators.keys import flag_orphans, named_by, require_key, require_parents
 from starmart.operators.numbering import with_consecutive_ids, with_surrogate_ids
 from starmart.operators.pairs import co_occurrence
 from starmart.operators.sizes import is_broadcast_by_spark, reads_little
@@ -64,11 +64,14 @@ def test_hot_values_are_the_heavy_ones(spark, large_table_plans):
     assert hot_values(rows, F.col("key")) == {1: 2, None: 1}
 
 
-def test_more_than_a_thousand_hot_keys_are_all_split(spark):
+def test_more_than_a_thousand_hot_keys_are_all_split(spark, large_table_plans):
     rows = spark.range(0, 1_200 * 20, numPartitions=2).select((F.col("id") % 1_200).alias("key"))
     settings = {"spark.sql.shuffle.partitions": "600", "spark.starmart.hotKeyRows": "3"}
     with temporary_settings(spark, settings):
         assert hot_values(rows, F.col("key")) == dict.fromkeys(range(1_200), 2)
+        sizes = task_sizes(skew_join(rows, spark.range(1_200).toDF("key"), "key"))
+    assert sum(sizes) == 24_000
+    assert max(sizes) < 4 * 24_000 / 600
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("5", True), ("4", False)])
@@ -79,6 +82,14 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, large_table_plans, li
     assert bag(joined) == bag([(5,), (6,), (7,), (8,)])
 
 
+def test_a_fixed_table_is_cut_down_to_a_batch_without_being_shuffled(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        named = named_by(frame(spark, "id bigint", [(3,), (3,), (None,)]), spark.range(999), "id")
+        above_the_table, _ = physical_plan(named).split("Range")
+    assert "Exchange" not in above_the_table
+    assert rows_of(named) == [(3,)]
+
+
 def test_estimating_a_size_leaves_a_cached_frame_cached(spark):
     with cached(spark.range(9)) as rows:
         assert is_broadcast_by_spark(rows) and not reads_little(spark.range(10**9))
@@ -224,3 +235,10 @@ def test_co_occurrence_across_blocks_and_signs(spark, pick):
         expected.update(combinations_with_replacement(basket, 2))
     counts = co_occurrence(frame(spark, "basket int, member bigint", rows), "basket", "member")
     assert {(a, b): groups for a, b, groups in rows_of(counts)} == expected
+
+
+def test_a_basket_with_many_far_apart_members_is_split(spark, large_table_plans):
+    rows = spark.range(200).select(F.lit(1).alias("basket"), (F.col("id") * 999).alias("member"))
+    counts = co_occurrence(rows, "basket", "member")
+    assert "_cell" in physical_plan(counts)
+    assert bag(counts.select("groups")) == {(1,): 200 * 201 // 2}
