@@ -21,7 +21,7 @@ PATH_DIGITS = 4
 LEAF_SIZE = 8
 
 SIGNATURES = "size long, digest binary, regions array<long>, paths array<int>"
-NEIGHBOURS = "doc_id long, other long, region long, weight double, crowded boolean"
+NEIGHBOURS = "doc_id long, other long, region long, weight double"
 
 _DIGITS = REGION_DIGITS + PATH_DIGITS
 _SHINGLES_PER_STEP = 512
@@ -72,7 +72,7 @@ def neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[Colu
     those, and with the next label of its region, unless their sizes rule a link out. A pair has
     the larger id first and the length of the common prefix as its ``weight``.
 
-    A region that needs no descent has all its pairs reported. Any other is ``crowded``, and so
+    A region that needs no descent has all its pairs reported. Any other is crowded, and so
     are the first and last of a batch, which may go on in another. Their members are reported
     with ``other`` equal to ``doc_id``, and a ``weight`` that grows with the company they keep.
     """
@@ -85,14 +85,14 @@ def neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[Colu
         leaf_depth = REGION_DIGITS + sum(sizes > LEAF_SIZE for sizes in company)
         crowded = (leaf_depth > REGION_DIGITS) | np.isin(region, region[[0, -1]])
         centrality = np.log(company).sum(axis=0)
-        yield ids[crowded], ids[crowded], region[crowded], centrality[crowded], crowded[crowded]
+        yield ids[crowded], ids[crowded], region[crowded], centrality[crowded]
 
         for gap in range(1, min(LEAF_SIZE, len(ids))):
             left = np.flatnonzero(common >= (REGION_DIGITS if gap == 1 else leaf_depth[:-gap]))
             smaller, larger = np.sort([size[left], size[left + gap]], axis=0)
             left = left[100 * smaller >= percent * larger]
             low, high = np.sort([ids[left], ids[left + gap]], axis=0)
-            yield high, low, region[left], common[left].astype(float), crowded[left]
+            yield high, low, region[left], common[left].astype(float)
             common = np.minimum(common[1:], common[:-1])
 
 

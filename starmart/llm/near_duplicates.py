@@ -5,8 +5,9 @@
    tasks. Neighbours with long common prefixes become candidates.
 3. Each document first tries its nearest neighbour and the hub of its crowds. That joins a large
    family of near copies with two comparisons per member.
-4. All other candidates are tried if their ends are still apart. Crowded regions have more pairs
-   than the forest lists, so an exact search looks for the links that are left between groups.
+4. All other candidates are tried if their ends are still apart.
+5. Crowded regions have more pairs than the forest lists, so an exact search looks for the links
+   that are left between their groups.
 
 Every link is confirmed on the full sets. A link is missed only if its ends share a region in no
 tree: at a similarity of 0.75 and 32 trees five in a million, and at 0.8 five in a hundred million.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import lsh_forest
 from starmart.llm.corpus import one_row_per_id, without_documents
+from starmart.llm.crowds import pairs_between_groups, shared_by_groups
 from starmart.llm.tasks import map_batches, map_texts
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join, skew_join
@@ -107,17 +109,28 @@ def _walk(signed: DataFrame, percent: int) -> DataFrame:
 
 def _link(found: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` of every document that is linked to one with a smaller id."""
+
+    def extended(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+        candidates = scratch.write(candidates.distinct())
+        if candidates.isEmpty():
+            return groups
+        links = scratch.write(_confirmed(candidates, sets, percent))
+        return groups if links.isEmpty() else connected_components(groups.union(links))
+
     pairs, crowds = found.where("doc_id != other"), found.where("doc_id = other").drop("other")
-    likely = scratch.write(_favourites(pairs).union(_favourites(_hubs(crowds))).distinct())
+    hubs = scratch.write(_hubs(crowds))
+    votes = lookup_join(crowds.drop("weight"), hubs, "region").where("doc_id != other")
+    likely = scratch.write(_favourites(pairs).union(_favourites(votes)))
     groups = connected_components(_confirmed(likely, sets, percent))
 
-    listed = pairs.where(~F.col("crowded")).select("doc_id", "other")
-    listed = _with_group(_with_group(listed, groups), groups, "other", "other_group")
-    suspects = scratch.write(_in_mixed_regions(_with_group(crowds, groups)))
-    unlisted = _links_between_groups(lookup_join(sets, suspects, "doc_id"), percent, scratch)
-    apart = listed.where("group != other_group").select("doc_id", "other")
-    late = scratch.write(_confirmed(scratch.write(apart.union(unlisted).distinct()), sets, percent))
-    return groups if late.isEmpty() else connected_components(groups.union(late))
+    listed = _with_group(_with_group(pairs, groups), groups, "other", "other_group")
+    groups = extended(groups, listed.where("group != other_group").select("doc_id", "other"))
+
+    crowds = _with_group(crowds, groups)
+    mixed = lookup_join(crowds, scratch.write(shared_by_groups(crowds, "region")), "region")
+    suspects = scratch.write(mixed.select("doc_id", "group").distinct())
+    unlisted = pairs_between_groups(lookup_join(sets, suspects, "doc_id"), percent, scratch)
+    return extended(groups, unlisted)
 
 
 def _favourites(votes: DataFrame) -> DataFrame:
@@ -128,14 +141,13 @@ def _favourites(votes: DataFrame) -> DataFrame:
 
 
 def _hubs(crowds: DataFrame) -> DataFrame:
-    """A vote from each member of a crowded region for its most central member.
+    """Each crowded region's most central member as ``other``, with its ``weight``.
 
     The text that a family of near copies was made from keeps the most company in the trees.
     """
     central = crowds.withColumn("weight", F.sum("weight").over(Window.partitionBy("doc_id")))
     hub = F.max(F.struct("weight", F.col("doc_id").alias("other")))
-    hubs = central.groupBy("region").agg(hub.alias("hub")).select("region", "hub.*")
-    return skew_join(crowds.drop("weight"), hubs, "region").where("doc_id != other")
+    return central.groupBy("region").agg(hub.alias("hub")).select("region", "hub.*")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,51 +168,3 @@ def _with_group(
 ) -> DataFrame:
     joined = lookup_join(rows, groups.toDF(end, name), end, "left")
     return joined.withColumn(name, F.coalesce(name, end))
-
-
-def _in_mixed_regions(crowds: DataFrame) -> DataFrame:
-    mixed = _shared_by_groups(crowds, "region")
-    return skew_join(crowds, mixed, "region", "left_semi").select("doc_id", "group").distinct()
-
-
-def _shared_by_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that occur in more than one group, with their ``count`` of rows."""
-    is_shared = F.min("group") != F.max("group")
-    counted = rows.groupBy(key).agg(F.count("*").alias("count"), is_shared.alias("is_shared"))
-    return counted.where("is_shared").drop("is_shared")
-
-
-def _links_between_groups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs from different groups, among which are all that are similar enough.
-
-    Take the rarest shingle that two sets share. Their overlap is at most the number of shingles
-    that each has left from there on, which bounds the size of a partner: its ``reach``. A shingle
-    is matched only where both sizes are within the other's reach. This is tested against each
-    group as a whole first, so boilerplate and near misses of a large family list no pairs.
-    """
-    entries = sets.select(
-        "doc_id", "group", F.size("set").alias("size"), F.explode("set").alias("shingle")
-    )
-    shared = scratch.write(_shared_by_groups(entries, "shingle"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
-    left = F.row_number().over(commonest_first).cast("long")
-    openings = scratch.write(
-        lookup_join(entries, shared, "shingle")
-        .withColumn("reach", F.floor((100 + percent) * left / percent) - F.col("size"))
-        .where(100 * F.col("reach") >= percent * F.col("size").cast("long"))
-        .select("shingle", "group", "doc_id", "size", "reach")
-    )
-    smaller = openings.where("reach >= size").toDF(
-        "shingle", "other_group", "other", "other_size", "other_reach"
-    )
-    whole_groups = smaller.groupBy("shingle", "other_group").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    may_link = "group != other_group and other_size <= least(size, reach) and size <= other_reach"
-    hopeful = scratch.write(
-        skew_join(openings, whole_groups, "shingle")
-        .where(may_link)
-        .drop("other_size", "other_reach")
-    )
-    pairs = skew_join(hopeful, smaller, ["shingle", "other_group"]).where(may_link)
-    return pairs.select(F.greatest("doc_id", "other"), F.least("doc_id", "other"))

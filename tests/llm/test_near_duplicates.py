@@ -3,9 +3,11 @@
 import re
 from itertools import combinations
 
+from starmart.llm.crowds import pairs_between_groups
 from starmart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from starmart.sinks.scratch import Scratch
 from tests.llm.corpora import documents, words
-from tests.support import bag, rows_of
+from tests.support import bag, frame, rows_of
 
 
 def plain_groups(texts):
@@ -51,6 +53,11 @@ def test_links_hidden_in_a_crowd_that_shares_boilerplate(spark, large_table_plan
     assert_plain_groups(spark, pick, [" ".join(text) for text in texts])
 
 
+def test_a_crowd_of_variants_just_below_the_threshold_without_their_original(spark, pick):
+    original = words(pick, 60)
+    assert_plain_groups(spark, pick, [edited(pick, original, 2) for _ in range(700)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A b", "en"), (2, "A b", "en"), (None, "c"), (4, "a b"), (4, "z"), (5,)]
     given = documents(spark, rows)
@@ -59,5 +66,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept.select("doc_id", "text")) == bag([(2, "A b"), (4, "z"), (5, None)])
 
 
+def test_the_exact_search_alone_proposes_every_link_between_groups(spark, large_table_plans, pick):
+    universe = [pick.getrandbits(63) for _ in range(24)]
+    sets = [set(pick.sample(universe, pick.randrange(12, 22))) for _ in range(120)]
+    groups = [0 if n < 50 else n // 3 for n in range(120)]
+    given = frame(spark, "doc_id long, group long, set array<long>", zip(range(120), groups, sets))
+    assert set(rows_of(pairs_between_groups(given, 75, Scratch("crowd")))) >= {
+        (b, a)
+        for a, b in combinations(range(120), 2)
+        if groups[a] != groups[b] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    }
+
+
 def test_no_documents_give_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
