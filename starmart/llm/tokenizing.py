@@ -11,8 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starmart.llm.arrays import binaries_of, bytes_of, offsets_of
+from starmart.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of
 
 Encode = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
 
@@ -21,6 +22,7 @@ BLOCK_BYTES = 2**22
 
 _CACHE_BYTES = 2**25
 _WORDS_PER_CALL = 4096
+_WORDS_PER_RUN = 64
 
 # The bytes that a white space character can start with in UTF-8.
 _SPACE_STARTS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -61,17 +63,14 @@ class _CachingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._starts_word = _word_starts(json.loads(definition))
+        self._id_bytes = _id_bytes(self._tokenizer)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that separate the texts."""
         data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
-        # What follows a text's last byte belongs to the next text.
-        is_cut[offsets[1:] - 1] = False
+        is_cut = self._safe_cuts(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries_of(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
@@ -79,6 +78,14 @@ class _CachingEncoder:
         before_word = offsets_of(ids.value_lengths().to_numpy())
         return ids.flatten().to_numpy(), before_word[np.searchsorted(cuts, offsets)]
 
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        # What follows a text's last byte belongs to the next text.
+        is_cut[offsets[1:] - 1] = False
+        return is_cut
+
     def _ids_of(self, words: pa.StringArray) -> pa.ListArray:
         asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked >= 0)
@@ -97,8 +104,17 @@ class _CachingEncoder:
         return found
 
     def _tokenize(self, words: pa.StringArray) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        """Encode words in runs that are joined at safe cuts, and part the ids by their bytes."""
+        data, offsets = bytes_of(words)
+        ends_run = ~self._safe_cuts(data, offsets)[offsets]
+        ends_run[::_WORDS_PER_RUN] = True
+        runs = binaries_of(data, np.diff(offsets[ends_run])).view(pa.string())
+        encodings = self._tokenizer.encode_batch_fast(runs.to_pylist(), add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        if len(runs) == len(words):
+            return ids
+        id_offsets = offsets_of(self._id_bytes[ids.values])
+        return lists_of(ids.values, np.diff(np.searchsorted(id_offsets, offsets)))
 
 
 @lru_cache(maxsize=1)
@@ -106,6 +122,16 @@ def _encoder(definition: str) -> _CachingEncoder:
     return _CachingEncoder(definition)
 
 
+def _id_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
 def _word_starts(definition: dict) -> np.ndarray:
     """For each byte, whether a text may be cut before a space that this byte follows.
 
@@ -116,13 +142,15 @@ def _word_starts(definition: dict) -> np.ndarray:
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in definition["added_tokens"]
