@@ -11,6 +11,7 @@ of them are split, and each gets only as many salts as its size needs.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -56,23 +57,28 @@ def skew_join(
     hot = hot_values(searched, digest)
     if not hot:
         return rows.join(lookup, key, how)
-    spread = _with_salts(rows, digest, hot).withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), "_salts")
-    )
-    repeated = _with_salts(lookup, digest, hot).withColumn("_salt", _each_below("_salts"))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+    salts = _salt_count(digest, hot)
+    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = lookup.withColumn("_salt", _each_below(salts))
+    return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    count_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``lookup`` of short, fixed-width rows, which is counted first.
+    """Join ``rows`` to a ``lookup`` of short, fixed-width rows, which is counted first.
 
     Up to ``spark.starmart.broadcastRows`` rows it is broadcast, which keeps wide ``rows`` out of
-    a shuffle. A longer one takes ``skew_join``.
+    a shuffle. A longer one takes ``skew_join``. The lookup should be stored, unless
+    ``count_like`` is a cheaper frame with at least as many rows.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if lookup.count() <= limit:
+    if (count_like or lookup).count() <= limit:
         return rows.join(F.broadcast(lookup), on, how)
     return skew_join(rows, lookup, on, how)
 
@@ -89,11 +95,13 @@ def fan_out_join(
 ) -> DataFrame:
     """Left-join parents to all their children, dealing out the joined rows evenly.
 
-    Both sides are counted per key, once. A key is hot by the product of its counts, and its
-    parents and children are then cut into a grid by hashes of their ids. The cells of all grids
-    go to the shuffle partitions in turn. ``parents_like`` and ``children_like`` are cheaper
-    frames to count; the latter must not hold any key that ``children`` lacks.
+    Unless both sides are small, they are counted per key, once. A key is hot by the product of
+    its counts, and its parents and children are then cut into a grid by hashes of their ids. The
+    cells of all grids go to the shuffle partitions in turn. ``parents_like`` and
+    ``children_like`` are cheaper frames to count; the latter holds no key that ``children`` lacks.
     """
+    if is_broadcast_by_spark(children) and reads_little(parents_like or parents):
+        return parents.join(children, on, "left")
     children = children.where(F.isnotnull(on))
     digest = _digest(parents, [on])
     grids = _grids(
@@ -118,8 +126,9 @@ def fan_out_join(
             .repartitionById(partitions, "_partition")
         )
 
-    left = dealt(parents, F.pmod(F.xxhash64(*parent_id), "_height"), _each_below("_width"))
-    right = dealt(children, _each_below("_height"), F.pmod(F.xxhash64(*child_id), "_width"))
+    height, width = F.col("_height"), F.col("_width")
+    left = dealt(parents, F.pmod(F.xxhash64(*parent_id), height), _each_below(width))
+    right = dealt(children, _each_below(height), F.pmod(F.xxhash64(*child_id), width))
     joined = left.join(right.withColumn("_met", F.lit(True)), [on, "_cell", "_partition"], "left")
     # A parent with many children is not childless just because one of its copies met none.
     has_copies = digest.isin([grid["_digest"] for grid in grids if grid["_width"] > 1])
@@ -174,15 +183,17 @@ def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
 
 
-def _with_salts(rows: DataFrame, digest: Column, hot: Mapping[int, int]) -> DataFrame:
-    table = pa.table({"_digest": pa.array(hot, pa.int64()), "_salts": list(hot.values())})
-    salts = F.broadcast(rows.sparkSession.createDataFrame(table))
-    joined = rows.join(salts, digest == F.col("_digest"), "left")
-    return joined.drop("_digest").fillna({"_salts": 1})
+def _salt_count(digest: Column, hot: Mapping[int, int]) -> Column:
+    """Each key's pieces, rounded up to a power of two so that a few set look-ups find them."""
+    by_count = defaultdict(list)
+    for value, pieces in hot.items():
+        by_count[2 ** (pieces - 1).bit_length()].append(value)
+    counts = [F.when(digest.isin(values), count) for count, values in by_count.items()]
+    return F.coalesce(*counts, F.lit(1))
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _hot_key_rows(spark: SparkSession) -> int:

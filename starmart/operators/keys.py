@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
 from starmart.operators.joins import lookup_join, skew_join
+from starmart.schemas import ID
 
 _EXAMPLES_IN_ERROR = 3
 
@@ -34,9 +35,19 @@ def require_no_rows(offenders: DataFrame, message: str) -> None:
 
 def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Fail if the key is null or repeated in any row."""
+    if [rows.schema[name].dataType for name in key] == [ID] and _are_unique_ids(rows, *key):
+        return
     require_no_rows(key_violations(rows, key), f"{table_name} breaks its key {list(key)}")
 
 
+def _are_unique_ids(rows: DataFrame, column: str) -> bool:
+    """Ids set bits in 64-bit words, so a run of neighbours is grouped as one row."""
+    bit = F.call_function("shiftleft", F.lit(1).cast(ID), F.col(column).bitwiseAND(63).cast("int"))
+    words = rows.groupBy(F.shiftright(column, 6))
+    is_sound = F.count("*").eqNullSafe(F.bit_count(F.bit_or(bit)))
+    return not words.agg(is_sound.alias("is_sound")).where("not is_sound").count()
+
+
 def key_usage(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """One row per key value of a child table, with its ``child_rows`` and ``has_parent``.
 
@@ -73,11 +84,9 @@ def named_by(few: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup_join(table, few.select(key).distinct(), key, "left_semi")
 
 
-def flag_orphans(
-    children: DataFrame, parents: DataFrame, key: str, *, keys_like: DataFrame | None = None
-) -> DataFrame:
+def flag_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Add ``is_orphan``: the row's key is not null, and is not the unique key of any parent."""
     known = parents.select(key, F.lit(True).alias("_known"))
-    joined = skew_join(children, known, key, "left", keys_like=keys_like)
+    joined = skew_join(children, known, key, "left")
     is_orphan = F.col(key).isNotNull() & F.col("_known").isNull()
     return joined.select(*children.columns, is_orphan.alias("is_orphan"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup_join
-from starmart.sinks.scratch import Scratch
 
 # A 64-bit key is cut into prefixes: the first holds at most 2**16 keys, and each later one at
 # most 2**24 of the prefixes before it.
@@ -39,7 +38,7 @@ def with_surrogate_ids(
     spans = (rows if keys_within is None else keys_within).groupBy(block.alias("_at"))
     spans = spans.agg(F.min(key).alias("_low"), (F.max(key) - F.min(key) + 1).alias("_size"))
     placed = _with_rows_before(spans, _PREFIX_SHIFTS[1:]).select("_at", "_low", "_before")
-    moved = lookup_join(rows.withColumn("_at", block), Scratch("id-blocks").write(placed), "_at")
+    moved = lookup_join(rows.withColumn("_at", block), placed, "_at", count_like=spans)
     new_id = key - F.col("_low") + F.col("_before") + (after + 1)
     return moved.select(new_id.alias(id_column), *rows.columns)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.changes import as_upserts
 from starmart.operators.joins import lookup_join, skew_join
-from starmart.operators.keys import require_parents, unknown_keys
+from starmart.operators.keys import flag_orphans, require_parents, unknown_keys
+from starmart.operators.sizes import is_broadcast_by_spark
 from starmart.operators.validation import with_missing_columns
 from starmart.quality.audits import orphan_session_ids
 from starmart.schemas import ORDERS, PAGEVIEWS, SESSION
@@ -18,9 +19,11 @@ from starmart.sources.shop import Shop
 def without_orphans(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """The pageviews whose session is null or known.
 
-    The unknown ids are found from the key columns alone. They are far fewer than the sessions,
-    so whole rows are only shuffled if even they are too many to broadcast.
+    Unless the session ids are few enough to broadcast, the unknown ones are first found from the
+    key columns alone. Those are far fewer, so whole rows seldom have to be shuffled.
     """
+    if is_broadcast_by_spark(sessions.select(SESSION)):
+        return flag_orphans(pageviews, sessions, SESSION).where("not is_orphan").drop("is_orphan")
     unknown = Scratch("orphan-ids").write(unknown_keys(pageviews, sessions, SESSION))
     return lookup_join(pageviews, unknown, SESSION, "left_anti").select(*pageviews.columns)
 

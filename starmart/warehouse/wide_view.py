@@ -7,7 +7,6 @@ from starmart.operators.frames import one_per_key
 from starmart.operators.joins import fan_out_join, skew_join
 from starmart.quality.repairs import link_orders
 from starmart.schemas import PAGEVIEW, SESSION, USER_ATTRIBUTES
-from starmart.sinks.scratch import Scratch
 from starmart.sources.shop import Shop
 
 ITEM = "order_item_id"
@@ -34,8 +33,7 @@ def order_wide_view(shop: Shop) -> DataFrame:
 
     An order gives one row for every combination of its session's pageviews and its items, so
     its amounts must not be summed over this view. The lookups come first and the two fan-outs
-    last. The order lines are written in between, so that the fan-out by pageviews can be sized
-    from their true counts; the rows that it multiplies are never shuffled.
+    last, so the rows that the pageviews multiply are never shuffled.
     """
     products = one_per_key(shop.products, "product_id", "product_name", "created_at").toDF(
         "primary_product_id", "product_name", "product_created_date"
@@ -57,7 +55,7 @@ def order_wide_view(shop: Shop) -> DataFrame:
         wide, items, "order_id", parent_id=["order_id"], child_id=[ITEM], parents_like=shop.orders
     )
     wide = fan_out_join(
-        Scratch("order-lines").write(wide),
+        wide,
         views,
         SESSION,
         parent_id=["order_id", ITEM],

@@ -1,6 +1,7 @@
 """Helpers to build small tables, and to compare results with SQL run by DuckDB."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -123,18 +124,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> list[str]:
+    """For each shuffle of the plan, the columns that it moves, as text."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
+    return re.findall(r"\) Exchange\nInput (.*)", plan)
+
+
 def task_sizes(result: DataFrame) -> list[int]:
     """The number of rows that each task of a result gives, if any."""
     return [size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())]
 
 
 @contextmanager
-def written_plans() -> Iterator[list[str]]:
-    """Collect the physical plan of every frame that a block writes as Parquet."""
+def written_plans(describe: Callable[[DataFrame], object] = physical_plan) -> Iterator[list]:
+    """Describe the plan of every frame that a block writes as Parquet."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append(physical_plan(writer._df))
+        plans.append(describe(writer._df))
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", recording):

@@ -21,7 +21,7 @@ from starmart.operators.timeline import first_and_last_in_range, with_next_value
 from starmart.session import temporary_settings
 from starmart.sinks.scratch import cached
 from tests.messy_shop import LARGEST_ID, SMALLEST_ID
-from tests.support import bag, frame, physical_plan, rows_of, task_sizes
+from tests.support import bag, frame, physical_plan, rows_of, shuffled_columns, task_sizes
 
 KEYS = [1] * 6 + [None] * 3 + [2, 2, *range(3, 30)]
 
@@ -120,9 +120,10 @@ def test_consecutive_ids_follow_the_key_however_it_is_spread(spark, pick, partit
 
 
 def test_surrogate_ids_start_after_the_stored_ones_and_need_no_shuffle(spark):
-    numbered = with_surrogate_ids(frame(spark, "key int", [(-2,), (5,), (0,)]), "id", "key", 10)
-    assert rows_of(numbered) == [(11, -2), (17, 5), (12, 0)]
-    assert "Exchange hashpartitioning" not in physical_plan(numbered)
+    rows = frame(spark, "key int, payload string", [(-2, "a"), (5, "b"), (0, "c")])
+    numbered = with_surrogate_ids(rows, "id", "key", 10)
+    assert "payload" not in "".join(shuffled_columns(numbered))
+    assert rows_of(numbered) == [(11, -2, "a"), (17, 5, "b"), (12, 0, "c")]
 
 
 def test_a_distant_key_changes_no_other_surrogate_id(spark):

@@ -21,12 +21,13 @@ from tests.support import (
     frame,
     rows_of,
     run_with_stops,
+    shuffled_columns,
     task_sizes,
     write_shop,
     written_plans,
 )
 
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 OLD_PURCHASES = "order_id int, product_id string, items_purchased int, order_date date"
 
 
@@ -191,16 +192,15 @@ def test_the_audit_of_a_restarted_append_is_true(load, store, after_commit):
 
 
 def test_whole_pageviews_are_shuffled_once_on_their_way_to_the_dimension(spark, messy_dir):
-    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST), written_plans() as plans:
+    with temporary_settings(spark, NO_AUTO_BROADCAST), written_plans(shuffled_columns) as plans:
         pages.run_load_dim_landing_page(spark, messy_dir)
-    (with_urls,) = [plan for plan in plans if "pageview_url" in plan]
-    assert with_urls.count("Exchange hashpartitioning") == 1
+    assert sum("pageview_url" in columns for shuffles in plans for columns in shuffles) == 1
 
 
 def test_a_refresh_of_one_day_reads_only_that_part_of_the_fact(spark, load):
     orders = [(1, "2021-05-01", 10), (2, "2024-06-01", 10)]
     tables = {ORDERS: orders, ITEMS: [(n, n, 5, 2, 1, day) for n, day, _ in orders]}
-    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST), written_plans() as plans:
+    with temporary_settings(spark, NO_AUTO_BROADCAST), written_plans() as plans:
         load(run_refresh_sales_incrementally, tables)
     (scan,) = [line for line in plans[-1].splitlines() if "FileScan" in line and "units" in line]
     assert "= 2024)]" in scan.split("PartitionFilters")[1]
@@ -215,7 +215,7 @@ def test_a_session_with_many_orders_and_views_is_dealt_over_all_tasks(spark, tmp
         ORDERS: [(n, "2024-01-01", 1, 1, 1) for n in range(1_500)],
         PAGEVIEWS: [(n, None, 1, "/") for n in range(1_500)],
     }
-    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.shuffle.partitions": "8"}):
+    with temporary_settings(spark, NO_AUTO_BROADCAST | {"spark.sql.shuffle.partitions": "8"}):
         sizes = task_sizes(run_order_wide_view(spark, write_shop(tmp_path, tables)))
     assert sum(sizes) == 1_500**2
     assert max(sizes) < 2 * sum(sizes) / 8
