@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm import arrays
 from starmart.llm.corpus import whole_text
 from starmart.llm.exchange import SWEEPS, cluster_by_exchange
-from starmart.llm.tasks import Columns, map_batches, map_texts, text_blocks
+from starmart.llm.tasks import Columns, in_small_batches, map_batches, map_texts, text_blocks
 from starmart.operators.joins import skew_join
 from starmart.sinks.scratch import Scratch
 
@@ -34,8 +34,9 @@ END = "\n"
 
 _ENDING_BYTES = 3
 _LONGEST_WORD_IN_MEMORY = 64
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**21
 _BIGRAMS_PER_FLUSH = 2**22
+_ROWS_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,7 @@ class ClassModel:
     types: int
 
 
+@in_small_batches
 def fit_class_model(
     documents: DataFrame,
     classes: int = CLASSES,
@@ -112,6 +114,7 @@ def fit_class_model(
     )
 
 
+@in_small_batches
 def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score``, ``perplexity``.
 
@@ -206,16 +209,22 @@ def _bigram_counts(
     batches: Iterator[pa.RecordBatch], lexicon: Lexicon, items: int
 ) -> Iterator[Columns]:
     """A block ends with an end token, so rolling it by one gives each text's start that context."""
-    pending = []
+    pending, pair_type = [], np.min_scalar_type(-(items**2))
     for _, texts in text_blocks(batches, _BLOCK_BYTES):
         distinct, numbers, _ = _tokens(texts)
-        sequence = lexicon.look_up(distinct)[0].astype(np.int64)[numbers]
+        sequence = lexicon.look_up(distinct)[0].astype(pair_type)[numbers]
         pending.append(np.roll(sequence, 1) * items + sequence)
         if sum(map(len, pending)) >= _BIGRAMS_PER_FLUSH:
-            yield np.unique(np.concatenate(pending), return_counts=True)
-            pending.clear()
+            yield from _flushed(pending)
     if pending:
-        yield np.unique(np.concatenate(pending), return_counts=True)
+        yield from _flushed(pending)
+
+
+def _flushed(pending: list[np.ndarray]) -> Iterator[Columns]:
+    pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
+    pending.clear()
+    for first in range(0, len(pairs), _ROWS_PER_BATCH):
+        yield pairs[first : first + _ROWS_PER_BATCH], counts[first : first + _ROWS_PER_BATCH]
 
 
 def _score_in_memory(

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 import starmart
 from starmart.llm.corpus import whole_text
+from starmart.session import temporary_settings
 from starmart.sinks import files
 from starmart.sinks.scratch import fresh_folder
 
@@ -22,6 +24,7 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 BLOCK_BYTES = 2**20
 BLOCK_ROWS = 2048
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**22)}
 _ARCHIVE = "starmart-library.zip"
 
 
@@ -39,6 +42,21 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(location)
 
 
+def in_small_batches(operator: Callable) -> Callable:
+    """Let Spark hand texts to Python a few megabytes at a time while an operator's jobs run.
+
+    By default a batch is ten thousand texts, of which the executor and its worker each hold
+    several copies. The operator's first argument is a DataFrame.
+    """
+
+    @wraps(operator)
+    def limited(rows: DataFrame, *arguments, **options):
+        with temporary_settings(rows.sparkSession, _SMALL_BATCHES):
+            return operator(rows, *arguments, **options)
+
+    return limited
+
+
 def map_batches(
     rows: DataFrame,
     convert: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -52,6 +70,7 @@ def map_batches(
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in convert(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(converted, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm import tokenizing
 from starmart.llm.arrays import lists_of, offsets_of
 from starmart.llm.corpus import one_row_per_id, whole_text
-from starmart.llm.tasks import Columns, map_batches, text_blocks
+from starmart.llm.tasks import Columns, in_small_batches, map_batches, text_blocks
 from starmart.operators.joins import lookup_join
 
 STRIPE_BYTES = 2**25
@@ -30,6 +30,7 @@ _SHARDS = f"{_ENCODED}, shard int"
 _INDEX = "shard int, first_id long, last_id long, documents long, tokens long, shard_start long"
 
 
+@in_small_batches
 def write_token_files(
     documents: DataFrame,
     location: str,
