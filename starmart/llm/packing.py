@@ -5,6 +5,7 @@ length, column generation turns that histogram into patterns, and the remainders
 are ranked and dealt out to the patterns' slots. Only the remainders are shuffled.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -17,7 +18,7 @@ from starmart.llm import tokenizing
 from starmart.llm.arrays import binaries_of, owners_of, places_of
 from starmart.llm.corpus import one_row_per_id, whole_text
 from starmart.llm.cutting_stock import Pattern, plan_patterns
-from starmart.llm.tasks import Columns, map_batches, text_blocks
+from starmart.llm.tasks import Columns, in_small_batches, map_batches, text_blocks
 from starmart.operators.joins import lookup_join
 from starmart.sinks.scratch import Scratch
 
@@ -25,11 +26,11 @@ CAPACITY = 1024
 MAX_PADDING = 0.1
 ID_BYTES = 4
 
-_RANK_BUCKETS = 2**16
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 _SLOT = ("length", "first_rank", "end_rank", "first_position", "per_sequence")
 
 
+@in_small_batches
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str,
@@ -60,8 +61,9 @@ def pack_documents(
     remainders = pieces.where(F.col("length") < capacity)
     demand = dict(remainders.groupBy("length").count().collect())
     slots, sequences = _lay_out(plan_patterns(demand, capacity), capacity, max_padding)
+    ranked = _ranked(remainders, demand, capacity)
     # A plan has a few patterns per length, so the slots are bounded by the capacity.
-    placed = _place(_ranked(remainders), F.broadcast(spark.createDataFrame(slots)), capacity)
+    placed = _place(ranked, F.broadcast(spark.createDataFrame(slots)), capacity)
     return placed.union(_number_full(pieces.where(F.col("length") == capacity), sequences))
 
 
@@ -122,9 +124,15 @@ def _number_full(pieces: DataFrame, first_id: int) -> DataFrame:
     )
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add ``rank`` among the pieces of one length. Hash buckets split a very common length."""
-    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(_RANK_BUCKETS)))
+def _ranked(pieces: DataFrame, demand: Mapping[int, int], capacity: int) -> DataFrame:
+    """Add ``rank`` among the pieces of one length.
+
+    A length with ``n`` pieces is hashed into about the square root of ``n`` buckets, so neither
+    the window within a bucket nor the one over the buckets sees more rows than that.
+    """
+    buckets = F.lit([math.isqrt(demand.get(length, 0)) + 1 for length in range(capacity)])
+    bucket = F.pmod(F.xxhash64("doc_id"), F.get(buckets, F.col("length").cast("int")))
+    pieces = pieces.withColumn("bucket", bucket)
     nth = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id"))
     return (
         pieces.withColumn("nth", nth)
