@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 
-from starmart.llm.arrays import owners_of, places_of
+from starmart.llm.arrays import places_of
 
 BITS = 64
 
@@ -40,12 +40,14 @@ class PrefixForest:
         longest = np.flatnonzero((highs > lows).any(axis=0))[-1]
         for depth in range(longest, -1, -1):
             is_new = np.zeros_like(is_seen)
-            is_new[self._between(lows[:, depth], lows[:, depth + 1])] = True
-            is_new[self._between(highs[:, depth + 1], highs[:, depth])] = True
+            starts = np.concatenate([lows[:, depth], highs[:, depth + 1]])
+            sizes = np.concatenate([lows[:, depth + 1], highs[:, depth]]) - starts
+            is_new[self._rows.take(np.repeat(starts, sizes) + places_of(sizes))] = True
             new = np.flatnonzero(is_new & ~is_seen)
             is_seen[new] = True
-            cosines = (self._vectors[new] * query).sum(axis=1) / (self._norms[new] * norm)
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, cosines])
+            cosines = np.einsum("ij,j->i", self._vectors[new], query) / (self._norms[new] * norm)
+            competes = cosines >= (scores[-1] if len(rows) == k else -np.inf)
+            rows, scores = np.append(rows, new[competes]), np.append(scores, cosines[competes])
             best = np.lexsort((self._ids[rows], -scores))[:k]
             rows, scores = rows[best], scores[best]
             if len(rows) == k and self._chance_to_meet(scores[-1], depth) >= recall:
@@ -53,17 +55,17 @@ class PrefixForest:
         return self._ids[rows], scores, int(is_seen.sum())
 
     def _ranges(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per tree and prefix length, the run of strings with the query's prefix; then none."""
+        """Per tree and prefix length, where the strings with the query's prefix start and end.
+
+        Positions count through all trees. A last, empty range lies below the longest prefix.
+        """
         lows, highs = np.empty((2, len(strings), BITS + 2), np.int64)
         for tree, string in enumerate(strings):
             lows[tree, :-1] = self._strings[tree].searchsorted(string & ~_SUFFIXES, "left")
             highs[tree, :-1] = self._strings[tree].searchsorted(string | _SUFFIXES, "right")
         lows[:, -1] = highs[:, -1] = lows[:, -2]
-        return lows, highs
-
-    def _between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        trees = owners_of(ends - starts)
-        return self._rows[trees, starts[trees] + places_of(ends - starts)]
+        tree_starts = len(self._ids) * np.arange(len(strings))[:, None]
+        return lows + tree_starts, highs + tree_starts
 
     def _chance_to_meet(self, cosine: float, depth: int) -> float:
         same_side = 1 - math.acos(min(1, max(-1, cosine))) / math.pi
