@@ -63,6 +63,7 @@ def nightly_load(shop: Shop, deliveries: Shop, warehouse: Store, reports: Store)
     _load(current, warehouse, [spec for spec in tables if spec is not DIM_USER])
     for spec, natural_key in NATURAL_KEYS.items():
         _require_stable_ids(tables[spec], baseline[spec.name], natural_key)
+    concurrently(shop.spark, Table.renew_manifest, tables.values())
     published = publish_warehouse_reports(current, warehouse, reports)
     changes = [_changes(spec, table, baseline[spec.name]) for spec, table in tables.items()]
     return run.finish(union_all([*changes, published.toDF("output_name", "row_count")]))

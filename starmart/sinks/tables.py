@@ -209,6 +209,11 @@ class Table:
         listed = "".join(f"{unquote(file)}\n" for file in sorted(self.read().inputFiles()))
         files.update_text(self.spark, self.manifest, listed)
 
+    def renew_manifest(self) -> None:
+        """Bring the manifest up to date, if there is one. A stop can leave it one commit behind."""
+        if files.exists(self.spark, self.manifest):
+            self.expose()
+
     def folders_in_use(self) -> list[str]:
         """The folders of the current state. Others can go once no running job reads them."""
         current = self._current()
@@ -230,8 +235,7 @@ class Table:
         state = updated(state, version=state.version + 1, last_steps=last_steps)
         files.create_text(self.spark, self._commit_file(state.version), json.dumps(asdict(state)))
         logger.info("committed version %d of %s", state.version, self.location)
-        if files.exists(self.spark, self.manifest):
-            self.expose()
+        self.renew_manifest()
 
     def _fold_small_folders(self) -> None:
         def size(folder: str) -> int:
