@@ -152,8 +152,30 @@ IN_ANY_ORDER = {
         *[(page, "sale", "mail", 1) for page in CHECKOUT],
         *[(page, "winter", "search", 1) for page in CHECKOUT[:3]],
     ],
+    "product_net_revenue": [
+        ("2023-12", 10, 1, 0, 20, 0, 20, 0),
+        ("2023-12", 11, 1, 1, 10, 10, 0, 1),
+        ("2024-01", 10, 1, 0, 4, 0, 4, 0),
+        ("2024-01", 12, 1, 0, 60, 0, 60, 0),
+    ],
+    "product_quarter_averages": [
+        ("mug", None, None, 7),
+        ("lamp", 2023, 4, 30),
+        ("lamp", 2024, 1, 32.5),
+    ],
     "products_bought_together": [(10, 11, 1, 2, 2, 1)],
+    "reconcile_orders_with_items": [
+        (22, "mismatch", 5, 4, 2, 2, 1, 1),
+        (23, "no_items", 7, None, 3, None, None, 0),
+        (24, "no_items", None, None, None, None, 1, 0),
+        (77, "no_order", None, 9, None, 1, None, 1),
+    ],
     "recoverable_orphans": [("q1", 1, 1)],
+    "region_yearly_growth": [
+        ("North", "FR", 2023, 30, None, None, None),
+        ("North", "FR", 2024, 60, 30, 30, 100),
+        ("West", " DE ", 2024, 5, None, None, None),
+    ],
     "reload_fact_returned_items": [
         (20, 10, 20, 1, 8, DEC_30),
         (20, 11, 10, 1, 4, DEC_30),
@@ -161,7 +183,29 @@ IN_ANY_ORDER = {
         (22, 10, 4, 1, 2, JAN_2),
         (77, 11, 9, 1, 1, FEB_1),
     ],
+    "return_delays": [(11, 1, 1, 1, 0, 1)],
     "return_patterns_dashboard": [(11, 1, 1, 10)],
+    "sales_subtotals": [
+        (0, 2023, 10, "FR", 1, 20, 8),
+        (0, 2024, 12, "FR", 1, 60, None),
+        (0, 2024, 10, "DE", 1, 4, 2),
+        (1, 2023, 10, None, 1, 20, 8),
+        (1, 2024, 12, None, 1, 60, None),
+        (1, 2024, 10, None, 1, 4, 2),
+        (2, 2023, None, "FR", 1, 20, 8),
+        (2, 2024, None, "FR", 1, 60, None),
+        (2, 2024, None, "DE", 1, 4, 2),
+        (3, 2023, None, None, 1, 20, 8),
+        (3, 2024, None, None, 2, 64, 2),
+        (4, None, 10, "FR", 1, 20, 8),
+        (4, None, 12, "FR", 1, 60, None),
+        (4, None, 10, "DE", 1, 4, 2),
+        (5, None, 10, None, 2, 24, 10),
+        (5, None, 12, None, 1, 60, None),
+        (6, None, None, "FR", 2, 80, 8),
+        (6, None, None, "DE", 1, 4, 2),
+        (7, None, None, None, 3, 84, 10),
+    ],
     "sessionless_buyers": [(3,), (None,)],
     "source_row_counts": [
         ("website_pageviews", 10),
