@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import lists_of
 from starmart.llm.corpus import let, one_row_per_id, without_documents
 from starmart.llm.language_profiles import UNDETERMINED, LanguageProfiles
-from starmart.llm.tasks import map_texts
+from starmart.llm.tasks import in_small_batches, map_texts
 from starmart.operators.joins import skew_join
 from starmart.sinks.scratch import Scratch
 
@@ -72,6 +72,7 @@ def document_evidence(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", declared, F.lower("source").alias("host"))
 
 
+@in_small_batches
 def identify_languages(
     evidence: DataFrame,
     profiles: LanguageProfiles,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import letters_of, offsets_of, sliding
 from starmart.llm.corpus import whole_text
-from starmart.llm.tasks import Columns, map_batches, text_blocks
+from starmart.llm.tasks import Columns, in_small_batches, map_batches, text_blocks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -47,6 +47,7 @@ class LanguageProfiles:
         return sums / _GRAM_BYTES, counts
 
 
+@in_small_batches
 def fit_language_profiles(examples: DataFrame) -> LanguageProfiles:
     """Count the grams of every ``text`` under its ``declared`` language, over all rows.
 

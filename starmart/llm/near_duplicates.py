@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm import lsh_forest
 from starmart.llm.corpus import one_row_per_id, without_documents
 from starmart.llm.crowds import pairs_between_groups, shared_by_groups
-from starmart.llm.tasks import map_batches, map_texts
+from starmart.llm.tasks import in_small_batches, map_batches, map_texts
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join, skew_join
 from starmart.sinks.scratch import Scratch
@@ -31,6 +31,7 @@ SIMILARITY_PERCENT = 75
 TREES = 32
 
 
+@in_small_batches
 def find_near_duplicates(
     documents: DataFrame,
     percent: int = SIMILARITY_PERCENT,
@@ -57,7 +58,7 @@ def find_near_duplicates(
                 lsh_forest.SIGNATURES,
             )
         )
-        members = scratch.write(_with_originals(signed))
+        members = scratch.write(_with_originals(signed, scratch))
         copies = scratch.write(members.where("doc_id != original").select("doc_id"))
         found = scratch.write(_walk(lookup_join(signed, copies, "doc_id", "left_anti"), percent))
         ends = found.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
@@ -80,15 +81,15 @@ def drop_near_duplicates(
     return without_documents(documents, groups.where(~F.col("kept")))
 
 
-def _with_originals(signed: DataFrame) -> DataFrame:
+def _with_originals(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """For each document, the smallest id with the same non-empty set, as its ``original``."""
-    repeated = (
+    repeated = scratch.write(
         signed.where("size > 0")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return skew_join(signed.select("doc_id", "size", "digest"), repeated, "digest", "left").select(
+    return lookup_join(signed.drop("regions", "paths"), repeated, "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("original")
     )
 
