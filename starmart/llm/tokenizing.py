@@ -18,9 +18,9 @@ from starmart.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of
 Encode = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 
-_CACHE_BYTES = 2**25
+_CACHE_BYTES = 2**24
 _WORDS_PER_CALL = 4096
 _WORDS_PER_RUN = 64
 
@@ -43,6 +43,7 @@ def text_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Encod
 
     def encode(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = _encoder(definition.value).encode(texts)
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
     return encode
