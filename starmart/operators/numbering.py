@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup_join
+from starmart.sinks.scratch import Scratch
 
 # A 64-bit key is cut into prefixes: the first holds at most 2**16 keys, and each later one at
 # most 2**24 of the prefixes before it.
@@ -31,12 +32,14 @@ def with_surrogate_ids(
     The unique integer ``natural_key`` is cut into blocks of neighbouring values. The used span of
     each block is moved to just behind that of the block below it, so any 64-bit keys fit, and
     the rows only have to meet one short row per block. ``keys_within`` is a cheaper frame that
-    holds at least the keys of ``rows``.
+    holds at least the keys of ``rows``; it is read once.
     """
     key = F.col(natural_key).cast("bigint")
     block = F.shiftright(key, _MOVED_BLOCK_BITS)
-    spans = (rows if keys_within is None else keys_within).groupBy(block.alias("_at"))
-    spans = spans.agg(F.min(key).alias("_low"), (F.max(key) - F.min(key) + 1).alias("_size"))
+    blocks = (rows if keys_within is None else keys_within).groupBy(block.alias("_at"))
+    spans = Scratch("id-spans").write(
+        blocks.agg(F.min(key).alias("_low"), (F.max(key) - F.min(key) + 1).alias("_size"))
+    )
     placed = _with_rows_before(spans, _PREFIX_SHIFTS[1:]).select("_at", "_low", "_before")
     moved = lookup_join(rows.withColumn("_at", block), placed, "_at", count_like=spans)
     new_id = key - F.col("_low") + F.col("_before") + (after + 1)

@@ -126,6 +126,12 @@ def test_surrogate_ids_start_after_the_stored_ones_and_need_no_shuffle(spark):
     assert rows_of(numbered) == [(11, -2, "a"), (17, 5, "b"), (12, 0, "c")]
 
 
+def test_surrogate_ids_do_not_read_the_keys_again_for_their_blocks(spark):
+    numbered = with_surrogate_ids(spark.range(9), "number", "id", keys_within=spark.range(77))
+    assert "Range (0, 77" not in physical_plan(numbered)
+    assert sorted(rows_of(numbered)) == [(key + 1, key) for key in range(9)]
+
+
 def test_a_distant_key_changes_no_other_surrogate_id(spark):
     def ids(*keys):
         rows = frame(spark, "key bigint", [(key,) for key in keys])
