@@ -18,9 +18,10 @@ and any other tool can pass the lines to its Parquet reader.
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as updated
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -46,6 +47,9 @@ CHANGE_VERSION = "change_version"
 MAX_CHANGE_FOLDERS = 32
 MAX_ROW_FOLDERS = 16
 
+# What Spark writes for null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Label(NamedTuple):
     """Who made a write, and in which of its batches or runs."""
@@ -202,9 +206,13 @@ class Table:
     def expose(self) -> None:
         """Write the manifest of the current files, which every later commit then renews.
 
-        Other tools cannot apply pending changes, so an exposed table is rewritten by each merge.
+        Other tools cannot apply pending changes, so each merge rewrites an exposed table: only
+        the years that changed if its key holds its date, and otherwise all of it.
         """
-        if self._current().change_folders:
+        current = self._current()
+        if current.change_folders and current.dated_by in current.key:
+            self._rewrite_changed_years(current)
+        elif current.change_folders:
             self.compact()
         listed = "".join(f"{unquote(file)}\n" for file in sorted(self.read().inputFiles()))
         files.update_text(self.spark, self.manifest, listed)
@@ -217,7 +225,8 @@ class Table:
     def folders_in_use(self) -> list[str]:
         """The folders of the current state. Others can go once no running job reads them."""
         current = self._current()
-        return [f"{self.location}/{name}" for name in current.row_folders + current.change_folders]
+        names = dict.fromkeys(map(_top_folder, current.row_folders + current.change_folders))
+        return [f"{self.location}/{name}" for name in names]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:08d}.json"
@@ -246,6 +255,16 @@ class Table:
         rows = self._scan_rows(current, folders[:half]).hint("rebalance")
         self._draft_rows(updated(current, row_folders=folders[half:]), rows, None).publish()
 
+    def _rewrite_changed_years(self, current: Commit) -> None:
+        changes = self._scan_changes(current, current.change_folders)
+        years = [year for (year,) in changes.select(F.year(current.dated_by)).distinct().collect()]
+        outdated = {f"{YEAR_PARTITION}={_NULL_PARTITION if y is None else y}" for y in years}
+        stored = self._scan_rows(current, current.row_folders).inputFiles()
+        parts = {tuple(unquote(file).split("/")[-3:-1]) for file in stored}
+        kept = sorted(f"{folder}/{year}" for folder, year in parts if year not in outdated)
+        base = updated(current, row_folders=kept, change_folders=[])
+        self._draft_rows(base, self.read(years=years), None).publish()
+
     def _emptied(self, state: Commit, rows: DataFrame) -> Commit:
         """The state without any folders, and with the columns of ``rows``."""
         schema = rows.schema.jsonValue()
@@ -284,9 +303,9 @@ class Table:
         writer.parquet(folder.location)
         return folder.name
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Iterable[str], **options: str) -> DataFrame:
         locations = [f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*locations)
+        return self.spark.read.schema(schema).options(**options).parquet(*locations)
 
     def _scan_rows(
         self, state: Commit, folders: Sequence[str], years: Collection[int | None] | None = None
@@ -297,7 +316,10 @@ class Table:
         if not state.dated_by:
             return self._scan(schema, folders)
         schema.add(YEAR_PARTITION, INT)
-        rows = union_all(self._scan(schema, [folder]) for folder in folders)
+        rows = union_all(
+            self._scan(schema, parts, basePath=f"{self.location}/{folder}")
+            for folder, parts in groupby(sorted(folders), _top_folder)
+        )
         if years is not None:
             rows = rows.where(is_among(F.col(YEAR_PARTITION), years))
         return rows.drop(YEAR_PARTITION)
@@ -333,3 +355,8 @@ class Store:
         """The rows of a declared table, or none if nothing has been written to it yet."""
         table = self.table(spec)
         return table.read() if table.exists() else no_rows(self.spark, spec.schema)
+
+
+def _top_folder(name: str) -> str:
+    """A commit names a written folder either whole, or by those of its years that still hold."""
+    return name.partition("/")[0]

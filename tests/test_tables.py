@@ -124,6 +124,27 @@ def test_the_manifest_of_an_exposed_table_follows_every_kind_of_write(table, pai
     assert seen_from_outside() == bag([(4, "d")])
 
 
+def test_a_merge_into_an_exposed_fact_rewrites_only_the_years_it_changes(spark, store):
+    def merge(*rows):
+        table.merge(frame(spark, "key int, day date, change_type string", rows))
+        return set(Path(table.manifest).read_text().splitlines())
+
+    table = store.table(TableSpec("fact", DATED.columns, key=("key", "day"), dated_by="day"))
+    table.replace(frame(spark, DATED, [(1, "2022-01-01"), (2, "2023-01-01"), (3, None)]))
+    table.append(frame(spark, DATED, [(4, "2023-05-05"), (5, "2024-05-05")]))
+    table.expose()
+    first_files = merge()
+    merge((1, "2022-01-01", "delete"), (6, None, "insert"))
+    last_files = merge((3, None, "delete"), (7, "2024-06-06", "insert"))
+
+    assert first_files & last_files == {file for file in first_files if "year=2023/" in file}
+    for rows in (table.read(), spark.read.parquet(*last_files)):
+        assert sorted(row.key for row in rows.collect()) == [2, 4, 5, 6, 7]
+    assert rows_of(table.read("2023-05")) == [(4, date(2023, 5, 5))]
+    in_use = {Path(folder).name for folder in table.folders_in_use()}
+    assert in_use == {Path(file).parts[-3] for file in last_files}
+
+
 def test_each_writer_finds_its_own_last_step(table, pairs):
     for label in (Label("one", "1"), Label("one", "2"), Label("two", "1"), None):
         table.replace(pairs(), label=label)
