@@ -22,6 +22,28 @@ SPAN_FIELDS = ("kind", "start", "end", "score")
 
 _SUM_BLOCK = 256
 _UTF32_WIDTH = 4
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|cvv|karte|carte|tarjeta"
+_OTHER_NUMBER_WORDS = "isbn|imei|order|tracking|serial"
+
+# The countries whose IBAN ends with a full group of four, by its length. Only that length tells
+# such a number from a word in capitals that follows it, such as "BIC".
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
+
+def _iban_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    accounts = [
+        f"(?<=(?:{countries})..){group}{{{length // 4 - 1}}}"
+        for length, countries in _FULL_GROUP_IBANS.items()
+    ]
+    accounts.append(f"{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(accounts)})(?!\w)"
 
 
 def _digits(match: Column) -> Column:
@@ -120,8 +142,8 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9])++",
         _passes_luhn,
         score=0.65,
-        supporting="card|credit|debit|visa|mastercard|amex|cvv|karte|carte|tarjeta",
-        opposing="isbn|imei|order|tracking|serial",
+        supporting=_CARD_WORDS,
+        opposing=_OTHER_NUMBER_WORDS,
         base=True,
     ),
     Recognizer(
@@ -134,9 +156,19 @@ RECOGNIZERS = (
         needs="+",
         base=True,
     ),
+    # A card number that runs on into its expiry date or security code fails the checksum as a
+    # whole, so its first sixteen digits are tried alone.
+    Recognizer(
+        "card_details",
+        r"[2-6](?<!\w.)[0-9]{3}(?:[ -]?[0-9]{4}){3}(?: [0-9]{2,4}(?:/[0-9]{2,4})?){1,2}(?!\w)",
+        lambda match: _passes_luhn(F.left(_digits(match), F.lit(16))),
+        score=0.3,
+        supporting=_CARD_WORDS,
+        opposing=_OTHER_NUMBER_WORDS,
+    ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        _iban_pattern(),
         _passes_mod_97,
         score=0.8,
         supporting="iban|account|bank|transfer|konto|compte|cuenta",

@@ -65,6 +65,19 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
     assert dict(zip(expected, kinds)) == expected
 
 
+def test_what_follows_a_number_does_not_hide_it(spark):
+    expected = {
+        "BE68 5390 0754 7034 BIC MADEUPXX": "<IBAN> BIC MADEUPXX",
+        "AT611904300234573201 EUR 20": "<IBAN> EUR 20",
+        "BE68 5390 0754 7035 BIC": "BE68 5390 0754 7035 BIC",
+        f"card {CARD} 12/29 123, thanks": "card <CARD_DETAILS>, thanks",
+        f"card {CARD[:-1]}2 12/29": f"card {CARD[:-1]}2 12/29",
+        f"row {CARD} 12": f"row {CARD} 12",
+    }
+    masked = mask_personal_data(documents(spark, enumerate(expected)))
+    assert rows_of(masked.select("text")) == [(text,) for text in expected.values()]
+
+
 def test_context_moves_the_score_but_base_spans_stay(spark):
     found = spans_of(spark, [f"Visa: {CARD}", CARD, f"{CARD} is the order"])
     assert [span.score for (span,) in found] == [1.0, 0.65, 0.3]
