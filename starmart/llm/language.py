@@ -50,6 +50,8 @@ COUNTRY_SUFFIXES = {
 
 _MIN_PRIOR = 1e-4
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:]*+)"
+# Labels under which countries register names, as in "co.uk".
+_REGISTRY = r"\.(ac|co|com|edu|gov|net|org)\.[a-z]{2}$"
 _DECLARATION = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([\w-]+)"""
 _UNREAD = r"(?is)<(?:(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
 _MARKUP = r"<[^<>]*+>|&#?\w++;"
@@ -143,7 +145,7 @@ def _host_priors(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
     hosts = (
         Scratch("host-votes")
         .write(votes.groupBy("host").agg(F.array(*sums).alias("votes")))
-        .withColumn("domain", F.substring_index("host", ".", -2))
+        .withColumn("domain", _domain(F.col("host")))
         .withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
     )
     in_corpus = hosts.select(F.array(*sums)).scalar()
@@ -158,6 +160,12 @@ def _host_priors(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
     return levels.select("host", "in_host", around.alias("around"), hint)
 
 
+def _domain(host: Column) -> Column:
+    """The part of a host that its owner registered."""
+    longer, shorter = (F.substring_index(host, ".", -labels) for labels in (3, 2))
+    return F.when(host.rlike(_REGISTRY), longer).otherwise(shorter)
+
+
 def _smoothed(prior: Column, votes: Column, excluded: Column) -> Column:
     """The mean of a Dirichlet distribution around ``prior`` after seeing the other votes."""
     others = F.zip_with(votes, excluded, lambda total, part: F.greatest(total - part, F.lit(0.0)))

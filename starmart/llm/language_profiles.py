@@ -14,8 +14,9 @@ from starmart.llm.arrays import letters_of, offsets_of, sliding
 from starmart.llm.corpus import whole_text
 from starmart.llm.tasks import Columns, in_small_batches, map_batches, text_blocks
 
-UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# The ISO 639 codes for an undetermined language, and for languages without a code of their own.
+UNDETERMINED, MISCELLANEOUS = "und", "mis"
+NAMED_LANGUAGES = 256
 
 _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
@@ -48,17 +49,21 @@ class LanguageProfiles:
 
 
 @in_small_batches
-def fit_language_profiles(examples: DataFrame) -> LanguageProfiles:
+def fit_language_profiles(
+    examples: DataFrame, named_languages: int = NAMED_LANGUAGES
+) -> LanguageProfiles:
     """Count the grams of every ``text`` under its ``declared`` language, over all rows.
 
-    Rows that declare none are skipped. The counts have a fixed size per language, and more than
-    ``MAX_LANGUAGES`` are refused: filter stray tags out of the examples first.
+    Rows that declare none are skipped. A crawl holds thousands of stray tags, and each profile
+    has a fixed size. So the ``named_languages`` declared most often, ties going by name, get a
+    profile each, and the texts of all others are counted together under ``mis``.
     """
     examples = examples.where(F.col("declared") != UNDETERMINED)
-    tags = examples.select("declared").distinct().orderBy("declared").take(MAX_LANGUAGES + 1)
-    if len(tags) > MAX_LANGUAGES:
-        raise ValueError(f"the examples declare more than {MAX_LANGUAGES} languages")
-    languages = (UNDETERMINED, *(tag for (tag,) in tags))
+    commonest_first = examples.groupBy("declared").count().orderBy(F.desc("count"), "declared")
+    tags = [tag for tag, _ in commonest_first.take(named_languages + 1)]
+    if len(tags) > named_languages:
+        tags[-1] = MISCELLANEOUS
+    languages = (UNDETERMINED, *sorted(set(tags)))
 
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tallies = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
@@ -70,7 +75,8 @@ def fit_language_profiles(examples: DataFrame) -> LanguageProfiles:
         for number, tally in tallies.items():
             yield number * _BUCKETS + np.flatnonzero(tally), tally[tally > 0]
 
-    texts = examples.select("declared", whole_text().alias("text"))
+    profile = F.when(F.col("declared").isin(tags), F.col("declared")).otherwise(MISCELLANEOUS)
+    texts = examples.select(profile.alias("declared"), whole_text().alias("text"))
     cells = map_batches(texts, tallied, "cell long, count long").groupBy("cell").sum("count")
     cell, total = cells.toArrow().columns
     counts = np.zeros((len(languages), _BUCKETS))

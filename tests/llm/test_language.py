@@ -1,6 +1,8 @@
 """Each kind of evidence decides a language where the stronger kinds are silent."""
 
 import random
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
@@ -36,10 +38,13 @@ def test_held_out_texts_are_identified_even_against_a_wrong_declaration(spark, p
 def test_surroundings_decide_an_ambiguous_text(spark, large_table_plans, profiles, pick):
     # All addresses are made up.
     sites = {"a.alpha.test": "de", "a.beta.test": "fr", "a.gamma.test": "en"}
+    sites |= {"a.alpha.co.zz": "de", "a.beta.co.zz": "fr"}
     known = [(None, f"https://{host}/", prose(pick, 20, tag)) for host, tag in sites.items()] * 30
     unclear = {
         ("http://user@A.alpha.test:80/x", "taxi"): "de",
         ("https://new.beta.test/", "taxi"): "fr",
+        ("https://new.alpha.co.zz/", "taxi"): "de",
+        ("https://new.beta.co.zz/", "taxi"): "fr",
         ("https://made-up.example.fr/", "taxi"): "fr",
         ("https://made-up.example.de/", "taxi"): "de",
         (None, "<HTML class=a lang='de-AT'>taxi"): "de",
@@ -60,6 +65,17 @@ def test_only_documents_in_a_wanted_language_are_kept(spark, profiles, pick):
     assert bag(kept.select("doc_id")) == bag([(1,), (2,)])
 
 
+def test_hundreds_of_stray_tags_share_a_profile_and_lose_no_document(spark, pick):
+    strays = ["q" + "".join(pair) for pair in product(ascii_lowercase, repeat=2)]
+    rows = [(n, prose(pick, 30, "fr"), tag) for n, tag in enumerate(strays)]
+    rows += [(-n, prose(pick, 30), "zu") for n in range(1, 50)]
+    evidence = document_evidence(documents(spark, rows))
+    pooled = fit_language_profiles(evidence, named_languages=1)
+    assert pooled.languages == ("und", "mis", "zu")
+    found = identify_languages(evidence, pooled, ["doc_id"]).select("language", "accepted")
+    assert bag(found) == {("mis", True): 676, ("zu", True): 49}
+
+
 def test_without_examples_every_row_is_undetermined(spark):
     nothing = document_evidence(documents(spark, []))
     blank = fit_language_profiles(nothing)
