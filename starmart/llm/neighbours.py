@@ -22,6 +22,7 @@ RECALL = 0.95
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 8192
 
+_QUERIES_AT_ONCE = 256
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -49,10 +50,11 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
-        forest, asking = PrefixForest(*_unpacked(shard), trees), _unpacked(block)
-        ids, scores, _ = zip(*(forest.search(query, own, k, recall) for own, query in zip(*asking)))
-        owners = np.repeat(asking[0], [len(found) for found in ids])
-        return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+        forest = PrefixForest(*_unpacked(shard), trees)
+        steps = (block.slice(at, _QUERIES_AT_ONCE) for at in range(0, len(block), _QUERIES_AT_ONCE))
+        results = (forest.search(*_unpacked(step), k, recall) for step in steps)
+        columns = ([near.query_ids, near.ids, near.cosines] for near in results)
+        return pa.concat_tables(pa.table(found, schema=_FOUND) for found in columns)
 
     ship_library(vectors.sparkSession)
     shards = max(1, math.ceil(vectors.count() / shard_rows))

@@ -2,81 +2,144 @@
 
 See Bawa, Condie and Ganesan, "LSH Forest" (2005). Each tree is a sorted array of 64-bit strings,
 whose bits are the sides of random hyperplanes that a vector lies on. A search descends to the
-longest prefix that the query shares with any string, then ascends all trees together, one bit at
-a time. It stops by the rule of Aumüller et al., "PUFFINN" (2019): once a vector nearer than the
-current results would have been met with the wanted probability.
+longest prefix that the query shares with any string, then ascends all trees together to the next
+prefix that holds more strings. It stops by the rule of Aumüller et al., "PUFFINN" (2019): once a
+vector nearer than the current results would have been met with the wanted probability.
 """
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 
-from starmart.llm.arrays import places_of
+from starmart.llm.arrays import offsets_of, places_of
 
 BITS = 64
 
 _SUFFIXES = np.array([2 ** (BITS - depth) - 1 for depth in range(BITS + 1)], np.uint64)
+_VALUES_PER_STEP = 2**16
+
+
+class Neighbours(NamedTuple):
+    """One entry per neighbour found, and the number of pairs that the search ``compared``."""
+
+    query_ids: np.ndarray
+    ids: np.ndarray
+    cosines: np.ndarray
+    compared: int
 
 
 class PrefixForest:
     """The trees over finite, non-zero vectors of one length, each with a unique id."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int):
-        self._ids, self._vectors = ids, _scaled(vectors)
-        self._norms = np.sqrt((self._vectors**2).sum(axis=1))
-        self._planes = np.random.default_rng(0).normal(size=(trees, vectors.shape[1], BITS))
-        strings = np.array([_packed(self._vectors @ planes) for planes in self._planes])
-        self._rows = np.argsort(strings, axis=1, kind="stable")
+        self._ids, self._vectors = ids, _Vectors(vectors)
+        planes = np.random.default_rng(0).normal(size=(trees, vectors.shape[1], BITS))
+        self._planes = planes.astype(np.float32)
+        strings = self._strings_of(self._vectors)
+        self._rows = np.argsort(strings, axis=1)
         self._strings = np.take_along_axis(strings, self._rows, axis=1)
 
-    def search(
-        self, query: np.ndarray, own_id: int | None, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and cosines of the ``k`` nearest found, and how many vectors were compared."""
-        (query,) = _scaled(query[None])
-        norm = np.sqrt((query**2).sum())
-        lows, highs = self._ranges(_packed(query @ self._planes))
-        is_seen, rows, scores = self._ids == own_id, np.zeros(0, np.int64), np.zeros(0)
-        longest = np.flatnonzero((highs > lows).any(axis=0))[-1]
-        for depth in range(longest, -1, -1):
-            is_new = np.zeros_like(is_seen)
-            starts = np.concatenate([lows[:, depth], highs[:, depth + 1]])
-            sizes = np.concatenate([lows[:, depth + 1], highs[:, depth]]) - starts
-            is_new[self._rows.take(np.repeat(starts, sizes) + places_of(sizes))] = True
-            new = np.flatnonzero(is_new & ~is_seen)
-            is_seen[new] = True
-            cosines = np.einsum("ij,j->i", self._vectors[new], query) / (self._norms[new] * norm)
-            competes = cosines >= (scores[-1] if len(rows) == k else -np.inf)
-            rows, scores = np.append(rows, new[competes]), np.append(scores, cosines[competes])
-            best = np.lexsort((self._ids[rows], -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            if len(rows) == k and self._chance_to_meet(scores[-1], depth) >= recall:
-                break
-        return self._ids[rows], scores, int(is_seen.sum())
-
-    def _ranges(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per tree and prefix length, where the strings with the query's prefix start and end.
-
-        Positions count through all trees. A last, empty range lies below the longest prefix.
-        """
-        lows, highs = np.empty((2, len(strings), BITS + 2), np.int64)
-        for tree, string in enumerate(strings):
-            lows[tree, :-1] = self._strings[tree].searchsorted(string & ~_SUFFIXES, "left")
-            highs[tree, :-1] = self._strings[tree].searchsorted(string | _SUFFIXES, "right")
-        lows[:, -1] = highs[:, -1] = lows[:, -2]
-        tree_starts = len(self._ids) * np.arange(len(strings))[:, None]
-        return lows + tree_starts, highs + tree_starts
-
-    def _chance_to_meet(self, cosine: float, depth: int) -> float:
-        same_side = 1 - math.acos(min(1, max(-1, cosine))) / math.pi
-        return 1 - (1 - same_side**depth) ** len(self._planes)
+    def search(self, ids: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> Neighbours:
+        """The ``k`` nearest found for each of several queries, leaving out the query's own id.
 
-
-def _packed(projections: np.ndarray) -> np.ndarray:
-    return np.packbits(projections > 0, axis=1).view(">u8").ravel().astype(np.uint64)
-
-
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Scale by powers of two, which changes no cosine but keeps squares from overflowing."""
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return np.ldexp(vectors, -exponents)
+        Each query is at its own depth and stops on its own. Memory grows with the number of
+        queries times the size of the shard.
+        """
+        queries = _Vectors(vectors)
+        strings = self._strings_of(queries)
+        lows = np.array([tree.searchsorted(own) for tree, own in zip(self._strings, strings)])
+        highs, is_seen = lows.copy(), self._ids == ids[:, None]
+        best = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
+        to_beat, compared = np.full(len(ids), -np.inf), 0
+        while True:
+            depths = self._next_depths(strings, lows, highs)
+            is_sure = self._chance_to_meet(to_beat, depths + 1) >= recall
+            asking = np.flatnonzero((depths >= 0) & ~is_sure)
+            if not len(asking):
+                owners, rows, cosines = best
+                return Neighbours(ids[owners], self._ids[rows], cosines, compared)
+            is_new = self._ascend(strings, lows, highs, asking, depths[asking]) & ~is_seen[asking]
+            is_seen[asking] |= is_new
+            turns, rows = np.divmod(np.flatnonzero(is_new), len(self._ids))
+            compared += len(rows)
+            rivals = queries.rivals(asking[turns], self._vectors, rows, to_beat)
+            owners, rows, cosines = map(np.concatenate, zip(best, rivals))
+            order = np.lexsort((self._ids[rows], -cosines, owners))
+            ranks = places_of(np.bincount(owners))
+            kept, last = order[ranks < k], order[ranks == k - 1]
+            best = owners[kept], rows[kept], cosines[kept]
+            to_beat[owners[last]] = cosines[last]
+
+    def _strings_of(self, vectors: "_Vectors") -> np.ndarray:
+        sides = [np.packbits(vectors.units @ planes > 0, axis=1) for planes in self._planes]
+        return np.array(sides).view(">u8")[:, :, 0].astype(np.uint64)
+
+    def _next_depths(self, strings: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """Each query's longest common prefix with a string outside its ranges, or -1."""
+        beside = np.stack([lows - 1, highs])
+        within = beside.clip(0, len(self._ids) - 1)
+        differing = np.take_along_axis(self._strings[None], within, axis=2) ^ strings
+        common = BITS - _SUFFIXES[::-1].searchsorted(differing)
+        return np.where(beside == within, common, -1).max(axis=(0, 1))
+
+    def _ascend(
+        self,
+        strings: np.ndarray,
+        lows: np.ndarray,
+        highs: np.ndarray,
+        asking: np.ndarray,
+        depths: np.ndarray,
+    ) -> np.ndarray:
+        """Widen the ranges of the ``asking`` queries in place, and flag the rows that they gain."""
+        is_met, suffixes = np.zeros((len(asking), len(self._ids)), bool), _SUFFIXES[depths]
+        first_cells = np.tile(len(self._ids) * np.arange(len(asking)), 2)
+        for tree, own in enumerate(strings[:, asking]):
+            low = self._strings[tree].searchsorted(own & ~suffixes, "left")
+            high = self._strings[tree].searchsorted(own | suffixes, "right")
+            starts = np.concatenate([low, highs[tree, asking]])
+            sizes = np.concatenate([lows[tree, asking], high]) - starts
+            offsets = offsets_of(sizes)
+            gained = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+            is_met.ravel()[np.repeat(first_cells, sizes) + self._rows[tree].take(gained)] = True
+            lows[tree, asking], highs[tree, asking] = low, high
+        return is_met
+
+    def _chance_to_meet(self, cosines: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        same_side = 1 - np.arccos(cosines.clip(-1, 1)) / np.pi
+        return 1 - (1 - same_side**depths) ** len(self._planes)
+
+
+class _Vectors:
+    """Vectors in double precision for exact cosines, and as single-precision ``units``."""
+
+    def __init__(self, vectors: np.ndarray):
+        # Scaling by powers of two changes no cosine, but keeps squares from overflowing.
+        _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+        self.exact = np.ldexp(vectors, -exponents)
+        self.norms = np.sqrt((self.exact**2).sum(axis=1))
+        self.units = (self.exact / self.norms[:, None]).astype(np.float32)
+
+    def rivals(
+        self, owners: np.ndarray, others: "_Vectors", rows: np.ndarray, to_beat: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs that may reach their owner's ``to_beat``, with their exact cosines.
+
+        A pair is ruled out only if it falls short by more than single precision can err.
+        """
+        error = (self.units.shape[1] + 2) * np.finfo(np.float32).eps
+        may_reach = _products(self.units, owners, others.units, rows) >= (to_beat - error)[owners]
+        owners, rows = owners[may_reach], rows[may_reach]
+        products = _products(self.exact, owners, others.exact, rows)
+        return owners, rows, products / (self.norms[owners] * others.norms[rows])
+
+
+def _products(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The inner products of pairs of rows, in steps that fit a processor's cache."""
+    products, step = np.empty(len(left_rows), left.dtype), _VALUES_PER_STEP // left.shape[1] + 1
+    for first in range(0, len(products), step):
+        part = slice(first, first + step)
+        sides = left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0)
+        products[part] = np.einsum("ij,ij->i", *sides)
+    return products

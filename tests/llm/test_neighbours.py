@@ -29,9 +29,31 @@ def test_a_query_with_close_neighbours_stops_deep_in_the_trees():
     random = np.random.default_rng(5)
     centres = np.repeat(random.normal(size=(500, 32)), 10, axis=0)
     vectors = centres + random.normal(0, 0.2, centres.shape)
-    ids, _, compared = PrefixForest(np.arange(5_000), vectors, 32).search(vectors[0], 0, 5, 0.95)
-    assert set(ids) < set(range(1, 10))
-    assert compared < 100
+    ids = np.arange(5_000)
+    found = PrefixForest(ids, vectors, 32).search(ids[:1], vectors[:1], 5, 0.95)
+    assert len(found.ids) == 5 and set(found.ids) < set(range(1, 10))
+    assert found.compared < 100
+
+
+def test_queries_searched_together_find_what_each_finds_alone():
+    ids, vectors = np.arange(900), np.random.default_rng(6).normal(size=(900, 16))
+    vectors[::3] = vectors[0]
+    forest = PrefixForest(ids, vectors, 16)
+    together = forest.search(ids[:20], vectors[:20], 5, 0.9)
+    alone = [forest.search(ids[[at]], vectors[[at]], 5, 0.9) for at in range(20)]
+    assert list(together.ids) == [found for near in alone for found in near.ids]
+    assert together.compared == sum(near.compared for near in alone)
+    assert list(alone[3].ids) == [0, 6, 9, 12, 15]
+
+
+def test_cosines_that_single_precision_cannot_tell_apart_are_ranked_exactly():
+    random = np.random.default_rng(7)
+    cosines, around = 0.3 + 1e-10 * np.arange(400), random.normal(size=(400, 23))
+    around *= (np.sqrt(1 - cosines**2) / np.linalg.norm(around, axis=1))[:, None]
+    rotation, _ = np.linalg.qr(random.normal(size=(24, 24)))
+    forest = PrefixForest(np.arange(400), np.column_stack([cosines, around]) @ rotation, 8)
+    found = forest.search(np.array([-1]), rotation[:1], 5, recall=1.0)
+    assert list(found.ids) == [399, 398, 397, 396, 395]
 
 
 def test_ties_odd_vectors_and_few_candidates(spark):
