@@ -52,8 +52,26 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return lookup_join(packed, repeated, key, "left_anti").union(chosen).select("row.*")
 
 
+def only_documents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose integer ``doc_id`` is among the ``wanted``."""
+    return _looked_up(documents, wanted).where("is_listed").select("row.*")
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not among the ``unwanted``."""
-    ids = Scratch("unwanted-ids").write(unwanted.select("doc_id"))
-    packed = documents.select("doc_id", F.struct("*").alias("row"))
-    return lookup_join(packed, ids, "doc_id", "left_anti").select("row.*")
+    """All other documents than ``only_documents`` gives. A null id is never among the listed."""
+    return _looked_up(documents, unwanted).where("not is_listed").select("row.*")
+
+
+def _looked_up(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each document as a ``row``, and whether its id ``is_listed``.
+
+    Ids set bits in 64-bit words. Where documents are numbered in runs, a list can so be up to 64
+    times as long before it outgrows the broadcast limit and the texts have to be shuffled.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    word, place = F.shiftright(doc_id, 6).alias("word"), doc_id.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = Scratch("listed-ids").write(listed.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    packed = documents.select("doc_id", F.struct("*").alias("row"), word)
+    is_listed = F.bit_get("bits", place).eqNullSafe(1).alias("is_listed")
+    return lookup_join(packed, words, "word", "left").select("row", is_listed)

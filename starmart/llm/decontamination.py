@@ -10,7 +10,13 @@ it, and the words at that place are then compared with the window's own.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import ascii_lower, one_row_per_id, whole_text, without_documents
+from starmart.llm.corpus import (
+    ascii_lower,
+    one_row_per_id,
+    only_documents,
+    whole_text,
+    without_documents,
+)
 from starmart.operators.frames import first_per_key
 from starmart.operators.joins import lookup_join, skew_join
 from starmart.sinks.scratch import Scratch
@@ -169,7 +175,7 @@ def _verified(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         there = F.slice("words", window["start"] + 1, window["length"])
         return F.array_join(there, " ") == window["passage"]
 
-    suspects = lookup_join(texts, candidates.select("doc_id"), "doc_id", "left_semi")
+    suspects = only_documents(texts, candidates)
     return (
         suspects.join(candidates, "doc_id")
         .select("doc_id", "candidates", _words().alias("words"))

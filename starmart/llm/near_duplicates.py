@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import lsh_forest
-from starmart.llm.corpus import one_row_per_id, without_documents
+from starmart.llm.corpus import one_row_per_id, only_documents, without_documents
 from starmart.llm.crowds import pairs_between_groups, shared_by_groups
 from starmart.llm.tasks import in_small_batches, map_batches, map_texts
 from starmart.operators.components import connected_components
@@ -59,10 +59,10 @@ def find_near_duplicates(
             )
         )
         members = scratch.write(_with_originals(signed, scratch))
-        copies = scratch.write(members.where("doc_id != original").select("doc_id"))
-        found = scratch.write(_walk(lookup_join(signed, copies, "doc_id", "left_anti"), percent))
-        ends = found.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
-        involved = lookup_join(texts, scratch.write(ends), "doc_id", "left_semi")
+        originals = without_documents(signed, members.where("doc_id != original"))
+        found = scratch.write(_walk(originals, percent))
+        ends = found.select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
+        involved = only_documents(texts, ends)
         sets = scratch.write(map_texts(involved, lambda block: [sets_of(block)], "set array<long>"))
         groups = _link(found, sets, percent, scratch).toDF("original", "root")
         labelled = lookup_join(members, groups, "original", "left").select(
