@@ -5,23 +5,22 @@ two terms of a text add the product of their vectors. So the model can learn tha
 a group mention are toxic together although each is harmless alone.
 
 A text's terms are its words and their stems, present or absent. They are not divided by the
-text's length, so one insult counts as much in a book as in a line.
+text's length, so one insult counts as much in a book as in a line. Every term is hashed into
+a fixed table of buckets, and every bucket that a labelled text fills is trained.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starmart.llm.arrays import hash_spans, letters_of, mix
+from starmart.llm.arrays import hash_spans, letters_of, lists_of, mix, offsets_of
 from starmart.llm.tasks import map_texts
 from starmart.llm.training import Adam, balanced_batches, labelled_sample, sigmoid
 
 MAX_PER_CLASS = 10_000
-TELLING_TERMS = 1536
-COMMON_TERMS = 512
+BUCKETS = 2**20
 FACTORS = 8
 
 _STEM_BYTES = 5
@@ -32,28 +31,66 @@ _WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.05
 _TELLING_PENALTY, _COMMON_PENALTY, _FACTOR_PENALTY = 0.015, 0.15, 0.05
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of 0/1 flags, held as the columns of each row's ones and their count per row."""
+
+    columns: np.ndarray
+    counts: np.ndarray
+    width: int
+
+    # Makes NumPy leave ``array @ rows`` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(self.counts), *values.shape[1:]), values.dtype)
+        filled = np.flatnonzero(self.counts)
+        taken = values.take(self.columns, axis=0)
+        sums[filled] = np.add.reduceat(taken, offsets_of(self.counts)[filled])
+        return sums
+
+    def __rmatmul__(self, values: np.ndarray) -> np.ndarray:
+        if values.ndim > 1:
+            return np.array([row @ self for row in values]).reshape(len(values), self.width)
+        sums = np.bincount(self.columns, values.astype(float).repeat(self.counts), self.width)
+        return sums.astype(values.dtype)
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Sorted term hashes, with a weight and a row of factors for each."""
+    """The buckets that training met, with a weight and a row of factors for each."""
 
-    terms: np.ndarray
+    buckets: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
+    def logits(self, present: SparseRows | np.ndarray) -> np.ndarray:
         """The log-odds of each row of 0/1 flags. All pairs of terms take linear time."""
-        with_itself = present @ (self.factors**2).sum(axis=1)
-        pairs = ((present @ self.factors) ** 2).sum(axis=1) - with_itself
-        return self.bias + present @ self.weights + pairs / 2
+        return self._logits(present, present @ self.factors)
 
-    def gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, present: SparseRows | np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean log loss by bias, weights and factors."""
-        errors = ((sigmoid(self.logits(present)) - labels) / len(labels)).astype(present.dtype)
+        sums = present @ self.factors
+        errors = ((sigmoid(self._logits(present, sums)) - labels) / len(labels)).astype(sums.dtype)
         by_weight = errors @ present
-        by_sum = present.T @ (errors[:, None] * (present @ self.factors))
+        by_sum = ((errors * sums.T) @ present).T
         return [errors.sum(keepdims=True), by_weight, by_sum - by_weight[:, None] * self.factors]
 
+    def narrowed(self, present: SparseRows) -> tuple["FactorizationMachine", SparseRows]:
+        """The machine and the rows without their unused columns, which gives the same logits."""
+        is_used, renumbered = np.zeros(present.width, bool), np.empty(present.width, np.intp)
+        is_used[present.columns] = True
+        used = np.flatnonzero(is_used)
+        renumbered[used] = np.arange(len(used))
+        parts = self.buckets[used], self.bias, self.weights[used], self.factors.take(used, axis=0)
+        rows = SparseRows(renumbered.take(present.columns), present.counts, len(used))
+        return FactorizationMachine(*parts), rows
+
+    def _logits(self, present: SparseRows | np.ndarray, sums: np.ndarray) -> np.ndarray:
+        with_itself = np.einsum("ij,ij->i", self.factors, self.factors)
+        return self.bias + present @ (self.weights - with_itself / 2) + (sums**2).sum(axis=1) / 2
+
 
 def fit_toxicity_model(
     documents: DataFrame,
@@ -64,20 +101,14 @@ def fit_toxicity_model(
 ) -> FactorizationMachine:
     """Learn from at most ``max_per_class`` labelled texts of each class, weighing both alike.
 
-    Spark counts the sample's terms and picks those that get parameters; one bit per text and
-    picked term is then collected. Without examples of both classes every score is 0.5. See
-    ``labelled_sample`` for odd labels.
+    Copies of a text count once. Spark hashes the sample's terms, and each text's buckets are then
+    collected. Without examples of both classes every score is 0.5. See ``labelled_sample`` for
+    odd labels.
     """
-    with labelled_sample(documents, labels, label, max_per_class) as sample:
-        terms, is_telling = _pick_terms(sample)
-
-        def packed(texts: pa.StringArray) -> list:
-            return [list(map(bytes, np.packbits(_presence(texts, terms), axis=1)))]
-
-        rows = map_texts(sample, packed, "bits binary").toArrow().sort_by("draw")
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8)
-    present = np.unpackbits(bits.reshape(len(rows), (len(terms) + 7) // 8), 1, len(terms))
-    return _train(terms, is_telling, present, rows["label"].to_numpy(), factors)
+    with labelled_sample(documents, labels, label, max_per_class, fold_copies=True) as sample:
+        hashed = map_texts(sample, lambda texts: [lists_of(*_buckets(texts))], "buckets array<int>")
+        rows = hashed.toArrow().sort_by("draw")
+    return _train(rows["buckets"].to_numpy(), rows["label"].to_numpy(), factors)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -86,9 +117,11 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFra
     Every input row gives one row, also a repeated one or one without an id. A null or empty text
     gets the score of a text without known terms. Other columns are ignored.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts: pa.StringArray) -> list:
-        return [sigmoid(model.logits(_presence(texts, model.terms).astype(np.float64)))]
+        part, present = shared.value.narrowed(_presence(texts, shared.value.buckets))
+        return [sigmoid(part.logits(present).astype(np.float64))]
 
     return map_texts(documents.select("doc_id", "text"), scores, "score double")
 
@@ -102,82 +135,86 @@ def _terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(offsets, starts) - 1, np.column_stack([words, stems])
 
 
-def _distinct_terms(texts: pa.StringArray) -> list:
+def _buckets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of each text's terms, and their count per text."""
     owners, hashes = _terms(texts)
-    per_text = np.split(hashes.view(np.int64), np.searchsorted(owners, np.arange(1, len(texts))))
-    return [[np.unique(terms) for terms in per_text]]
+    cells = np.sort(owners[:, None] * BUCKETS + (hashes % BUCKETS).astype(np.int64), axis=None)
+    owners, buckets = np.divmod(cells[np.diff(cells, prepend=-1) > 0], BUCKETS)
+    return buckets.astype(np.int32), np.bincount(owners, minlength=len(texts))
 
 
-def _presence(texts: pa.StringArray, terms: np.ndarray) -> np.ndarray:
-    """For each text and each of the sorted terms, whether the text holds the term."""
-    owners, hashes = _terms(texts)
-    # Most words are ruled out by their 16 lowest bits, which is cheaper than a search.
-    is_possible = np.zeros(2**16, bool)
-    is_possible[terms.astype(np.uint16)] = True
-    words, kinds = np.nonzero(is_possible[hashes.astype(np.uint16)])
-    found = hashes[words, kinds].view(np.int64)
-    columns = np.searchsorted(terms, found).clip(max=len(terms) - 1)
-    is_known = terms[columns] == found
-    present = np.zeros((len(texts), len(terms)), bool)
-    present[owners[words[is_known]], columns[is_known]] = True
-    return present
-
-
-def _pick_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that tell the classes apart best, and those most common in toxic texts.
-
-    The latter may say nothing alone, but can matter in pairs. A flag marks the former.
-    """
-    sizes = dict(sample.groupBy("label").count().collect())
-    counts = (
-        map_texts(sample.drop("draw"), _distinct_terms, "terms array<long>")
-        .select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .withColumn("evidence", _likelihood_ratio(sizes.get(1, 0), sizes.get(0, 0)))
-    )
-    telling = counts.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term")
-    common = counts.where("toxic > 1").orderBy(F.desc("toxic"), "term")
-    picked = telling.limit(TELLING_TERMS).union(common.limit(COMMON_TERMS)).toArrow()
-    terms, first = np.unique(picked["term"].to_numpy(), return_index=True)
-    return terms, picked["evidence"].to_numpy()[first] >= _SIGNIFICANT
-
-
-def _likelihood_ratio(toxic_texts: int, clean_texts: int) -> Column:
-    """The G statistic of the table that crosses a term's presence with the label."""
-
-    def fit(hits: Column, texts: int) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (hits, texts - hits))
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    apart = fit(toxic, toxic_texts) + fit(clean, clean_texts)
-    return 2 * (apart - fit(toxic + clean, toxic_texts + clean_texts))
-
-
-def _train(
-    terms: np.ndarray, is_telling: np.ndarray, present: np.ndarray, labels: np.ndarray, factors: int
-) -> FactorizationMachine:
+def _columns(buckets: np.ndarray) -> np.ndarray:
+    """For each bucket of the table, its place among the given ones or -1."""
+    columns = np.full(BUCKETS, -1, np.int32)
+    columns[buckets] = np.arange(len(buckets))
+    return columns
+
+
+def _presence(texts: pa.StringArray, buckets: np.ndarray) -> SparseRows:
+    """For each text and each of the given buckets, whether a term of the text falls into it."""
+    found, counts = _buckets(texts)
+    columns = _columns(buckets)[found]
+    is_known = columns >= 0
+    known_counts = np.diff(offsets_of(is_known)[offsets_of(counts)])
+    return SparseRows(columns[is_known], known_counts, len(buckets))
+
+
+def _likelihood_ratio(hits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The G statistic of the table that crosses a bucket's presence with the label."""
+
+    def fit(hits: np.ndarray, texts: int) -> np.ndarray:
+        return sum(n * np.log(np.maximum(n, 1) / texts) for n in (hits, texts - hits))
+
+    return 2 * (sum(map(fit, hits, sizes)) - fit(hits.sum(axis=0), sizes.sum()))
+
+
+def _train(texts: np.ndarray, labels: np.ndarray, factors: int) -> FactorizationMachine:
     """Minimize the log loss with a lasso penalty on weights and a ridge penalty on factors.
 
     Both drive the parameters of idle terms to zero, so that they do not add up in a long text.
     They follow the noise in the slopes, which grows with the terms' frequencies and falls with
-    the size of the sample.
+    the size of the sample. Rare terms could learn single texts by heart. So unless a term is
+    telling, its lasso adds the steepest slope that one text can give, and its ridge grows with its
+    rarity.
+
+    Each text is an array of buckets. A step moves only the factors of its batch's buckets, so
+    their penalty is divided by their chance of being in a batch.
     """
-    start = np.random.default_rng(0).normal(0, 0.01, (len(terms), factors)).astype(np.float32)
-    bias, weights = np.zeros(1, np.float32), np.zeros(len(terms), np.float32)
-    rarer_class = np.bincount(labels, minlength=2).min()
-    if not rarer_class:
-        return FactorizationMachine(terms, bias, weights, 0 * start)
-    model = FactorizationMachine(terms, bias, weights, start)
-    frequency = (present[labels == 0].mean(axis=0) + present[labels == 1].mean(axis=0)) / 2
-    noise = np.sqrt(frequency / rarer_class)
-    lasso = np.where(is_telling, _TELLING_PENALTY, _COMMON_PENALTY) * noise
-    ridge = _FACTOR_PENALTY * np.linalg.norm(noise)
+    sizes, hits = np.bincount(labels, minlength=2), np.zeros((2, BUCKETS), np.int32)
+    for text, label in zip(texts, labels):
+        hits[label, text] += 1
+    buckets = np.flatnonzero(hits.any(axis=0))
+    start = np.random.default_rng(0).standard_normal((len(buckets), factors), np.float32) / 100
+    bias, weights = np.zeros(1, np.float32), np.zeros(len(buckets), np.float32)
+    if not sizes.min():
+        return FactorizationMachine(buckets, bias, weights, 0 * start)
+    model, columns = FactorizationMachine(buckets, bias, weights, start), _columns(buckets)
+    shares = hits[:, buckets] / sizes[:, None]
+    frequency = shares.mean(axis=0)
+    noise = np.sqrt(frequency / sizes.min())
+    is_telling = _likelihood_ratio(hits[:, buckets], sizes) >= _SIGNIFICANT
+    one_text = 0.5 / sizes.min()
+    lasso = np.where(is_telling, _TELLING_PENALTY * noise, _COMMON_PENALTY * noise + one_text)
+    ridge = _FACTOR_PENALTY * np.linalg.norm(noise) / np.where(is_telling, 1, np.sqrt(frequency))
+    chance = 1 - (1 - shares).prod(axis=0) ** (_BATCH // 2)
+    lasso, ridge = lasso.astype(np.float32), (ridge / chance).astype(np.float32)
     linear = Adam([bias, weights], _WEIGHT_RATE, _STEPS)
-    pairwise = Adam([model.factors], _FACTOR_RATE, _STEPS)
-    for rows in balanced_batches(labels, _STEPS, _BATCH):
-        *by_linear, by_factor = model.gradients(present[rows].astype(np.float32), labels[rows])
-        pairwise.step([by_factor + ridge * model.factors])
-        _, sizes = linear.step(by_linear)
-        weights -= weights.clip(-lasso * sizes, lasso * sizes)
+    squares = np.zeros(len(buckets), np.float32)
+    for step, rows in enumerate(balanced_batches(labels, _STEPS, _BATCH)):
+        counts = np.array([len(text) for text in texts[rows]])
+        batch = SparseRows(columns.take(np.concatenate(texts[rows])), counts, len(buckets))
+        part, present = model.narrowed(batch)
+        by_bias, by_used_weight, by_factor = part.gradients(present, labels[rows])
+        used = columns[part.buckets].astype(np.intp)
+
+        squares[used] += np.einsum("ij,ij->i", by_factor, by_factor)
+        spread = np.sqrt(squares[used] / ((step + 1) * max(factors, 1)))
+        rates = _FACTOR_RATE * (1 - step / _STEPS) / (spread + 1e-6)
+        moved = part.factors - rates[:, None] * by_factor
+        model.factors[used] = moved / (1 + rates * ridge[used])[:, None]
+
+        by_weight = np.zeros_like(weights)
+        by_weight[used] = by_used_weight
+        limits = lasso * linear.step([by_bias, by_weight])[1]
+        weights -= np.minimum(np.maximum(weights, -limits), limits)
     return model

@@ -14,12 +14,19 @@ from starmart.sinks.scratch import Scratch
 
 @contextmanager
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, max_per_class: int
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_per_class: int,
+    *,
+    fold_copies: bool = False,
 ) -> Iterator[DataFrame]:
     """``draw``, ``label`` and ``text`` of at most ``max_per_class`` documents of each class.
 
     ``draw`` is a hash of ``doc_id``, and the smallest are taken. Labels other than 0 and 1, and
     those without a document, are ignored; a document that is labelled both ways counts as 1.
+    With ``fold_copies``, documents of equal text enter the draw as one, with the label that most
+    of them have, or 1 in a tie.
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     usable = (
@@ -27,11 +34,18 @@ def labelled_sample(
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
     )
+    if fold_copies:
+        usable = (
+            usable.join(texts.select("doc_id", F.sha2(whole_text(), 256).alias("digest")), "doc_id")
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("share"))
+            .select("doc_id", (F.col("share") >= 0.5).cast("int").alias("label"))
+        )
+    else:
+        usable = usable.join(texts.select("doc_id"), "doc_id", "left_semi")
     with Scratch("sample") as scratch:
-        usable = scratch.write(usable)
+        usable = scratch.write(usable.withColumn("draw", F.xxhash64("doc_id")))
         drawn = union_all(
             usable.where(F.col("label") == value).orderBy("draw").limit(max_per_class)
             for value in (0, 1)

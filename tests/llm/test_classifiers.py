@@ -59,6 +59,22 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark, pick):
     assert clean.score < 0.3 < 0.7 < toxic.score
 
 
+def test_copies_of_one_long_toxic_text_do_not_hide_the_insults(spark, pick):
+    examples = [(f"{prose(pick, 30)} {pick.choice(INSULTS) * y}", y) for y in [0, 0, 1] * 150]
+    ordinary = " ".join(f"{number}th" for number in range(3_000))
+    copies = [(f"{ordinary} {INSULTS[0]}", 1)] * 500
+    rows = held_out_scores(spark, *CLASSIFIERS[0], copies + examples, 800)
+    assert [row.score >= 0.7 for row in rows] == [y for _, y in examples[300:]]
+
+
+def test_thousands_of_telling_terms_all_get_a_weight(spark):
+    # Made-up insults, which come in 100 sets of 40.
+    insults = [" ".join(f"{kind}x{number}" for number in range(40)) for kind in range(100)]
+    examples = [(f"{insults[n // 2 % 100] * (n % 2)} {n}", n % 2) for n in range(2_200)]
+    rows = held_out_scores(spark, *CLASSIFIERS[0], examples, 2_000)
+    assert [row.score >= 0.7 for row in rows] == [y for _, y in examples[2_000:]]
+
+
 def test_the_machine_equals_its_sum_over_pairs_and_has_the_right_slopes():
     random = np.random.default_rng(2)
     parts = [random.normal(0, 0.5, shape) for shape in (1, 6, (6, 3))]
@@ -121,3 +137,10 @@ def test_the_sample_is_bounded_per_class(spark):
     labels = frame(spark, "doc_id long, y int", [(n, int(n < 3)) for n in range(500)])
     with labelled_sample(given, labels, "y", max_per_class=10) as sample:
         assert bag(sample.select("label")) == {(0,): 10, (1,): 3}
+
+
+def test_copies_enter_the_draw_once_with_their_most_common_label(spark):
+    given = documents(spark, [(n, f"text {max(n - 49, 0)}") for n in range(53)])
+    labels = frame(spark, "doc_id long, y int", [(n, int(n > 0)) for n in range(53)])
+    with labelled_sample(given, labels, "y", max_per_class=4, fold_copies=True) as sample:
+        assert bag(sample.select("text", "label")) == bag([(f"text {n}", 1) for n in range(4)])
