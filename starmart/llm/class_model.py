@@ -1,8 +1,9 @@
 """A class-based bigram language model: P(class | previous class) times P(word | class).
 
-Exchange clustering gives each frequent word its class. A rarer word has too few contexts of its
-own, so it is clustered together with the words that end like it. Every word keeps its exact
-count in a distributed vocabulary, which scoring joins for the words that are not in memory.
+Exchange clustering gives a class to every word that was seen a few times, however many there are.
+A rarer word has too few contexts of its own, so it is clustered together with the words that end
+like it. Counts and classes stay in a distributed table, which is joined for the words that are
+not in memory.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
 """
@@ -14,18 +15,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import arrays
 from starmart.llm.corpus import whole_text
-from starmart.llm.exchange import SWEEPS, cluster_by_exchange
+from starmart.llm.exchange import SWEEPS, cluster_by_exchange, count_bigrams, shard_count
 from starmart.llm.tasks import Columns, in_small_batches, map_batches, map_texts, text_blocks
 from starmart.operators.joins import skew_join
+from starmart.operators.numbering import with_consecutive_ids
 from starmart.sinks.scratch import Scratch
 
 CLASSES = 64
-FREQUENT_WORDS = 4096
+MIN_COUNT = 5
 ENDINGS = 1024
 WORDS_IN_MEMORY = 2**17
 
@@ -36,14 +38,14 @@ _ENDING_BYTES = 3
 _LONGEST_WORD_IN_MEMORY = 64
 _BLOCK_BYTES = 2**21
 _BIGRAMS_PER_FLUSH = 2**22
-_ROWS_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """The end token and the most frequent words with their counts, by falling count.
 
-    The first ``frequent`` of them are items of the clustering. The items after those are endings.
+    The first ``frequent`` of them are the items whose classes are in memory. The items after
+    those are endings.
     """
 
     words: pa.StringArray
@@ -59,9 +61,12 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. All but ``vocabulary`` (word, count) has a size fixed by the parameters."""
+    """A fitted model. All but ``words`` has a size fixed by the parameters.
 
-    vocabulary: DataFrame
+    ``words`` has ``word``, ``count`` and ``class``, which is null if the ending decides it.
+    """
+
+    words: DataFrame
     lexicon: Lexicon
     class_of_item: np.ndarray
     log_transitions: np.ndarray
@@ -69,16 +74,21 @@ class ClassModel:
     tokens: int
     types: int
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """Every ``word`` of the training texts with its ``count``."""
+        return self.words.select("word", "count")
+
 
 @in_small_batches
 def fit_class_model(
     documents: DataFrame,
     classes: int = CLASSES,
-    frequent_words: int = FREQUENT_WORDS,
+    min_count: int = MIN_COUNT,
     words_in_memory: int = WORDS_IN_MEMORY,
     sweeps: int = SWEEPS,
 ) -> ClassModel:
-    """Count words and bigrams over every whole text, and cluster.
+    """Count words and bigrams over every whole text, and cluster all seen ``min_count`` times.
 
     Transitions are smoothed towards the class frequencies by the Witten-Bell rule. Emissions add
     one to each word, and keep one more count per ending for unseen words. Each row counts, also
@@ -90,27 +100,49 @@ def fit_class_model(
         .groupBy("word", "ending")
         .agg(F.sum("count").alias("count"))
     )
-    lexicon = _lexicon(vocabulary, frequent_words, max(frequent_words, words_in_memory))
-    items = lexicon.frequent + ENDINGS
-    clustering = cluster_by_exchange(_bigrams(texts, lexicon, items), items, classes, sweeps)
-
-    ending, types = vocabulary.groupBy("ending").count().toArrow().columns
-    types_of_item = np.ones(items)
-    types_of_item[lexicon.frequent + ending.to_numpy()] += types.to_numpy()
-    clustered_alone = lexicon.words.filter(lexicon.counts > 0)[: lexicon.frequent]
-    np.subtract.at(types_of_item, lexicon.frequent + _endings(clustered_alone), 1)
-    pairs = clustering.pairs
-    sizes = pairs.sum(axis=0) + np.bincount(clustering.classes, types_of_item, classes)
+    is_end = F.col("word") == END
+    is_single = is_end | (F.col("count") >= min_count)
+    tokens, types, singles = vocabulary.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(is_single)
+    ).first()
+    # Long words come last, so that the words in memory have the first numbers.
+    is_long = F.octet_length("word") > _LONGEST_WORD_IN_MEMORY
+    ranking = [~is_end, is_long, F.desc("count"), "word"]
+    lexicon = _lexicon(vocabulary.where(~is_long).orderBy(*ranking), min_count, words_in_memory)
+    first_ending, shards = max(singles, 1), shard_count(tokens)
+    in_memory = np.int32(np.r_[: lexicon.frequent, first_ending : first_ending + ENDINGS])
+    with Scratch("items", "zstd") as scratch:
+        ranked = vocabulary.where(is_single).orderBy(*ranking)
+        ranked = scratch.write(ranked.select("word", F.monotonically_increasing_id().alias("rank")))
+        items = with_consecutive_ids(ranked, "item", "rank", after=-1)
+        items = scratch.write(items.select("word", F.col("item").cast("int")))
+        entries = items.where(F.col("item") >= lexicon.frequent)
+        encoded = _encoded(texts, lexicon, in_memory, entries, "item", scratch)
+        count = partial(_bigram_counts, shards=shards)
+        bigrams = map_batches(encoded.select("codes", "joined"), count, "shard long, rows binary")
+        assigned, pairs = cluster_by_exchange(bigrams, shards, classes, sweeps)
+        words = vocabulary.join(items.join(assigned, "item").drop("item"), "word", "left")
+        words = Scratch("word-classes").write(words)
+
+    # An ending that no word of the training texts has keeps the class it starts with.
+    class_of_item = np.where(in_memory > 0, 1 + (in_memory - 1) % (classes - 1), 0)
+    held = assigned.where(~F.col("item").between(lexicon.frequent, first_ending - 1)).toArrow()
+    class_of_item[np.searchsorted(in_memory, held["item"])] = held["class"].to_numpy()
+    class_of_ending = class_of_item[-ENDINGS:]
+    sizes = pairs.sum(axis=0) + np.bincount(class_of_ending, minlength=classes)
+    by_class = words.groupBy("class", F.when(F.isnull("class"), F.col("ending"))).count()
+    for own, ending, members in by_class.collect():
+        sizes[class_of_ending[ending] if own is None else own] += members
     followers = np.maximum((pairs > 0).sum(axis=1, keepdims=True), 1)
     transitions = (pairs + followers * sizes / sizes.sum()) / (pairs.sum(1)[:, None] + followers)
     return ClassModel(
-        vocabulary=vocabulary.select("word", "count"),
+        words=words.drop("ending"),
         lexicon=lexicon,
-        class_of_item=clustering.classes,
+        class_of_item=class_of_item,
         log_transitions=np.log10(np.where(sizes > 0, transitions, 1)),
         log_class_sizes=np.log10(np.maximum(sizes, 1)),
         tokens=int(pairs.sum()),
-        types=int(types.to_numpy().sum()),
+        types=types,
     )
 
 
@@ -123,37 +155,35 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     gives one row, also a repeated one or one without an id. A null or empty text is just its
     end token. Other columns are ignored.
     """
-    tables = model.lexicon, model.class_of_item, model.log_transitions - model.log_class_sizes
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
-    # The row numbers are written with the rows, so they hold if a task has to run again.
-    rows = Scratch("partial-scores").write(
-        map_texts(
-            documents.select("doc_id", "text"),
-            lambda texts: _score_in_memory(texts, *shared.value),
-            "n_tokens long, by_class double, n_known long, by_count double, "
-            "rest array<struct<word: string, times: long>>",
-            _BLOCK_BYTES,
-        ).withColumn("row", F.monotonically_increasing_id())
+    log_steps = model.log_transitions - model.log_class_sizes
+    codes = model.class_of_item.astype(np.min_scalar_type(len(log_steps)))
+    encoded = _encoded(
+        documents.select("doc_id", "text"),
+        model.lexicon,
+        codes,
+        model.words,
+        "class",
+        Scratch("partial-scores", "zstd"),
+        F.count("*").alias("rest_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("rest_by_count"),
+    ).select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
+        (F.col("by_count") + F.coalesce("rest_by_count", F.lit(0.0))).alias("by_count"),
+        "codes",
+        "joined",
     )
-    rest = (
-        skew_join(rows.select("row", F.inline("rest")), model.vocabulary, "word")
-        .groupBy("row")
-        .agg(
-            F.sum("times").alias("rest_known"),
-            F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rest_by_count"),
-        )
-    )
-    by_count = F.col("by_count") + F.coalesce("rest_by_count", F.lit(0.0))
+    schema = encoded.drop("codes", "joined").withColumn("by_class", F.lit(0.0)).schema.toNullable()
     by_total = F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))
     return (
-        rows.drop("rest")
-        .join(rest, "row", "left")
+        map_batches(encoded, partial(_class_scores, log_steps=log_steps, kind=codes.dtype), schema)
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
-            (by_count - by_total).alias("unigram_score"),
-            (by_count + F.col("by_class")).alias("score"),
+            "n_known",
+            (F.col("by_count") - by_total).alias("unigram_score"),
+            (F.col("by_count") + F.col("by_class")).alias("score"),
         )
         .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     )
@@ -179,71 +209,98 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield distinct, _endings(distinct), np.bincount(numbers)
 
 
-def _lexicon(vocabulary: DataFrame, frequent_words: int, words_in_memory: int) -> Lexicon:
-    top = (
-        vocabulary.where(F.octet_length("word") <= _LONGEST_WORD_IN_MEMORY)
-        .orderBy(F.col("word") != END, F.desc("count"), "word")
-        .limit(1 + words_in_memory)
-        .toArrow()
-    )
+def _lexicon(ranked: DataFrame, min_count: int, words_in_memory: int) -> Lexicon:
+    top = ranked.limit(1 + words_in_memory).toArrow()
     if not len(top):
         return Lexicon(pa.array([END]), np.zeros(1, np.int64), 1)
-    words = top["word"].combine_chunks().cast(pa.string())
-    return Lexicon(words, top["count"].to_numpy(), min(len(top), 1 + frequent_words))
+    words, counts = top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy()
+    return Lexicon(words, counts, 1 + int(np.sum(counts[1:] >= min_count)))
+
+
+def _encoded(
+    texts: DataFrame,
+    lexicon: Lexicon,
+    code_of_item: np.ndarray,
+    entries: DataFrame,
+    code: str,
+    scratch: Scratch,
+    *totals: Column,
+) -> DataFrame:
+    """Replace ``text`` by a number per token, in the two columns that ``_sequence`` reads.
+
+    ``codes`` has the numbers as far as memory tells them. ``joined`` corrects them for the words
+    beyond the lexicon that have a ``code`` in ``entries``; ``totals`` sum up that join per text.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon, code_of_item))
+    # The row numbers are written with the rows, so they hold if a task has to run again.
+    rows = scratch.write(
+        map_texts(
+            texts,
+            lambda block: _encode_in_memory(block, *shared.value),
+            "n_tokens long, codes binary, n_known long, by_count double, "
+            "rest array<struct<word: string, place: int>>",
+            _BLOCK_BYTES,
+        ).withColumn("row", F.monotonically_increasing_id())
+    )
+    found = F.when(F.isnotnull(code), F.struct("place", F.col(code).alias("code")))
+    rest = (
+        skew_join(rows.select("row", F.inline("rest")), entries, "word")
+        .groupBy("row")
+        .agg(F.collect_list(found).alias("joined"), *totals)
+    )
+    return rows.drop("rest").join(rest, "row", "left")
 
 
-def _bigrams(texts: DataFrame, lexicon: Lexicon, items: int) -> DataFrame:
-    words = pa.concat_arrays([lexicon.words[: lexicon.frequent]])
-    frequent = Lexicon(words, lexicon.counts[: lexicon.frequent], lexicon.frequent)
-    count = partial(_bigram_counts, lexicon=frequent, items=items)
-    pair = F.col("pair")
+def _encode_in_memory(texts: pa.StringArray, lexicon: Lexicon, code_of_item: np.ndarray) -> Columns:
+    """All that the lexicon tells of each text. The words beyond it are listed with their places."""
+    distinct, numbers, sizes = _tokens(texts)
+    items, places = lexicon.look_up(distinct)
+    counts, offsets = np.where(places >= 0, lexicon.counts[places], 0), arrays.offsets_of(sizes)
+    beyond = np.flatnonzero((places < 0)[numbers])
+    listed = np.diff(np.searchsorted(beyond, offsets))
+    within = (beyond - offsets[:-1].repeat(listed)).astype(np.int32)
+    rest = pa.StructArray.from_arrays([distinct.take(numbers[beyond]), within], ["word", "place"])
     return (
-        map_batches(texts, count, "pair long, count long")
-        .groupBy("pair")
-        .agg(F.sum("count").alias("count"))
-        .select(F.floor(pair / items).alias("first"), (pair % items).alias("second"), "count")
+        sizes,
+        arrays.binaries_of(code_of_item[items][numbers], sizes),
+        np.add.reduceat((counts > 0)[numbers], offsets[:-1], dtype=np.int64),
+        np.add.reduceat(np.log10(counts + 1)[numbers], offsets[:-1]),
+        arrays.lists_of(rest, listed),
     )
 
 
-def _bigram_counts(
-    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, items: int
-) -> Iterator[Columns]:
-    """A block ends with an end token, so rolling it by one gives each text's start that context."""
-    pending, pair_type = [], np.min_scalar_type(-(items**2))
-    for _, texts in text_blocks(batches, _BLOCK_BYTES):
-        distinct, numbers, _ = _tokens(texts)
-        sequence = lexicon.look_up(distinct)[0].astype(pair_type)[numbers]
-        pending.append(np.roll(sequence, 1) * items + sequence)
+def _sequence(batch: pa.RecordBatch, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all tokens in rows from ``_encoded``, and where each text starts.
+
+    They end with an end token, so rolling them by one gives each text's start that context.
+    """
+    data, offsets = arrays.bytes_of(batch["codes"].cast(pa.binary()))
+    sequence, starts = data.copy().view(kind), offsets[:-1] // kind.itemsize
+    places, codes = (field.to_numpy() for field in batch["joined"].flatten().flatten())
+    sequence[starts.repeat(batch["joined"].value_lengths().fill_null(0)) + places] = codes
+    return sequence, starts
+
+
+def _bigram_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
+    pending = []
+    for batch in filter(len, batches):
+        pending.append(_sequence(batch, np.dtype(np.int32))[0])
         if sum(map(len, pending)) >= _BIGRAMS_PER_FLUSH:
-            yield from _flushed(pending)
+            yield _flushed(pending, shards)
     if pending:
-        yield from _flushed(pending)
+        yield _flushed(pending, shards)
 
 
-def _flushed(pending: list[np.ndarray]) -> Iterator[Columns]:
-    pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
+def _flushed(pending: list[np.ndarray], shards: int) -> Columns:
+    sequence = np.concatenate(pending)
     pending.clear()
-    for first in range(0, len(pairs), _ROWS_PER_BATCH):
-        yield pairs[first : first + _ROWS_PER_BATCH], counts[first : first + _ROWS_PER_BATCH]
+    return count_bigrams(np.roll(sequence, 1), sequence, shards)
 
 
-def _score_in_memory(
-    texts: pa.StringArray, lexicon: Lexicon, class_of_item: np.ndarray, log_steps: np.ndarray
-) -> Columns:
-    """All of a score but the counts of the words beyond the lexicon, which are listed instead."""
-    distinct, numbers, sizes = _tokens(texts)
-    items, places = lexicon.look_up(distinct)
-    counts = np.where(places >= 0, lexicon.counts[places], 0)
-    classes, starts = class_of_item[items][numbers], arrays.offsets_of(sizes)[:-1]
-    is_beyond = (places < 0)[numbers]
-    cells = arrays.owners_of(sizes)[is_beyond] * len(distinct) + numbers[is_beyond]
-    cells, times = np.unique(cells, return_counts=True)
-    owners, beyond = np.divmod(cells, len(distinct))
-    rest = pa.StructArray.from_arrays([distinct.take(beyond), times], ["word", "times"])
-    return (
-        sizes,
-        np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts),
-        np.add.reduceat((counts > 0)[numbers], starts, dtype=np.int64),
-        np.add.reduceat(np.log10(counts + 1)[numbers], starts),
-        arrays.lists_of(rest, np.bincount(owners, minlength=len(texts))),
-    )
+def _class_scores(
+    batches: Iterator[pa.RecordBatch], log_steps: np.ndarray, kind: np.dtype
+) -> Iterator[Columns]:
+    for batch in filter(len, batches):
+        classes, starts = _sequence(batch, kind)
+        by_class = np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts)
+        yield *batch.drop_columns(["codes", "joined"]).columns, by_class

@@ -4,11 +4,13 @@ The objective is that of Brown et al., "Class-Based n-gram Models of Natural Lan
 The work is shared as in Uszkoreit and Brants, "Distributed Word Clustering for Large Scale
 Class-Based Language Modeling in Machine Translation" (2008): in each step every shard moves a
 part of its own items against a private copy of the class counts, and the moves are then merged.
-Only the assignment and the table of class pairs reach the coordinating process.
+A shard sends its items' classes to the shards that hold their neighbours, so only the table of
+class pairs reaches the coordinating process.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,46 +18,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import Columns, map_batches, ship_library
-from starmart.sinks.scratch import Scratch
+from starmart.llm.arrays import mix, offsets_of, owners_of
+from starmart.llm.tasks import Columns, ship_library
+from starmart.sinks.scratch import Scratch, cached
 
 SWEEPS = 4
 
-_SHARDS = 24
+_LEAST_SHARDS = 24
+_TOKENS_PER_SHARD = 2**20
 _STEPS_PER_SWEEP = 3
-_CONTEXT = np.dtype([("item", "<i4"), ("side", "<i1"), ("other", "<i4"), ("count", "<f8")])
+# Items are moved side by side as long as they hold only this share of all tokens.
+_BATCH_SHARE, _BATCH_ITEMS = 2**-12, 256
+_PACKED = "shard long, rows binary"
+_MESSAGES = "shard long, sender long, rows binary"
 
 
 class Clustering(NamedTuple):
-    """The class of each item, and how often each class follows each class."""
+    """The ``class`` of each ``item``, and how often each class follows each class."""
 
-    classes: np.ndarray
+    classes: DataFrame
     pairs: np.ndarray
 
 
+def shard_count(tokens: int) -> int:
+    """Enough shards that their size does not grow with the corpus."""
+    return max(_LEAST_SHARDS, -(-tokens // _TOKENS_PER_SHARD))
+
+
+def count_bigrams(first: np.ndarray, second: np.ndarray, shards: int) -> Columns:
+    """Counts of pairs of items, as ``shard`` and packed ``rows``. Equal pairs share a shard."""
+    pairs, counts = np.unique(_joined(first, second), return_counts=True)
+    return _dealt(pa.table({"pair": pairs, "count": counts}), mix(pairs.view(np.uint64)) % shards)
+
+
 def cluster_by_exchange(
-    bigrams: DataFrame, items: int, classes: int, sweeps: int = SWEEPS
+    bigrams: DataFrame, shards: int, classes: int, sweeps: int = SWEEPS
 ) -> Clustering:
-    """Cluster the items of ``first``, ``second`` and ``count``, numbered by falling frequency.
+    """Cluster the items in rows from ``count_bigrams``, numbered by falling frequency.
 
     Item 0 marks the ends of texts and stays alone in class 0. Moves made side by side can undo
     each other's gain, so the best of all assignments seen is returned.
     """
-    assigned = np.concatenate([[0], 1 + np.arange(items - 1) % (classes - 1)])
-    with Scratch("contexts") as scratch:
-        shards = scratch.write(_shards(bigrams))
+    ship_library(bigrams.sparkSession)
+    tasks = max(bigrams.sparkSession.sparkContext.defaultParallelism, shards // 4)
+    contexts = (
+        bigrams.groupBy("shard")
+        .applyInArrow(lambda counts: _both_sides(counts, shards), _PACKED)
+        .groupBy("shard")
+        .applyInArrow(
+            lambda sides: _shard(sides, shards, classes),
+            "shard long, contexts binary, items binary, routes binary, start binary",
+        )
+    )
+    with Scratch("classes") as scratch, cached(contexts.repartition(tasks, "shard")) as held:
+
+        def visited(messages: DataFrame, visit: Callable, schema: str) -> DataFrame:
+            def opened(shard: pa.Table, received: pa.Table) -> pa.Table:
+                return visit(shard, *_unpacked(received.sort_by("sender")["rows"]))
 
-        def counted(assigned: np.ndarray) -> Clustering:
-            pairs = _summed(shards, partial(_class_pairs, assigned=assigned, classes=classes))
-            return Clustering(assigned, np.zeros((classes, classes)) + pairs)
+            received = messages.repartition(tasks, "shard").groupBy("shard")
+            return held.groupBy("shard").cogroup(received).applyInArrow(opened, schema)
 
-        best = state = counted(assigned)
+        def counted(messages: DataFrame) -> np.ndarray:
+            parts = visited(messages, partial(_class_pairs, classes=classes), "cell long, n double")
+            cells, counts = parts.groupBy("cell").sum("n").toArrow().columns
+            pairs = np.zeros((classes, classes))
+            pairs.flat[cells.to_numpy()] = counts.to_numpy()
+            return pairs
+
+        messages = scratch.write(held.selectExpr("shard", "shard as sender", "start as rows"))
+        pairs = counted(messages)
+        best = messages, pairs
         for step in range(sweeps * _STEPS_PER_SWEEP):
-            shifts = _summed(shards, partial(_moves, state=state, turn=step % _STEPS_PER_SWEEP))
-            if np.any(shifts):
-                state = counted(state.classes + np.ravel(shifts).astype(np.int64))
-                best = max(best, state, key=lambda seen: log_likelihood(seen.pairs))
-    return best
+            move = partial(_moves, pairs=pairs, shards=shards, turn=step % _STEPS_PER_SWEEP)
+            messages = scratch.write(visited(messages, move, _MESSAGES))
+            pairs = counted(messages)
+            best = max(best, (messages, pairs), key=lambda seen: log_likelihood(seen[1]))
+        assigned = visited(best[0], _own_classes, "item int, class int")
+        return Clustering(Scratch("item-classes").write(assigned), best[1])
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
@@ -63,79 +103,176 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _x_log_x(pairs).sum() - sum(_x_log_x(pairs.sum(axis)).sum() for axis in (0, 1))
 
 
-def _shards(bigrams: DataFrame) -> DataFrame:
-    """One row per shard, with its items' neighbours after (side 0) and before (side 1) them.
+def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.int64) << 32 | low
 
-    A shard holds at most two entries per pair of items, whatever the size of the corpus.
-    """
 
-    def packed(contexts: pa.Table) -> pa.Table:
-        columns = contexts.sort_by("item").select(_CONTEXT.names).columns
-        records = np.rec.fromarrays([column.to_numpy() for column in columns], _CONTEXT)
-        return pa.table({"contexts": [records.tobytes()]})
+def _halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (values >> 32).astype(np.int32), values.astype(np.int32)
 
-    ship_library(bigrams.sparkSession)
-    sides = F.stack(F.lit(2), "first", F.lit(0), "second", "second", F.lit(1), "first")
+
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packs: pa.ChunkedArray) -> list[np.ndarray]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    parts = [pa.ipc.open_stream(pack.as_buffer(), options=options).read_all() for pack in packs]
+    return [column.to_numpy() for column in pa.concat_tables(parts).columns]
+
+
+def _dealt(rows: pa.Table, shard: np.ndarray) -> Columns:
+    """The shards that get rows, and the packed rows of each in their given order."""
+    shard = shard.astype(np.min_scalar_type(shard.max()))
+    rows, sizes = rows.take(np.argsort(shard, kind="stable")), np.bincount(shard)
+    starts, filled = offsets_of(sizes), np.flatnonzero(sizes)
+    return [filled, [_packed(rows.slice(starts[to], sizes[to])) for to in filled]]
+
+
+def _both_sides(counts: pa.Table, shards: int) -> pa.Table:
+    """Add up equal pairs, and tell each item its neighbours after (side 0) and before (side 1)."""
+    pairs, partial_counts = _unpacked(counts["rows"])
+    pairs, places = np.unique(pairs, return_inverse=True)
+    first, second = _halves(pairs)
+    sides = {
+        "item": np.concatenate([first, second]),
+        "side": np.int8([0, 1]).repeat(len(pairs)),
+        "other": np.concatenate([second, first]),
+        "count": np.tile(np.bincount(places, partial_counts), 2),
+    }
+    return pa.table(_dealt(pa.table(sides), sides["item"] % shards), ["shard", "rows"])
+
+
+def _shard(sides: pa.Table, shards: int, classes: int) -> pa.Table:
+    """A shard's contexts, its items, the shards that need their classes, and its first classes.
+
+    A shard knows its items and their neighbours by their place in the order of shard and number.
+    Being neighbours is mutual, so what the shards send it, one after another, is in that order.
+    """
+    item, side, other, count = _unpacked(sides["rows"])
+    met = pa.array(np.concatenate([item, other])).dictionary_encode()
+    known = met.dictionary.to_numpy()
+    known, places = np.unique(_joined(known % shards, known), return_inverse=True)
+    home, known = _halves(known)
+    item, other = np.split(places.astype(np.int32)[met.indices.to_numpy()], 2)
+    own = np.flatnonzero(home == sides["shard"][0].as_py())
+    routes = np.concatenate([_joined(home[other], item), _joined(home[own], own)])
+    contexts = pa.table({"item": item, "side": side, "other": other, "count": count})
+    start = np.where(known > 0, 1 + (known - 1) % (classes - 1), 0)
+    parts = {
+        "contexts": contexts.take(np.argsort(_joined(2 * item + side, other))),
+        "items": pa.table({"item": known[own], "place": own}),
+        "routes": pa.table(list(_halves(np.unique(routes))), ["to", "place"]),
+        "start": pa.table({"class": start.astype(np.min_scalar_type(classes))}),
+    }
+    packed = {name: [_packed(part)] for name, part in parts.items()}
+    return pa.table({"shard": sides["shard"][:1], **packed})
+
+
+def _own_classes(shard: pa.Table, assigned: np.ndarray) -> pa.Table:
+    items, places = _unpacked(shard["items"])
+    return pa.table({"item": items, "class": assigned[places].astype(np.int32)})
+
+
+def _class_pairs(shard: pa.Table, assigned: np.ndarray, classes: int) -> pa.Table:
+    item, side, other, count = _unpacked(shard["contexts"])
+    cells = assigned.take(item) * np.int64(classes) + assigned.take(other)
+    counts = np.bincount(cells, count * (side == 0))
+    return pa.table({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _moves(
+    shard: pa.Table, received: np.ndarray, pairs: np.ndarray, shards: int, turn: int
+) -> pa.Table:
+    """Move each item whose turn it is to its best class, and send out the shard's classes."""
+    assigned, pairs = received.astype(np.int64), pairs.copy()
+    items, places = _unpacked(shard["items"])
+    is_due = np.zeros(len(assigned), bool)
+    is_due[places] = (items > 0) & (items // shards % _STEPS_PER_SWEEP == turn)
+    contexts = _unpacked(shard["contexts"])
+    kept = is_due.take(contexts[0])
+    item, side, other, count = (column[kept] for column in contexts)
+    starts = np.flatnonzero(np.diff(item, prepend=-1))
+    batches = np.cumsum(np.add.reduceat(count, starts)) // (_BATCH_SHARE * pairs.sum())
+    batches += np.arange(len(starts)) // _BATCH_ITEMS
+    for start, end in pairwise([*starts[np.diff(batches, prepend=-1) > 0], len(item)]):
+        own, others = item[start:end], other[start:end]
+        is_within = is_due[others] & (others >= own[0]) & (others <= own[-1])
+        _move_batch(assigned, pairs, own, side[start:end], others, count[start:end], is_within)
+    to, places = _unpacked(shard["routes"])
+    to, rows = _dealt(pa.table({"class": assigned[places].astype(received.dtype)}), to)
+    return pa.table({"shard": to, "sender": shard["shard"].to_pylist() * len(to), "rows": rows})
+
+
+def _move_batch(
+    assigned: np.ndarray,
+    pairs: np.ndarray,
+    item: np.ndarray,
+    side: np.ndarray,
+    other: np.ndarray,
+    count: np.ndarray,
+    is_within: np.ndarray,
+) -> None:
+    """Move the items of some contexts, changing ``assigned`` and ``pairs`` in place."""
+    classes, starts = len(pairs), np.flatnonzero(np.diff(item, prepend=-1))
+    movers, rows = item[starts], owners_of(np.diff(starts, append=len(item)))
+    is_loop = other == item
+    cells = (2 * rows + side) * classes + assigned[other]
+    around = np.bincount(cells, count * ~is_loop, len(movers) * 2 * classes).reshape(-1, 2, classes)
+    loops = np.bincount(rows[is_loop], count[is_loop], len(movers)) / 2
+    own, each = assigned[movers], np.arange(len(movers))
+    gains = _gains(pairs, own, around[:, 0], around[:, 1], loops)
+    best = 1 + np.argmax(gains[:, 1:], axis=1)
+    is_moved = gains[each, best] > gains[each, own] + 1e-6
+    changed = np.flatnonzero(is_moved[rows] | is_within)
+    # A bigram within the batch is met from both of its sides.
+    weights = count[changed] / (1 + is_within[changed])
+
+    def tally() -> np.ndarray:
+        here, there = assigned[item[changed]], assigned[other[changed]]
+        cells = np.where(side[changed], there * classes + here, here * classes + there)
+        return np.bincount(cells, weights, classes**2).reshape(classes, classes)
+
+    pairs -= tally()
+    assigned[movers[is_moved]] = best[is_moved]
+    pairs += tally()
+
+
+def _gains(
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each item and class, how much the log-likelihood grows if the removed item joins it."""
+    is_own = own[:, None] == np.arange(len(pairs))
+    within, tokens = after + before + loops[:, None], (after.sum(axis=1) + loops)[:, None]
+    # Every token is the first of one bigram and the second of one, so both margins are equal.
     return (
-        bigrams.select(sides.alias("item", "side", "other"), "count")
-        .groupBy(F.col("item") % _SHARDS)
-        .applyInArrow(packed, "contexts binary")
+        _row_gains(pairs, is_own, after, before)
+        + _row_gains(pairs.T, is_own, before, after)
+        + _growth(np.diag(pairs) - is_own * within, within)
+        - 2 * _growth(pairs.sum(axis=1) - is_own * tokens, tokens)
     )
 
 
-def _summed(shards: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | int:
-    """The sum over all shards of a matrix computed from each; 0 if there is no shard."""
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for shard in batch["contexts"]:
-                yield [[measure(np.frombuffer(shard.as_buffer(), _CONTEXT)).tolist()]]
-
-    parts = map_batches(shards, measured, "matrix array<array<double>>").collect()
-    return sum(np.array(part.matrix) for part in parts)
-
-
-def _class_pairs(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    ahead = contexts[contexts["side"] == 0]
-    cells = assigned[ahead["item"]] * classes + assigned[ahead["other"]]
-    return np.bincount(cells, ahead["count"], classes**2).reshape(classes, classes)
-
-
-def _moves(contexts: np.ndarray, state: Clustering, turn: int) -> np.ndarray:
-    """Move each item whose turn it is to its best class; return a row of new minus old classes."""
-    assigned, pairs = state.classes.copy(), state.pairs.copy()
-    classes = len(pairs)
-    for own in np.split(contexts, np.flatnonzero(np.diff(contexts["item"])) + 1):
-        item = own["item"][0]
-        if item == 0 or item // _SHARDS % _STEPS_PER_SWEEP != turn:
-            continue
-        is_loop = own["other"] == item
-        cells = own["side"] * np.int64(classes) + assigned[own["other"]]
-        after, before = np.bincount(cells, own["count"] * ~is_loop, 2 * classes).reshape(2, -1)
-        loops = own["count"][is_loop].sum() / 2
-        _add(pairs, assigned[item], -after, -before, -loops)
-        gains = _gains(pairs, after, before, loops)
-        best = 1 + np.argmax(gains[1:])
-        if gains[best] > gains[assigned[item]] + 1e-6:
-            assigned[item] = best
-        _add(pairs, assigned[item], after, before, loops)
-    return (assigned - state.classes)[None].astype(float)
-
-
-def _add(pairs: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
-    pairs[to] += after
-    pairs[:, to] += before
-    pairs[to, to] += loops
-
-
-def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """For each class, how much the log-likelihood grows if a removed item joins it."""
-    current, own = _x_log_x(pairs), np.diag(pairs)
-    by_cell = _x_log_x(pairs + after) - current + (_x_log_x(pairs.T + before) - current.T)
-    np.fill_diagonal(by_cell, _x_log_x(own + after + before + loops) - _x_log_x(own))
-    # Every token is the first of one bigram and the second of one, so both margins are equal.
-    sizes = pairs.sum(axis=1) + before
-    return by_cell.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+def _row_gains(
+    pairs: np.ndarray, is_own: np.ndarray, after: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """The gains in each class's row, off the diagonal, from the classes that follow each item."""
+    items, followers = np.nonzero((after > 0) | is_own)
+    each, own, added = np.arange(len(items)), is_own.argmax(axis=1)[items], after[items, followers]
+    without = pairs.T[followers]
+    without[each, own] -= added
+    without[followers == own] -= before
+    gains = _growth(without, added[:, None])
+    gains[each, followers] = 0
+    return np.add.reduceat(gains, np.flatnonzero(np.diff(items, prepend=-1)))
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -18,13 +18,15 @@ def tokens(text):
 
 
 def classes_of(model, words):
-    return model.class_of_item[model.lexicon.look_up(pa.array(words))[0]]
+    own = dict(rows_of(model.words.dropna().select("word", "class")))
+    in_memory = model.class_of_item[model.lexicon.look_up(pa.array(words))[0]]
+    return np.array([own.get(word, by_ending) for word, by_ending in zip(words, in_memory)])
 
 
 def test_counts_are_exact_and_probabilities_add_up(spark, large_table_plans, pick):
     learned = [prose(pick, 30) for _ in range(30)] + [None, "", "É é\xa0x A a", "y" * 900] * 2
     texts = [*learned, "unseen WORDS " * 9, prose(pick, 300_000)]
-    options = {"classes": 5, "frequent_words": 20, "words_in_memory": 50, "sweeps": 1}
+    options = {"classes": 5, "min_count": 2, "words_in_memory": 50, "sweeps": 1}
     model = fit_class_model(documents(spark, [(None, text) for text in learned]), **options)
     scored = by_id(score_texts(documents(spark, enumerate(texts)), model))
     counts = Counter(token for text in learned for token in tokens(text))
@@ -58,6 +60,20 @@ def test_exchange_finds_the_word_classes_of_a_grammar(spark, pick):
     assert scored[1].perplexity < 13
 
 
+def test_thousands_of_words_with_one_ending_are_clustered_by_their_own_contexts(spark, pick):
+    roles = {mark: [f"{mark}{number}ing" for number in range(5_000)] for mark in ("a", "b")}
+    phrases = [f"{mark} {word} {mark}." for mark, role in roles.items() for word in role] * 6
+    pick.shuffle(phrases)
+    texts = [" ".join(phrases[start : start + 20]) for start in range(0, len(phrases), 20)]
+    model = fit_class_model(documents(spark, enumerate(texts)), words_in_memory=100)
+    first, second = (set(classes_of(model, role)) for role in roles.values())
+    assert not first & second
+
+    held_out = documents(spark, enumerate(["b b999ing b.", "b a999ing b."]))
+    scored = by_id(score_texts(held_out, model))
+    assert scored[0].score > scored[1].score + 1
+
+
 def test_a_model_of_no_documents_still_scores_every_row(spark):
     nothing = documents(spark, [])
     model = fit_class_model(nothing, sweeps=1)
