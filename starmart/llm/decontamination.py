@@ -5,6 +5,9 @@ the window only if it holds every one of them, so with the shingles ordered by t
 the corpus, the necessary prefix of a window is its rarest shingle. Only that shingle is joined.
 Its offset fixes where the window would have to start, the document's length must leave room for
 it, and the words at that place are then compared with the window's own.
+
+What was found in the corpus is never broadcast. It repeats the same passages, so its files stay
+under Spark's broadcast threshold long after its rows have outgrown the memory of one process.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +43,7 @@ def find_passages(
     """
     windows = _windows(benchmark, window_words)
     found = _occurrences(one_row_per_id(documents.select("doc_id", "text")), windows)
-    return skew_join(found, windows, "passage").select("doc_id", "start", "length", "item_id")
+    return _with_items(found, windows).select("doc_id", "start", "length", "item_id")
 
 
 def measure_contamination(
@@ -61,15 +64,15 @@ def measure_contamination(
     windows = _windows(benchmark, window_words)
     found = _occurrences(texts, windows)
     items = (
-        skew_join(found.select("doc_id", "passage").distinct(), windows, "passage", keys_like=found)
+        _with_items(found.select("doc_id", "passage").distinct(), windows, keys_like=found)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     return (
         texts.select("doc_id", n_words.alias("n_words"))
-        .join(_hit_words(found).drop("n_words"), "doc_id", "left")
-        .join(items, "doc_id", "left")
+        .join(_hit_words(found).drop("n_words").hint("merge"), "doc_id", "left")
+        .join(items.hint("merge"), "doc_id", "left")
         .fillna({"n_hit": 0})
         .withColumn("item_ids", F.coalesce("item_ids", F.array()))
         .withColumn("contaminated", _is_contaminated(hit_percent))
@@ -111,6 +114,13 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _with_items(
+    found: DataFrame, windows: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``item_id``. Every passage has one, and a left join can only broadcast the windows."""
+    return skew_join(found, windows, "passage", "left", keys_like=keys_like)
+
+
 def _shingle_hashes(width: Column) -> Column:
     """The hash of the ``width`` words from each place on, or null where fewer are left."""
     return F.transform(
@@ -177,7 +187,7 @@ def _verified(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
     suspects = only_documents(texts, candidates)
     return (
-        suspects.join(candidates, "doc_id")
+        suspects.join(candidates.hint("merge"), "doc_id")
         .select("doc_id", "candidates", _words().alias("words"))
         .select(
             "doc_id",

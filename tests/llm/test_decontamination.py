@@ -6,7 +6,7 @@ import pytest
 
 from starmart.llm.decontamination import drop_contaminated, find_passages, measure_contamination
 from tests.llm.corpora import documents, prose
-from tests.support import bag, frame, rows_of, written_plans
+from tests.support import bag, frame, physical_plan, rows_of, written_plans
 
 ITEMS = "item_id long, text string"
 
@@ -64,3 +64,11 @@ def test_empty_tables(spark):
     assert measure_contamination(documents(spark, []), some).isEmpty()
     clean = measure_contamination(documents(spark, [(1, "a b")]), none)
     assert rows_of(clean) == [(1, 2, 0, [], False)]
+
+
+def test_what_was_found_in_the_corpus_is_never_broadcast(spark):
+    given, benchmark = documents(spark, [(1, "a b c"), (2, "d")]), frame(spark, ITEMS, [(7, "b c")])
+    with written_plans() as plans:
+        plans.append(physical_plan(measure_contamination(given, benchmark)))
+        plans.append(physical_plan(find_passages(given, benchmark)))
+    assert not re.search(r"BroadcastHashJoin \[(doc_id|passage.*BuildLeft)", "".join(plans))
