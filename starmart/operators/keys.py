@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
+from starmart.operators.id_sets import bit_of, place_of, word_of
 from starmart.operators.joins import lookup_join, skew_join
 from starmart.schemas import ID
 
@@ -48,6 +49,29 @@ def _are_unique_ids(rows: DataFrame, column: str) -> bool:
     return not words.agg(is_sound.alias("is_sound")).where("not is_sound").count()
 
 
+def require_stable_ids(
+    old: DataFrame, new: DataFrame, id_column: str, natural_key: str, table_name: str
+) -> None:
+    """Fail unless ids and integer natural keys match one to one, and every old pair is still there.
+
+    Within a word of ids and a word of keys, an id and its distance from its key tell the pair. So
+    a run of keys that was numbered in order is compared as one row.
+    """
+    for column in (id_column, natural_key):
+        require_key(new, [column], table_name)
+    run = {
+        "ids_from": word_of(id_column),
+        "keys_from": word_of(natural_key),
+        "distance": place_of(id_column) - place_of(natural_key),
+    }
+    bit, no_bit = bit_of(id_column), F.lit(0)
+    both = old.select(*run.values(), bit, no_bit).union(new.select(*run.values(), no_bit, bit))
+    lost_bits = F.expr("bit_count(bit_or(old) & ~bit_or(new))").alias("lost")
+    runs = both.toDF(*run, "old", "new").groupBy(*run).agg(lost_bits)
+    lost = runs.where("lost > 0").select(F.shiftleft("ids_from", 6).alias("ids_from"), "lost")
+    require_no_rows(lost, f"{table_name} has lost or changed values of {id_column}")
+
+
 def key_usage(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """One row per key value of a child table, with its ``child_rows`` and ``has_parent``.
 

@@ -14,9 +14,11 @@ from starmart import schemas
 from starmart.ingest.pageview_files import append_new_pageviews, malformed_lines
 from starmart.ingest.session_sheets import append_session_batches
 from starmart.ingest.user_extracts import upsert_dim_user
-from starmart.operators.changes import count_differences
+from starmart.operators.changes import count_differences, count_id_differences
 from starmart.operators.frames import union_all
-from starmart.operators.keys import require_key
+from starmart.operators.id_sets import distinct_rows
+from starmart.operators.keys import require_stable_ids
+from starmart.operators.sizes import bounded_tasks
 from starmart.plans.publish import publish_warehouse_reports
 from starmart.plans.runs import Builder, Run
 from starmart.quality.repairs import link_orders
@@ -50,6 +52,13 @@ def nightly_load(shop: Shop, deliveries: Shop, warehouse: Store, reports: Store)
     Tables that the warehouse lacks are first loaded from the sources as they are. The versions
     before the update are recorded, so a run that resumes after a stop reports the whole change.
     """
+    sources = [*map(shop.table, schemas.SOURCE_TABLES), *map(deliveries.table, DELIVERIES)]
+    landed = map(warehouse.folder("landed").read_or_empty, (SESSIONS, PAGEVIEWS))
+    with bounded_tasks(*sources, *landed):
+        return _update(shop, deliveries, warehouse, reports)
+
+
+def _update(shop: Shop, deliveries: Shop, warehouse: Store, reports: Store) -> DataFrame:
     run = Run(warehouse, "nightly_summary", (shop.pin(), deliveries.pin(DELIVERIES)))
     tables = {spec: warehouse.table(spec) for spec in DIMENSIONS + FACTS}
     _load(shop, warehouse, [spec for spec, table in tables.items() if not table.exists()])
@@ -62,7 +71,9 @@ def nightly_load(shop: Shop, deliveries: Shop, warehouse: Store, reports: Store)
     current = _apply_deliveries(shop, deliveries, warehouse)
     _load(current, warehouse, [spec for spec in tables if spec is not DIM_USER])
     for spec, natural_key in NATURAL_KEYS.items():
-        _require_stable_ids(tables[spec], baseline[spec.name], natural_key)
+        table = tables[spec]
+        earlier = table.read(version=baseline[spec.name])
+        require_stable_ids(earlier, table.read(), *table.key, natural_key, table.location)
     concurrently(shop.spark, Table.renew_manifest, tables.values())
     published = publish_warehouse_reports(current, warehouse, reports)
     changes = [_changes(spec, table, baseline[spec.name]) for spec, table in tables.items()]
@@ -79,7 +90,7 @@ def _apply_deliveries(shop: Shop, deliveries: Shop, warehouse: Store) -> Shop:
         return landed.table(SESSIONS).read()
 
     def pageviews() -> DataFrame:
-        append_missing(landed.table(PAGEVIEWS), shop.pageviews.distinct())
+        append_missing(landed.table(PAGEVIEWS), distinct_rows(shop.pageviews, schemas.PAGEVIEW))
         append_new_pageviews(landed.table(PAGEVIEWS), lines)
         landed.table(schemas.QUARANTINED_LINES).replace(malformed_lines(lines))
         return landed.table(PAGEVIEWS).read()
@@ -93,12 +104,14 @@ def _apply_deliveries(shop: Shop, deliveries: Shop, warehouse: Store) -> Shop:
     return shop.with_tables(dict(zip((SESSIONS, PAGEVIEWS, schemas.USERS), updated)))
 
 
-def _contents(shop: Shop) -> dict[TableSpec, Builder]:
-    """What a full load gives for each table, apart from surrogate ids."""
+def _contents(shop: Shop, warehouse: Store) -> dict[TableSpec, Builder]:
+    """What a full load gives for each table, apart from surrogate ids and pages already stored."""
+    pages = warehouse.table(schemas.DIM_LANDING_PAGE)
+    stored_pages = pages.read() if pages.exists() else None
     items, orders, refunds = shop.items, shop.orders, shop.refunds
     linked = partial(link_orders, orders, shop.sessions)
     return {
-        schemas.DIM_LANDING_PAGE: lambda: viewed_pages(shop.pageviews, shop.sessions),
+        schemas.DIM_LANDING_PAGE: lambda: viewed_pages(shop.pageviews, shop.sessions, stored_pages),
         schemas.DIM_DATE: lambda: dimensions.date_dimension(orders),
         schemas.DIM_PRODUCT: lambda: dimensions.product_dimension(shop.products),
         schemas.DIM_USER: lambda: dimensions.user_dimension(shop.users),
@@ -116,7 +129,7 @@ def _contents(shop: Shop) -> dict[TableSpec, Builder]:
 
 def _load(shop: Shop, warehouse: Store, specs: list[TableSpec]) -> None:
     """Bring some tables in line with the sources, the dimensions before the facts."""
-    contents = _contents(shop)
+    contents = _contents(shop, warehouse)
     sources = {schemas.DIM_LANDING_PAGE: shop.pageviews, schemas.FACT_REFUNDED_ITEMS: shop.refunds}
 
     def load(spec: TableSpec) -> None:
@@ -130,18 +143,16 @@ def _load(shop: Shop, warehouse: Store, specs: list[TableSpec]) -> None:
         concurrently(shop.spark, load, [spec for spec in group if spec in specs])
 
 
-def _require_stable_ids(table: Table, earlier: int, natural_key: str) -> None:
-    """Fail unless ids and natural keys match one to one over both states together."""
-    pairs = table.read().union(table.read(version=earlier)).select(*table.key, natural_key)
-    uses = pairs.distinct().unpivot([], pairs.columns, "column", "value")
-    require_key(uses, uses.columns, table.location)
-
-
 def _changes(spec: TableSpec, table: Table, earlier: int) -> DataFrame:
     """A numbered row is never rewritten, so there its id stands for the whole row."""
-    columns = spec.key if spec in NATURAL_KEYS else spec.columns
-    old, new = (rows.select(*columns) for rows in (table.read(version=earlier), table.read()))
-    return count_differences(old, new).select(F.lit(spec.name).alias("output_name"), "*")
+    old, new = (rows.select(*spec.columns) for rows in (table.read(version=earlier), table.read()))
+    if table.version() == earlier:
+        counts = new.selectExpr("count(*) as row_count", "0L as rows_added", "0L as rows_removed")
+    elif spec in NATURAL_KEYS:
+        counts = count_id_differences(old, new, *spec.key)
+    else:
+        counts = count_differences(old, new)
+    return counts.select(F.lit(spec.name).alias("output_name"), "*")
 
 
 def run_nightly_load(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
 from starmart.operators.changes import count_differences, diff
+from starmart.operators.id_sets import id_set, outside_set
 from starmart.operators.keys import require_key
 from starmart.operators.numbering import with_surrogate_ids
+from starmart.schemas import ID
 from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Check, Table
 
@@ -37,7 +39,10 @@ def missing_from(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame
     """The rows whose key the table lacks. ``rows`` has one row per key."""
     if not table.exists():
         return rows
-    return rows.join(table.read().select(*key), list(key), "left_anti").select(*rows.columns)
+    stored = table.read().select(*key)
+    if [side.schema[name].dataType for side in (rows, stored) for name in key] == [ID, ID]:
+        return outside_set(rows, key[0], id_set(stored.dropna(), key[0]))
+    return rows.join(stored, list(key), "left_anti").select(*rows.columns)
 
 
 def highest_id(table: Table, column: str) -> int:

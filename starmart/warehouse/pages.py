@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.id_sets import distinct_rows, few_outside_set, id_set
 from starmart.operators.keys import require_parents
 from starmart.operators.numbering import with_surrogate_ids
+from starmart.operators.sizes import bounded_tasks
 from starmart.quality.repairs import without_orphans
 from starmart.schemas import DIM_LANDING_PAGE, DIM_SESSION_LANDING_PAGE, PAGEVIEW, SESSION
 from starmart.sinks.loads import append_with_surrogate_ids, update_by_natural_key
@@ -13,10 +15,18 @@ from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
 
-def viewed_pages(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows of ``dim_landing_page`` before numbering: each non-orphan pageview with a URL."""
+def viewed_pages(
+    pageviews: DataFrame, sessions: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``dim_landing_page`` before numbering: each non-orphan pageview with a URL.
+
+    Pageviews whose id is in ``stored`` are left out before any whole row is moved.
+    """
     kept = without_orphans(pageviews, sessions).where(F.isnotnull("pageview_url"))
-    return kept.select(PAGEVIEW, "pageview_url", "created_at", SESSION).distinct()
+    kept = kept.select(PAGEVIEW, "pageview_url", "created_at", SESSION)
+    if stored is not None:
+        kept = few_outside_set(kept, PAGEVIEW, id_set(stored, PAGEVIEW))
+    return distinct_rows(kept, PAGEVIEW, keys_like=pageviews)
 
 
 def page_dimension(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -58,8 +68,9 @@ def run_load_dim_landing_page(
 ) -> DataFrame:
     """Add the pageviews that the page dimension lacks, each under a new surrogate id."""
     shop, table = Shop(spark, source_dir), Store(spark, output_dir).table(DIM_LANDING_PAGE)
-    pages = viewed_pages(shop.pageviews, shop.sessions)
-    append_with_surrogate_ids(table, pages, PAGEVIEW, keys_within=shop.pageviews)
+    with bounded_tasks(shop.pageviews, shop.sessions):
+        pages = viewed_pages(shop.pageviews, shop.sessions)
+        append_with_surrogate_ids(table, pages, PAGEVIEW, keys_within=shop.pageviews)
     return table.read()
 
 
