@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
 from starmart.operators.keys import any_null, key_usage, key_violations
+from starmart.operators.sizes import bounded_tasks
 from starmart.schemas import (
     ID,
     ITEM_AND_PAGE_LINKS,
@@ -19,6 +20,7 @@ from starmart.schemas import (
     Link,
     TableSpec,
 )
+from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Store
 from starmart.sources.shop import Shop
 
@@ -103,6 +105,17 @@ def _linked_tables(
     return read, [link for link in declared if is_there(link.child) and is_there(link.parent)]
 
 
+def _computed(
+    report: Callable[[TableReader, Sequence[Link]], DataFrame],
+    read: TableReader,
+    links: Sequence[Link],
+) -> DataFrame:
+    """A report's few rows, computed now so that no task has to hold a large share of the keys."""
+    specs = {spec for link in links for spec in (link.child, link.parent)}
+    with bounded_tasks(*map(read, specs)):
+        return Scratch("link-report").write(report(read, links))
+
+
 def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List null or repeated keys of the sources, the user extracts and the purchase grain."""
     shop = Shop(spark, source_dir)
@@ -119,7 +132,7 @@ def run_check_foreign_keys(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count the child rows without a parent, for every link of the sources and of a warehouse."""
-    return foreign_key_report(*_linked_tables(spark, source_dir, warehouse_dir))
+    return _computed(foreign_key_report, *_linked_tables(spark, source_dir, warehouse_dir))
 
 
 def run_foreign_key_dependents(
@@ -141,4 +154,4 @@ def run_foreign_key_dependents(
     ]
     if not links:
         raise ValueError(f"no declared link names the key of {parent_table} in the given folders")
-    return dependents_report(read, links)
+    return _computed(dependents_report, read, links)
