@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import total
 from starmart.operators.frames import row_counts, union_all
+from starmart.operators.sizes import bounded_tasks
 from starmart.plans.runs import Run
 from starmart.quality.key_checks import foreign_key_report, source_key_violations
 from starmart.quality.repairs import link_orders
@@ -16,6 +17,7 @@ from starmart.schemas import (
     DIM_USER,
     FACT_RETURNS,
     FACT_SALES,
+    SOURCE_TABLES,
     TableSpec,
 )
 from starmart.session import concurrently
@@ -38,6 +40,11 @@ def build_warehouse(shop: Shop, warehouse: Store) -> DataFrame:
     for outside tools. Returns the size of every written dimension and fact.
     """
     shop.verify_schemas()
+    with bounded_tasks(*map(shop.table, SOURCE_TABLES)):
+        return _build(shop, warehouse)
+
+
+def _build(shop: Shop, warehouse: Store) -> DataFrame:
     run = Run(warehouse, "build_summary", shop.pin())
     run.write_all(
         {

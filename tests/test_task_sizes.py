@@ -50,3 +50,10 @@ def test_links_are_checked_in_small_tasks(spark, busy_dir):
         spark, lambda: run_check_foreign_keys(spark, busy_dir), "website_session_id"
     )
     assert ("pageview_session", VIEWS + 9, 0, 4) in rows
+
+
+def test_the_warehouse_is_built_in_small_tasks(spark, busy_dir):
+    rows = rows_from_small_tasks(
+        spark, lambda: run_build_warehouse(spark, busy_dir), "website_pageview_id"
+    )
+    assert ("dim_landing_page", VIEWS - 2, None, None) in rows
