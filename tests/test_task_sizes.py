@@ -57,3 +57,12 @@ def test_the_warehouse_is_built_in_small_tasks(spark, busy_dir):
         spark, lambda: run_build_warehouse(spark, busy_dir), "website_pageview_id"
     )
     assert ("dim_landing_page", VIEWS - 2, None, None) in rows
+
+
+def test_more_candidates_are_ranked_in_more_tasks_and_purchases_are_not_broadcast(spark):
+    cores = spark.sparkContext.defaultParallelism
+    purchases = spark.range(1000).selectExpr("id as user_id", "id % 7 as product_id")
+    plan = physical_plan(recommender.recommend_products(purchases, 1000 * cores))
+    assert not re.search(r"BroadcastHashJoin \[user_id", plan)
+    (tasks,) = re.findall(r"hashpartitioning\(user_id#[^)]*, (\d+)\)", plan)
+    assert int(tasks) > 4 * cores
