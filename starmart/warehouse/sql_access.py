@@ -6,7 +6,8 @@ from starmart.sinks.tables import Store
 from starmart.sinks.views import expose_tables, query_store
 
 # Buyers and sessions are thinned out to one row per quarter and product before they meet their
-# dimensions, so a reseller or a kiosk reaches those joins as a few rows.
+# dimensions, so a reseller or a kiosk reaches those joins as a few rows. The far more numerous
+# sessions of the page dimension are held as bits, 64 neighbouring ids to a row.
 SALES_BESIDE_RETURNS = """
 with facts as (
     select year, quarter, product_name, is_sale, units, revenue_usd, user_id, website_session_id
@@ -14,6 +15,13 @@ with facts as (
     left join dim_date using (date)
     left join dim_product using (product_id)
 ),
+tracked as (
+    select
+        shiftright(website_session_id, 6) as word,
+        bit_or(shiftleft(1L, (website_session_id & 63)::int)) as bits
+    from dim_landing_page
+    group by word
+),
 parts as (
     select year, quarter, product_name, if(is_sale, 'sale', 'return') as kind, units, revenue_usd
     from facts
@@ -24,8 +32,9 @@ parts as (
     union all
     select year, quarter, product_name, 'session', null, null
     from (select distinct year, quarter, product_name, website_session_id from facts where is_sale)
-    left semi join (select distinct website_session_id from dim_landing_page)
-        using (website_session_id)
+    left semi join tracked
+        on shiftright(website_session_id, 6) = word
+        and getbit(bits, (website_session_id & 63)::int) = 1
 )
 select
     year,

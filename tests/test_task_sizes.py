@@ -66,3 +66,9 @@ def test_more_candidates_are_ranked_in_more_tasks_and_purchases_are_not_broadcas
     assert not re.search(r"BroadcastHashJoin \[user_id", plan)
     (tasks,) = re.findall(r"hashpartitioning\(user_id#[^)]*, (\d+)\)", plan)
     assert int(tasks) > 4 * cores
+
+
+def test_sales_meet_the_page_dimension_as_words_of_session_ids(spark, tiny_dir, store):
+    run_build_warehouse(spark, tiny_dir, store.location)
+    plan = physical_plan(run_query_warehouse_sql(spark, store.location))
+    assert not re.search(r"Aggregate\(keys=\[website_session_id#\w+\]", plan)
