@@ -1,6 +1,7 @@
 """Landing of the seven source tables, from files and databases, in one typed store."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from starmart.ingest.database_tables import extract_table
 from starmart.ingest.pageview_files import load_csv_files
 from starmart.operators.frames import row_counts
+from starmart.operators.id_sets import distinct_rows
+from starmart.operators.sizes import bounded_tasks
 from starmart.operators.validation import require_schema
 from starmart.plans.runs import Run
-from starmart.schemas import SOURCE_TABLES, TableSpec, source_table
+from starmart.schemas import ID, SOURCE_TABLES, TableSpec, source_table
 from starmart.session import concurrently
 from starmart.sinks import files
 from starmart.sinks.tables import Store
@@ -32,7 +35,9 @@ def consolidate_sources(store: Store, origins: Mapping[TableSpec, Origin]) -> Da
     run = Run(store, "consolidation_summary", state)
     fetched = concurrently(spark, lambda spec: _extract(run, spec, origins[spec]), origins)
     extracts = dict(zip(origins, fetched))
-    landed = run.write_all({spec: rows.distinct for spec, rows in extracts.items()})
+    builders = {spec: partial(_without_repeats, spec, rows) for spec, rows in extracts.items()}
+    with bounded_tasks(*fetched):
+        landed = run.write_all(builders)
 
     read = row_counts({spec.name: rows for spec, rows in extracts.items()})
     summary = read.toDF("table_name", "rows_read").join(
@@ -43,6 +48,11 @@ def consolidate_sources(store: Store, origins: Mapping[TableSpec, Origin]) -> Da
     )
 
 
+def _without_repeats(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    has_id = [spec.columns[name] for name in spec.key] == [ID]
+    return distinct_rows(rows, *spec.key) if has_id else rows.distinct()
+
+
 def _state(spark: SparkSession, origin: Origin) -> object:
     """What must stay the same about an origin for a stopped run to be resumed."""
     if isinstance(origin, DatabaseTable):

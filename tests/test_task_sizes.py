@@ -72,3 +72,8 @@ def test_sales_meet_the_page_dimension_as_words_of_session_ids(spark, tiny_dir,
     run_build_warehouse(spark, tiny_dir, store.location)
     plan = physical_plan(run_query_warehouse_sql(spark, store.location))
     assert not re.search(r"Aggregate\(keys=\[website_session_id#\w+\]", plan)
+
+
+def test_sources_are_landed_in_small_tasks(spark, busy_dir):
+    rows = rows_from_small_tasks(spark, lambda: run_consolidate_sources(spark, busy_dir), "id_word")
+    assert (PAGEVIEWS.name, VIEWS + 9, VIEWS, 9) in rows
