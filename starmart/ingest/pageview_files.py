@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import first_per_key, union_all
-from starmart.schemas import PAGEVIEW_LINES, PAGEVIEWS, QUARANTINED_LINES, TableSpec
+from starmart.operators.id_sets import distinct_rows
+from starmart.operators.sizes import bounded_tasks
+from starmart.schemas import PAGEVIEW, PAGEVIEW_LINES, PAGEVIEWS, QUARANTINED_LINES, TableSpec
 from starmart.sinks.loads import append_missing, read_or_create
 from starmart.sinks.scratch import cached
 from starmart.sinks.tables import Label, Store, Table
@@ -72,5 +74,7 @@ def run_append_new_pageviews(
 ) -> DataFrame:
     """Add delivered lines to the stored pageviews, which start as the source's distinct rows."""
     shop, table = Shop(spark, source_dir), Store(spark, output_dir).table(PAGEVIEWS)
-    read_or_create(table, shop.pageviews.distinct())
-    return append_new_pageviews(table, shop.table(PAGEVIEW_LINES))
+    lines = shop.table(PAGEVIEW_LINES)
+    with bounded_tasks(shop.pageviews, lines):
+        read_or_create(table, distinct_rows(shop.pageviews, PAGEVIEW))
+        return append_new_pageviews(table, lines)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import as_upserts
+from starmart.operators.id_sets import distinct_rows
 from starmart.operators.joins import lookup_join, skew_join
 from starmart.operators.keys import flag_orphans, require_parents, unknown_keys
-from starmart.operators.sizes import is_broadcast_by_spark
+from starmart.operators.sizes import bounded_tasks, is_broadcast_by_spark
 from starmart.operators.validation import with_missing_columns
 from starmart.quality.audits import orphan_session_ids
-from starmart.schemas import ORDERS, PAGEVIEWS, SESSION
+from starmart.schemas import ORDERS, PAGEVIEW, PAGEVIEWS, SESSION
 from starmart.sinks.loads import read_or_create
 from starmart.sinks.scratch import Scratch
 from starmart.sinks.tables import Store
@@ -89,8 +90,9 @@ def run_delete_orphan_pageviews(
 ) -> DataFrame:
     """Delete orphans from the stored pageviews, which start as the source's distinct rows."""
     shop, store = Shop(spark, source_dir), Store(spark, output_dir)
-    read_or_create(store.table(PAGEVIEWS), shop.pageviews.distinct())
-    return delete_orphan_pageviews(store, shop.sessions)
+    with bounded_tasks(shop.pageviews, shop.sessions):
+        read_or_create(store.table(PAGEVIEWS), distinct_rows(shop.pageviews, PAGEVIEW))
+        return delete_orphan_pageviews(store, shop.sessions)
 
 
 def run_backfill_order_sessions(

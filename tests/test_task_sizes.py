@@ -77,3 +77,10 @@ def test_sales_meet_the_page_dimension_as_words_of_session_ids(spark, tiny_dir,
 def test_sources_are_landed_in_small_tasks(spark, busy_dir):
     rows = rows_from_small_tasks(spark, lambda: run_consolidate_sources(spark, busy_dir), "id_word")
     assert (PAGEVIEWS.name, VIEWS + 9, VIEWS, 9) in rows
+
+
+def test_orphans_are_deleted_in_small_tasks(spark, busy_dir):
+    rows = rows_from_small_tasks(
+        spark, lambda: run_delete_orphan_pageviews(spark, busy_dir), "id_word"
+    )
+    assert sorted(row[0] for row in rows) == list(range(2, VIEWS))
