@@ -86,3 +86,21 @@ def _outside(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
 
 def _is_set(key: str) -> Column:
     return F.bit_get(BITS, place_of(key)).eqNullSafe(1)
+
+
+def one_per_new_id(rows: DataFrame, key: str, seen: DataFrame | None) -> DataFrame:
+    """One row for each id that is not in the set ``seen``, if there is one, in a single shuffle."""
+    firsts = _without_copies(rows, key, [key], rows)
+    return firsts.drop(WORD) if seen is None else _outside(firsts, key, seen)
+
+
+def flag_known_ids(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """Add ``is_known`` to stored rows: whether a large table has their id.
+
+    The table is first cut down to the words that the rows name.
+    """
+    placed = rows.withColumn(WORD, word_of(key))
+    named = placed.select(WORD).distinct()
+    known = lookup_join(id_set(table, key), named, WORD, "left_semi")
+    joined = lookup_join(placed, known, WORD, "left", count_like=named)
+    return joined.select(*rows.columns, _is_set(key).alias("is_known"))

@@ -5,30 +5,34 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import day_of
 from starmart.operators.changes import as_upserts
-from starmart.operators.keys import flag_orphans, named_by
+from starmart.operators.id_sets import flag_known_ids
 from starmart.schemas import PAGEVIEW, PAGEVIEWS, QUARANTINED_PAGEVIEWS, SESSION, SESSION_SUMMARIES
 from starmart.sinks.scratch import cached
 from starmart.sinks.tables import Label, Store
 from starmart.sources.shop import Shop
-from starmart.streaming.runner import append_once, arriving_rows, first_arrivals, process_stream
+from starmart.streaming.runner import (
+    append_once,
+    arriving_rows,
+    first_arrivals,
+    process_first_arrivals,
+    process_stream,
+)
 
 
 def ingest_pageviews(
     pageviews: DataFrame, sessions: DataFrame, store: Store, interval: str | None = None
 ) -> None:
     """Append each streamed pageview once: to the table, or to the quarantine if an orphan."""
-    is_orphan = F.col("is_orphan")
-
-    def flagged(batch: DataFrame) -> DataFrame:
-        return flag_orphans(batch, named_by(batch, sessions, SESSION), SESSION)
+    is_orphan = F.isnotnull(SESSION) & ~F.col("is_known")
 
     def write_batch(batch: DataFrame, label: Label) -> None:
-        with cached(batch), cached(flagged(batch)) as views:
+        with cached(flag_known_ids(batch, SESSION, sessions)) as views:
             for spec, belongs in ((PAGEVIEWS, ~is_orphan), (QUARANTINED_PAGEVIEWS, is_orphan)):
-                append_once(store.table(spec), views.where(belongs).drop("is_orphan"), label)
+                append_once(store.table(spec), views.where(belongs).drop("is_known"), label)
 
-    new_views = first_arrivals(pageviews, PAGEVIEW)
-    process_stream(new_views, store, "pageview_ingest", write_batch, interval=interval)
+    process_first_arrivals(
+        pageviews, PAGEVIEW, store, "pageview_ingest", write_batch, interval=interval
+    )
 
 
 def ingest_counts(store: Store) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from starmart.streaming.pageviews import run_stream_pageview_ingest, run_stream_
 from starmart.streaming.runner import first_arrivals
 from starmart.streaming.totals import run_stream_product_returns, run_stream_region_revenue
 from tests.messy_shop import messy_shop
-from tests.support import arrow_table, bag, physical_plan, run_with_stops, write_shop
+from tests.support import arrow_table, bag, physical_plan, run_with_stops, write_shop, written_plans
 
 SHOP = messy_shop(seed=1)
 
@@ -122,3 +123,13 @@ def test_copies_are_thinned_out_before_the_shuffle(spark):
 def test_a_stream_without_files_gives_an_empty_table(spark, inbox, store):
     (inbox / PAGEVIEWS.name).mkdir(parents=True)
     assert run_stream_session_summaries(spark, inbox, store.location).isEmpty()
+
+
+def test_the_ingest_remembers_neighbouring_ids_in_one_row(spark, tmp_path, inbox, deliver, store):
+    source_dir = write_shop(tmp_path / "shop", {SESSIONS: [(-1,)]})
+    views = [(n, None, n % 2 - 1, "/") for n in range(-64, 128)] + [(None, None, None, "/")]
+    deliver(PAGEVIEWS, views * 2)
+    deliver(PAGEVIEWS, views)
+    counts = run_stream_pageview_ingest(spark, inbox, source_dir, store.location, files_per_batch=1)
+    assert bag(counts) == bag([(None, 97, 96)])
+    assert store.folder("_streams").table("pageview_ingest_ids").read().count() == 4
