@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import day_of
 from starmart.operators.changes import as_upserts
 from starmart.operators.id_sets import flag_known_ids
+from starmart.operators.keys import named_by
 from starmart.schemas import PAGEVIEW, PAGEVIEWS, QUARANTINED_PAGEVIEWS, SESSION, SESSION_SUMMARIES
 from starmart.sinks.scratch import cached
 from starmart.sinks.tables import Label, Store
@@ -13,9 +14,8 @@ from starmart.sources.shop import Shop
 from starmart.streaming.runner import (
     append_once,
     arriving_rows,
-    first_arrivals,
     process_first_arrivals,
-    process_stream,
+    state_table,
 )
 
 
@@ -48,16 +48,30 @@ def ingest_counts(store: Store) -> DataFrame:
     )
 
 
-def session_summaries(pageviews: DataFrame) -> DataFrame:
-    """Each session's view count with its first and last view, from a batch or a stream.
+def summarize_sessions(pageviews: DataFrame, store: Store, interval: str | None = None) -> None:
+    """After each batch of streamed pageviews, upsert the summaries of the sessions that it changed.
 
-    A session's state is a count, a minimum and a maximum. It has a fixed size, is combined
-    before the shuffle, and does not depend on the order in which views arrive.
+    The views that count are kept, and a changed session is summed up again from its own. Files
+    whose session ids all lie outside those of the batch are skipped by their statistics.
     """
+    table = store.table(SESSION_SUMMARIES)
+    counted = state_table(store, f"{table.name}_views")
+
+    def write_batch(batch: DataFrame, label: Label) -> None:
+        append_once(counted, batch, label)
+        low, high = batch.agg(F.min(SESSION), F.max(SESSION)).first()
+        views = named_by(batch, counted.read().where(F.col(SESSION).between(low, high)), SESSION)
+        table.merge(as_upserts(_summaries(views)), label=label)
+
+    usable = pageviews.dropna(subset=[SESSION, "created_at", "pageview_url"])
+    process_first_arrivals(usable, PAGEVIEW, store, table.name, write_batch, interval=interval)
+
+
+def _summaries(views: DataFrame) -> DataFrame:
+    """Each session's view count with its first and last view, from complete, unrepeated views."""
     view = F.struct("created_at", PAGEVIEW, "pageview_url")
     return (
-        first_arrivals(pageviews.dropna(subset=[SESSION, "created_at", "pageview_url"]), PAGEVIEW)
-        .groupBy(SESSION)
+        views.groupBy(SESSION)
         .agg(
             F.count("*").alias("pageview_count"),
             F.min(view)["created_at"].alias("started_at"),
@@ -97,13 +111,5 @@ def run_stream_session_summaries(
 ) -> DataFrame:
     """Keep each session's landing page, exit page and view count current as pageviews arrive."""
     store = Store(spark, output_dir)
-    table = store.table(SESSION_SUMMARIES)
-    process_stream(
-        session_summaries(arriving_rows(spark, inbox_dir, PAGEVIEWS, files_per_batch)),
-        store,
-        SESSION_SUMMARIES.name,
-        lambda changed, label: table.merge(as_upserts(changed), label=label),
-        output_mode="update",
-        interval=interval,
-    )
+    summarize_sessions(arriving_rows(spark, inbox_dir, PAGEVIEWS, files_per_batch), store, interval)
     return store.read_or_empty(SESSION_SUMMARIES)

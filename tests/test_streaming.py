@@ -133,3 +133,17 @@ def test_the_ingest_remembers_neighbouring_ids_in_one_row(spark, tmp_path, inbox
     counts = run_stream_pageview_ingest(spark, inbox, source_dir, store.location, files_per_batch=1)
     assert bag(counts) == bag([(None, 97, 96)])
     assert store.folder("_streams").table("pageview_ingest_ids").read().count() == 4
+
+
+def test_summaries_need_no_state_per_view_and_only_changes_are_merged(spark, inbox, deliver, store):
+    def summaries_after(views):
+        deliver(PAGEVIEWS, [(n, "2024-01-01", session, f"/{n}") for n, session in views])
+        with written_plans(lambda rows: "landing_url" in rows.columns and rows.count()) as merged:
+            summaries = run_stream_session_summaries(spark, inbox, store.location)
+        return bag(summaries.drop("started_at", "ended_at")), sum(merged)
+
+    summaries_after([(5, 1), (6, 2), (7, 3)])
+    settled = bag([(1, 2, "/4", "/5"), (2, 1, "/6", "/6"), (3, 2, "/7", "/8")])
+    assert summaries_after([(4, 1), (6, 2), (8, 3)]) == (settled, 2)
+    assert summaries_after([(4, 1)]) == (settled, 0)
+    assert not Path(store.location, "_streams/session_summaries/state").exists()
