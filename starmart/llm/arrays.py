@@ -42,6 +42,28 @@ def binaries_of(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers, none of them negative, in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def packed(rows: pa.Table) -> bytes:
+    """A table of numbers as one compressed value."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(packs: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The columns of tables from ``packed``, laid end to end, each in its widest type."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    parts = [pa.ipc.open_stream(pack.as_buffer(), options=options).read_all() for pack in packs]
+    rows = pa.concat_tables(parts, promote_options="permissive")
+    return [column.to_numpy() for column in rows.columns]
+
+
 def bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings, and the offsets that separate them."""
     if not len(strings):

@@ -8,22 +8,29 @@ not in memory.
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import arrays
 from starmart.llm.corpus import whole_text
 from starmart.llm.exchange import SWEEPS, cluster_by_exchange, count_bigrams, shard_count
-from starmart.llm.tasks import Columns, in_small_batches, map_batches, map_texts, text_blocks
-from starmart.operators.joins import skew_join
+from starmart.llm.tasks import (
+    Columns,
+    in_small_batches,
+    map_batches,
+    releasing_shuffles,
+    text_blocks,
+)
+from starmart.llm.word_lookup import dealt_words, entries_of, look_up_words, received_words
 from starmart.operators.numbering import with_consecutive_ids
+from starmart.operators.sizes import bounded_tasks
 from starmart.sinks.scratch import Scratch
 
 CLASSES = 64
@@ -37,7 +44,7 @@ END = "\n"
 _ENDING_BYTES = 3
 _LONGEST_WORD_IN_MEMORY = 64
 _BLOCK_BYTES = 2**21
-_BIGRAMS_PER_FLUSH = 2**22
+_TOKENS_PER_FLUSH = 2**22
 
 
 @dataclass(frozen=True)
@@ -81,6 +88,7 @@ class ClassModel:
 
 
 @in_small_batches
+@releasing_shuffles
 def fit_class_model(
     documents: DataFrame,
     classes: int = CLASSES,
@@ -95,11 +103,7 @@ def fit_class_model(
     a repeated one; a null text is empty. ``words_in_memory`` changes the cost but no score.
     """
     texts = documents.select(whole_text().alias("text"))
-    vocabulary = Scratch("vocabulary").write(
-        map_batches(texts, _word_counts, "word string, ending int, count long")
-        .groupBy("word", "ending")
-        .agg(F.sum("count").alias("count"))
-    )
+    vocabulary = _vocabulary(texts)
     is_end = F.col("word") == END
     is_single = is_end | (F.col("count") >= min_count)
     tokens, types, singles = vocabulary.agg(
@@ -111,15 +115,15 @@ def fit_class_model(
     lexicon = _lexicon(vocabulary.where(~is_long).orderBy(*ranking), min_count, words_in_memory)
     first_ending, shards = max(singles, 1), shard_count(tokens)
     in_memory = np.int32(np.r_[: lexicon.frequent, first_ending : first_ending + ENDINGS])
-    with Scratch("items", "zstd") as scratch:
+    with Scratch("items", "zstd") as scratch, Scratch("bigrams", "zstd") as steps:
         ranked = vocabulary.where(is_single).orderBy(*ranking)
         ranked = scratch.write(ranked.select("word", F.monotonically_increasing_id().alias("rank")))
         items = with_consecutive_ids(ranked, "item", "rank", after=-1)
         items = scratch.write(items.select("word", F.col("item").cast("int")))
         entries = items.where(F.col("item") >= lexicon.frequent)
-        encoded = _encoded(texts, lexicon, in_memory, entries, "item", scratch)
+        encoded = _encoded(texts, lexicon, in_memory, entries, steps).drop("totals")
         count = partial(_bigram_counts, shards=shards)
-        bigrams = map_batches(encoded.select("codes", "joined"), count, "shard long, rows binary")
+        bigrams = steps.advance(map_batches(encoded, count, "shard long, rows binary"))
         assigned, pairs = cluster_by_exchange(bigrams, shards, classes, sweeps)
         words = vocabulary.join(items.join(assigned, "item").drop("item"), "word", "left")
         words = Scratch("word-classes").write(words)
@@ -157,27 +161,13 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     """
     log_steps = model.log_transitions - model.log_class_sizes
     codes = model.class_of_item.astype(np.min_scalar_type(len(log_steps)))
-    encoded = _encoded(
-        documents.select("doc_id", "text"),
-        model.lexicon,
-        codes,
-        model.words,
-        "class",
-        Scratch("partial-scores", "zstd"),
-        F.count("*").alias("rest_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("rest_by_count"),
-    ).select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
-        (F.col("by_count") + F.coalesce("rest_by_count", F.lit(0.0))).alias("by_count"),
-        "codes",
-        "joined",
-    )
-    schema = encoded.drop("codes", "joined").withColumn("by_class", F.lit(0.0)).schema.toNullable()
+    texts, scratch = documents.select("doc_id", "text"), Scratch("partial-scores", "zstd")
+    encoded = _encoded(texts, model.lexicon, codes, model.words, scratch)
+    doc_id = texts.drop("text").schema.toNullable().toDDL()
+    schema = f"{doc_id}, n_tokens long, n_known long, by_count double, by_class double"
     by_total = F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))
     return (
-        map_batches(encoded, partial(_class_scores, log_steps=log_steps, kind=codes.dtype), schema)
+        map_batches(encoded, partial(_scores, log_steps=log_steps), schema)
         .select(
             "doc_id",
             "n_tokens",
@@ -189,12 +179,21 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _tokens(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-    """A block's distinct tokens, the number of each of its tokens, and their count per text."""
-    words, counts = arrays.split_words(pc.ascii_lower(texts))
-    encoded = words.dictionary_encode()
-    numbers = np.insert(encoded.indices.to_numpy(), np.cumsum(counts), len(encoded.dictionary))
-    return pa.concat_arrays([encoded.dictionary, pa.array([END])]), numbers, counts + 1
+def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    return arrays.split_words(pc.ascii_lower(texts))
+
+
+def _tokens(
+    texts: pa.StringArray, lexicon: Lexicon
+) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """A block's distinct tokens, the number of each of its tokens, and their count per text.
+
+    The distinct tokens start with the whole lexicon, so the end token has number 0.
+    """
+    words, counts = _words(texts)
+    encoded = pa.concat_arrays([lexicon.words, words]).dictionary_encode()
+    numbers = np.insert(encoded.indices.to_numpy()[len(lexicon.words) :], np.cumsum(counts), 0)
+    return encoded.dictionary, numbers, counts + 1
 
 
 def _endings(words: pa.StringArray) -> np.ndarray:
@@ -203,10 +202,44 @@ def _endings(words: pa.StringArray) -> np.ndarray:
     return (arrays.hash_spans(data, offsets[1:] - lengths, lengths) % ENDINGS).astype(np.int32)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for _, texts in text_blocks(batches, _BLOCK_BYTES):
-        distinct, numbers, _ = _tokens(texts)
-        yield distinct, _endings(distinct), np.bincount(numbers)
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``ending`` and ``count``, added up in more shards for more texts."""
+    with bounded_tasks(texts):
+        shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = partial(_word_counts, shards=shards)
+        return Scratch("vocabulary").write(
+            map_batches(texts, count, "shard long, words string, counts array<int>")
+            .groupBy("shard")
+            .applyInArrow(_word_totals, "word string, ending int, count long")
+        )
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
+    blocks = (
+        pa.concat_arrays([_words(texts)[0], pa.repeat(END, len(texts))])
+        for _, texts in text_blocks(batches, _BLOCK_BYTES)
+    )
+    for tokens in _gathered(blocks):
+        words, counts = pa.chunked_array(tokens).value_counts().flatten()
+        yield dealt_words(words, counts.cast(pa.int32()).to_numpy(), shards)
+
+
+def _word_totals(counts: pa.Table) -> pa.Table:
+    met = received_words(counts["words"]).flatten().dictionary_encode()
+    totals = np.bincount(met.indices, pc.list_flatten(counts["counts"])).astype(np.int64)
+    return pa.table({"word": met.dictionary, "ending": _endings(met.dictionary), "count": totals})
+
+
+def _gathered(blocks: Iterator[Sized]) -> Iterator[list]:
+    """The tokens of as many blocks at a time as are counted together."""
+    pending = []
+    for tokens in blocks:
+        pending.append(tokens)
+        if sum(map(len, pending)) >= _TOKENS_PER_FLUSH:
+            yield pending
+            pending.clear()
+    if pending:
+        yield pending
 
 
 def _lexicon(ranked: DataFrame, min_count: int, words_in_memory: int) -> Lexicon:
@@ -222,85 +255,81 @@ def _encoded(
     lexicon: Lexicon,
     code_of_item: np.ndarray,
     entries: DataFrame,
-    code: str,
     scratch: Scratch,
-    *totals: Column,
 ) -> DataFrame:
-    """Replace ``text`` by a number per token, in the two columns that ``_sequence`` reads.
+    """One row per block of texts, with a number per token in the columns that ``_sequence`` reads.
 
-    ``codes`` has the numbers as far as memory tells them. ``joined`` corrects them for the words
-    beyond the lexicon that have a ``code`` in ``entries``; ``totals`` sum up that join per text.
+    ``codes`` has the numbers, and ``totals`` the sums per text, as far as memory tells them.
+    ``found`` has the ``entries`` of the block's distinct words beyond the lexicon, and ``rest``
+    says where those stand. Other columns than ``text`` become arrays.
     """
     shared = texts.sparkSession.sparkContext.broadcast((lexicon, code_of_item))
-    # The row numbers are written with the rows, so they hold if a task has to run again.
-    rows = scratch.write(
-        map_texts(
-            texts,
-            lambda block: _encode_in_memory(block, *shared.value),
-            "n_tokens long, codes binary, n_known long, by_count double, "
-            "rest array<struct<word: string, place: int>>",
-            _BLOCK_BYTES,
-        ).withColumn("row", F.monotonically_increasing_id())
-    )
-    found = F.when(F.isnotnull(code), F.struct("place", F.col(code).alias("code")))
-    rest = (
-        skew_join(rows.select("row", F.inline("rest")), entries, "word")
-        .groupBy("row")
-        .agg(F.collect_list(found).alias("joined"), *totals)
-    )
-    return rows.drop("rest").join(rest, "row", "left")
-
 
-def _encode_in_memory(texts: pa.StringArray, lexicon: Lexicon, code_of_item: np.ndarray) -> Columns:
-    """All that the lexicon tells of each text. The words beyond it are listed with their places."""
-    distinct, numbers, sizes = _tokens(texts)
-    items, places = lexicon.look_up(distinct)
-    counts, offsets = np.where(places >= 0, lexicon.counts[places], 0), arrays.offsets_of(sizes)
-    beyond = np.flatnonzero((places < 0)[numbers])
-    listed = np.diff(np.searchsorted(beyond, offsets))
-    within = (beyond - offsets[:-1].repeat(listed)).astype(np.int32)
-    rest = pa.StructArray.from_arrays([distinct.take(numbers[beyond]), within], ["word", "place"])
-    return (
-        sizes,
-        arrays.binaries_of(code_of_item[items][numbers], sizes),
-        np.add.reduceat((counts > 0)[numbers], offsets[:-1], dtype=np.int64),
-        np.add.reduceat(np.log10(counts + 1)[numbers], offsets[:-1]),
-        arrays.lists_of(rest, listed),
-    )
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for others, block in text_blocks(batches, _BLOCK_BYTES):
+            kept = [arrays.lists_of(column, [len(block)]) for column in others.columns]
+            yield *kept, *_encode_in_memory(block, *shared.value)
 
+    lists = "".join(f"{name} array<{kind}>, " for name, kind in texts.drop("text").dtypes)
+    schema = f"{lists}totals binary, codes binary, rest binary, words string"
+    blocks = map_batches(texts.withColumn("text", whole_text()), encoded, schema)
+    # The block numbers are written with the blocks, so they hold if a task has to run again.
+    blocks = scratch.write(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return look_up_words(blocks, entries)
 
-def _sequence(batch: pa.RecordBatch, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all tokens in rows from ``_encoded``, and where each text starts.
 
-    They end with an end token, so rolling them by one gives each text's start that context.
+def _encode_in_memory(texts: pa.StringArray, lexicon: Lexicon, code_of_item: np.ndarray) -> Columns:
+    """All that the lexicon tells of a block, as one row. Each word beyond it is listed once."""
+    distinct, numbers, sizes = _tokens(texts, lexicon)
+    frequent, listed, starts = lexicon.frequent, len(lexicon.words), arrays.offsets_of(sizes)[:-1]
+    items = np.r_[:frequent, frequent + _endings(distinct[frequent:])]
+    counts = np.pad(lexicon.counts, (0, len(distinct) - listed))
+    beyond = np.flatnonzero(numbers >= listed)
+    totals = {
+        "n_tokens": sizes,
+        "n_known": np.add.reduceat((counts > 0)[numbers], starts, dtype=np.int64),
+        "by_count": np.add.reduceat(np.log10(counts + 1)[numbers], starts),
+    }
+    rest = {"gap": np.diff(beyond, prepend=0), "word": numbers[beyond] - listed}
+    rest = {name: arrays.narrowed(values) for name, values in rest.items()}
+    parts = totals, {"code": code_of_item[items][numbers]}, rest
+    words = arrays.lists_of(distinct[listed:], [len(distinct) - listed])
+    return *([arrays.packed(pa.table(part))] for part in parts), pc.binary_join(words, " ")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _sequence(block: pa.RecordBatch, code: str) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The numbers of a block's tokens, and the places and entries of those beyond the lexicon.
+
+    An entry's ``code`` overrides the number from memory. The numbers end with an end token, so
+    rolling them by one gives each text's start that context.
     """
-    data, offsets = arrays.bytes_of(batch["codes"].cast(pa.binary()))
-    sequence, starts = data.copy().view(kind), offsets[:-1] // kind.itemsize
-    places, codes = (field.to_numpy() for field in batch["joined"].flatten().flatten())
-    sequence[starts.repeat(batch["joined"].value_lengths().fill_null(0)) + places] = codes
-    return sequence, starts
+    sequence = arrays.unpacked(block["codes"])[0].copy()
+    gaps, words = arrays.unpacked(block["rest"])
+    places, entries = np.cumsum(gaps, dtype=np.int64), entries_of(block["found"]).take(words)
+    sequence[places] = pc.coalesce(entries[code], pa.array(sequence[places])).to_numpy()
+    return sequence, places, entries
 
 
 def _bigram_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    pending = []
-    for batch in filter(len, batches):
-        pending.append(_sequence(batch, np.dtype(np.int32))[0])
-        if sum(map(len, pending)) >= _BIGRAMS_PER_FLUSH:
-            yield _flushed(pending, shards)
-    if pending:
-        yield _flushed(pending, shards)
-
-
-def _flushed(pending: list[np.ndarray], shards: int) -> Columns:
-    sequence = np.concatenate(pending)
-    pending.clear()
-    return count_bigrams(np.roll(sequence, 1), sequence, shards)
-
-
-def _class_scores(
-    batches: Iterator[pa.RecordBatch], log_steps: np.ndarray, kind: np.dtype
-) -> Iterator[Columns]:
-    for batch in filter(len, batches):
-        classes, starts = _sequence(batch, kind)
-        by_class = np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts)
-        yield *batch.drop_columns(["codes", "joined"]).columns, by_class
+    for tokens in _gathered(_sequence(block, "item")[0] for block in _blocks(batches)):
+        sequence = np.concatenate(tokens)
+        yield count_bigrams(np.roll(sequence, 1), sequence, shards)
+
+
+def _scores(batches: Iterator[pa.RecordBatch], log_steps: np.ndarray) -> Iterator[Columns]:
+    for block in _blocks(batches):
+        classes, places, entries = _sequence(block, "class")
+        sizes, known, by_count = arrays.unpacked(block["totals"])
+        starts, counts = arrays.offsets_of(sizes)[:-1], entries["count"].fill_null(0).to_numpy()
+        owners = np.searchsorted(starts, places, "right") - 1
+        yield (
+            block["doc_id"].flatten(),
+            sizes,
+            known + np.bincount(owners[counts > 0], minlength=len(sizes)),
+            by_count + np.bincount(owners, np.log10(counts + 1), len(sizes)),
+            np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts),
+        )

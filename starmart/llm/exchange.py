@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import mix, offsets_of, owners_of
+from starmart.llm.arrays import (
+    binaries_of,
+    bytes_of,
+    mix,
+    narrowed,
+    offsets_of,
+    owners_of,
+    packed,
+    unpacked,
+)
 from starmart.llm.tasks import Columns, ship_library
 from starmart.sinks.scratch import Scratch, cached
 
@@ -31,6 +40,9 @@ _STEPS_PER_SWEEP = 3
 _BATCH_SHARE, _BATCH_ITEMS = 2**-12, 256
 _PACKED = "shard long, rows binary"
 _MESSAGES = "shard long, sender long, rows binary"
+_SHARD = (
+    "shard long, contexts array<binary>, bigrams binary, items binary, routes binary, start binary"
+)
 
 
 class Clustering(NamedTuple):
@@ -48,7 +60,8 @@ def shard_count(tokens: int) -> int:
 def count_bigrams(first: np.ndarray, second: np.ndarray, shards: int) -> Columns:
     """Counts of pairs of items, as ``shard`` and packed ``rows``. Equal pairs share a shard."""
     pairs, counts = np.unique(_joined(first, second), return_counts=True)
-    return _dealt(pa.table({"pair": pairs, "count": counts}), mix(pairs.view(np.uint64)) % shards)
+    rows = pa.table({"pair": pairs, "count": narrowed(counts)})
+    return _dealt(rows, mix(pairs.view(np.uint64)) % shards)
 
 
 def cluster_by_exchange(
@@ -61,26 +74,31 @@ def cluster_by_exchange(
     """
     ship_library(bigrams.sparkSession)
     tasks = max(bigrams.sparkSession.sparkContext.defaultParallelism, shards // 4)
+    kind = np.min_scalar_type(classes)
     contexts = (
         bigrams.groupBy("shard")
         .applyInArrow(lambda counts: _both_sides(counts, shards), _PACKED)
         .groupBy("shard")
-        .applyInArrow(
-            lambda sides: _shard(sides, shards, classes),
-            "shard long, contexts binary, items binary, routes binary, start binary",
-        )
+        .applyInArrow(lambda sides: _shard(sides, shards, classes), _SHARD)
     )
-    with Scratch("classes") as scratch, cached(contexts.repartition(tasks, "shard")) as held:
+    # Written first, so that the cache does not hold on to the shuffles that made the contexts.
+    with (
+        Scratch("classes") as scratch,
+        cached(scratch.write(contexts).repartition(tasks, "shard")) as held,
+    ):
 
-        def visited(messages: DataFrame, visit: Callable, schema: str) -> DataFrame:
+        def visited(messages: DataFrame, visit: Callable, schema: str, *needed: str) -> DataFrame:
             def opened(shard: pa.Table, received: pa.Table) -> pa.Table:
-                return visit(shard, *_unpacked(received.sort_by("sender")["rows"]))
+                rows = received.sort_by("sender")["rows"].combine_chunks().cast(pa.binary())
+                return visit(shard, bytes_of(rows)[0].view(kind))
 
             received = messages.repartition(tasks, "shard").groupBy("shard")
-            return held.groupBy("shard").cogroup(received).applyInArrow(opened, schema)
+            own = held.selectExpr("shard", *needed).groupBy("shard")
+            return own.cogroup(received).applyInArrow(opened, schema)
 
         def counted(messages: DataFrame) -> np.ndarray:
-            parts = visited(messages, partial(_class_pairs, classes=classes), "cell long, n double")
+            count = partial(_class_pairs, classes=classes)
+            parts = visited(messages, count, "cell long, n double", "bigrams")
             cells, counts = parts.groupBy("cell").sum("n").toArrow().columns
             pairs = np.zeros((classes, classes))
             pairs.flat[cells.to_numpy()] = counts.to_numpy()
@@ -90,11 +108,13 @@ def cluster_by_exchange(
         pairs = counted(messages)
         best = messages, pairs
         for step in range(sweeps * _STEPS_PER_SWEEP):
-            move = partial(_moves, pairs=pairs, shards=shards, turn=step % _STEPS_PER_SWEEP)
-            messages = scratch.write(visited(messages, move, _MESSAGES))
+            turn = step % _STEPS_PER_SWEEP
+            move = partial(_moves, pairs=pairs, shards=shards, turn=turn)
+            needed = f"contexts[{turn}] as contexts", "items", "routes"
+            messages = scratch.write(visited(messages, move, _MESSAGES, *needed))
             pairs = counted(messages)
             best = max(best, (messages, pairs), key=lambda seen: log_likelihood(seen[1]))
-        assigned = visited(best[0], _own_classes, "item int, class int")
+        assigned = visited(best[0], _own_classes, "item int, class int", "items")
         return Clustering(Scratch("item-classes").write(assigned), best[1])
 
 
@@ -111,38 +131,24 @@ def _halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (values >> 32).astype(np.int32), values.astype(np.int32)
 
 
-def _packed(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_table(rows)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpacked(packs: pa.ChunkedArray) -> list[np.ndarray]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    parts = [pa.ipc.open_stream(pack.as_buffer(), options=options).read_all() for pack in packs]
-    return [column.to_numpy() for column in pa.concat_tables(parts).columns]
-
-
 def _dealt(rows: pa.Table, shard: np.ndarray) -> Columns:
     """The shards that get rows, and the packed rows of each in their given order."""
-    shard = shard.astype(np.min_scalar_type(shard.max()))
+    shard = narrowed(shard)
     rows, sizes = rows.take(np.argsort(shard, kind="stable")), np.bincount(shard)
     starts, filled = offsets_of(sizes), np.flatnonzero(sizes)
-    return [filled, [_packed(rows.slice(starts[to], sizes[to])) for to in filled]]
+    return [filled, [packed(rows.slice(starts[to], sizes[to])) for to in filled]]
 
 
 def _both_sides(counts: pa.Table, shards: int) -> pa.Table:
     """Add up equal pairs, and tell each item its neighbours after (side 0) and before (side 1)."""
-    pairs, partial_counts = _unpacked(counts["rows"])
+    pairs, partial_counts = unpacked(counts["rows"])
     pairs, places = np.unique(pairs, return_inverse=True)
     first, second = _halves(pairs)
     sides = {
         "item": np.concatenate([first, second]),
         "side": np.int8([0, 1]).repeat(len(pairs)),
         "other": np.concatenate([second, first]),
-        "count": np.tile(np.bincount(places, partial_counts), 2),
+        "count": np.tile(narrowed(np.bincount(places, partial_counts)), 2),
     }
     return pa.table(_dealt(pa.table(sides), sides["item"] % shards), ["shard", "rows"])
 
@@ -152,8 +158,9 @@ def _shard(sides: pa.Table, shards: int, classes: int) -> pa.Table:
 
     A shard knows its items and their neighbours by their place in the order of shard and number.
     Being neighbours is mutual, so what the shards send it, one after another, is in that order.
+    The contexts are packed by their item's turn, so that a step opens only those that it needs.
     """
-    item, side, other, count = _unpacked(sides["rows"])
+    item, side, other, count = unpacked(sides["rows"])
     met = pa.array(np.concatenate([item, other])).dictionary_encode()
     known = met.dictionary.to_numpy()
     known, places = np.unique(_joined(known % shards, known), return_inverse=True)
@@ -162,26 +169,41 @@ def _shard(sides: pa.Table, shards: int, classes: int) -> pa.Table:
     own = np.flatnonzero(home == sides["shard"][0].as_py())
     routes = np.concatenate([_joined(home[other], item), _joined(home[own], own)])
     contexts = pa.table({"item": item, "side": side, "other": other, "count": count})
+    contexts = contexts.take(np.argsort(narrowed(2 * (item - own[0]) + side), kind="stable"))
+    turns = _turns(known, shards)[contexts["item"].to_numpy()]
+    by_turn = [packed(contexts.filter(turns == turn)) for turn in range(_STEPS_PER_SWEEP)]
+    routes.sort()
     start = np.where(known > 0, 1 + (known - 1) % (classes - 1), 0)
     parts = {
-        "contexts": contexts.take(np.argsort(_joined(2 * item + side, other))),
+        "bigrams": contexts.drop_columns("side").filter(contexts["side"].to_numpy() == 0),
         "items": pa.table({"item": known[own], "place": own}),
-        "routes": pa.table(list(_halves(np.unique(routes))), ["to", "place"]),
-        "start": pa.table({"class": start.astype(np.min_scalar_type(classes))}),
+        "routes": pa.table(list(_halves(routes[_run_starts(routes)])), ["to", "place"]),
     }
-    packed = {name: [_packed(part)] for name, part in parts.items()}
-    return pa.table({"shard": sides["shard"][:1], **packed})
+    packs = {name: [packed(part)] for name, part in parts.items()}
+    packs["start"] = [start.astype(np.min_scalar_type(classes)).tobytes()]
+    return pa.table({"shard": sides["shard"][:1], "contexts": [by_turn], **packs})
+
+
+def _turns(items: np.ndarray, shards: int) -> np.ndarray:
+    """The step of a sweep in which each item may move. The turn of item 0 never comes."""
+    return np.where(items > 0, items // shards % _STEPS_PER_SWEEP, _STEPS_PER_SWEEP)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_new)
 
 
 def _own_classes(shard: pa.Table, assigned: np.ndarray) -> pa.Table:
-    items, places = _unpacked(shard["items"])
+    items, places = unpacked(shard["items"])
     return pa.table({"item": items, "class": assigned[places].astype(np.int32)})
 
 
 def _class_pairs(shard: pa.Table, assigned: np.ndarray, classes: int) -> pa.Table:
-    item, side, other, count = _unpacked(shard["contexts"])
+    item, other, count = unpacked(shard["bigrams"])
     cells = assigned.take(item) * np.int64(classes) + assigned.take(other)
-    counts = np.bincount(cells, count * (side == 0))
+    counts = np.bincount(cells, count)
     return pa.table({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
@@ -190,21 +212,22 @@ def _moves(
 ) -> pa.Table:
     """Move each item whose turn it is to its best class, and send out the shard's classes."""
     assigned, pairs = received.astype(np.int64), pairs.copy()
-    items, places = _unpacked(shard["items"])
+    items, places = unpacked(shard["items"])
     is_due = np.zeros(len(assigned), bool)
-    is_due[places] = (items > 0) & (items // shards % _STEPS_PER_SWEEP == turn)
-    contexts = _unpacked(shard["contexts"])
-    kept = is_due.take(contexts[0])
-    item, side, other, count = (column[kept] for column in contexts)
-    starts = np.flatnonzero(np.diff(item, prepend=-1))
+    is_due[places] = _turns(items, shards) == turn
+    item, side, other, count = unpacked(shard["contexts"])
+    starts, other, count = _run_starts(item), other.astype(np.int64), count.astype(np.float64)
     batches = np.cumsum(np.add.reduceat(count, starts)) // (_BATCH_SHARE * pairs.sum())
     batches += np.arange(len(starts)) // _BATCH_ITEMS
     for start, end in pairwise([*starts[np.diff(batches, prepend=-1) > 0], len(item)]):
         own, others = item[start:end], other[start:end]
         is_within = is_due[others] & (others >= own[0]) & (others <= own[-1])
         _move_batch(assigned, pairs, own, side[start:end], others, count[start:end], is_within)
-    to, places = _unpacked(shard["routes"])
-    to, rows = _dealt(pa.table({"class": assigned[places].astype(received.dtype)}), to)
+    to, places = unpacked(shard["routes"])
+    starts = _run_starts(to)
+    sizes = np.diff(starts, append=len(to))
+    rows = binaries_of(assigned.astype(received.dtype).take(places), sizes)
+    to = to[starts].astype(np.int64)
     return pa.table({"shard": to, "sender": shard["shard"].to_pylist() * len(to), "rows": rows})
 
 
@@ -218,23 +241,27 @@ def _move_batch(
     is_within: np.ndarray,
 ) -> None:
     """Move the items of some contexts, changing ``assigned`` and ``pairs`` in place."""
-    classes, starts = len(pairs), np.flatnonzero(np.diff(item, prepend=-1))
+    classes, starts = len(pairs), _run_starts(item)
     movers, rows = item[starts], owners_of(np.diff(starts, append=len(item)))
-    is_loop = other == item
+    looped = np.flatnonzero(other == item)
     cells = (2 * rows + side) * classes + assigned[other]
-    around = np.bincount(cells, count * ~is_loop, len(movers) * 2 * classes).reshape(-1, 2, classes)
-    loops = np.bincount(rows[is_loop], count[is_loop], len(movers)) / 2
+    around = np.bincount(cells, count, len(movers) * 2 * classes).reshape(-1, 2, classes)
+    around.flat[cells[looped]] -= count[looped]
+    loops = np.bincount(rows[looped], count[looped], len(movers)) / 2
     own, each = assigned[movers], np.arange(len(movers))
     gains = _gains(pairs, own, around[:, 0], around[:, 1], loops)
     best = 1 + np.argmax(gains[:, 1:], axis=1)
     is_moved = gains[each, best] > gains[each, own] + 1e-6
+    if not is_moved.any():
+        return
     changed = np.flatnonzero(is_moved[rows] | is_within)
     # A bigram within the batch is met from both of its sides.
     weights = count[changed] / (1 + is_within[changed])
+    here, there, is_before = item[changed], other[changed], side[changed] > 0
+    first, second = np.where(is_before, there, here), np.where(is_before, here, there)
 
     def tally() -> np.ndarray:
-        here, there = assigned[item[changed]], assigned[other[changed]]
-        cells = np.where(side[changed], there * classes + here, here * classes + there)
+        cells = assigned[first] * classes + assigned[second]
         return np.bincount(cells, weights, classes**2).reshape(classes, classes)
 
     pairs -= tally()
@@ -263,12 +290,18 @@ def _row_gains(
     """The gains in each class's row, off the diagonal, from the classes that follow each item."""
     items, followers = np.nonzero((after > 0) | is_own)
     each, own, added = np.arange(len(items)), is_own.argmax(axis=1)[items], after[items, followers]
-    without = pairs.T[followers]
-    without[each, own] -= added
-    without[followers == own] -= before
-    gains = _growth(without, added[:, None])
+    # The same count added to the same column gains the same for all items, but in their own class.
+    cases, case = np.unique(added.astype(np.int64) * len(pairs) + followers, return_inverse=True)
+    counts, columns = np.divmod(cases, len(pairs))
+    by_column = np.ascontiguousarray(pairs.T)
+    shared = _x_log_x(by_column[columns] + counts[:, None].astype(np.float64))
+    shared -= _x_log_x(by_column)[columns]
+    gains = shared.take(case, axis=0)
+    gains[each, own] = _growth(pairs[own, followers] - added, added)
+    inner = np.flatnonzero((followers == own) & (added > 0))
+    gains[inner] = _growth(by_column[own[inner]] - before[items[inner]], added[inner, None])
     gains[each, followers] = 0
-    return np.add.reduceat(gains, np.flatnonzero(np.diff(items, prepend=-1)))
+    return np.add.reduceat(gains, _run_starts(items))
 
 
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
@@ -276,4 +309,5 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    values = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(values, out=values), out=values)

@@ -2,7 +2,9 @@
 
 import math
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 
 from starmart.llm.class_model import ENDINGS, fit_class_model, score_texts
 from tests.llm.corpora import WORDS, by_id, documents, prose
-from tests.support import rows_of
+from tests.support import rows_of, written_plans
 
 
 def tokens(text):
@@ -23,6 +25,11 @@ def classes_of(model, words):
     return np.array([own.get(word, by_ending) for word, by_ending in zip(words, in_memory)])
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {file for own in folders.localDirsString() for file in Path(own).glob("*/shuffle*.data")}
+
+
 def test_counts_are_exact_and_probabilities_add_up(spark, large_table_plans, pick):
     learned = [prose(pick, 30) for _ in range(30)] + [None, "", "É é\xa0x A a", "y" * 900] * 2
     texts = [*learned, "unseen WORDS " * 9, prose(pick, 300_000)]
@@ -74,6 +81,40 @@ def test_thousands_of_words_with_one_ending_are_clustered_by_their_own_contexts(
     assert scored[0].score > scored[1].score + 1
 
 
+def test_a_word_beyond_memory_is_not_shuffled_once_per_occurrence(spark, large_table_plans):
+    model = fit_class_model(documents(spark, [(1, "a b " * 9)]), words_in_memory=0, sweeps=0)
+    earlier = shuffle_files(spark)
+    scored = score_texts(documents(spark, enumerate(["a b c " * 1_000] * 100)), model)
+    assert {(row.n_tokens, row.n_known) for row in scored.collect()} == {(3_001, 2_001)}
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - earlier) < 100_000
+
+
+def test_fitting_does_not_pile_up_the_shuffle_files_of_its_steps(spark, pick):
+    learned = documents(spark, enumerate(prose(pick, 30) for _ in range(30)))
+    earlier = shuffle_files(spark)
+
+    def shuffles_on_disk(_):
+        # Spark removes the files in the background.
+        time.sleep(0.2)
+        return len({file.name.split("_")[1] for file in shuffle_files(spark) - earlier})
+
+    with written_plans(shuffles_on_disk) as before_each_write:
+        fit_class_model(learned, sweeps=1)
+    assert max(before_each_write) <= 2
+
+
+def test_the_words_in_memory_change_no_score(spark, pick):
+    texts = documents(spark, enumerate([*(prose(pick, 200) for _ in range(30)), None, "é\x00 x"]))
+    unseen = documents(spark, [(99, "never seen " + prose(pick, 50))])
+    few, every = (
+        by_id(score_texts(texts.union(unseen), fit_class_model(texts, 300, 2, words, sweeps=1)))
+        for words in (3, 10_000)
+    )
+    assert few.keys() == every.keys()
+    for number, row in few.items():
+        assert tuple(row) == pytest.approx(tuple(every[number]), rel=1e-12)
+
+
 def test_a_model_of_no_documents_still_scores_every_row(spark):
     nothing = documents(spark, [])
     model = fit_class_model(nothing, sweeps=1)
